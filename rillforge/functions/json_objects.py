@@ -14,7 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rillforge.functions.numbers import PLAIN_DECIMAL, exact_number, matching, parse_whole_number
+from rillforge.functions.numbers import (
+    PLAIN_DECIMAL,
+    exact_number,
+    matching,
+    parse_whole_number,
+    without_exponent,
+)
 from rillforge.functions.values import is_blank, record_of
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
@@ -92,10 +98,15 @@ def _unmarked(token: Column) -> Column:
 
 
 def read_text(token: Column) -> Column:
-    """A string as it is, NaN as null, and any other value as its JSON text."""
-    from_parser = F.substring(token, 1, 1).isin('"', "{", "[")
-    json_text = F.when(token != '"NaN"', F.regexp_replace(token, _PARSER_ADDITIONS, ""))
-    return F.when(_is_marked(token), _unmarked(token)).when(from_parser, json_text).otherwise(token)
+    """A string as it is, NaN as null, and any other value as its compact JSON text."""
+    first = F.substring(token, 1, 1)
+    return (
+        F.when(first == _MARK, _unmarked(token))
+        .when(token == '"NaN"', None)
+        .when(first.isin('"', "{", "["), F.regexp_replace(token, _PARSER_ADDITIONS, ""))
+        .when(first.between("-", "9"), without_exponent(token))
+        .otherwise(token)
+    )
 
 
 def read_number(token: Column, dtype: str) -> Column:

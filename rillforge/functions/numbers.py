@@ -43,18 +43,12 @@ def parse_whole_number(text: Column, dtype: str) -> Column:
     return matching(text, WHOLE_NUMBER).try_cast(dtype)
 
 
-def plain_decimal_text(value: Column) -> Column:
-    """A finite double as text without an exponent that reads back to the same value."""
-    text = value.cast("string")
-    sign = F.when(value < 0, "-").otherwise("")
-    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+def without_exponent(text: Column) -> Column:
+    """Spark's text of a double, such as ``1.5E-4``, as a plain decimal with the same digits."""
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.rtrim(F.translate(F.substring_index(text, "E", 1), "-.", ""), F.lit("0"))
     whole_digits = F.substring_index(text, "E", -1).try_cast("int") + 1
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
-    large = F.concat(
-        sign,
-        F.rpad(digits, whole_digits, "0"),
-        F.lit("."),
-        F.substr(digits, whole_digits + 1),
-        F.lit("0"),
-    )
+    fraction = F.coalesce(F.nullif(F.substr(digits, whole_digits + 1), F.lit("")), F.lit("0"))
+    large = F.concat(sign, F.rpad(digits, whole_digits, "0"), F.lit("."), fraction)
     return F.when(~text.contains("E"), text).when(whole_digits <= 0, small).otherwise(large)

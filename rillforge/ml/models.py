@@ -28,6 +28,7 @@ MAX_CATEGORIES = 100_000
 
 # MLlib names vector slots after their categories and refuses an empty name.
 _CATEGORY_PREFIX = "="
+_INDEX = "_index_"
 # Declaring the two classes saves a scan, and holds even if the training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -46,13 +47,13 @@ class Model:
     def slots(self) -> list[tuple[str, str | None]]:
         """The column and category of each vector slot; measures and unknown slots have none."""
         features = self.spec.features
-        indexers = [stage for stage in self.pipeline.stages if isinstance(stage, StringIndexerModel)]
-        vocabularies = indexers[0].labelsArray if indexers else []
         slots = []
-        for name, labels in zip(features.categorical, vocabularies, strict=True):
-            slots += [(name, label.removeprefix(_CATEGORY_PREFIX)) for label in labels]
-            if features.unknown_slot:
-                slots.append((name, None))
+        for stage in self.pipeline.stages:
+            if isinstance(stage, StringIndexerModel):
+                for index, labels in zip(stage.getOutputCols(), stage.labelsArray, strict=True):
+                    categories = [label.removeprefix(_CATEGORY_PREFIX) for label in labels]
+                    spare = [None] if features.unknown_slot else []
+                    slots += [(index.removeprefix(_INDEX), value) for value in categories + spare]
         return slots + [(name, None) for name in features.numeric]
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -91,20 +92,10 @@ def fit_encoder(
             f"and a model takes {max_categories:,}"
         )
 
-    stages, blocks = [], [f"_one_hot_{name}" for name in features.categorical]
-    if features.categorical:
-        prefixed = [f"_category_{name}" for name in features.categorical]
-        indexes = [f"_index_{name}" for name in features.categorical]
-        prefixing = ", ".join(
-            f"concat('{_CATEGORY_PREFIX}', `{name}`) AS `{alias}`"
-            for name, alias in zip(features.categorical, prefixed, strict=True)
-        )
-        stages += [
-            SQLTransformer(statement=f"SELECT *, {prefixing} FROM __THIS__"),
-            # Null and unseen values get the last index, so dropping that slot makes them all zeros.
-            StringIndexer(inputCols=prefixed, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=not features.unknown_slot),
-        ]
+    # A column that is null throughout tells a model nothing, and MLlib cannot encode it.
+    encoded = [name for name, count in zip(features.categorical, categories, strict=True) if count]
+    blocks = [f"_one_hot_{name}" for name in encoded]
+    stages = _one_hot_stages(encoded, blocks, features.unknown_slot) if encoded else []
     assembled = "_unscaled" if features.scaled else "features"
     stages.append(VectorAssembler(inputCols=[*blocks, *features.numeric], outputCol=assembled))
     if features.scaled:
@@ -112,6 +103,21 @@ def fit_encoder(
     return Pipeline(stages=stages).fit(rows)
 
 
+def _one_hot_stages(columns: Sequence[str], blocks: list[str], unknown_slot: bool) -> list:
+    prefixed = [f"_category_{name}" for name in columns]
+    indexes = [f"{_INDEX}{name}" for name in columns]
+    prefixing = ", ".join(
+        f"concat('{_CATEGORY_PREFIX}', `{name}`) AS `{alias}`"
+        for name, alias in zip(columns, prefixed, strict=True)
+    )
+    return [
+        SQLTransformer(statement=f"SELECT *, {prefixing} FROM __THIS__"),
+        # Null and unseen values get the last index, so dropping that slot makes them all zeros.
+        StringIndexer(inputCols=prefixed, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=not unknown_slot),
+    ]
+
+
 def fit_model(rows: DataFrame, spec: ModelSpec, encoder: PipelineModel | None = None) -> Model:
     """Fit a model on those rows that it can use; also its encoding, unless one is given."""
     columns = [*spec.features.categorical, *spec.features.numeric]
