@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rillforge.functions.numbers import without_exponent
-from rillforge.functions.values import finite_or_null
+from rillforge.functions.values import finite_or_null, let
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
@@ -36,7 +36,7 @@ def format_field(value: Column, dtype: str) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         text = F.when(value.rlike(r'[",\r\n]|\A\s'), quoted).otherwise(value)
     elif dtype == "double":
-        text = without_exponent(finite_or_null(value).cast("string"))
+        text = let(finite_or_null(value).cast("string"), without_exponent)
     else:
         text = value.cast("string")
     return F.coalesce(text, F.lit(""))

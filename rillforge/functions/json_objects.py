@@ -1,8 +1,11 @@
 """Reading flat JSON objects whose keys and value types cannot be trusted.
 
-A typed ``from_json`` turns absent, null and mistyped fields all into null, and ignores whatever
-follows the first object. Messages and requests treat these cases differently, so a payload is
-parsed once into its keys and one *token* per value, and each field is then read from its token.
+``from_json`` alone turns absent, null and mistyped fields all into null, and ignores whatever
+follows the first object. Messages and requests treat these cases differently. So a payload is read
+in up to two steps:
+
+1. A typed ``from_json`` settles the usual payload, in which every value has its field's type.
+2. Any other payload is parsed again into one *token* per value, and each field is read from that.
 
 A token is the JSON text of a value that is no string, and the content of one that is. Strings that
 could pass for something else (``"3.7"``, ``"true"``) start with a mark that is put in before
@@ -11,6 +14,8 @@ parsing. Bare ``NaN`` and infinities come out of the parser wrapped in double qu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,72 +26,153 @@ from rillforge.functions.numbers import (
     parse_whole_number,
     without_exponent,
 )
-from rillforge.functions.values import is_blank, record_of
+from rillforge.functions.values import finite_or_null, is_blank, is_finite, let, record_of
+from rillforge.schema import RecordSchema
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+
+# A payload is parsed as the first item of a list that ends with an object with this key. The parser
+# only gets there if the payload is exactly one complete value.
+_END = "end_7f3c9a1e"
 
 _MARK = "'"
 # A quote after a colon opens a value, unless what follows shows that it closes a string.
 _AMBIGUOUS_STRING = r'(:\s*+")(?!\s*+[,:}\]])(?=\P{L}|true"|false")'
 _PARSER_ADDITIONS = rf'\A"|"\z|(?<=:"){_MARK}'
 
-# A payload is parsed as the first item of a list that ends with this one. The parser only gets
-# there if the payload is exactly one complete value.
-_END = "end-of-payload-7f3c9a1e"
 
+def is_object(payload: Column) -> Column:
+    """Whether the payload is exactly one JSON object. No value is converted."""
+    return F.isnotnull(_parse_typed(payload, RecordSchema()))
 
-def _listed(payload: Column, last_item: str) -> Column:
-    return F.concat(F.lit("["), payload, F.lit(f",{last_item}]"))
+
+def why_no_object(payload: Column) -> Column:
+    """For a payload that is no object: ``empty``, ``not_object`` (other JSON) or ``malformed``."""
+    items = F.from_json(_listed(payload), "array<string>", _OPTIONS)
+    return (
+        F.when(is_blank(payload), "empty")
+        .when(F.get(items, 1).contains(_END), "not_object")
+        .otherwise("malformed")
+    )
+
+
+def object_keys(payload: Column) -> Column:
+    """An object's distinct keys in order of first appearance; null for any other payload."""
+    return F.array_distinct(F.map_keys(_parse_entries(payload)))
 
 
-def parse_payload(payload: Column) -> Column:
-    """The costly half of reading an object. Evaluate it once and pass it to :func:`as_object`."""
-    marked = F.regexp_replace(payload, _AMBIGUOUS_STRING, f"$1{_MARK}")
-    return F.from_json(_listed(marked, f'{{"{_END}":0}}'), "array<map<string,string>>", _OPTIONS)
+def read_record(payload: Column, schema: RecordSchema) -> Column:
+    """An object's fields as a struct, null where missing or unreadable; null for other payloads."""
 
+    def from_typed(values: Column) -> Column:
+        fields = {field.name: values[field.source_name] for field in schema}
+        doubles = {f.name: finite_or_null(fields[f.name]) for f in schema if f.dtype == "double"}
+        return F.when(_has_plain_text(values, schema), record_of(**fields | doubles))
+
+    def from_tokens(tokens: Column) -> Column:
+        return F.when(F.isnotnull(tokens), _convert_fields(tokens, schema, _read_number))
+
+    return F.coalesce(
+        let(_parse_typed(payload, schema), from_typed), let(_parse_tokens(payload), from_tokens)
+    )
 
-def as_object(parsed: Column) -> Column:
-    """The keys and tokens of a payload that is exactly one JSON object, else null.
 
-    They are kept last to first, so that a search finds the last value of a repeated key.
+def read_request(body: Column, schema: RecordSchema) -> Column:
+    """A struct of the coerced ``fields``, null where absent, and the first ``failed`` numeric one.
+
+    It is null unless the body is an object with at least one key.
     """
-    entries = F.get(parsed, 0)
-    complete = entries.isNotNull() & F.map_contains_key(F.get(parsed, 1), _END)
-    return F.when(
-        complete,
-        record_of(keys=F.reverse(F.map_keys(entries)), tokens=F.reverse(F.map_values(entries))),
+    numeric = schema.only(*schema.numeric_names)
+
+    def from_typed(values: Column) -> Column:
+        numbers = F.array(*(values[key] for key in numeric.source_names))
+        # Without the word in the body, a null number can only be an absent one.
+        settled = ~body.contains("null") & _has_plain_text(values, schema)
+        finite = is_finite(F.array_min(numbers)) & is_finite(F.array_max(numbers))
+        fields = record_of(**{field.name: values[field.source_name] for field in schema})
+        return F.when(settled & finite, record_of(fields=fields, failed=F.lit(None)))
+
+    def from_tokens(tokens: Column) -> Column:
+        def with_failure(fields: Column) -> Column:
+            failures = [
+                F.when(F.map_contains_key(tokens, key) & F.isnull(fields[name]), name)
+                for name, key in zip(numeric.names, numeric.source_names, strict=True)
+            ]
+            return record_of(fields=fields, failed=F.coalesce(*failures))
+
+        coerced = _convert_fields(tokens, schema, _coerce_number)
+        return F.when(F.size(tokens) > 0, let(coerced, with_failure))
+
+    return F.coalesce(
+        let(_parse_typed(body, schema), from_typed), let(_parse_tokens(body), from_tokens)
     )
 
 
-def why_no_object(payload: Column) -> Column:
-    """For a payload that is no object: ``empty``, ``not_object`` (other JSON) or ``malformed``."""
-    items = F.from_json(_listed(payload, f'"{_END}"'), "array<string>", _OPTIONS)
-    return (
-        F.when(is_blank(payload), "empty")
-        .when(F.get(items, 1) == _END, "not_object")
-        .otherwise("malformed")
+def _listed(payload: Column, before: str = "", after: str = "") -> Column:
+    return F.concat(F.lit(f"{before}["), payload, F.lit(f',{{"{_END}":0}}]{after}'))
+
+
+def _parse_typed(payload: Column, schema: RecordSchema) -> Column:
+    """The values by source name, if the payload is an object and none of them is mistyped."""
+    fields = "".join(f"`{f.source_name.replace('`', '``')}`: {f.dtype}, " for f in schema)
+    layout = f"unparsed string, items array<struct<{fields}{_END}: int>>"
+
+    def first_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        complete = F.isnull(parsed["unparsed"]) & F.isnotnull(F.get(items, 1)[_END])
+        return F.when(complete, F.get(items, 0))
+
+    return let(F.from_json(_listed(payload, '{"items":', "}"), layout, _OPTIONS), first_item)
+
+
+def _has_plain_text(values: Column, schema: RecordSchema) -> Column:
+    """Whether typed values exist and no text among them can stem from a number or from NaN."""
+    # Digits, the minus sign and the double quote all sort before the colon.
+    texts = [values[field.source_name] for field in schema if field.is_text]
+    return F.isnotnull(values) & (F.array_min(F.array(F.lit(":"), *texts)) == ":")
+
+
+def _parse_entries(payload: Column) -> Column:
+    """An object as a map of texts, in order and with its repeated keys; else null."""
+    return let(
+        F.from_json(_listed(payload), "array<map<string,string>>", _OPTIONS),
+        lambda items: F.when(F.map_contains_key(F.get(items, 1), _END), F.get(items, 0)),
     )
 
 
-def keys_of(json_object: Column) -> Column:
-    """The distinct keys, in order of first appearance."""
-    return F.array_distinct(F.reverse(json_object["keys"]))
+def _parse_tokens(payload: Column) -> Column:
+    return _parse_entries(F.regexp_replace(payload, _AMBIGUOUS_STRING, f"$1{_MARK}"))
 
 
-def has_any_key(json_object: Column) -> Column:
-    """False for ``{}`` and where there is no object."""
-    return json_object.isNotNull() & (F.size(json_object["keys"]) > 0)
+def _convert_fields(
+    tokens: Column, schema: RecordSchema, to_number: Callable[[Column, str], Column]
+) -> Column:
+    """A struct of typed fields. The plan holds each type's conversion once, however many use it."""
+    keys_by_type: dict[str, list[str]] = {}
+    for field in schema:
+        keys_by_type.setdefault(field.dtype, []).append(field.source_name)
 
+    def last_token(key: Column) -> Column:
+        from_end = F.array_position(F.reverse(F.map_keys(tokens)), key).cast("int")
+        return F.get(F.map_values(tokens), F.size(tokens) - from_end)
 
-def has_key(json_object: Column, key: str) -> Column:
-    """Whether the key occurs, whatever its value. Case matters."""
-    return F.array_contains(json_object["keys"], key)
+    def converted(dtype: str) -> Column:
+        found = F.transform(F.lit(keys_by_type[dtype]), last_token)
+        return F.transform(found, _read_text if dtype == "string" else lambda t: to_number(t, dtype))
 
+    def in_schema_order(values: Column) -> Column:
+        return record_of(
+            **{
+                f.name: F.get(values[f.dtype], keys_by_type[f.dtype].index(f.source_name))
+                for f in schema
+            }
+        )
 
-def token_of(json_object: Column, key: str) -> Column:
-    """The token under a key; null if the key is absent or its value is null."""
-    position = F.array_position(json_object["keys"], key).cast("int")
-    return F.get(json_object["tokens"], position - 1)
+    return let(record_of(**{dtype: converted(dtype) for dtype in keys_by_type}), in_schema_order)
 
 
 def _is_marked(token: Column) -> Column:
@@ -97,11 +183,11 @@ def _unmarked(token: Column) -> Column:
     return F.substr(token, F.lit(len(_MARK) + 1))
 
 
-def read_text(token: Column) -> Column:
+def _read_text(token: Column) -> Column:
     """A string as it is, NaN as null, and any other value as its compact JSON text."""
     first = F.substring(token, 1, 1)
     return (
-        F.when(first == _MARK, _unmarked(token))
+        F.when(_is_marked(token), _unmarked(token))
         .when(token == '"NaN"', None)
         .when(first.isin('"', "{", "["), F.regexp_replace(token, _PARSER_ADDITIONS, ""))
         .when(first.between("-", "9"), without_exponent(token))
@@ -109,19 +195,19 @@ def read_text(token: Column) -> Column:
     )
 
 
-def read_number(token: Column, dtype: str) -> Column:
+def _read_number(token: Column, dtype: str) -> Column:
     """A number or a plain decimal in a string, if ``dtype`` holds it without loss. Else null."""
     numeral = F.when(_is_marked(token), matching(_unmarked(token), PLAIN_DECIMAL)).otherwise(token)
     return exact_number(numeral, dtype)
 
 
-def coerce_number(token: Column, dtype: str) -> Column:
-    """Like :func:`read_number`, but booleans are 1 or 0 and integer fields cut numbers toward zero.
+def _coerce_number(token: Column, dtype: str) -> Column:
+    """Like reading a number, but booleans are 1 or 0 and integer fields cut numbers toward zero.
 
     A string in an integer field has to be digits only: ``3.7`` gives 3, and ``"3.7"`` null.
     """
     if dtype == "double":
-        number = read_number(token, dtype)
+        number = _read_number(token, dtype)
     else:
         from_string = parse_whole_number(_unmarked(token), dtype)
         truncated = token.try_cast("double").try_cast(dtype)

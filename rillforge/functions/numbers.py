@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rillforge.functions.values import finite_or_null
+from rillforge.functions.values import finite_or_null, let
 
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
@@ -25,12 +25,15 @@ def matching(text: Column, spelling: str) -> Column:
 
 def exact_number(numeral: Column, dtype: str) -> Column:
     """Numeric text as ``dtype``; null if infinite, or a fraction or too large for an integer."""
-    real = numeral.try_cast("double")
     if dtype == "double":
-        return finite_or_null(real)
-    # Digits alone are cast directly, since a double cannot hold every 64-bit integer.
-    wide = numeral.try_cast("decimal(38,0)")
-    return F.coalesce(numeral.try_cast(dtype), F.when(real == F.rint(real), wide.try_cast(dtype)))
+        return let(numeral.try_cast("double"), finite_or_null)
+
+    def whole(text: Column) -> Column:
+        # The value never passes through a double, which cannot hold every 64-bit integer.
+        real, wide = text.try_cast("double"), text.try_cast("decimal(38,0)")
+        return F.coalesce(text.try_cast(dtype), F.when(real == F.rint(real), wide.try_cast(dtype)))
+
+    return let(numeral, whole)
 
 
 def parse_number(text: Column, dtype: str, spelling: str = PLAIN_DECIMAL) -> Column:

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import operator
 import sys
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
-
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it.
+
+    This also keeps a long conversion out of whole-stage code generation. A few of them would make
+    the generated method too large for the JVM to compile, which slows the whole stage severalfold.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def record_of(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.named_struct(*(part for name in fields for part in (F.lit(name), fields[name])))
@@ -59,7 +66,7 @@ def present(df: DataFrame, name: str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null, empty text and text of ASCII white space only."""
-    return F.coalesce(F.btrim(text, F.lit(ASCII_WHITE_SPACE)), F.lit("")) == ""
+    return F.isnull(text) | ~F.regexp_like(text, F.lit(r"\S"))
 
 
 def safe_name(text: Column) -> Column:

@@ -45,8 +45,8 @@ def commonest_group_means(
 
 
 def _distance(columns: Sequence[str], coordinates: Sequence[str]) -> str:
-    gaps = [f"(`{name}` - {value})" for name, value in zip(columns, coordinates, strict=True)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    pairs = zip(columns, coordinates, strict=True)
+    return " + ".join(f"pow(`{name}` - {value}, 2)" for name, value in pairs)
 
 
 def nearest_center(rows: DataFrame, columns: Sequence[str], centers: Sequence[Center]) -> DataFrame:

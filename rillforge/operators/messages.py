@@ -6,14 +6,14 @@ case-sensitive, and of a repeated key the last value counts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillforge.functions import json_objects as J
-from rillforge.functions.values import finite_or_null, record_of, rows_of, safe_name
-from rillforge.schema import Field, RecordSchema
+from rillforge.functions.json_objects import is_object, object_keys, read_record, why_no_object
+from rillforge.functions.values import finite_or_null, safe_name
+from rillforge.schema import RecordSchema
 from rillforge.sources.scratch import materialize
 from rillforge.sources.topics import POSITION
 
@@ -21,25 +21,13 @@ from rillforge.sources.topics import POSITION
 _OPENING_MESSAGES = 100
 
 
-def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns that are evaluated once per row.
+def with_parsed(df: DataFrame, parsed: Column) -> DataFrame:
+    """Add the column ``parsed``, evaluated once per row.
 
     The optimizer moves a filter below a projection by copying the projected expression into every
-    place that uses it, which would repeat a parse dozens of times. It cannot do so with a generator.
+    place that uses it, which would repeat a parse many times. It cannot do so with a generator.
     """
-    return df.select("*", rows_of([record_of(**columns)]))
-
-
-def with_record(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``record``, the parsed JSON object, which is null where the payload is anything else."""
-    parsed = with_computed(df, {"_parsed": J.parse_payload(F.col(payload))})
-    return parsed.withColumn("record", J.as_object(F.col("_parsed"))).drop("_parsed")
-
-
-def with_tokens(records: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Add ``tokens``: a struct of the still untyped value of each field in ``record``."""
-    tokens = {field.name: J.token_of(F.col("record"), field.source_name) for field in schema}
-    return with_computed(records, {"tokens": record_of(**tokens)})
+    return df.withColumn("parsed", F.explode(F.array(parsed)))
 
 
 def encode_payload(schema: RecordSchema) -> Column:
@@ -51,41 +39,32 @@ def encode_payload(schema: RecordSchema) -> Column:
     return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
 
-def decode_messages(
-    messages: DataFrame, schema: RecordSchema, extra: Mapping[str, Column] | None = None
-) -> DataFrame:
+def decode_messages(messages: DataFrame, schema: RecordSchema) -> DataFrame:
     """Add ``is_record`` and the typed fields of ``payload`` to a table or stream of messages.
 
     Numeric strings and integers written ``3.0`` convert. Missing and unreadable fields are null,
-    and so are all fields of a message that is no record. ``extra`` adds further columns, which
-    may read the parsed ``record``.
+    and so are all fields of a message that is no record.
     """
-    records = with_tokens(with_record(messages), schema)
-    fields = {field.name: _read_field(field) for field in schema} | dict(extra or {})
-    decoded = with_computed(records, {"is_record": F.isnotnull("record"), **fields})
-    return decoded.drop("record", "tokens")
-
-
-def _read_field(field: Field) -> Column:
-    token = F.col(f"tokens.{field.name}")
-    return J.read_text(token) if field.is_text else J.read_number(token, field.dtype)
+    records = with_parsed(messages, read_record(F.col("payload"), schema))
+    return records.select(*messages.columns, F.isnotnull("parsed").alias("is_record"), "parsed.*")
 
 
 def flag_records(messages: DataFrame) -> DataFrame:
     """Add ``is_record`` without reading any field."""
-    return with_record(messages).withColumn("is_record", F.isnotnull("record")).drop("record")
+    flagged = with_parsed(messages, is_object(F.col("payload")))
+    return flagged.withColumnRenamed("parsed", "is_record")
 
 
 def reject_reason() -> Column:
     """``empty``, ``not_object`` or ``malformed`` where ``is_record`` is false, else null."""
-    return F.when(~F.col("is_record"), J.why_no_object(F.col("payload")))
+    return F.when(~F.col("is_record"), why_no_object(F.col("payload")))
 
 
 def first_record_keys(messages: DataFrame) -> list[str] | None:
     """The keys of the earliest record in their order, or None if no message is a record."""
     for candidates in (messages.orderBy(*POSITION).limit(_OPENING_MESSAGES), messages):
-        records = with_record(candidates).where(F.isnotnull("record"))
-        first = records.orderBy(*POSITION).select(J.keys_of(F.col("record"))).first()
+        records = candidates.where(is_object(F.col("payload")))
+        first = records.orderBy(*POSITION).select(object_keys(F.col("payload"))).first()
         if first:
             return first[0]
     return None
@@ -98,10 +77,9 @@ def key_drift(messages: DataFrame, by: Sequence[str]) -> DataFrame:
     consumer drops because that record fixed the columns without it.
     """
     # A null key at position 0 stands for the record itself, so one pass also counts the records.
-    keys = F.concat(F.array(F.lit(None)), J.keys_of(F.col("record")))
+    keys = F.concat(F.array(F.lit(None)), object_keys(F.col("payload")))
     counts = materialize(
-        with_record(messages)
-        .select(*by, "msg_offset", F.posexplode(keys).alias("position", "key_name"))
+        messages.select(*by, "msg_offset", F.posexplode(keys).alias("position", "key_name"))
         .groupBy(*by, "key_name")
         .agg(
             F.count("*").alias("present_count"),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillforge.functions import json_objects as J
+from rillforge.functions.json_objects import read_request
 from rillforge.functions.values import names_where
-from rillforge.operators.messages import with_computed, with_record, with_tokens
-from rillforge.schema import Field, RecordSchema
+from rillforge.operators.messages import with_parsed
+from rillforge.schema import RecordSchema
 
 
 def coerce_requests(requests: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -19,31 +19,16 @@ def coerce_requests(requests: DataFrame, schema: RecordSchema) -> DataFrame:
     or cannot be converted, with the first such column in ``error_field``. With an error, every
     typed field is null.
     """
-    record = F.col("record")
-    records = with_tokens(with_record(requests, "body"), schema)
-    typed = with_computed(records, {field.name: _coerce_field(field) for field in schema})
+    error = F.when(F.isnull("parsed"), "bad_body").when(F.isnotnull("parsed.failed"), "bad_field")
+    checked = with_parsed(requests, read_request(F.col("body"), schema)).withColumn("error", error)
 
-    usable = J.has_any_key(record)
-    failed = [F.when(F.isnull(name), name) for name in schema.numeric_names]
-    checked = typed.withColumn("error_field", F.when(usable, F.coalesce(*failed))).withColumn(
-        "error", F.when(~usable, "bad_body").when(F.isnotnull("error_field"), "bad_field")
-    )
-    absent = {
-        field.name: ~J.has_key(record, field.source_name) for field in schema if not field.is_text
-    }
-    well_formed = F.isnull("error")
+    given = {name: F.col(f"parsed.fields.{name}") for name in schema.names}
+    absent = {name: F.isnull(given[name]) for name in schema.numeric_names}
+    filled = given | {name: F.zeroifnull(given[name]) for name in schema.numeric_names}
+    outputs = {"defaulted": names_where(absent), **filled}
     return checked.select(
         *requests.columns,
         "error",
-        "error_field",
-        F.when(well_formed, names_where(absent)).alias("defaulted"),
-        *(F.when(well_formed, F.col(name)).alias(name) for name in schema.names),
+        F.col("parsed.failed").alias("error_field"),
+        *(F.when(F.isnull("error"), value).alias(name) for name, value in outputs.items()),
     )
-
-
-def _coerce_field(field: Field) -> Column:
-    token = F.col(f"tokens.{field.name}")
-    if field.is_text:
-        return J.read_text(token)
-    given = J.has_key(F.col("record"), field.source_name)
-    return F.when(given, J.coerce_number(token, field.dtype)).otherwise(0)

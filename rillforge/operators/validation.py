@@ -78,11 +78,12 @@ def count_violations(df: DataFrame, rules: Rules, key: str) -> DataFrame:
     summaries = [
         record_of(
             column_name=F.lit(name),
-            passed_count=F.count_if(F.isnull(problem)),
-            missing_count=F.count_if(problem == MISSING),
-            invalid_count=F.count_if(problem == OUT_OF_DOMAIN),
-            first_bad_row=F.min(F.when(F.isnotnull(problem), F.col(key))),
+            passed_count=F.count("*") - F.count(name),
+            missing_count=F.count_if(F.col(name) == MISSING),
+            invalid_count=F.count_if(F.col(name) == OUT_OF_DOMAIN),
+            first_bad_row=F.min(F.when(F.isnotnull(name), F.col(key))),
         )
-        for name, problem in _problems(df, rules).items()
+        for name in rules
     ]
-    return df.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    problems = df.withColumns(_problems(df, rules))
+    return problems.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))

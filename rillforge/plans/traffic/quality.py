@@ -44,7 +44,12 @@ def check_source(spark: SparkSession, source: str, output_folder: str) -> DataFr
     verdict = F.when(F.size("violations") == 0, "clean").otherwise("quarantined")
     checked = with_violations(rows, RULES).withColumn("verdict", verdict)
     checked.write.partitionBy("verdict").parquet(output_folder)
-    return count_violations(rows, RULES, "row_no")
+
+    # Clean rows pass every rule, so they only have to be counted.
+    stored = spark.read.schema(checked.schema).parquet(output_folder)
+    is_clean = F.col("verdict") == "clean"
+    counts = count_violations(stored.where(~is_clean), RULES, "row_no")
+    return counts.withColumn("passed_count", F.col("passed_count") + stored.where(is_clean).count())
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:

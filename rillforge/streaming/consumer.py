@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillforge.functions import json_objects as J
 from rillforge.functions.csv_lines import format_field
 from rillforge.operators.batching import assign_batches
 from rillforge.operators.messages import decode_messages, first_record_keys, reject_reason
-from rillforge.schema import RecordSchema
+from rillforge.schema import Field, RecordSchema
 from rillforge.session import cached
 from rillforge.sources import storage
 from rillforge.sources.csv_files import source_fields, write_batches
@@ -159,9 +158,12 @@ class BatchConsumer:
 
     def _decode(self, messages: DataFrame, header: Sequence[str]) -> DataFrame:
         """The values that the files will hold: none outside the header, and no empty text."""
-        others = [J.read_text(J.token_of(F.col("record"), key)) for key in self._other_keys(header)]
-        extra = {"other_fields": F.array(*others).cast("array<string>")}
-        changes: dict[str, Column] = {
+        others = [
+            Field(f"_other_{index}", "string", key)
+            for index, key in enumerate(self._other_keys(header))
+        ]
+        changes = {
+            "other_fields": F.array(*(field.name for field in others)).cast("array<string>"),
             "reason": reject_reason(),
             "payload": F.when(~F.col("is_record"), F.col("payload")),
         }
@@ -170,7 +172,8 @@ class BatchConsumer:
                 changes[field.name] = F.lit(None).cast(field.dtype)
             elif field.is_text:
                 changes[field.name] = F.nullif(F.col(field.name), F.lit(""))
-        return decode_messages(messages, self._schema, extra).withColumns(changes)
+        decoded = decode_messages(messages, RecordSchema(*self._schema, *others))
+        return decoded.withColumns(changes).drop(*(field.name for field in others))
 
     def _write_batches(self, increment: int | str, progress: _Progress, batch_ids: range) -> None:
         header = progress.header or []
