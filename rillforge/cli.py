@@ -23,6 +23,7 @@ from rillforge.plans.devices import serving as device_serving
 from rillforge.plans.devices import training as device_training
 from rillforge.plans.health import jobs as health_jobs
 from rillforge.plans.health import queries as health_queries
+from rillforge.plans.monitoring import files as monitoring_files
 from rillforge.plans.monitoring import queries as monitoring_queries
 from rillforge.plans.ratings import jobs as rating_jobs
 from rillforge.plans.ratings import queries as rating_queries
@@ -46,6 +47,7 @@ JOBS: dict[str, dict[str, Job]] = {
     "devices": {
         "publish": device_ingest.publish,
         "consume": device_ingest.consume,
+        "read-batches": device_ingest.read_aligned,
         "train": device_training.train_cumulative,
         "retrain-from-stream": device_training.retrain_from_stream,
         "report-segments": device_segments.report_segments,
@@ -75,6 +77,7 @@ JOBS: dict[str, dict[str, Job]] = {
         "train": health_jobs.train_mortality,
         "answer": health_jobs.answer,
     },
+    "monitoring": {"profile-csv": monitoring_files.profile_csv},
 }
 
 QUERY_MODULES = {
@@ -120,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
         jobs = area_parser.add_subparsers(required=True, metavar="job")
         query_parser = jobs.add_parser("query", help="Run a query on the tables of a data folder.")
         queries = query_parser.add_subparsers(required=True, metavar="name")
-        for commands, named in ((jobs, JOBS.get(area, {})), (queries, queries_of(module))):
+        for commands, named in ((jobs, JOBS[area]), (queries, queries_of(module))):
             for name, job in named.items():
                 doc = inspect.getdoc(job)
                 summary = doc.splitlines()[0].replace("%", "%%")

@@ -162,7 +162,9 @@ def _convert_fields(
 
     def converted(dtype: str) -> Column:
         found = F.transform(F.lit(keys_by_type[dtype]), last_token)
-        return F.transform(found, _read_text if dtype == "string" else lambda t: to_number(t, dtype))
+        if dtype == "string":
+            return F.transform(found, _read_text)
+        return F.transform(found, lambda token: to_number(token, dtype))
 
     def in_schema_order(values: Column) -> Column:
         return record_of(

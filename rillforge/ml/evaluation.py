@@ -66,7 +66,7 @@ def holdout_predictions(rows: DataFrame, spec: ModelSpec, key: Sequence[str]) ->
 
 
 def majority_baseline(rows: DataFrame, label: str, given: str, by: str) -> DataFrame:
-    """Confusion counts and accuracy per ``by``, guessing the commoner label of each ``given`` value.
+    """Confusion counts and accuracy per ``by``, guessing each ``given`` value's commoner label.
 
     A tie guesses 0. Rows without a ``given`` value or a label of 0 or 1 are left out.
     """

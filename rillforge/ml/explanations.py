@@ -18,7 +18,7 @@ def slot_labels(model: Model) -> list[str]:
 
 
 def coefficients(spark: SparkSession, model: Model) -> DataFrame:
-    """The intercept and slopes of a linear model: in original units if its features are unscaled."""
+    """The intercept and slopes of a linear model, in original units unless it scales them."""
     slopes = zip(slot_labels(model), model.estimator.coefficients.toArray().tolist(), strict=True)
     terms = [("intercept", model.estimator.intercept), *slopes]
     return literal_table(spark, terms, COEFFICIENT_TABLE)
@@ -34,7 +34,8 @@ def feature_importances(spark: SparkSession, model: Model) -> DataFrame:
         (model.spec.name, place, name, importance)
         for place, (name, importance) in enumerate(totals.most_common(), start=1)
     ]
-    return literal_table(spark, ranked, "model string, place int, feature string, importance double")
+    ddl = "model string, place int, feature string, importance double"
+    return literal_table(spark, ranked, ddl)
 
 
 def segment_centers(spark: SparkSession, model: Model) -> DataFrame:

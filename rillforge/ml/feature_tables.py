@@ -57,7 +57,7 @@ def _slot_order() -> list:
 
 
 def index_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's values numbered from 0; the last index, with a null category, is for unknowns."""
+    """Each column's values numbered from 0. The last index has no category and means unknown."""
     counts = _category_counts(rows, columns)
     indexed = number_rows(counts, _slot_order(), "category_index", within=["feature"], start=0)
     return indexed.select("feature", F.col("category_index").cast("int"), "category", "row_count")
@@ -92,7 +92,7 @@ def fit_slots(rows: DataFrame, features: Features) -> DataFrame:
 
 
 def sparse_vectors(rows: DataFrame, key: str, features: Features, slots: DataFrame) -> DataFrame:
-    """Encode rows with fitted slots: one row per key and ``slot`` whose ``scaled_value`` isn't 0."""
+    """Encode rows with fitted slots: a row per key and ``slot`` whose ``scaled_value`` isn't 0."""
     slots = materialize(slots)
     target = F.struct("slot", "category", "std_value")
     named = F.isnotnull("category")

@@ -50,7 +50,7 @@ def _distance(columns: Sequence[str], coordinates: Sequence[str]) -> str:
 
 
 def nearest_center(rows: DataFrame, columns: Sequence[str], centers: Sequence[Center]) -> DataFrame:
-    """Add ``segment_no``, the nearest centre (the lowest on a tie), and its ``squared_distance``."""
+    """Add the nearest centre's ``segment_no`` (the lowest on a tie) and ``squared_distance``."""
     distances = [F.expr(_distance(columns, [f"{x!r}D" for x in center])) for center in centers]
     return (
         rows.withColumn("_distances", F.array(*distances).cast("array<double>"))

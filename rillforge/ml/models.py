@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rillforge.errors import NotEnoughRows, TooManyFeatures
 from rillforge.functions.values import all_finite
 from rillforge.ml.specs import Features, ModelSpec, Task
-from rillforge.session import map_concurrently
+from rillforge.session import map_concurrently, spread
 
 # A fitted model holds every category and travels to every task, so their number is checked first.
 MAX_CATEGORIES = 100_000
@@ -64,7 +64,9 @@ class Model:
         features = self.spec.features
         complete = F.col("_complete")
         # Incomplete rows pass through the model as zeros, which keeps this a single scan.
-        filled = [F.when(complete, F.col(name)).otherwise(0).alias(name) for name in features.numeric]
+        filled = [
+            F.when(complete, F.col(name)).otherwise(0).alias(name) for name in features.numeric
+        ]
         inputs = rows.select(
             "*", F.struct("*").alias("_row"), all_finite(features.numeric).alias("_complete")
         ).select("_row", complete, *features.categorical, *filled)
@@ -126,8 +128,11 @@ def fit_model(rows: DataFrame, spec: ModelSpec, encoder: PipelineModel | None =
         columns.append(F.col(spec.label).cast("double").alias("label", metadata=metadata))
     training = rows.where(spec.is_usable()).select(*columns)
     encoder = encoder or fit_encoder(training, spec.features)
-    estimator = spec.new_estimator().fit(encoder.transform(training))
-    return Model(spec, PipelineModel([*encoder.stages, estimator]))
+    estimator = spec.new_estimator()
+    # A forest visits each row once per tree and level. Lighter models gain nothing from more tasks.
+    if estimator.hasParam("numTrees"):
+        training = spread(training)
+    return Model(spec, PipelineModel([*encoder.stages, estimator.fit(encoder.transform(training))]))
 
 
 def fit_models(rows: DataFrame, specs: Sequence[ModelSpec]) -> list[Model]:

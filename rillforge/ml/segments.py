@@ -61,7 +61,8 @@ def compare_segment_counts(rows: DataFrame, spec: ModelSpec, counts: Sequence[in
     summaries, silhouettes = zip(*map_concurrently(spark, cluster, ascending), strict=True)
     defined = {k: s for k, s in zip(ascending, silhouettes, strict=True) if s is not None}
     best = max(defined, key=defined.get, default=ascending[0])
-    return functools.reduce(DataFrame.unionByName, summaries).withColumn("is_best", F.col("k") == best)
+    combined = functools.reduce(DataFrame.unionByName, summaries)
+    return combined.withColumn("is_best", F.col("k") == best)
 
 
 def profile_segments(

@@ -7,6 +7,7 @@ and no list of files or headers is ever collected.
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from rillforge.schema import RecordSchema
 from rillforge.sources.scratch import materialize
 from rillforge.sources.text_files import line_position, scan_lines
 
+log = logging.getLogger(__name__)
+
 # Column types from narrowest to widest; a column takes the widest that any of its values needs.
 _TYPES = ["int", "bigint", "double", "string"]
 
@@ -40,7 +43,7 @@ class BatchFormat:
 
 
 class BatchFiles:
-    """The files of a line table. A file's first line is its header, and later non-blank ones rows."""
+    """The files of a line table. The first line is the header, and later non-blank ones rows."""
 
     def __init__(self, lines: DataFrame, batch_format: BatchFormat) -> None:
         self._format = batch_format
@@ -51,7 +54,9 @@ class BatchFiles:
     def in_folder(cls, spark: SparkSession, folder: str, batch_format: BatchFormat) -> BatchFiles:
         """The files of a folder, each opened once. Stops if none of them is a fitting batch."""
         batches = cls(materialize(scan_lines(spark, folder).drop("path")), batch_format)
-        if batches.fitting_count() == 0:
+        fitting = batches.fitting_count()
+        log.info("%s holds %d fitting batch files", folder, fitting)
+        if fitting == 0:
             raise SourceNotFound(
                 f"No file in {folder} is named {batch_format.prefix}_<run>_<number>.csv "
                 f"and has the columns {list(batch_format.schema.source_names)}"

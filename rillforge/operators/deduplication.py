@@ -21,7 +21,7 @@ def collapse_copies(df: DataFrame, key: str) -> DataFrame:
 def latest_per_key(
     df: DataFrame, key: Sequence[str], order_by: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
-    """The last row of each key by ``order_by``, with the ``summed`` columns totalled over the key."""
+    """The last row of each key by ``order_by``, with ``summed`` columns totalled over the key."""
     carried = [name for name in df.columns if name not in (*key, *summed)]
     grouped = df.groupBy(*key).agg(
         F.max_by(F.struct(*carried), F.struct(*order_by)).alias("_latest"),

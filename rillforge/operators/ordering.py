@@ -59,7 +59,7 @@ def _sum_preceding(
     order_by: Sequence[SortKey],
     names: Sequence[str],
 ) -> DataFrame:
-    """Replace the named columns by their sums over preceding rows; ``blocks`` run coarse to fine."""
+    """Replace the named columns by their sums over earlier rows. ``blocks`` run coarse to fine."""
     if not blocks:
         return df.withColumns(_window_sums(within, order_by, names))
     # As one struct, the join key treats nulls as equal and shares the window's partitioning.
@@ -104,7 +104,7 @@ def number_rows(
 
 
 def in_first_half(df: DataFrame, key: str) -> Column:
-    """A filter for the half of the rows with the smaller unique integer keys, middle row included."""
+    """A filter for the first half of the rows by a unique integer key, middle row included."""
     keys = df.select(key)
     middle = (keys.count() + 1) // 2
     last = number_by_key(keys, [key], "place").where(F.col("place") == middle).first()

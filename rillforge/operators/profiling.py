@@ -138,7 +138,7 @@ def describe(df: DataFrame) -> DataFrame:
 
 
 def estimate_profile(df: DataFrame) -> DataFrame:
-    """A one-scan profile of integer columns: exact count and range, sketched distinct and quartiles.
+    """Profile integer columns in one scan: exact count and range, sketched distinct and quartiles.
 
     A column with values too large for the quantile sketch gets exact quartiles from a second scan.
     """

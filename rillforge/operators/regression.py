@@ -79,7 +79,9 @@ class LeastSquares:
             weight = f"if(scatter_{k}_{k} > {floor}, 1 / scatter_{k}_{k}, 0)"
             # Take what factor k explains out of all later variables.
             remainders = {
-                f"scatter_{i}_{j}": f"scatter_{i}_{j} - scatter_{k}_{i} * _weight_{k} * scatter_{k}_{j}"
+                f"scatter_{i}_{j}": (
+                    f"scatter_{i}_{j} - scatter_{k}_{i} * _weight_{k} * scatter_{k}_{j}"
+                )
                 for i, j in self._pairs
                 if i > k
             }
@@ -117,7 +119,9 @@ class LeastSquares:
             )
             for i, j in self._pairs
         }
-        means = (f"try_divide(total_{i} + _earlier_total_{i}, n + _earlier_n)" for i in self._indexes)
+        means = [
+            f"try_divide(total_{i} + _earlier_total_{i}, n + _earlier_n)" for i in self._indexes
+        ]
         formulas["means"] = f"array({', '.join(means)})"
         running = sums_before_key(moments, [step], earlier, within=[level])
         return _with_formulas(running, formulas).drop(*earlier)

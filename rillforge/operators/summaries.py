@@ -30,7 +30,7 @@ def value_counts(df: DataFrame, by: Sequence[str], features: Sequence[str]) -> D
 
 
 def rank_by_frequency(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each category's ``place`` in its group and feature: commonest first, ties by code point."""
+    """Add each category's ``place`` in its group and feature: by count, then by code point."""
     order = [F.desc("row_count"), F.asc_nulls_last("category")]
     ranked = number_rows(counts, order, "place", within=[*by, "feature"])
     return ranked.withColumn("place", F.col("place").cast("int"))

@@ -11,6 +11,15 @@ from rillforge.plans.devices.schema import (
 
 BATCHED_RECORDS = sql.batched_records("device_messages", DEVICE, 1_000)
 
+INGEST_AUDIT = f"""
+SELECT batch_id, count(*) AS seen, count(*) FILTER (is_record) AS saved,
+       min(msg_offset) FILTER (is_record) AS first_offset,
+       max(msg_offset) FILTER (is_record) AS last_offset
+FROM (SELECT *, count(*) FILTER (is_record) OVER earlier // 1000 + 1 AS batch_id
+      FROM ({sql.with_entries("device_messages")})
+      WINDOW earlier AS (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+GROUP BY batch_id"""
+
 _BATCH_NAME = r"'^device_batch_([0-9]+)_([0-9]+)\.csv$'"
 _FOLDER = rf"""
 WITH lines AS (

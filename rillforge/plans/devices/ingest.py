@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillforge.operators.batch_files import BatchFiles
 from rillforge.operators.publishing import load_source, publish_rows
 from rillforge.plans.devices.schema import BATCH_FORMAT, BATCH_SIZE, DEVICE
+from rillforge.sources import storage
 from rillforge.sources.topics import subscribe
 from rillforge.streaming.consumer import BatchConsumer
 
@@ -28,5 +30,20 @@ def consume(
 ) -> DataFrame:
     """Land the unseen records of the device topic as numbered CSV batches, and return the audit."""
     batches = consumer(spark, output_folder, batch_size)
-    batches.run(subscribe(spark, topic))
+    batches.run(subscribe(spark, topic, in_order=True))
     return batches.audit()
+
+
+def read_aligned(
+    spark: SparkSession, batch_folder: str, skipped_folder: str, strict: bool = False
+) -> DataFrame:
+    """Read the batch files of a folder as one typed table, aligning their columns by name.
+
+    The files left out are listed with their reason in ``skipped_folder``, which must be new. With
+    ``strict``, a batch with other columns stops the job instead.
+    """
+    storage.require_free(spark, skipped_folder)
+    batches = BatchFiles.in_folder(spark, batch_folder, BATCH_FORMAT)
+    rows = batches.rows(strict).drop("line_id")
+    batches.skipped().write.parquet(skipped_folder)
+    return rows

@@ -45,17 +45,18 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the device topic with the CSV batch of 1,000 that it was landed in."""
     consumer = ingest.consumer(spark, scratch_folder(spark, "device-ingest"))
-    consumer.run(DEVICE_MESSAGES.stream(spark, data_dir))
+    consumer.run(DEVICE_MESSAGES.stream(spark, data_dir, in_order=True))
     return consumer.records().select("msg_offset", "batch_id", *DEVICE.names)
 
 
-def _batch_files(spark: SparkSession, data_dir: str) -> BatchFiles:
-    return BatchFiles(DEVICE_BATCH_LINES.read(spark, data_dir), BATCH_FORMAT)
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages seen and records saved for each batch, as the device consumer recorded them."""
+    topic, output = DEVICE_MESSAGES.path(data_dir), scratch_folder(spark, "device-ingest")
+    return ingest.consume(spark, topic, output).drop("run_no", "header")
 
 
-def _landed_batch_files(spark: SparkSession, data_dir: str) -> BatchFiles:
-    folder = common.landed_folder(spark, data_dir, DEVICE_BATCH_LINES)
-    return BatchFiles.in_folder(spark, folder, BATCH_FORMAT)
+def _batch_files(spark: SparkSession, data_dir: str) -> BatchFiles:
+    return BatchFiles(DEVICE_BATCH_LINES.read(spark, data_dir), BATCH_FORMAT)
 
 
 def batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +64,10 @@ def batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch_files(spark, data_dir).inventory()
 
 
-def batches_read_aligned(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """All fitting batch files as one typed table, with their columns aligned by name.
-
-    A batch with other columns is skipped (see :func:`batches_skipped`), or stops a ``strict`` read.
-    """
-    return _landed_batch_files(spark, data_dir).rows(strict).drop("line_id")
+def batches_read_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fitting batch files as one typed table, with their columns aligned by name."""
+    batch_folder = common.landed_folder(spark, data_dir, DEVICE_BATCH_LINES)
+    return ingest.read_aligned(spark, batch_folder, scratch_folder(spark, "skipped"))
 
 
 def batches_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +149,9 @@ def stream_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of the batch files' rows in original units; empty without usable rows."""
+    batch_folder = common.landed_folder(spark, data_dir, DEVICE_BATCH_LINES)
     try:
-        rows = materialize(_landed_batch_files(spark, data_dir).rows())
+        rows = materialize(BatchFiles.in_folder(spark, batch_folder, BATCH_FORMAT).rows())
         store = common.trained_store(rows, [models.SEGMENTS])
     except (SourceNotFound, NotEnoughRows):
         return literal_table(spark, [], SEGMENT_PROFILE)

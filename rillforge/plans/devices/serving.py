@@ -41,7 +41,7 @@ def run_flow(
     """Land the device topic as batches, train a new model set on them, and answer the requests."""
     # With a fixed header, one odd first record cannot cost the models a column.
     consumer = ingest.consumer(spark, storage.join(folder, "ingest"), batch_size, fixed_header=True)
-    consumer.run(subscribe(spark, topic))
+    consumer.run(subscribe(spark, topic, in_order=True))
     totals = consumer.totals()
     if totals.records < MIN_ROWS:
         raise NotEnoughRows(f"Training needs {MIN_ROWS} records, and {totals.records} have arrived")

@@ -60,7 +60,8 @@ def train_cumulative(
         ]
 
     eligible = [version for version, size in sizes.items() if size["rows"] >= MIN_ROWS]
-    return literal_table(spark, chain(*map_concurrently(spark, train, eligible)), _METRICS)
+    metrics = map_concurrently(spark, train, eligible, at_once=3)
+    return literal_table(spark, chain(*metrics), _METRICS)
 
 
 def _snapshot_sizes(rows: DataFrame, versions: int) -> dict[int, Counter]:
@@ -87,7 +88,8 @@ def retrain_from_stream(
     spark: SparkSession, topic: str, model_folder: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Refit the malfunction model after every batch of the topic, and list the versions."""
-    versions = malfunction_history(spark, model_folder, batch_size).drain(subscribe(spark, topic))
+    history = malfunction_history(spark, model_folder, batch_size)
+    versions = history.drain(subscribe(spark, topic, in_order=True))
     return versions.select("version", "snapshot_rows", "used_rows", "train_rmse")
 
 

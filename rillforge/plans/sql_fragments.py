@@ -121,7 +121,7 @@ def typed_requests(endpoints: Iterable[str], schema: RecordSchema) -> str:
 
     addressed = f"(FROM score_requests WHERE endpoint IN {[*endpoints]})"
     first_failure = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in schema.numeric_names)
-    masked = ", ".join(f"CASE WHEN error IS NULL THEN {name} END AS {name}" for name in schema.names)
+    masked = ", ".join(f"if(error IS NULL, {name}, NULL) AS {name}" for name in schema.names)
     return f"""
         SELECT * REPLACE ({masked}) FROM (
             SELECT *,

@@ -14,7 +14,8 @@ FROM (SELECT row_no, row_number() OVER (ORDER BY row_no) - 1 AS earlier FROM tra
 
 _CELLS = sql.union_all(
     f"""SELECT row_no, '{field.name}' AS column_name, {position} AS column_no,
-               '{field.dtype}' AS data_type, {field.name if field.is_text else "NULL"} AS text_value,
+               '{field.dtype}' AS data_type,
+               {field.name if field.is_text else "NULL"} AS text_value,
                {"NULL::DOUBLE" if field.is_text else sql.number_or_null(field.name)} AS num_value
         FROM traffic"""
     for position, field in enumerate(OBSERVATION, start=1)

@@ -36,7 +36,7 @@ def consume(
 ) -> DataFrame:
     """Land the traffic topic's unseen records as numbered CSV batches, and return the audit."""
     batches = consumer(spark, output_folder, batch_size)
-    batches.run(subscribe(spark, topic))
+    batches.run(subscribe(spark, topic, in_order=True))
     return batches.audit()
 
 

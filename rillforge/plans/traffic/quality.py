@@ -59,8 +59,9 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     outside the form's limits, with those columns as the reason, and ``clean`` otherwise.
     """
     broken = F.size("violations") > 0
+    status = F.when(~F.col("is_record"), "rejected").when(broken, "invalid").otherwise("clean")
     verdict = {
-        "status": F.when(~F.col("is_record"), "rejected").when(broken, "invalid").otherwise("clean"),
+        "status": status,
         "reason": F.coalesce(reject_reason(), F.array_join("violations", ",")),
         "payload": F.when(broken, F.col("payload")),
     }

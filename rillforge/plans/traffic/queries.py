@@ -40,7 +40,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the traffic topic with the CSV batch of 100,000 that it was landed in."""
     consumer = ingest.consumer(spark, scratch_folder(spark, "traffic-ingest"))
-    consumer.run(TRAFFIC_MESSAGES.stream(spark, data_dir))
+    consumer.run(TRAFFIC_MESSAGES.stream(spark, data_dir, in_order=True))
     return consumer.records().select("msg_offset", "batch_id", *OBSERVATION.names)
 
 

@@ -25,11 +25,16 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative fits and increments repeat their plans. These two let them reuse compiled code,
+    # which is otherwise evicted early and kept apart for every streaming query.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 6
+# A partition is cut into at most this many, so that a small input makes no swarm of tiny tasks.
+_MAX_SPREAD = 8
 
 
 def build_session(
@@ -57,13 +62,25 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan of very few partitions among idle cores, ahead of costly work on each row.
+
+    A scan that keeps a quarter of the cores busy is left alone, so large inputs are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    partitions = cores if scan.isStreaming else scan.rdd.getNumPartitions()
+    if not 0 < partitions < cores / 4:
+        return scan
+    return scan.repartition(min(cores, partitions * _MAX_SPREAD))
+
+
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
 ) -> list[Result]:
-    """Run one Spark action per item at the same time, and return the results in order.
+    """Run one Spark action per item, ``at_once`` at a time, and return the results in order.
 
     Iterative fits leave most executors idle between their passes; independent fits fill the gaps.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

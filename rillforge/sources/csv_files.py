@@ -14,6 +14,8 @@ from rillforge.functions.values import column, record_of
 from rillforge.schema import RecordSchema
 from rillforge.sources import storage
 
+_READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
+
 # Where a batch lies below its folder: as a plain file, as written here, or in a consumer's output.
 _BATCH_LOCATIONS = ("{name}", "file_name={name}", "increment=*/file_name={name}")
 
@@ -28,14 +30,7 @@ def read_csv(
     rows in file order. ``multi_line`` allows line breaks within quotes, at the price of one task
     per file.
     """
-    text = spark.read.csv(
-        paths,
-        header=True,
-        escape='"',
-        enforceSchema=False,
-        multiLine=multi_line,
-        recursiveFileLookup=True,
-    )
+    text = spark.read.csv(paths, multiLine=multi_line, **_READ_OPTIONS)
     absent = [name for name in schema.source_names if name not in text.columns]
     if absent:
         raise SchemaMismatch(f"The header of {paths} lacks the columns {absent}")
@@ -52,6 +47,12 @@ def read_csv(
     return text.select(position.alias("file_position"), *fields)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that share one header, with the types that Spark infers from an extra scan."""
+    storage.require_source(spark, path)
+    return spark.read.csv(path, inferSchema=True, **_READ_OPTIONS)
+
+
 def read_batches(spark: SparkSession, folder: str, prefix: str, schema: RecordSchema) -> DataFrame:
     """All batches ``<prefix>_<run>_<number>.csv`` of a folder in one scan, without a shuffle.
 

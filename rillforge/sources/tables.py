@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from rillforge.sources import storage
 
+BYTES_PER_INCREMENT = 500 * 2**30
+
 
 @dataclass(frozen=True)
 class Table:
@@ -26,9 +28,6 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_parquet(spark, self.path(data_dir), self.ddl)
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return stream_parquet(spark, self.path(data_dir), self.ddl)
-
 
 def read_parquet(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The declared columns of a Parquet file or folder."""
@@ -37,13 +36,23 @@ def read_parquet(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, ddl: str, files_per_increment: int | None = None
+    spark: SparkSession,
+    path: str,
+    ddl: str,
+    files_per_increment: int | None = None,
+    all_at_once: bool = False,
 ) -> DataFrame:
-    """A Parquet file or a growing folder as a stream. By default an increment takes all that is new."""
+    """A Parquet file or a growing folder as a stream.
+
+    A backlog comes in increments of a bounded size or number of files, so that a restart repeats
+    little work. With ``all_at_once``, one increment takes every new file.
+    """
     storage.require_source(spark, path)
     reader = spark.readStream.schema(ddl)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    elif not all_at_once:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_INCREMENT)
     if storage.is_file(spark, path):
         # The file source takes folders and patterns only; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"

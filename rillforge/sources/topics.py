@@ -20,6 +20,7 @@ MESSAGE_TABLE = "partition_id int, msg_offset bigint, sent_at timestamp_ntz, pay
 POSITION = ("partition_id", "msg_offset")
 
 _KAFKA_SCHEME = "kafka://"
+_KAFKA_MESSAGES_PER_INCREMENT = 2_000_000_000
 
 
 @dataclass(frozen=True)
@@ -31,8 +32,8 @@ class TopicTable(Table):
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_topic(spark, self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return subscribe(spark, self.path(data_dir))
+    def stream(self, spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+        return subscribe(spark, self.path(data_dir), in_order)
 
 
 def is_kafka(topic: str) -> bool:
@@ -70,19 +71,25 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     return _from_folder(read_parquet(spark, topic, MESSAGE_TABLE))
 
 
-def subscribe(spark: SparkSession, topic: str, increment_size: int | None = None) -> DataFrame:
+def subscribe(
+    spark: SparkSession, topic: str, in_order: bool = False, increment_size: int | None = None
+) -> DataFrame:
     """The topic as a stream from its earliest message.
 
-    ``increment_size`` limits a micro-batch, in messages for Kafka and in files for a folder. Files
-    are taken oldest first, so leave it unset for a consumer that needs offset order, unless the
-    files were written in that order.
+    With ``in_order``, no increment holds a message that precedes one of an earlier increment. A
+    broker sees to that itself. The files of a folder promise no order, so all new ones are then
+    taken at once. ``increment_size`` sets the messages per increment for Kafka, and for a folder
+    the files, oldest first.
     """
     if not is_kafka(topic):
-        return _from_folder(stream_parquet(spark, topic, MESSAGE_TABLE, increment_size))
-    options = {**kafka_options(topic, "subscribe"), "startingOffsets": "earliest"}
-    if increment_size:
-        options["maxOffsetsPerTrigger"] = str(increment_size)
-    return from_kafka(spark.readStream.load(format="kafka", **options))
+        return _from_folder(stream_parquet(spark, topic, MESSAGE_TABLE, increment_size, in_order))
+    records = spark.readStream.load(
+        format="kafka",
+        startingOffsets="earliest",
+        maxOffsetsPerTrigger=increment_size or _KAFKA_MESSAGES_PER_INCREMENT,
+        **kafka_options(topic, "subscribe"),
+    )
+    return from_kafka(records)
 
 
 def append_messages(messages: DataFrame, topic: str) -> None:

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillforge.sources import storage
+from rillforge.sources.scratch import materialize
 from rillforge.sources.topics import MESSAGE_TABLE, POSITION
 from rillforge.streaming.sinks import for_each_increment
 from rillforge.streaming.tables import IncrementTable
 
-_DELIVERIES = "partition_id int, delivered bigint, first_offset bigint, last_offset bigint"
-
-# Up to this many partitions each get an offset range of their own in the search for redeliveries.
-_MAX_RANGES = 64
+_DELIVERIES = "partition_id int, delivered bigint, last_offset bigint"
 
 
 class Bronze:
@@ -39,30 +34,30 @@ class Bronze:
     def land(self, delivered: DataFrame, increment: int) -> None:
         """Store the messages of an increment that no earlier one brought."""
         counts = delivered.groupBy("partition_id").agg(
-            F.count("*").alias("delivered"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
+            F.count("*").alias("delivered"), F.max("msg_offset").alias("last_offset")
         )
         self.deliveries.write(increment, counts)
         unseen = delivered.distinct()
         earlier = self.messages.increments(before=increment)
         if earlier:
-            stored = self.messages.read(earlier).where(self._in_offset_ranges(increment))
-            unseen = unseen.join(stored, [*POSITION], "left_anti")
+            unseen = unseen.join(self._redelivered(delivered, earlier), [*POSITION], "left_anti")
         self.messages.write(increment, unseen)
 
-    def _in_offset_ranges(self, increment: int) -> Column:
-        """A filter that lets Parquet statistics skip all history outside an increment's offsets."""
-        ranges = (
-            self.deliveries.read([increment])
-            .groupBy(F.pmod("partition_id", F.lit(_MAX_RANGES)))
-            .agg(
-                F.array(F.min("partition_id"), F.max("partition_id")).alias("partitions"),
-                F.array(F.min("first_offset"), F.max("last_offset")).alias("offsets"),
-            )
+    def _redelivered(self, delivered: DataFrame, earlier: list[int]) -> DataFrame:
+        """The delivered positions that are stored already.
+
+        Only a position at or below its partition's highest stored offset can be. There are usually
+        few of those, so the history is not shuffled, and not even read where there are none.
+        """
+        highest = self.deliveries.read(earlier).groupBy("partition_id").agg(
+            F.max("last_offset").alias("highest")
         )
-        conditions = (
-            F.col("partition_id").between(*row.partitions) & F.col("msg_offset").between(*row.offsets)
-            for row in ranges.collect()
+        positions = delivered.select(*POSITION).join(highest, "partition_id")
+        suspects = materialize(positions.where("msg_offset <= highest").drop("highest").distinct())
+        if suspects.isEmpty():
+            return suspects
+        in_range = F.col("msg_offset").between(
+            *suspects.agg(F.min("msg_offset"), F.max("msg_offset")).first()
         )
-        return reduce(operator.or_, conditions, F.lit(False))
+        stored = self.messages.read(earlier).where(in_range).select(*POSITION)
+        return stored.join(suspects, [*POSITION], "left_semi")

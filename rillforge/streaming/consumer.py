@@ -13,7 +13,7 @@ from rillforge.functions.csv_lines import format_field
 from rillforge.operators.batching import assign_batches
 from rillforge.operators.messages import decode_messages, first_record_keys, reject_reason
 from rillforge.schema import Field, RecordSchema
-from rillforge.session import cached
+from rillforge.session import cached, spread
 from rillforge.sources import storage
 from rillforge.sources.csv_files import source_fields, write_batches
 from rillforge.sources.topics import MESSAGE_TABLE, POSITION
@@ -98,7 +98,7 @@ class BatchConsumer:
         return self._journal.read().where("is_record").select(*columns)
 
     def audit(self) -> DataFrame:
-        """Per run and batch: the header, messages ``seen``, and records ``saved`` with their offsets."""
+        """Per run and batch: its header, messages ``seen``, records ``saved`` and their offsets."""
         return (
             self._audit.read()
             .groupBy("run_no", "batch_id")
@@ -121,9 +121,11 @@ class BatchConsumer:
         if before.header is None:
             before = replace(before, header=first_record_keys(messages))
 
-        with cached(self._decode(messages, before.header or [])) as decoded:
+        with cached(self._decode(spread(messages), before.header or [])) as decoded:
             self.rejects.write(increment, decoded.where("NOT is_record"))
-            placed = assign_batches(decoded, POSITION, self._size, before.records, F.col("is_record"))
+            placed = assign_batches(
+                decoded, POSITION, self._size, before.records, counted=F.col("is_record")
+            )
             self._journal.write(increment, placed.withColumn("run_no", F.lit(before.run_no)))
 
         self._audit.write(increment, _count_per_batch(self._journal.read([increment]), before))

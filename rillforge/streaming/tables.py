@@ -120,8 +120,10 @@ class KeyedTable:
         snapshot = self._snapshots.increments(before)[-1:]
         later = [n for n in self._changes.increments(before) if n > max(snapshot, default=-1)]
         rows = self._snapshots.read(snapshot).unionByName(self._changes.read(later))
-        if keys is not None:
-            rows = rows.join(keys.select(*self._key).distinct(), self._key, "left_semi")
+        if keys is not None and (snapshot or later):
+            # Stored keys have a known size, so a few of them find their rows without a shuffle.
+            wanted = materialize(keys.select(*self._key).distinct())
+            rows = rows.join(wanted, self._key, "left_semi")
         if len(snapshot) + len(later) <= 1:
             return rows
         return latest_per_key(rows, self._key, ["changed_in"])

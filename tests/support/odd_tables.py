@@ -237,8 +237,8 @@ def write_odd_tables(folder):
     """Write every table in shuffled order, as a folder of three files."""
     rng = random.Random(5)
     # The first device record lacks one column, has an extra one, and orders its keys backwards.
-    first_device = dict(zip(devices.DEVICE.source_names[:0:-1], device_row(rng)[:0:-1], strict=True))
-    first_device = json.dumps({**first_device, "Note, free": "hello"})
+    entries = list(zip(devices.DEVICE.source_names, device_row(rng), strict=True))
+    first_device = json.dumps({**dict(reversed(entries[1:])), "Note, free": "hello"})
     first_traffic = as_payload(traffic.OBSERVATION, traffic_row(rng))
     countries = [("Aland", "North", "high"), ("Bland", "North", "low"), ("Cland", "South", None)]
     tables = {

@@ -3,7 +3,7 @@
 import pytest
 
 from rillforge import cli
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
 
 
 def test_a_job_takes_its_functions_parameters(spark, tmp_path, capsys):
@@ -23,10 +23,24 @@ def test_a_query_result_can_be_saved(spark, odd_dir, tmp_path):
     assert items == [(item,) for item in range(100, 110)]
 
 
+def test_an_unknown_csv_file_is_profiled_with_inferred_types(spark, tmp_path):
+    source, output = tmp_path / "unknown.csv", str(tmp_path / "profile")
+    source.write_text('Sky (now),cloud.cover,hour\n"a, b",0.5,1\n"a, b",NaN,2\n,1.5,6\n')
+    assert cli.main(["monitoring", "profile-csv", str(source), "--save", output]) == 0
+    assert_same_rows(
+        spark.read.parquet(output).select("column_name", "data_type", "missing_count", "median"),
+        [
+            ("Sky (now)", "string", 1, None),
+            ("cloud.cover", "double", 1, 1.0),
+            ("hour", "int", 0, 2.0),
+        ],
+    )
+
+
 def test_every_command_has_help(capsys):
     parser = cli.build_parser()
     for area, module in cli.QUERY_MODULES.items():
-        commands = [[], ["query"], *([job] for job in cli.JOBS.get(area, {}))]
+        commands = [[], ["query"], *([job] for job in cli.JOBS[area])]
         for command in commands + [["query", name] for name in cli.queries_of(module)]:
             with pytest.raises(SystemExit, match="0"):
                 parser.parse_args([area, *command, "--help"])

@@ -61,7 +61,8 @@ def test_cuts_and_a_crash_leave_the_batches_unchanged(spark, topic, consumer, cr
 
     expected = {"b_1_1.csv": [0, 1, 2, 3], "b_1_2.csv": [4, 5, 6, 7], "b_1_3.csv": [8, 9]}
     assert numbers_per_batch(consumer) == expected
-    assert_same_rows(consumer.records().select("n", "batch_id"), [(n, n // 4 + 1) for n in range(10)])
+    batch_ids = [(n, n // 4 + 1) for n in range(10)]
+    assert_same_rows(consumer.records().select("n", "batch_id"), batch_ids)
     assert_same_rows(
         consumer.audit().select("batch_id", "seen", "saved"), [(1, 5, 4), (2, 5, 4), (3, 3, 2)]
     )
@@ -100,12 +101,13 @@ def test_first_record_without_keys_keeps_the_rows_but_no_column(spark, topic, co
 
 
 def test_both_readers_get_back_what_was_consumed(spark, topic, consumer):
-    rows = [(1, ' a, "b" ', 1e-7), (2, "#é\\", -1.25e22), (None, None, None), (4, '"', 0.1), (5, " ", 0.0)]
+    rows = [(1, ' a, "b" ', 1e-7), (2, "#é\\", -1.25e22), (None,) * 3, (4, '"', 0.1), (5, " ", 0.0)]
     topic.send(json.dumps(dict(zip(SCHEMA.source_names, row, strict=True))) for row in rows)
     consumer.run(subscribe(spark, topic.path))
     aligned = BatchFiles.in_folder(spark, consumer.batch_folder, BatchFormat("b", SCHEMA)).rows()
     assert_same_rows(aligned.select(*SCHEMA.names), rows)
-    assert_same_rows(read_batches(spark, consumer.batch_folder, "b", SCHEMA).select(*SCHEMA.names), rows)
+    scanned = read_batches(spark, consumer.batch_folder, "b", SCHEMA)
+    assert_same_rows(scanned.select(*SCHEMA.names), rows)
 
 
 def test_empty_topic_gives_nothing(spark, topic, consumer):

@@ -34,7 +34,8 @@ def test_efficiency_fit_reaches_the_maximum_likelihood_of_its_train_rows(spark,
     assert not result
     training = [row for row in rows if row["split"] == "train"]
     # A type whose training rows all have one label has no finite coefficient.
-    labels = Counter(kind for kind, _ in {(r["device_type"], r["smart_home_efficiency"]) for r in training})
+    outcomes = {(row["device_type"], row["smart_home_efficiency"]) for row in training}
+    labels = Counter(kind for kind, _ in outcomes)
     determined = [row for row in rows if labels[row["device_type"]] == 2]
     expected = exact.logistic_probabilities(training, models.EFFICIENCY, determined)
     assert exact.vector(determined, "probability") == pytest.approx(expected, abs=1e-3)
@@ -103,7 +104,8 @@ def test_segments_of_devices_and_requests(spark, data_dir, devices):
     assert set(segments) == {0, 1, 2, 3}
     x, asked_segments = encoding.encode(devices), exact.vector(answers, "segment_no")
     assert exact.share_nearest_own_mean(x, segments, x, segments) > 0.95
-    assert exact.share_nearest_own_mean(encoding.encode(requests), asked_segments, x, segments) > 0.9
+    asked_x = encoding.encode(requests)
+    assert exact.share_nearest_own_mean(asked_x, asked_segments, x, segments) > 0.9
 
     notes = {row["segment_no"]: row["description"] for row in table_rows(data_dir, "segment_notes")}
     for row in [*known.values(), *answers]:
@@ -208,7 +210,8 @@ def test_type_silhouette_equals_the_pairwise_definition(spark, data_dir, devices
 
 
 def test_cumulative_training_grows_by_thirds_of_the_files(spark, data_dir):
-    files = [row["file_name"] for row in sql_rows(f"{equivalent_sql.SNAPSHOT_SIZES} ORDER BY 1", data_dir)]
+    plan = sql_rows(f"{equivalent_sql.SNAPSHOT_SIZES} ORDER BY version", data_dir)
+    files = [row["file_name"] for row in plan]
     aligned = sql_rows(equivalent_sql.ALIGNED_ROWS, data_dir)
     result = by_key(queries.train_cumulative(spark, data_dir), "version", "model")
     for version in (1, 2, 3):

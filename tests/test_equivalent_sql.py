@@ -22,6 +22,7 @@ QUERIES_AND_SQL = [
     (ratings.top_items, ratings_sql.TOP_ITEMS),
     (ratings.stream_favourites, ratings_sql.CURRENT_FAVOURITES),
     (devices.ingest_batches, devices_sql.BATCHED_RECORDS),
+    (devices.ingest_audit, devices_sql.INGEST_AUDIT),
     (devices.batch_inventory, devices_sql.BATCH_INVENTORY),
     (devices.batches_read_aligned, devices_sql.ALIGNED_ROWS),
     (devices.batches_skipped, devices_sql.SKIPPED_BATCHES),

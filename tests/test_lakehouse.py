@@ -93,7 +93,9 @@ def test_rebuilding_replaces_the_published_tables(spark, topic, tmp_path):
     quarantined = spark.sql(f"SELECT reason, violations FROM {database}.quarantine")
     assert tuples(quarantined) == [("invalid", "disease,dalys")]
 
-    query = "SELECT '{x}', total_dalys FROM gold_burden JOIN silver USING (disease) WHERE disease = :d;"
+    query = """
+        SELECT '{x}', total_dalys FROM gold_burden JOIN silver USING (disease) WHERE disease = :d;
+    """
     assert tuples(dashboard.run_sql(warehouse, query, {"d": "Ague"})) == [("{x}", 3.0)]
     with pytest.raises(ParseException):
         dashboard.run_sql(warehouse, f"DROP TABLE {database}.silver")

@@ -65,7 +65,8 @@ def test_request_errors_name_the_first_bad_field_and_defaults_are_listed(spark):
         ('{"I": 1, "D": NaN}', "bad_field", "d", None, None),
         ("{}", "bad_body", None, None, None),
     ]
-    typed = coerce_requests(literal_table(spark, [case[:1] for case in cases], "body string"), SCHEMA)
+    requests = literal_table(spark, [case[:1] for case in cases], "body string")
+    typed = coerce_requests(requests, SCHEMA)
     assert_same_rows(typed.select("body", "error", "error_field", "defaulted", "i"), cases)
 
 
@@ -114,9 +115,15 @@ def test_a_csv_file_and_a_table_are_appended_in_their_order(spark, tmp_path):
     literal_table(spark, rows, f"row_no bigint, {SCHEMA.ddl}").createOrReplaceTempView("to_publish")
     for name in (str(source), "to_publish"):
         publish_rows(load_source(spark, name, SCHEMA, "row_no"), SCHEMA, topic, "row_no")
+    decoded = decode_messages(topics.read_topic(spark, topic), SCHEMA)
     assert_same_rows(
-        decode_messages(topics.read_topic(spark, topic), SCHEMA).select("msg_offset", *SCHEMA.names),
-        [(0, 'b, "c"', 3, 1e-5), (1, " a", None, None), (2, "third", None, 2.0), (3, "last", 1, None)],
+        decoded.select("msg_offset", *SCHEMA.names),
+        [
+            (0, 'b, "c"', 3, 1e-5),
+            (1, " a", None, None),
+            (2, "third", None, 2.0),
+            (3, "last", 1, None),
+        ],
     )
 
 

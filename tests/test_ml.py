@@ -156,13 +156,14 @@ def test_flows_return_nothing_below_their_minimum_of_rows(spark, tmp_path):
     )
     numbered = [(number, *row) for number, row in enumerate(observations)]
     write_rows(tmp_path / "traffic.parquet", TRAFFIC.ddl, numbered)
-    flows = (device_queries.end_to_end, traffic_queries.end_to_end, traffic_queries.train_per_target)
-    for flow in flows:
+    flows = [device_queries.end_to_end, traffic_queries.end_to_end]
+    for flow in (*flows, traffic_queries.train_per_target):
         assert flow(spark, str(tmp_path)).isEmpty()
 
 
 def test_an_empty_segment_is_reported_with_size_zero(spark):
-    assigned = literal_table(spark, [(0, None, 1), (0, "a", 3)], "segment_no int, kind string, x int")
+    rows = [(0, None, 1), (0, "a", 3)]
+    assigned = literal_table(spark, rows, "segment_no int, kind string, x int")
     profile = profile_segments(assigned, 2, ["kind"], ["x"])
     assert profile.dtypes == literal_table(spark, [], SEGMENT_PROFILE).dtypes
     assert_same_rows(
@@ -196,4 +197,5 @@ def test_silhouettes_are_the_same_in_several_passes(spark):
 def test_a_centre_without_rows_stays_and_ties_go_to_the_lower_number(spark):
     rows = literal_table(spark, zip([0.0, 2.0]), "x double")
     assert geometry.refine_centers(rows, ["x"], [[1.0], [1.0], [9.0]]) == [[1.0], [1.0], [9.0]]
-    assert tuples(geometry.nearest_center(rows, ["x"], [[1.0], [1.0]]).select("segment_no")) == [(0,)] * 2
+    tied = geometry.nearest_center(rows, ["x"], [[1.0], [1.0]])
+    assert tuples(tied.select("segment_no")) == [(0,), (0,)]

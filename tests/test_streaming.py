@@ -44,7 +44,7 @@ def arrive_file_by_file(data_dir, table, folder):
     ],
     ids=["favourites", "conditions", "validation"],
 )
-def test_restarts_and_a_crash_neither_lose_nor_repeat(spark, odd_dir, tmp_path, job, table, crash, sql):
+def test_restarts_neither_lose_nor_repeat_rows(spark, odd_dir, tmp_path, job, table, crash, sql):
     source, output = tmp_path / "source", str(tmp_path / "output")
     for number in arrive_file_by_file(odd_dir, table, source):
         if number == 1:
