@@ -25,10 +25,6 @@ class UndeterminedFit(JobError):
     """The training rows allow more than one set of coefficients."""
 
 
-class TooManyFeatures(JobError):
-    """One-hot encoding would make a vector wider than a model can hold."""
-
-
 class ModelNotFound(JobError):
     """A model store holds no complete version of the model asked for."""
 

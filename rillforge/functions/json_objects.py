@@ -69,7 +69,7 @@ def read_record(payload: Column, schema: RecordSchema) -> Column:
     """An object's fields as a struct, null where missing or unreadable; null for other payloads."""
 
     def from_typed(values: Column) -> Column:
-        fields = {field.name: values[field.source_name] for field in schema}
+        fields = {field.name: values[field.name] for field in schema}
         doubles = {f.name: finite_or_null(fields[f.name]) for f in schema if f.dtype == "double"}
         return F.when(_has_plain_text(values, schema), record_of(**fields | doubles))
 
@@ -89,11 +89,11 @@ def read_request(body: Column, schema: RecordSchema) -> Column:
     numeric = schema.only(*schema.numeric_names)
 
     def from_typed(values: Column) -> Column:
-        numbers = F.array(*(values[key] for key in numeric.source_names))
+        numbers = F.array(*(values[name] for name in numeric.names))
         # Without the word in the body, a null number can only be an absent one.
         settled = ~body.contains("null") & _has_plain_text(values, schema)
         finite = is_finite(F.array_min(numbers)) & is_finite(F.array_max(numbers))
-        fields = record_of(**{field.name: values[field.source_name] for field in schema})
+        fields = record_of(**{field.name: values[field.name] for field in schema})
         return F.when(settled & finite, record_of(fields=fields, failed=F.lit(None)))
 
     def from_tokens(tokens: Column) -> Column:
@@ -117,14 +117,16 @@ def _listed(payload: Column, before: str = "", after: str = "") -> Column:
 
 
 def _parse_typed(payload: Column, schema: RecordSchema) -> Column:
-    """The values by source name, if the payload is an object and none of them is mistyped."""
-    fields = "".join(f"`{f.source_name.replace('`', '``')}`: {f.dtype}, " for f in schema)
-    layout = f"unparsed string, items array<struct<{fields}{_END}: int>>"
+    """A struct of the fields, if the payload is an object and none of its values is mistyped."""
+    by_key = "".join(f"`{f.source_name.replace('`', '``')}`: {f.dtype}, " for f in schema)
+    by_name = "".join(f"{field.name}: {field.dtype}, " for field in schema)
+    layout = f"unparsed string, items array<struct<{by_key}{_END}: int>>"
 
     def first_item(parsed: Column) -> Column:
         items = parsed["items"]
         complete = F.isnull(parsed["unparsed"]) & F.isnotnull(F.get(items, 1)[_END])
-        return F.when(complete, F.get(items, 0))
+        # The cast renames by position. By name, keys that differ only in case would be ambiguous.
+        return F.when(complete, F.get(items, 0).cast(f"struct<{by_name}{_END}: int>"))
 
     return let(F.from_json(_listed(payload, '{"items":', "}"), layout, _OPTIONS), first_item)
 
@@ -132,7 +134,7 @@ def _parse_typed(payload: Column, schema: RecordSchema) -> Column:
 def _has_plain_text(values: Column, schema: RecordSchema) -> Column:
     """Whether typed values exist and no text among them can stem from a number or from NaN."""
     # Digits, the minus sign and the double quote all sort before the colon.
-    texts = [values[field.source_name] for field in schema if field.is_text]
+    texts = [values[field.name] for field in schema if field.is_text]
     return F.isnotnull(values) & (F.array_min(F.array(F.lit(":"), *texts)) == ":")
 
 

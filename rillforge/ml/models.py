@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
+    FeatureHasher,
     OneHotEncoder,
     SQLTransformer,
     StandardScaler,
@@ -18,13 +20,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillforge.errors import NotEnoughRows, TooManyFeatures
+from rillforge.errors import NotEnoughRows
 from rillforge.functions.values import all_finite
 from rillforge.ml.specs import Features, ModelSpec, Task
 from rillforge.session import map_concurrently, spread
 
+log = logging.getLogger(__name__)
+
 # A fitted model holds every category and travels to every task, so their number is checked first.
-MAX_CATEGORIES = 100_000
+MAX_CATEGORIES = 2**17
 
 # MLlib names vector slots after their categories and refuses an empty name.
 _CATEGORY_PREFIX = "="
@@ -49,7 +53,10 @@ class Model:
         features = self.spec.features
         slots = []
         for stage in self.pipeline.stages:
-            if isinstance(stage, StringIndexerModel):
+            if isinstance(stage, FeatureHasher):
+                shared = "+".join(stage.getInputCols())
+                slots += [(shared, f"#{slot}") for slot in range(stage.getNumFeatures())]
+            elif isinstance(stage, StringIndexerModel):
                 for index, labels in zip(stage.getOutputCols(), stage.labelsArray, strict=True):
                     categories = [label.removeprefix(_CATEGORY_PREFIX) for label in labels]
                     spare = [None] if features.unknown_slot else []
@@ -82,22 +89,27 @@ class Model:
 def fit_encoder(
     rows: DataFrame, features: Features, max_categories: int = MAX_CATEGORIES
 ) -> PipelineModel:
-    """Fit the stages that turn rows with finite measures into the vector column ``features``."""
+    """Fit the stages that turn rows with finite measures into the vector column ``features``.
+
+    Beyond ``max_categories`` values, the categories are hashed into that many slots instead of
+    getting one each. The model then has a fixed size, but values that collide act as one.
+    """
     row_count, *categories = rows.agg(
         F.count("*"), *(F.approx_count_distinct(name) for name in features.categorical)
     ).first()
     if row_count == 0:
         raise NotEnoughRows(f"No usable row has all of {list(features.numeric)}")
-    if sum(categories) > max_categories:
-        raise TooManyFeatures(
-            f"{list(features.categorical)} hold about {sum(categories):,} values, "
-            f"and a model takes {max_categories:,}"
-        )
 
     # A column that is null throughout tells a model nothing, and MLlib cannot encode it.
     encoded = [name for name, count in zip(features.categorical, categories, strict=True) if count]
-    blocks = [f"_one_hot_{name}" for name in encoded]
-    stages = _one_hot_stages(encoded, blocks, features.unknown_slot) if encoded else []
+    if sum(categories) > max_categories:
+        log.warning("%s hold about %d values, so they share hashed slots", encoded, sum(categories))
+        blocks = ["_hashed"]
+        stages = [FeatureHasher(numFeatures=max_categories, inputCols=encoded, outputCol=blocks[0])]
+        stages[0].setCategoricalCols(encoded)
+    else:
+        blocks = [f"_one_hot_{name}" for name in encoded]
+        stages = _one_hot_stages(encoded, blocks, features.unknown_slot) if encoded else []
     assembled = "_unscaled" if features.scaled else "features"
     stages.append(VectorAssembler(inputCols=[*blocks, *features.numeric], outputCol=assembled))
     if features.scaled:

@@ -103,7 +103,7 @@ def profile_segments(
 
 
 def renumber_to_match(assigned: DataFrame, old: str, new: str, k: int) -> DataFrame:
-    """Renumber the segments in ``new`` so that as many rows as possible keep their ``old`` number."""
+    """Renumber the segments in ``new`` so that the most rows keep their ``old`` number."""
     assigned = materialize(assigned)
     # At most k * k rows.
     overlaps = {(row[0], row[1]): row[2] for row in assigned.groupBy(new, old).count().collect()}

@@ -44,12 +44,11 @@ def sums_before(
 ) -> DataFrame:
     """Like :func:`sums_before_key`, for any order without ties.
 
-    Blocks are sampled ranges of the order. They are stored once, so that every later read and
-    every retried task sees the same ones.
+    A distributed sort gives each row an increasing id to serve as that key. The sort samples its
+    ranges, so the ids are stored once, and every later read and retried task sees the same ones.
     """
-    ranges = df.repartitionByRange(*within, *order_by)
-    marked = materialize(ranges.withColumn("_range", F.spark_partition_id())).withColumns({**sums})
-    return _sum_preceding(marked, within, ["_range"], order_by, [*sums]).drop("_range")
+    keyed = df.orderBy(*within, *order_by).withColumn("_key", F.monotonically_increasing_id())
+    return sums_before_key(materialize(keyed), ["_key"], sums, within).drop("_key")
 
 
 def _sum_preceding(

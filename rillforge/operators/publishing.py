@@ -32,7 +32,8 @@ def load_source(
         storage.require_source(spark, source)
         if source.lower().endswith(CSV_SUFFIXES):
             rows = read_csv(spark, source, schema)
-            rows = number_rows(rows, ["file_position"], order_key) if order_key else rows
+            if order_key:
+                rows = number_rows(rows, ["file_path", "file_position"], order_key)
         else:
             rows = spark.read.parquet(source)
     absent = [name for name in needed if name not in rows.columns]

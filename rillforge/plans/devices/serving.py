@@ -47,7 +47,7 @@ def run_flow(
         raise NotEnoughRows(f"Training needs {MIN_ROWS} records, and {totals.records} have arrived")
 
     batches = read_batches(spark, consumer.batch_folder, BATCH_FORMAT.prefix, BATCH_FORMAT.schema)
-    models = fit_models(materialize(batches.drop("file_position")), MODEL_SET)
+    models = fit_models(materialize(batches.drop("file_name")), MODEL_SET)
     store = ModelStore(spark, storage.join(folder, "models"))
     store.save(store.next_version(), models)
     return with_ingest_totals(answer(spark, requests_path, store.folder), totals)

@@ -12,6 +12,7 @@ from rillforge.operators.validation import count_violations, with_violations
 from rillforge.plans.traffic.schema import OBSERVATION, RULES
 from rillforge.session import cached
 from rillforge.sources import storage
+from rillforge.sources.scratch import write_and_read
 from rillforge.sources.topics import MESSAGE_TABLE, subscribe
 from rillforge.streaming.sinks import for_each_increment
 from rillforge.streaming.tables import IncrementTable
@@ -23,14 +24,19 @@ _QUARANTINE = f"{MESSAGE_TABLE}, status string, reason string"
 def profile_source(spark: SparkSession, source: str, output_folder: str) -> DataFrame:
     """Profile each column of a traffic table or CSV file before modelling.
 
-    The first rows go to ``preview`` in the output folder, and the table's size to ``info``.
+    The output folder gets the ``profile``, a ``preview`` of the first rows, and the ``size``.
     """
     storage.require_free(spark, output_folder)
-    numbered = load_source(spark, source, OBSERVATION, "row_no")
-    rows = numbered.drop("row_no")
-    profiling.preview(numbered, "row_no").write.parquet(storage.join(output_folder, "preview"))
-    profiling.table_info(rows).write.parquet(storage.join(output_folder, "info"))
-    return profiling.describe(rows)
+    rows = load_source(spark, source, OBSERVATION, "row_no")
+    profiling.preview(rows, "row_no").write.parquet(storage.join(output_folder, "preview"))
+    profile = write_and_read(
+        profiling.describe(rows.drop("row_no")), storage.join(output_folder, "profile")
+    )
+    size = profile.selectExpr(
+        "max(present_count + missing_count) AS row_count", "count(*) AS column_count"
+    )
+    size.write.parquet(storage.join(output_folder, "size"))
+    return profile
 
 
 def check_source(spark: SparkSession, source: str, output_folder: str) -> DataFrame:

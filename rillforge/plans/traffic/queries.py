@@ -126,7 +126,7 @@ def request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dealt(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.deal_parts(TRAFFIC.read(spark, data_dir), "row_no")
+    return training.deal_parts(TRAFFIC.read(spark, data_dir), ["row_no"])
 
 
 def disjoint_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ from rillforge.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def deal_parts(rows: DataFrame, key: str) -> DataFrame:
+def deal_parts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``part_no``: 1, 2 or 3 for the forest that may learn from the row."""
-    return rows.withColumn("part_no", part_number([key], PART_SHARES, PART_SEED))
+    return rows.withColumn("part_no", part_number(key, PART_SHARES, PART_SEED))
 
 
 def _usable(dealt: DataFrame) -> DataFrame:
@@ -56,12 +56,13 @@ def train_forests(
     """Deal the rows of a batch folder into three parts, and train and save a forest on each.
 
     The new forests replace those in the model folder. Rows are dealt by their number if the files
-    have one, and else by their position. Returns each usable row with its part and the predictions
-    of all three forests.
+    have one, and else by their file and values. Returns each usable row with its part and the
+    predictions of all three forests.
     """
-    schema, key = (NUMBERED_OBSERVATION, "row_no") if has_row_no else (OBSERVATION, "file_position")
+    schema = NUMBERED_OBSERVATION if has_row_no else OBSERVATION
     rows = read_batches(spark, batch_folder, BATCH_PREFIX, schema)
-    dealt = materialize(deal_parts(rows, key).drop("file_position"))
+    key = ["row_no"] if has_row_no else rows.columns
+    dealt = materialize(deal_parts(rows, key).drop("file_name"))
     part_rows = dict(sorted(dealt.groupBy("part_no").count().collect()))
     log.info("Rows in each part of %s: %s", batch_folder, part_rows)
     if sum(part_rows.values()) < MIN_ROWS:

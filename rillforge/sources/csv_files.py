@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +27,9 @@ def read_csv(
     """Typed rows from CSV files that share one header of source names.
 
     A field that is not of its type is null. A file with another header fails the read, where Spark
-    by default would bind its fields to the wrong columns. The extra column ``file_position`` sorts
-    rows in file order. ``multi_line`` allows line breaks within quotes, at the price of one task
-    per file.
+    by default would bind its fields to the wrong columns. The extra columns ``file_path`` and
+    ``file_position`` sort rows in file order. ``multi_line`` allows line breaks within quotes, at
+    the price of one task per file.
     """
     text = spark.read.csv(paths, multiLine=multi_line, **_READ_OPTIONS)
     absent = [name for name in schema.source_names if name not in text.columns]
@@ -40,11 +41,9 @@ def read_csv(
         typed = value if field.is_text else parse_number(value, field.dtype, SCIENTIFIC)
         fields.append(typed.alias(field.name))
     position = record_of(
-        path=F.col("_metadata.file_path"),
-        start=F.col("_metadata.file_block_start"),
-        row=F.monotonically_increasing_id(),
+        start=F.col("_metadata.file_block_start"), row=F.monotonically_increasing_id()
     )
-    return text.select(position.alias("file_position"), *fields)
+    return text.select("_metadata.file_path", position.alias("file_position"), *fields)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +53,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, folder: str, prefix: str, schema: RecordSchema) -> DataFrame:
-    """All batches ``<prefix>_<run>_<number>.csv`` of a folder in one scan, without a shuffle.
+    """The rows and ``file_name`` of all batches ``<prefix>_<run>_<number>.csv``, in one scan.
 
     The batches have to share their header. For a folder that cannot be trusted that far, see
     :class:`rillforge.operators.batch_files.BatchFiles`.
@@ -64,7 +63,9 @@ def read_batches(spark: SparkSession, folder: str, prefix: str, schema: RecordSc
     found = [pattern for pattern in patterns if storage.matches_any(spark, pattern)]
     if not found:
         raise SourceNotFound(f"No file in {folder} is named {prefix}_<run>_<number>.csv")
-    return read_csv(spark, found, schema, multi_line=True)
+    file_name = F.regexp_extract("file_path", rf".*({re.escape(prefix)}_[^/]*\.csv)", 1)
+    rows = read_csv(spark, found, schema, multi_line=True)
+    return rows.select(file_name.alias("file_name"), *schema.names)
 
 
 def source_fields(schema: RecordSchema) -> dict[str, Column]:

@@ -29,10 +29,10 @@ class Table:
         return read_parquet(spark, self.path(data_dir), self.ddl)
 
 
-def read_parquet(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, ddl: str, **options: object) -> DataFrame:
     """The declared columns of a Parquet file or folder."""
     storage.require_source(spark, path)
-    return spark.read.schema(ddl).parquet(path)
+    return spark.read.options(**options).schema(ddl).parquet(path)
 
 
 def stream_parquet(
@@ -41,6 +41,7 @@ def stream_parquet(
     ddl: str,
     files_per_increment: int | None = None,
     all_at_once: bool = False,
+    **options: object,
 ) -> DataFrame:
     """A Parquet file or a growing folder as a stream.
 
@@ -48,7 +49,8 @@ def stream_parquet(
     little work. With ``all_at_once``, one increment takes every new file.
     """
     storage.require_source(spark, path)
-    reader = spark.readStream.schema(ddl)
+    # By default Spark ignores a new file that is dated a week before the newest one.
+    reader = spark.readStream.options(maxFileAge="36500d", **options).schema(ddl)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     elif not all_at_once:

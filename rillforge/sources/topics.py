@@ -59,6 +59,11 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _folder_options(spark: SparkSession, topic: str) -> dict[str, bool]:
+    """Deliveries are no partitions. Read as such, they would hide any plain files beside them."""
+    return {"recursiveFileLookup": storage.matches_any(spark, storage.join(topic, "delivery=*"))}
+
+
 def _from_folder(rows: DataFrame) -> DataFrame:
     partition_id = F.coalesce("partition_id", F.lit(0)).alias("partition_id")
     return rows.select(partition_id, "msg_offset", "sent_at", "payload")
@@ -68,7 +73,7 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     """Every message that the topic holds now."""
     if is_kafka(topic):
         return from_kafka(spark.read.load(format="kafka", **kafka_options(topic, "subscribe")))
-    return _from_folder(read_parquet(spark, topic, MESSAGE_TABLE))
+    return _from_folder(read_parquet(spark, topic, MESSAGE_TABLE, **_folder_options(spark, topic)))
 
 
 def subscribe(
@@ -82,7 +87,9 @@ def subscribe(
     the files, oldest first.
     """
     if not is_kafka(topic):
-        return _from_folder(stream_parquet(spark, topic, MESSAGE_TABLE, increment_size, in_order))
+        options = _folder_options(spark, topic)
+        files = stream_parquet(spark, topic, MESSAGE_TABLE, increment_size, in_order, **options)
+        return _from_folder(files)
     records = spark.readStream.load(
         format="kafka",
         startingOffsets="earliest",

@@ -12,9 +12,11 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillforge.operators.deduplication import latest_per_key
 from rillforge.sources import storage
+from rillforge.sources.scratch import materialize
 from rillforge.sources.tables import literal_table
 
 
@@ -49,8 +51,8 @@ class IncrementTable(IncrementFolder):
 
     def __init__(self, spark: SparkSession, folder: str, ddl: str) -> None:
         super().__init__(spark, folder)
-        self._empty = literal_table(spark, [], ddl)
-        self.schema = self._empty.schema
+        self._ddl = ddl
+        self.schema = StructType.fromDDL(ddl)
 
     def write(self, increment: int, rows: DataFrame) -> None:
         """Store an increment in the table's schema, unless it is stored already."""
@@ -65,7 +67,9 @@ class IncrementTable(IncrementFolder):
     def read(self, increments: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given increments, by default of all."""
         paths = [*map(self.path, self.increments() if increments is None else increments)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty
+        if not paths:
+            return literal_table(self.spark, [], self._ddl)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last increment."""

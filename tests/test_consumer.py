@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from rillforge.operators.batch_files import BatchFiles, BatchFormat
+from rillforge.operators.publishing import publish_rows
 from rillforge.schema import Field, RecordSchema
 from rillforge.sources.csv_files import read_batches
+from rillforge.sources.tables import literal_table
 from rillforge.sources.topics import subscribe
 from rillforge.streaming.consumer import BatchConsumer
 from tests.support.compare import assert_same_rows, tuples
@@ -86,11 +88,18 @@ def test_each_run_starts_its_own_series_and_leaves_earlier_files_alone(spark, to
 
 
 def test_first_record_fixes_the_columns_however_late_it_comes(spark, topic, consumer):
+    first = '{"X": 1, "x": "a,b", "N": "2", "": 0, "${a}": "`"}'
     topic.send(["nothing"])
-    topic.send(["5"] * 150 + ['{"X": 1, "x": "a,b", "N": "2"}', '{"N": 3.5, "Full Name": "lost"}'])
+    topic.send(["5"] * 150 + [first, '{"N": 3.5, "Full Name": "lost", "${a}": 2}', '{"": "e"}'])
     consumer.run(subscribe(spark, topic.path, increment_size=1))
-    assert batch_files(consumer) == {"b_1_1.csv": [["X", "x", "N"], ["1.0", "a,b", "2"], [""] * 3]}
-    assert_same_rows(consumer.records().select(*SCHEMA.names), [(2, None, 1.0), (None,) * 3])
+    assert batch_files(consumer)["b_1_1.csv"] == [
+        ["X", "x", "N", "", "${a}"],
+        ["1.0", "a,b", "2", "0", "`"],
+        ["", "", "", "", "2"],
+        ["", "", "", "e", ""],
+    ]
+    typed = consumer.records().select(*SCHEMA.names)
+    assert_same_rows(typed, [(2, None, 1.0), (None,) * 3, (None,) * 3])
 
 
 def test_first_record_without_keys_keeps_the_rows_but_no_column(spark, topic, consumer):
@@ -110,6 +119,15 @@ def test_both_readers_get_back_what_was_consumed(spark, topic, consumer):
     assert_same_rows(scanned.select(*SCHEMA.names), rows)
 
 
+def test_rows_published_beside_earlier_messages_are_consumed_after_them(spark, topic, consumer):
+    topic.send(records(0, 2))
+    for start in (2, 4):
+        rows = literal_table(spark, [(start + 1, "b", 0.0), (start, "a", 0.0)], SCHEMA.ddl)
+        publish_rows(rows, SCHEMA, topic.path, order_key="n")
+        consumer.run(subscribe(spark, topic.path, in_order=True))
+    assert numbers_per_batch(consumer) == {"b_1_1.csv": [0, 1, 2, 3], "b_2_1.csv": [4, 5]}
+
+
 def test_empty_topic_gives_nothing(spark, topic, consumer):
     topic.send([])
     consumer.run(subscribe(spark, topic.path))

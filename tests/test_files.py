@@ -110,7 +110,7 @@ def test_backfill_writes_exact_batches_that_read_back_unchanged(spark, tmp_path)
             header, *lines = csv.reader(text)
         assert header == list(OBSERVATION.source_names)
         assert [line[0] or None for line in lines] == cities[3 * number - 3 : 3 * number]
-    read_back = read_batches(spark, folder, BATCH_PREFIX, OBSERVATION).drop("file_position")
+    read_back = read_batches(spark, folder, BATCH_PREFIX, OBSERVATION).drop("file_name")
     assert_same_rows(read_back, [row[1:] for row in rows], tolerance=0)
 
 
@@ -127,7 +127,7 @@ def test_checking_and_profiling_a_source_deliver_their_side_outputs(spark, tmp_p
     assert len(stored("checked/verdict=clean", "row_no")) == 6
     assert stored("checked/verdict=quarantined", "violations") == [(["city", "traffic_density"],)]
     assert stored("profile/preview", "row_no") == [(1,), (2,), (3,), (4,), (5,)]
-    assert stored("profile/info", "row_count", "column_count") == [(7, 11)] * 11
+    assert stored("profile/size", "row_count", "column_count") == [(7, 11)]
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from rillforge.errors import ModelNotFound, NotEnoughRows, SchemaMismatch, TooManyFeatures
+from rillforge.errors import ModelNotFound, NotEnoughRows, SchemaMismatch
 from rillforge.ml import feature_tables, geometry
 from rillforge.ml.evaluation import measure
 from rillforge.ml.models import fit_encoder, fit_model
@@ -77,12 +77,16 @@ def test_missing_measures_are_skipped_or_fail_in_strict_mode(spark):
         feature_tables.complete_rows(rows, ["x"], strict=True)
 
 
-def test_fitting_checks_its_input_first(spark):
-    training = literal_table(spark, TRAINING, ROWS)
-    with pytest.raises(TooManyFeatures):
-        fit_encoder(training, LINE.features, max_categories=2)
+def test_fitting_needs_a_usable_row(spark):
     with pytest.raises(NotEnoughRows):
-        fit_encoder(training.where("x < 0"), LINE.features)
+        fit_encoder(literal_table(spark, [], ROWS), LINE.features)
+
+
+def test_categories_beyond_the_limit_share_a_fixed_number_of_slots(spark):
+    rows = spark.range(200).selectExpr("string(id % 50) AS kind", "id AS x", "2 * id AS y")
+    model = fit_model(rows, LINE, fit_encoder(rows, LINE.features, max_categories=8))
+    assert len(model.slots()) == model.estimator.numFeatures == 9
+    assert measure(model, rows) == pytest.approx(0, abs=1e-4)
 
 
 @pytest.mark.parametrize("algorithm", [LOGISTIC, CLASSIFICATION_FOREST, LEAST_SQUARES])

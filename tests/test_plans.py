@@ -65,10 +65,14 @@ def test_decoding_generates_no_method_too_large_to_compile(spark, odd_dir, expla
 
 @pytest.mark.parametrize("number", [number_by_key, number_rows])
 def test_numbering_spreads_one_hot_group_over_the_tasks(spark, number):
-    rows = spark.range(0, 4_000_000, 200).withColumn("group", F.lit("hot"))
+    rows = spark.range(1_500_000).withColumn("group", F.lit("hot"))
     numbered = number(rows, ["id"], "place", ["group"])
-    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("place"))
-    assert max(count for _, count, _ in tuples(per_task)) < 0.6 * 20_000
+    misplaced = F.count_if(F.col("place") != F.col("id") + 1)
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), misplaced)
+    # As with large tables, the rows themselves are not broadcast.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        _, sizes, mistakes = zip(*tuples(per_task), strict=True)
+    assert max(sizes) < 0.6 * sum(sizes) and not any(mistakes)
 
 
 def test_joins_give_the_same_rows_when_nothing_is_small_enough_to_send(spark, odd_dir, explain):
