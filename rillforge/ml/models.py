@@ -33,7 +33,7 @@ MAX_CATEGORIES = 2**17
 # MLlib names vector slots after their categories and refuses an empty name.
 _CATEGORY_PREFIX = "="
 _INDEX = "_index_"
-# Declaring the two classes saves a scan, and holds even if the training rows show only one.
+# Told of the two classes, a forest saves a scan, and copes if its training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -136,15 +136,16 @@ def fit_model(rows: DataFrame, spec: ModelSpec, encoder: PipelineModel | None =
     """Fit a model on those rows that it can use; also its encoding, unless one is given."""
     columns = [*spec.features.categorical, *spec.features.numeric]
     if spec.label:
-        metadata = _TWO_CLASSES if spec.task is Task.CLASSIFICATION else None
+        declare_classes = spec.algorithm.is_forest and spec.task is Task.CLASSIFICATION
+        metadata = _TWO_CLASSES if declare_classes else None
         columns.append(F.col(spec.label).cast("double").alias("label", metadata=metadata))
     training = rows.where(spec.is_usable()).select(*columns)
     encoder = encoder or fit_encoder(training, spec.features)
-    estimator = spec.new_estimator()
     # A forest visits each row once per tree and level. Lighter models gain nothing from more tasks.
-    if estimator.hasParam("numTrees"):
+    if spec.algorithm.is_forest:
         training = spread(training)
-    return Model(spec, PipelineModel([*encoder.stages, estimator.fit(encoder.transform(training))]))
+    estimator = spec.new_estimator().fit(encoder.transform(training))
+    return Model(spec, PipelineModel([*encoder.stages, estimator]))
 
 
 def fit_models(rows: DataFrame, specs: Sequence[ModelSpec]) -> list[Model]:

@@ -32,6 +32,10 @@ class Algorithm:
     estimator: type[Estimator]
     params: Mapping[str, object]
 
+    @property
+    def is_forest(self) -> bool:
+        return self.estimator in (RandomForestClassifier, RandomForestRegressor)
+
 
 _FOREST = {"numTrees": 20, "maxDepth": 5, "maxBins": 32}
 

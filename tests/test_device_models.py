@@ -115,8 +115,7 @@ def test_segments_of_devices_and_requests(spark, data_dir, devices):
 def check_routed_answers(result, data_dir, training):
     common = {kind for kind, _ in Counter(r["device_type"] for r in training).most_common(5)}
     checks = [
-        # Promised to 0.01: with extreme outliers, 100 iterations stop short of the exact maximum.
-        (models.EFFICIENCY_ENDPOINT, exact.logistic_probabilities, 0.01),
+        (models.EFFICIENCY_ENDPOINT, exact.logistic_probabilities, 1e-3),
         (models.MALFUNCTION_ENDPOINT, exact.linear_predictions, 0.0051),
     ]
     for endpoint, predict, tolerance in checks:
@@ -139,7 +138,9 @@ def test_whole_flow_answers_from_the_streamed_records(spark, data_dir):
     result = by_key(queries.end_to_end(spark, data_dir), "request_id")
     totals = {(row["record_count"], row["batch_count"]) for row in result.values()}
     assert totals == {(len(records), math.ceil(len(records) / 1000))}
-    check_routed_answers(result, data_dir, exact.finite(records, MEASURES))
+    # The models learn from the batch files, in which empty text is missing.
+    landed = [record | {"device_type": record["device_type"] or None} for record in records]
+    check_routed_answers(result, data_dir, exact.finite(landed, MEASURES))
 
 
 def check_clustering(rows, devices, k):
