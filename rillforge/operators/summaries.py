@@ -67,20 +67,21 @@ def correlations(
 
     It is null where either side is constant, as it is with a single pair.
     """
-    summaries = []
-    for factor in factors:
-        for outcome in outcomes:
-            paired = is_finite(F.col(factor)) & is_finite(F.col(outcome))
-            x, y = F.when(paired, F.col(factor)), F.when(paired, F.col(outcome))
-            # Unlike ``corr``, this does not raise on a constant column under ANSI rules.
-            pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-            bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
-            summaries.append(
-                record_of(
-                    factor=F.lit(factor),
-                    outcome=F.lit(outcome),
-                    pair_count=F.count(x),
-                    correlation=F.when(varies(x) & varies(y) & F.isnotnull(pearson), bounded),
-                )
-            )
-    return df.groupBy(*by).agg(F.array(*summaries).alias("pairs")).select(*by, F.inline("pairs"))
+    pairs = [
+        record_of(factor=F.lit(factor), outcome=F.lit(outcome), x=F.col(factor), y=F.col(outcome))
+        for factor in factors
+        for outcome in outcomes
+    ]
+    x, y = F.col("x"), F.col("y")
+    complete = is_finite(x) & is_finite(y)
+    # Unlike ``corr``, this does not raise on a constant column under ANSI rules.
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return (
+        df.select(*by, rows_of(pairs))
+        .withColumns({"x": F.when(complete, x), "y": F.when(complete, y)})
+        .groupBy(*by, "factor", "outcome")
+        .agg(
+            F.count(x).alias("pair_count"),
+            F.when(varies(x) & varies(y), pearson).alias("correlation"),
+        )
+    )

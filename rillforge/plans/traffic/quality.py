@@ -10,7 +10,7 @@ from rillforge.operators.messages import decode_messages, reject_reason
 from rillforge.operators.publishing import load_source
 from rillforge.operators.validation import count_violations, with_violations
 from rillforge.plans.traffic.schema import OBSERVATION, RULES
-from rillforge.session import cached
+from rillforge.session import cached, spread
 from rillforge.sources import storage
 from rillforge.sources.scratch import write_and_read
 from rillforge.sources.topics import MESSAGE_TABLE, subscribe
@@ -84,7 +84,7 @@ def validate_stream(spark: SparkSession, topic: str, output_folder: str) -> Data
     quarantine = IncrementTable(spark, storage.join(output_folder, "quarantine"), _QUARANTINE)
 
     def route(messages: DataFrame, increment: int) -> None:
-        with cached(judge_messages(messages)) as judged:
+        with cached(judge_messages(spread(messages))) as judged:
             clean.write(increment, judged.where(F.col("status") == "clean"))
             quarantine.write(increment, judged.where(F.col("status") != "clean"))
 

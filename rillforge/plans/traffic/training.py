@@ -18,7 +18,7 @@ from rillforge.ml.store import ModelStore
 from rillforge.operators.splits import part_number
 from rillforge.plans.traffic.models import FORESTS, MIN_ROWS, PART_SEED, PART_SHARES, PEAK_HOUR
 from rillforge.plans.traffic.schema import BATCH_PREFIX, NUMBERED_OBSERVATION, OBSERVATION
-from rillforge.session import map_concurrently
+from rillforge.session import map_concurrently, spread
 from rillforge.sources.csv_files import read_batches
 from rillforge.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def train_forests(
     schema = NUMBERED_OBSERVATION if has_row_no else OBSERVATION
     rows = read_batches(spark, batch_folder, BATCH_PREFIX, schema)
     key = ["row_no"] if has_row_no else rows.columns
-    dealt = materialize(deal_parts(rows, key).drop("file_name"))
+    dealt = materialize(deal_parts(spread(rows), key).drop("file_name"))
     part_rows = dict(sorted(dealt.groupBy("part_no").count().collect()))
     log.info("Rows in each part of %s: %s", batch_folder, part_rows)
     if sum(part_rows.values()) < MIN_ROWS:
