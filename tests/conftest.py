@@ -18,8 +18,12 @@ def spark(tmp_path_factory):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the optimizing compiler could pay for itself.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
-    session = build_session("rillforge-tests", "local[*]", settings)
+    session = build_session("rillforge-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
