@@ -120,15 +120,17 @@ def _parse_typed(payload: Column, schema: RecordSchema) -> Column:
     """A struct of the fields, if the payload is an object and none of its values is mistyped."""
     by_key = "".join(f"`{f.source_name.replace('`', '``')}`: {f.dtype}, " for f in schema)
     by_name = "".join(f"{field.name}: {field.dtype}, " for field in schema)
-    layout = f"unparsed string, items array<struct<{by_key}{_END}: int>>"
+    layout = f"unparsed string, {_END} array<struct<{by_key}{_END}: int>>"
 
     def first_item(parsed: Column) -> Column:
-        items = parsed["items"]
+        items = parsed[_END]
         complete = F.isnull(parsed["unparsed"]) & F.isnotnull(F.get(items, 1)[_END])
         # The cast renames by position. By name, keys that differ only in case would be ambiguous.
         return F.when(complete, F.get(items, 0).cast(f"struct<{by_name}{_END}: int>"))
 
-    return let(F.from_json(_listed(payload, '{"items":', "}"), layout, _OPTIONS), first_item)
+    # The list sits in an object, because only there does the parser report a mistyped value.
+    wrapped = _listed(payload, f'{{"{_END}":', "}")
+    return let(F.from_json(wrapped, layout, _OPTIONS), first_item)
 
 
 def _has_plain_text(values: Column, schema: RecordSchema) -> Column:

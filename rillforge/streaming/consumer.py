@@ -49,7 +49,8 @@ class BatchConsumer:
 
     A *run* takes all unseen messages in arrival order, writes each batch as it fills, and flushes
     the short last one. An interrupted run is continued by the next call, and gives the same files
-    as an uninterrupted one. After a finished run, the next starts a new series from batch 1.
+    as an uninterrupted one, provided that ``batch_size`` stays the same. After a finished run, the
+    next starts a new series from batch 1.
 
     The keys of a run's first record fix the columns of its files, unless ``header`` does. Messages
     that are no JSON objects go to :attr:`rejects`.

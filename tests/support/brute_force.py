@@ -125,11 +125,15 @@ def least_squares(x, y):
     return np.linalg.lstsq(with_intercept(x), y, rcond=None)[0]
 
 
+def sigmoid(log_odds):
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def logistic(x, y):
     """The intercept and slopes at the maximum of the likelihood, by Newton's method."""
     design, weights = with_intercept(x), np.zeros(x.shape[1] + 1)
     for _ in range(40):
-        p = 1 / (1 + np.exp(-design @ weights))
+        p = sigmoid(design @ weights)
         curvature = design.T @ (design * (p * (1 - p))[:, None])
         weights += np.linalg.lstsq(curvature, design.T @ (y - p), rcond=None)[0]
     return weights
@@ -147,7 +151,7 @@ def logistic_probabilities(training, spec, rows):
     labelled = [row for row in training if row[spec.label] in (0, 1)]
     encoding = Encoding(labelled, spec.features)
     weights = logistic(encoding.encode(labelled), vector(labelled, spec.label))
-    return 1 / (1 + np.exp(-with_intercept(encoding.encode(rows)) @ weights))
+    return sigmoid(with_intercept(encoding.encode(rows)) @ weights)
 
 
 def squared_distances(x, centers):

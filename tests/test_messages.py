@@ -80,6 +80,7 @@ def test_64_bit_integers_keep_every_digit(spark):
 def test_reject_reasons(spark):
     cases = [(None, "empty"), (" \n", "empty"), ("NaN", "not_object"), ("[{}]", "not_object")]
     cases += [("{} {}", "malformed"), ("1,2", "malformed"), (" {} ", None)]
+    cases += [('{}],"items":[{}', "malformed"), ('{"unparsed": 1, "items": 2}', None)]
     flagged = flag_records(literal_table(spark, [case[:1] for case in cases], "payload string"))
     assert_same_rows(flagged.select("payload", reject_reason()), cases)
 

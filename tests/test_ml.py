@@ -9,8 +9,8 @@ import pytest
 from rillforge.errors import ModelNotFound, NotEnoughRows, SchemaMismatch
 from rillforge.ml import feature_tables, geometry
 from rillforge.ml.evaluation import measure
-from rillforge.ml.models import fit_encoder, fit_model
-from rillforge.ml.scoring import score_with_latest
+from rillforge.ml.models import fit_encoder, fit_model, fit_models
+from rillforge.ml.scoring import route_requests, score_with_latest
 from rillforge.ml.segments import SEGMENT_PROFILE, best_numbering, profile_segments
 from rillforge.ml.specs import (
     CLASSIFICATION_FOREST,
@@ -20,7 +20,8 @@ from rillforge.ml.specs import (
     Features,
     ModelSpec,
 )
-from rillforge.ml.store import ModelStore
+from rillforge.ml.store import ModelSet, ModelStore
+from rillforge.plans.devices import models as device_models
 from rillforge.plans.devices import queries as device_queries
 from rillforge.plans.devices.schema import DEVICE
 from rillforge.plans.devices.segments import report_segments
@@ -110,6 +111,20 @@ def test_a_traffic_forest_has_twenty_trees_over_35_slots(spark):
     assert (len(forest.estimator.trees), forest.estimator.getMaxDepth()) == (20, 5)
 
 
+def test_requests_at_the_edge_of_the_number_range_are_answered(spark):
+    rng = random.Random(0)
+    readings = literal_table(spark, [device_row(rng) for _ in range(100)], DEVICE.ddl)
+    fitted = {model.spec.name: model for model in fit_models(readings, device_models.MODEL_SET)}
+    body = '{"UsageHoursPerDay": 1.7e308, "EnergyConsumption": -1.7e308, "UserPreferences": 2e9}'
+    requests = [(1, endpoint.name, body) for endpoint in device_models.ENDPOINTS]
+    answers = route_requests(
+        literal_table(spark, requests, "request_id int, endpoint string, body string"),
+        device_models.ENDPOINTS,
+        ModelSet(1, fitted),
+    )
+    assert [(valid, answer is None) for *_, valid, answer in tuples(answers)] == [(True, False)] * 3
+
+
 def test_store_serves_the_last_save_of_the_highest_complete_number(spark, tmp_path):
     def line(slope):
         rows = [("a", x, slope * x) for x in (1.0, 2.0, 4.0)]
