@@ -61,14 +61,15 @@ def _sum_preceding(
     """Replace the named columns by their sums over earlier rows. ``blocks`` run coarse to fine."""
     if not blocks:
         return df.withColumns(_window_sums(within, order_by, names))
-    # As one struct, the join key treats nulls as equal and shares the window's partitioning.
+    # As one struct, the join key treats nulls as equal. The window leaves the rows partitioned and
+    # sorted by it, so a merge join does not move them again.
     block = F.struct(*within, *blocks).alias("_block")
     totals = df.groupBy(*within, *blocks).agg(*(F.sum(name).alias(name) for name in names))
     starts = _sum_preceding(totals, within, blocks[:-1], blocks[-1:], names)
     return (
         df.select("*", block)
         .withColumns(_window_sums(["_block"], order_by, names))
-        .join(starts.select(block, F.struct(*names).alias("_start")), "_block")
+        .join(starts.select(block, F.struct(*names).alias("_start")).hint("merge"), "_block")
         .withColumns({name: F.col(name) + F.col(f"_start.{name}") for name in names})
         .drop("_block", "_start")
     )

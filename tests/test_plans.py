@@ -41,6 +41,16 @@ def test_top_lists_are_cut_before_their_shuffle(spark, odd_dir, explain):
         assert re.search(r"WindowGroupLimit .*, 10, Partial", explain(query(spark, odd_dir)))
 
 
+def test_country_totals_reuse_the_shuffle_of_the_ranking(spark, odd_dir, explain):
+    ranking = health.top_diseases(spark, odd_dir)
+    ranking.collect()
+    assert "ReusedExchange" in explain(ranking)
+
+
+def test_numbered_rows_are_never_broadcast(spark, odd_dir, explain):
+    assert "Broadcast" not in explain(traffic.write_batches(spark, odd_dir))
+
+
 def test_plausibility_limits_reach_the_scan(spark, odd_dir, explain):
     plan = explain(health.top_diseases(spark, odd_dir), "formatted")
     assert "LessThanOrEqual(mortality_rate,100.0)" in plan and "income_per_capita" not in plan
@@ -69,9 +79,7 @@ def test_numbering_spreads_one_hot_group_over_the_tasks(spark, number):
     numbered = number(rows, ["id"], "place", ["group"])
     misplaced = F.count_if(F.col("place") != F.col("id") + 1)
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), misplaced)
-    # As with large tables, the rows themselves are not broadcast.
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        _, sizes, mistakes = zip(*tuples(per_task), strict=True)
+    _, sizes, mistakes = zip(*tuples(per_task), strict=True)
     assert max(sizes) < 0.6 * sum(sizes) and not any(mistakes)
 
 
