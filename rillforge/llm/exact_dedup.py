@@ -20,6 +20,7 @@ from rillforge.llm.arrays import Texts
 from rillforge.llm.cuckoo import CuckooFilter, CuckooTable, as_keys
 from rillforge.llm.frames import (
     document_key,
+    growing,
     id_of,
     store,
     store_measured,
@@ -165,7 +166,7 @@ def _contents(docs: DataFrame) -> DataFrame:
 def _copies(docs: DataFrame) -> DataFrame:
     digests, measured = store_measured(digests_of(docs), rows=F.count("*"))
     index = DigestIndex.empty(docs.sparkSession, measured["rows"]).insert(digests)
-    repeated = store(index.repeated())
+    repeated = growing(store(index.repeated()))
     unique = digests.join(repeated, "digest", "left_anti").withColumns(
         {"keep_key": F.col("key"), "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)}
     )
@@ -177,14 +178,14 @@ def _copies(docs: DataFrame) -> DataFrame:
 
 def _verified(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """Group the hits of each digest by their content. Tasks combine a large group before it moves."""
-    texts = docs.select(document_key().alias("key"), "text").join(hits, "key")
+    texts = docs.select(document_key().alias("key"), "text").join(growing(hits), "key")
     # The stored row number is what tells repeated rows apart.
     row = F.struct("key", F.monotonically_increasing_id().alias("number")).alias("row")
     contents = store(texts.select("digest", normalised_text().alias("content"), row))
     groups = contents.groupBy("digest", "content").agg(
         F.min("row").alias("keeper"), F.count("*").alias("group_size")
     )
-    return contents.join(store(groups), ["digest", "content"]).select(
+    return contents.join(growing(store(groups)), ["digest", "content"]).select(
         "row.key",
         "digest",
         F.col("keeper.key").alias("keep_key"),

@@ -42,11 +42,16 @@ def id_of(key: Column) -> Column:
     return F.nullif(key["id"], F.lit(NO_ID))
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus: it is merged at every size, never broadcast."""
+    return df.hint("merge")
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose key is no ``key`` of ``dropped``, and of repeated rows only one."""
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(dropped.select("key"), "key", "left_anti").dropDuplicates(["key"])
-    return kept.select("row.*")
+    kept = keyed.join(growing(dropped.select("key")), "key", "left_anti")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def uniform(*values: Column | str) -> Column:
