@@ -15,7 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillforge.llm.frames import document_key, id_of, store, store_measured, text_or_empty, uniform
+from rillforge.llm.frames import (
+    document_key,
+    growing,
+    id_of,
+    store,
+    store_measured,
+    text_or_empty,
+    uniform,
+)
 from rillforge.operators.ordering import number_rows
 
 MAX_COPIES = 3
@@ -92,7 +100,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     taken = plan.where(F.col("copies") > 0).select(_origin(), "key", "copies")
     keyed = docs.select(_origin(), document_key().alias("key"), F.struct("*").alias("row"))
     copy_no = F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no")
-    repeated = keyed.join(taken, ["origin", "key"]).select("row", copy_no)
+    repeated = keyed.join(growing(taken), ["origin", "key"]).select("row", copy_no)
     numbered = F.col("row").withField("copy_no", F.col("copy_no"))
     return repeated.select(numbered.alias("row")).select("row.*")
 

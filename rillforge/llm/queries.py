@@ -10,11 +10,23 @@ from pyspark.sql import functions as F
 from rillforge.llm.decontamination import find_contamination
 from rillforge.llm.exact_dedup import find_copies
 from rillforge.llm.frames import text_or_empty
+from rillforge.llm.jaccard_join import link_documents
+from rillforge.llm.line_dedup import dedup_lines
 from rillforge.llm.mixing import cyclic_weights, plan_mix
-from rillforge.llm.policy import CONTEXT_TOKENS, SOURCE_WEIGHTS, TOKENIZER_FILE, URL_RULES
+from rillforge.llm.policy import (
+    CONTEXT_TOKENS,
+    MIN_QUALITY,
+    SOURCE_WEIGHTS,
+    TOKENIZER_FILE,
+    URL_RULES,
+    held_out,
+    trusted_documents,
+)
+from rillforge.llm.quality import score_quality
 from rillforge.llm.secret_samples import labelled_samples
 from rillforge.llm.secret_scan import KNOWN_PATTERNS, RANDOM, find_secrets, fit_secret_model
-from rillforge.llm.tables import BENCHMARK, DOCUMENTS, PAGES
+from rillforge.llm.suffix_dedup import remove_repeats
+from rillforge.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from rillforge.llm.token_counts import count_tokens
 from rillforge.llm.url_filter import judge_urls
 
@@ -39,6 +51,17 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, learnt without the labels that are held out."""
+    trusted = trusted_documents(LABELS.read(spark, data_dir))
+    return score_quality(DOCUMENTS.read(spark, data_dir), trusted).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, beside its source's size and target."""
     docs = DOCUMENTS.read(spark, data_dir)
@@ -78,6 +101,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
+    cleaned = dedup_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+    n_removed = F.size("removed_lines").cast("bigint").alias("n_removed")
+    return cleaned.select("doc_id", n_removed, "removed_lines", "text")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier ones, and a digest of what is left."""
+    sizes = F.transform("removed", lambda run: run["end"] - run["start"])
+    return remove_repeats(DOCUMENTS.read(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
+        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words that lie in a benchmark passage, and the items they come from."""
     found = find_contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
@@ -89,3 +131,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, by five-word n-grams and a similarity of 0.8."""
+    return link_documents(DOCUMENTS.read(spark, data_dir))

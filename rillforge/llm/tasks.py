@@ -76,7 +76,7 @@ def map_groups(
 ) -> DataFrame:
     """Like :func:`map_batches` for each group of integer ``keys``, whose rows stream by in order.
 
-    Name ``partitions`` where small rows cause much work, or Spark merges them into few tasks.
+    With ``partitions``, there is one key, counting from 0, and each group gets a task of its own.
     """
 
     def pieces(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -89,5 +89,5 @@ def map_groups(
         for key, group in itertools.groupby(pieces(batches), itemgetter(0)):
             yield from compute(key, map(itemgetter(1), group))
 
-    dealt = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    dealt = df.repartitionById(partitions, *keys) if partitions else df.repartition(*keys)
     return map_batches(dealt.sortWithinPartitions(*keys, *order_by), by_group, ddl)
