@@ -9,6 +9,14 @@ class SourceNotFound(JobError):
     """An input table, file or topic does not exist."""
 
 
+class UnreadableSource(JobError):
+    """An input exists, but is not in the format that the job reads."""
+
+
+class InvalidArgument(JobError):
+    """A job's argument does not fit its input."""
+
+
 class OutputExists(JobError):
     """An output location is taken, and the job does not replace what it did not write."""
 
@@ -21,6 +29,10 @@ class NotEnoughRows(JobError):
     """Too few usable rows are left to train on or to report about."""
 
 
+class TooManyCategories(JobError):
+    """A model cannot hold a slot for every value of its categorical columns."""
+
+
 class UndeterminedFit(JobError):
     """The training rows allow more than one set of coefficients."""
 

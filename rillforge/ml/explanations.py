@@ -38,12 +38,18 @@ def feature_importances(spark: SparkSession, model: Model) -> DataFrame:
     return literal_table(spark, ranked, ddl)
 
 
-def segment_centers(spark: SparkSession, model: Model) -> DataFrame:
-    """The centre of each segment in every slot, in the scaled units that the model works in."""
-    labels = slot_labels(model)
+def segment_centers(spark: SparkSession, model: Model, original_units: bool = False) -> DataFrame:
+    """The centre of each segment in every slot, by default in the units that the model works in.
+
+    With fewer distinct rows than segments, the unused segments repeat the first centre.
+    """
+    labels, k, centers = slot_labels(model), model.estimator.getK(), model.estimator.clusterCenters()
+    centers += centers[:1] * (k - len(centers))
+    factor, addend = model.scaling() if original_units else (1, 0)
+    numbers = [segment.number for segment in model.segments] or range(k)
     coordinates = [
         (segment_no, label, value)
-        for segment_no, center in enumerate(model.estimator.clusterCenters())
-        for label, value in zip(labels, center.tolist(), strict=True)
+        for segment_no, center in zip(numbers, centers, strict=True)
+        for label, value in zip(labels, (center * factor + addend).tolist(), strict=True)
     ]
     return literal_table(spark, coordinates, "segment_no int, feature string, center double")

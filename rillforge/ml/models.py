@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
-    FeatureHasher,
     OneHotEncoder,
     SQLTransformer,
     StandardScaler,
+    StandardScalerModel,
     StringIndexer,
     StringIndexerModel,
     VectorAssembler,
@@ -20,15 +20,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillforge.errors import NotEnoughRows
+from rillforge.errors import NotEnoughRows, TooManyCategories
 from rillforge.functions.values import all_finite
-from rillforge.ml.specs import Features, ModelSpec, Task
-from rillforge.session import map_concurrently, spread
-
-log = logging.getLogger(__name__)
+from rillforge.ml.least_squares import fit_least_squares
+from rillforge.ml.specs import LEAST_SQUARES, Features, ModelSpec, Task
+from rillforge.session import cached, map_concurrently
 
 # A fitted model holds every category and travels to every task, so their number is checked first.
-MAX_CATEGORIES = 2**17
+MAX_CATEGORIES = 2**20
 
 # MLlib names vector slots after their categories and refuses an empty name.
 _CATEGORY_PREFIX = "="
@@ -37,12 +36,29 @@ _INDEX = "_index_"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True)
+class Segment:
+    """The number and description that a cluster is known by, and its rows when it was fitted.
+
+    ``kept_rows`` of them had the same number in the model before.
+    """
+
+    number: int
+    description: str | None
+    size: int
+    kept_rows: int | None
+
+
 @dataclass(frozen=True)
 class Model:
-    """A fitted pipeline: the feature encoding, then the estimator."""
+    """A fitted pipeline: the feature encoding, then the estimator.
+
+    A clustering may have ``segments``, one for each cluster. It then predicts their numbers.
+    """
 
     spec: ModelSpec
     pipeline: PipelineModel
+    segments: tuple[Segment, ...] = ()
 
     @property
     def estimator(self) -> Transformer:
@@ -53,16 +69,21 @@ class Model:
         features = self.spec.features
         slots = []
         for stage in self.pipeline.stages:
-            if isinstance(stage, FeatureHasher):
-                shared = "+".join(stage.getInputCols())
-                slots += [(shared, f"#{slot}") for slot in range(stage.getNumFeatures())]
-            elif isinstance(stage, StringIndexerModel):
+            if isinstance(stage, StringIndexerModel):
                 for index, labels in zip(stage.getOutputCols(), stage.labelsArray, strict=True):
                     categories = [label.removeprefix(_CATEGORY_PREFIX) for label in labels]
                     spare = [None] if features.unknown_slot else []
                     slots += [(index.removeprefix(_INDEX), value) for value in categories + spare]
         return slots + [(name, None) for name in features.numeric]
 
+    def scaling(self) -> tuple[np.ndarray, np.ndarray]:
+        """The factor and the addend that take each slot of a vector back to original units."""
+        for stage in self.pipeline.stages:
+            if isinstance(stage, StandardScalerModel):
+                deviations = stage.std.toArray()
+                return deviations, np.where(deviations == 0, stage.mean.toArray(), 0)
+        return np.ones(1), np.zeros(1)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, and for a classifier the ``probability`` of class 1.
 
@@ -82,6 +103,9 @@ class Model:
         outputs = {"prediction": F.col("prediction").cast(dtype)}
         if self.spec.task is Task.CLASSIFICATION:
             outputs["probability"] = F.get(vector_to_array(F.col("probability")), 1)
+        if self.segments:
+            numbers = F.lit([segment.number for segment in self.segments])
+            outputs["prediction"] = F.get(numbers, "prediction")
         answers = [F.when(complete, value).alias(name) for name, value in outputs.items()]
         return self.pipeline.transform(inputs).select("_row.*", *answers)
 
@@ -91,25 +115,24 @@ def fit_encoder(
 ) -> PipelineModel:
     """Fit the stages that turn rows with finite measures into the vector column ``features``.
 
-    Beyond ``max_categories`` values, the categories are hashed into that many slots instead of
-    getting one each. The model then has a fixed size, but values that collide act as one.
+    Every category gets a slot of its own. More than ``max_categories`` of them stop the fit before
+    any is gathered.
     """
     row_count, *categories = rows.agg(
-        F.count("*"), *(F.approx_count_distinct(name) for name in features.categorical)
+        F.count("*"), *(F.count_distinct(name) for name in features.categorical)
     ).first()
     if row_count == 0:
         raise NotEnoughRows(f"No usable row has all of {list(features.numeric)}")
+    if sum(categories) > max_categories:
+        raise TooManyCategories(
+            f"{list(features.categorical)} hold {sum(categories)} values, and a model has room for "
+            f"{max_categories}; clean these columns or leave one out"
+        )
 
     # A column that is null throughout tells a model nothing, and MLlib cannot encode it.
     encoded = [name for name, count in zip(features.categorical, categories, strict=True) if count]
-    if sum(categories) > max_categories:
-        log.warning("%s hold about %d values, so they share hashed slots", encoded, sum(categories))
-        blocks = ["_hashed"]
-        stages = [FeatureHasher(numFeatures=max_categories, inputCols=encoded, outputCol=blocks[0])]
-        stages[0].setCategoricalCols(encoded)
-    else:
-        blocks = [f"_one_hot_{name}" for name in encoded]
-        stages = _one_hot_stages(encoded, blocks, features.unknown_slot) if encoded else []
+    blocks = [f"_one_hot_{name}" for name in encoded]
+    stages = _one_hot_stages(encoded, blocks, features.unknown_slot) if encoded else []
     assembled = "_unscaled" if features.scaled else "features"
     stages.append(VectorAssembler(inputCols=[*blocks, *features.numeric], outputCol=assembled))
     if features.scaled:
@@ -141,10 +164,16 @@ def fit_model(rows: DataFrame, spec: ModelSpec, encoder: PipelineModel | None =
         columns.append(F.col(spec.label).cast("double").alias("label", metadata=metadata))
     training = rows.where(spec.is_usable()).select(*columns)
     encoder = encoder or fit_encoder(training, spec.features)
-    # A forest visits each row once per tree and level. Lighter models gain nothing from more tasks.
-    if spec.algorithm.is_forest:
-        training = spread(training)
-    estimator = spec.new_estimator().fit(encoder.transform(training))
+    if spec.algorithm == LEAST_SQUARES and len(spec.features.categorical) <= 1:
+        encoding = Model(spec, encoder)
+        levels = [level for name, level in encoding.slots() if name in spec.features.categorical]
+        estimator = fit_least_squares(training, spec.features, levels, encoding.scaling()[0])
+    elif spec.algorithm.is_forest:
+        # A forest reads its input three times before it keeps a copy of its own.
+        with cached(encoder.transform(training).select("features", "label")) as encoded:
+            estimator = spec.new_estimator().fit(encoded)
+    else:
+        estimator = spec.new_estimator().fit(encoder.transform(training))
     return Model(spec, PipelineModel([*encoder.stages, estimator]))
 
 

@@ -22,6 +22,7 @@ from rillforge.sources.tables import Table
 SCORE_REQUESTS = Table(
     "score_requests", "request_id bigint, received_at timestamp_ntz, endpoint string, body string"
 )
+ANSWERS = "request_id bigint, endpoint string, model_version int, valid boolean, answer double"
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,16 @@ def answer_requests(requests: DataFrame, endpoint: Endpoint, model: Model) -> Da
 def route_requests(
     requests: DataFrame, endpoints: Sequence[Endpoint], models: ModelSet
 ) -> DataFrame:
-    """Answer mixed requests, each by its endpoint's model, with one number as the ``answer``."""
+    """Answer mixed requests, each by its endpoint's model, with one number as the ``answer``.
+
+    ``model_version`` traces each answer to the models that gave it.
+    """
     typed = typed_requests(requests, endpoints)
+    version = F.lit(models.version).alias("model_version")
 
     def answers(endpoint: Endpoint) -> DataFrame:
         scored = models[endpoint.model].predict(typed.where(F.col("endpoint") == endpoint.name))
         answer = endpoint.shortened(F.col(endpoint.headline).cast("double"))
-        return scored.select("request_id", "endpoint", "valid", answer.alias("answer"))
+        return scored.select("request_id", "endpoint", version, "valid", answer.alias("answer"))
 
     return reduce(DataFrame.unionByName, map(answers, endpoints))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import functools
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillforge.ml.evaluation import measure
 from rillforge.ml.explanations import segment_centers
-from rillforge.ml.models import Model, fit_encoder, fit_model
+from rillforge.ml.models import Model, Segment, fit_encoder, fit_model
 from rillforge.ml.specs import ModelSpec
 from rillforge.operators.quantiles import QUARTILES
 from rillforge.operators.summaries import group_statistics, value_counts
@@ -36,6 +38,38 @@ def with_descriptions(assigned: DataFrame, notes: DataFrame, fallback: str) -> D
     return assigned.join(notes, "segment_no", "left").withColumn("description", description)
 
 
+def attach_notes(model: Model, notes: DataFrame | None = None) -> Model:
+    """Give a newly fitted clustering its first segments, described by ``notes`` of their numbers."""
+    sizes, described = model.estimator.summary.clusterSizes, {}
+    if notes is not None:
+        wanted = notes.where(F.col("segment_no").between(0, len(sizes) - 1))
+        described = dict(wanted.groupBy("segment_no").agg(F.max("description")).collect())
+    segments = (Segment(n, described.get(n), size, None) for n, size in enumerate(sizes))
+    return replace(model, segments=tuple(segments))
+
+
+def carry_over(model: Model, previous: Model, rows: DataFrame) -> Model:
+    """Number a refitted clustering so that the most rows keep their segment and its description."""
+    usable, k = rows.where(model.spec.is_usable()), model.estimator.getK()
+    assigned = assign_segments(model, assign_segments(previous, usable, "_old"), "_new")
+    overlaps = _overlaps(assigned, "_old", "_new")
+    described = {segment.number: segment.description for segment in previous.segments}
+    sizes = Counter()
+    for (cluster, _), count in overlaps.items():
+        sizes[cluster] += count
+    segments = (
+        Segment(number, described.get(number), sizes[cluster], overlaps.get((cluster, number), 0))
+        for cluster, number in enumerate(best_numbering(overlaps, k))
+    )
+    return replace(model, segments=tuple(segments))
+
+
+def segment_table(spark: SparkSession, model: Model) -> DataFrame:
+    """The segments that are saved with a model, as notes for :func:`with_descriptions`."""
+    ddl = "segment_no int, description string, segment_size bigint, kept_rows bigint"
+    return literal_table(spark, map(astuple, model.segments), ddl)
+
+
 def compare_segment_counts(rows: DataFrame, spec: ModelSpec, counts: Sequence[int]) -> DataFrame:
     """Cluster the rows once per ``k``: centres, segment sizes and the mean ``silhouette``.
 
@@ -105,9 +139,13 @@ def profile_segments(
 def renumber_to_match(assigned: DataFrame, old: str, new: str, k: int) -> DataFrame:
     """Renumber the segments in ``new`` so that the most rows keep their ``old`` number."""
     assigned = materialize(assigned)
-    # At most k * k rows.
-    overlaps = {(row[0], row[1]): row[2] for row in assigned.groupBy(new, old).count().collect()}
-    return assigned.withColumn(new, F.get(F.lit(best_numbering(overlaps, k)), new))
+    numbering = best_numbering(_overlaps(assigned, old, new), k)
+    return assigned.withColumn(new, F.get(F.lit(numbering), new))
+
+
+def _overlaps(assigned: DataFrame, old: str, new: str) -> dict[tuple[int, int], int]:
+    """The rows of each pair of a new and an old segment, of which there are at most k * k."""
+    return {(row[0], row[1]): row[2] for row in assigned.groupBy(new, old).count().collect()}
 
 
 def best_numbering(overlaps: Mapping[tuple[int, int], int], k: int) -> list[int]:

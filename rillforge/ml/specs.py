@@ -42,8 +42,7 @@ _FOREST = {"numTrees": 20, "maxDepth": 5, "maxBins": 32}
 LOGISTIC = Algorithm(
     Task.CLASSIFICATION, LogisticRegression, {"family": "binomial", "maxIter": 100}
 )
-# Full one-hot blocks and an intercept make the normal equations singular. MLlib then iterates on
-# those equations, not on the rows, so a tight tolerance costs no further scan.
+# With up to one categorical column this is solved from aggregates. With more, MLlib iterates.
 LEAST_SQUARES = Algorithm(Task.REGRESSION, LinearRegression, {"maxIter": 1000, "tol": 1e-12})
 K_MEANS = Algorithm(Task.CLUSTERING, KMeans, {"k": 4, "maxIter": 20})
 REGRESSION_FOREST = Algorithm(Task.REGRESSION, RandomForestRegressor, _FOREST)

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from rillforge.errors import ModelNotFound
-from rillforge.ml.models import Model
+from rillforge.ml.models import Model, Segment
 from rillforge.ml.specs import ModelSpec
 from rillforge.session import map_concurrently
 from rillforge.sources import storage
 
 _COMPLETE = "_COMPLETE"
+_SEGMENTS = "segments.json"
 
 
 @dataclass(frozen=True)
@@ -51,44 +52,61 @@ class ModelStore:
         """Write models without making them visible, and return their folder."""
         saves = self._numbered(storage.join(self.folder, version))
         folder = storage.join(self.folder, version, int(saves[0]) + 1 if saves else 1)
-        map_concurrently(
-            self._spark,
-            lambda model: model.pipeline.save(storage.join(folder, model.spec.name)),
-            models,
-        )
+
+        def write(model: Model) -> None:
+            path = storage.join(folder, model.spec.name)
+            model.pipeline.save(path)
+            if model.segments:
+                segments = [asdict(segment) for segment in model.segments]
+                storage.write_json(self._spark, storage.join(path, _SEGMENTS), segments)
+
+        map_concurrently(self._spark, write, models)
         return folder
 
+    def versions(self) -> list[int]:
+        """The complete versions, lowest first. Names that are no numbers are ignored."""
+        return sorted({version for version, _ in self._complete_saves()})
+
     def next_version(self) -> int:
         """The number after the highest complete version."""
-        latest = self._latest_save()
-        return latest[0] + 1 if latest else 1
+        return next((version for version, _ in self._complete_saves()), 0) + 1
 
     def load_latest(self, specs: Sequence[ModelSpec]) -> ModelSet:
-        """The models of the highest complete version. Names that are no numbers are ignored."""
-        latest = self._latest_save()
-        if not latest:
-            raise ModelNotFound(f"{self.folder} holds no complete model version; train one first")
-        version, folder = latest
+        """The models of the highest complete version."""
+        for version, folder in self._complete_saves():
+            return self._load(version, folder, specs)
+        raise ModelNotFound(f"{self.folder} holds no complete model version; train one first")
+
+    def load_version(self, version: int, specs: Sequence[ModelSpec]) -> ModelSet:
+        """The models of one complete version."""
+        for number, folder in self._complete_saves():
+            if number == version:
+                return self._load(version, folder, specs)
+        raise ModelNotFound(f"{self.folder} holds no complete version {version}")
 
+    def load_model(self, spec: ModelSpec) -> Model:
+        """One model of the highest complete version."""
+        return self.load_latest([spec])[spec]
+
+    def _load(self, version: int, folder: str, specs: Sequence[ModelSpec]) -> ModelSet:
         def load(spec: ModelSpec) -> tuple[str, Model]:
             path = storage.join(folder, spec.name)
             if not storage.exists(self._spark, path):
                 raise ModelNotFound(f"Version {version} in {self.folder} has no {spec.name} model")
-            return spec.name, Model(spec, PipelineModel.load(path))
+            listed = storage.join(path, _SEGMENTS)
+            saved = storage.read_json(self._spark, listed) if storage.exists(self._spark, listed) else []
+            segments = tuple(Segment(**segment) for segment in saved)
+            return spec.name, Model(spec, PipelineModel.load(path), segments)
 
         return ModelSet(version, dict(map_concurrently(self._spark, load, specs)))
 
-    def load_model(self, spec: ModelSpec) -> Model:
-        """One model of the highest complete version."""
-        return self.load_latest([spec])[spec]
-
-    def _latest_save(self) -> tuple[int, str] | None:
+    def _complete_saves(self) -> Iterator[tuple[int, str]]:
+        """The version and folder of each complete save, newest first."""
         for version in self._numbered(self.folder):
             for save in self._numbered(storage.join(self.folder, version)):
                 folder = storage.join(self.folder, version, save)
                 if storage.exists(self._spark, storage.join(folder, _COMPLETE)):
-                    return int(version), folder
-        return None
+                    yield int(version), folder
 
     def _numbered(self, folder: str) -> list[str]:
         """The names in a folder that are numbers, highest first."""

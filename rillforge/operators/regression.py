@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +105,20 @@ class LeastSquares:
             f"{' AND '.join(f'_weight_{k} > 0' for k in factors)} AS determined",
         )
 
+    def solve_levels(self, moments: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """One fit from the gathered moments of some levels: shared slopes, and an intercept each."""
+        y, scatter = self._outcome, np.zeros((len(self._variables),) * 2)
+        for i, j in self._pairs:
+            scatter[i, j] = scatter[j, i] = np.sum(moments[f"scatter_{i}_{j}"].to_numpy())
+        squares = np.array([np.sum(moments[f"squares_{i}"].to_numpy()) for i in range(y)])
+        varying = np.flatnonzero(scatter.diagonal()[:y] > _NOISE * squares)
+        spreads, slopes = np.sqrt(scatter.diagonal()[varying]), np.zeros(y)
+        correlations = scatter[np.ix_(varying, varying)] / np.outer(spreads, spreads)
+        standardised = np.linalg.lstsq(correlations, scatter[varying, y] / spreads, _COLLINEAR)[0]
+        slopes[varying] = standardised / spreads
+        counts, *totals = (moments[name].to_numpy() for name in self._totals)
+        return slopes, (totals[y] - slopes @ np.array(totals)[:y]) / counts
+
     def make_additive(self, moments: DataFrame, step: str, level: str) -> DataFrame:
         """Turn moments per integer ``step`` and ``level`` into what each step adds to its level.
 
