@@ -29,6 +29,9 @@ from rillforge.streaming.totals import RunningTotals
 _VERSIONED_SILVER = (
     f"{SILVER}, sent_at timestamp_ntz, partition_id int, msg_offset bigint, version_count bigint"
 )
+# Silver is stored by runs of about four million report ids, which take turns among the ranges.
+_RANGE_BITS = 22
+_RANGES = 4_096
 
 
 class Silver:
@@ -36,7 +39,10 @@ class Silver:
 
     def __init__(self, spark: SparkSession, folder: str, countries: DataFrame | None) -> None:
         self._countries = countries
-        self.reports = KeyedTable(spark, folder, _VERSIONED_SILVER, ["record_id"])
+        id_range = F.pmod(F.shiftright("record_id", _RANGE_BITS), F.lit(_RANGES))
+        self.reports = KeyedTable(
+            spark, folder, _VERSIONED_SILVER, ["record_id"], key_range=id_range
+        )
         self.replaced = IncrementTable(spark, storage.join(folder, "replaced"), _VERSIONED_SILVER)
         self.quarantine = IncrementTable(spark, storage.join(folder, "quarantine"), QUARANTINE)
 

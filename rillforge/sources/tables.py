@@ -40,20 +40,19 @@ def stream_parquet(
     path: str,
     ddl: str,
     files_per_increment: int | None = None,
-    all_at_once: bool = False,
     **options: object,
 ) -> DataFrame:
     """A Parquet file or a growing folder as a stream.
 
     A backlog comes in increments of a bounded size or number of files, so that a restart repeats
-    little work. With ``all_at_once``, one increment takes every new file.
+    little work.
     """
     storage.require_source(spark, path)
     # By default Spark ignores a new file that is dated a week before the newest one.
     reader = spark.readStream.options(maxFileAge="36500d", **options).schema(ddl)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    elif not all_at_once:
+    else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_INCREMENT)
     if storage.is_file(spark, path):
         # The file source takes folders and patterns only; this pattern matches just the one file.

@@ -32,8 +32,8 @@ class TopicTable(Table):
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_topic(spark, self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
-        return subscribe(spark, self.path(data_dir), in_order)
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return subscribe(spark, self.path(data_dir))
 
 
 def is_kafka(topic: str) -> bool:
@@ -59,6 +59,13 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages as the connector's rows, with ``<partition>:<offset>`` as ``source_position``."""
+    position = F.concat_ws(":", *POSITION).cast("binary")
+    header = F.struct(F.lit("source_position").alias("key"), position.alias("value"))
+    return messages.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
+
+
 def _folder_options(spark: SparkSession, topic: str) -> dict[str, bool]:
     """Deliveries are no partitions. Read as such, they would hide any plain files beside them."""
     return {"recursiveFileLookup": storage.matches_any(spark, storage.join(topic, "delivery=*"))}
@@ -76,19 +83,15 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     return _from_folder(read_parquet(spark, topic, MESSAGE_TABLE, **_folder_options(spark, topic)))
 
 
-def subscribe(
-    spark: SparkSession, topic: str, in_order: bool = False, increment_size: int | None = None
-) -> DataFrame:
-    """The topic as a stream from its earliest message.
+def subscribe(spark: SparkSession, topic: str, increment_size: int | None = None) -> DataFrame:
+    """The topic as a stream from its earliest message, in increments of a bounded size.
 
-    With ``in_order``, no increment holds a message that precedes one of an earlier increment. A
-    broker sees to that itself. The files of a folder promise no order, so all new ones are then
-    taken at once. ``increment_size`` sets the messages per increment for Kafka, and for a folder
-    the files, oldest first.
+    ``increment_size`` sets the messages per increment for Kafka, and for a folder the files. Files
+    come in no particular order; see :class:`rillforge.streaming.ordered.OrderedFeed`.
     """
     if not is_kafka(topic):
         options = _folder_options(spark, topic)
-        files = stream_parquet(spark, topic, MESSAGE_TABLE, increment_size, in_order, **options)
+        files = stream_parquet(spark, topic, MESSAGE_TABLE, increment_size, **options)
         return _from_folder(files)
     records = spark.readStream.load(
         format="kafka",
@@ -99,17 +102,21 @@ def subscribe(
     return from_kafka(records)
 
 
-def append_messages(messages: DataFrame, topic: str) -> None:
+def has_delivery(spark: SparkSession, topic: str, delivery: str) -> bool:
+    """Whether a message folder holds a delivery of this name."""
+    return storage.matches_any(spark, storage.join(topic, f"delivery=*-{delivery}"))
+
+
+def append_messages(messages: DataFrame, topic: str, delivery: str | None = None) -> None:
     """Append rows of ``partition_id``, ``msg_offset`` (from 0) and ``payload`` to a topic.
 
     In a folder the offsets continue after the highest one there, and the whole delivery becomes
     visible at once; it takes one publisher at a time. A broker hands out its own offsets, so there
-    the order only holds within what one task sends.
+    the position in the source travels as a record header.
     """
     spark = messages.sparkSession
     if is_kafka(topic):
-        values = messages.select(F.col("payload").alias("value"))
-        values.write.save(format="kafka", **kafka_options(topic, "topic"))
+        to_kafka(messages).write.save(format="kafka", **kafka_options(topic, "topic"))
         return
     first_offset = _next_offset(spark, topic)
     stamped = messages.select(
@@ -118,8 +125,8 @@ def append_messages(messages: DataFrame, topic: str) -> None:
         F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("sent_at"),
         "payload",
     )
-    delivery = storage.join(topic, f"delivery={first_offset}-{uuid.uuid4().hex}")
-    storage.write_atomically(spark, delivery, stamped.write.parquet)
+    folder = storage.join(topic, f"delivery={first_offset}-{delivery or uuid.uuid4().hex}")
+    storage.write_atomically(spark, folder, stamped.write.parquet)
 
 
 def _next_offset(spark: SparkSession, topic: str) -> int:

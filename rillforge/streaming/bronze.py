@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,15 @@ from rillforge.sources.topics import MESSAGE_TABLE, POSITION
 from rillforge.streaming.sinks import for_each_increment
 from rillforge.streaming.tables import IncrementTable
 
-_DELIVERIES = "partition_id int, delivered bigint, last_offset bigint"
+_DELIVERIES = (
+    "partition_id int, stored_in bigint, delivered bigint, first_offset bigint, last_offset bigint"
+)
 
 
 class Bronze:
     """The ``messages`` of a topic, and how many ``deliveries`` each increment saw per partition.
 
+    A delivery row also has the first and last offset that its increment stored.
     Redeliveries are looked up in the table itself. Streaming deduplication would either keep every
     position in its state for good, or miss a redelivery that comes after its watermark.
     """
@@ -33,31 +38,42 @@ class Bronze:
 
     def land(self, delivered: DataFrame, increment: int) -> None:
         """Store the messages of an increment that no earlier one brought."""
-        counts = delivered.groupBy("partition_id").agg(
-            F.count("*").alias("delivered"), F.max("msg_offset").alias("last_offset")
-        )
-        self.deliveries.write(increment, counts)
         unseen = delivered.distinct()
-        earlier = self.messages.increments(before=increment)
-        if earlier:
-            unseen = unseen.join(self._redelivered(delivered, earlier), [*POSITION], "left_anti")
-        self.messages.write(increment, unseen)
+        if earlier := self.messages.increments(before=increment):
+            unseen = unseen.join(self.stored_among(delivered, earlier), [*POSITION], "left_anti")
+        self.messages.write(increment, unseen.sortWithinPartitions(*POSITION))
 
-    def _redelivered(self, delivered: DataFrame, earlier: list[int]) -> DataFrame:
-        """The delivered positions that are stored already.
+        stored = self.messages.read([increment]).select(*POSITION)
+        both = delivered.select("partition_id").unionByName(stored, allowMissingColumns=True)
+        extents = both.groupBy("partition_id").agg(
+            F.lit(increment).alias("stored_in"),
+            F.count_if(F.isnull("msg_offset")).alias("delivered"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+        self.deliveries.write(increment, extents)
 
-        Only a position at or below its partition's highest stored offset can be. There are usually
-        few of those, so the history is not shuffled, and not even read where there are none.
+    def stored_among(self, delivered: DataFrame, increments: list[int]) -> DataFrame:
+        """The delivered positions that these increments have stored.
+
+        An increment is read only if a delivered offset lies between the first and the last that it
+        stored for that partition. There are usually few such offsets, so nothing large is shuffled.
         """
-        highest = self.deliveries.read(earlier).groupBy("partition_id").agg(
-            F.max("last_offset").alias("highest")
-        )
+        extents = self.deliveries.read(increments)
+        highest = extents.groupBy("partition_id").agg(F.max("last_offset").alias("highest"))
         positions = delivered.select(*POSITION).join(highest, "partition_id")
         suspects = materialize(positions.where("msg_offset <= highest").drop("highest").distinct())
-        if suspects.isEmpty():
-            return suspects
-        in_range = F.col("msg_offset").between(
-            *suspects.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        # One row per increment at most.
+        affected = (
+            suspects.join(extents, "partition_id")
+            .where("msg_offset BETWEEN first_offset AND last_offset")
+            .groupBy("stored_in")
+            .agg(F.min("msg_offset"), F.max("msg_offset"))
+            .collect()
         )
-        stored = self.messages.read(earlier).where(in_range).select(*POSITION)
-        return stored.join(suspects, [*POSITION], "left_semi")
+        scans = [
+            self.messages.read([increment]).where(F.col("msg_offset").between(low, high))
+            for increment, low, high in affected
+        ]
+        stored = reduce(DataFrame.unionByName, scans, self.messages.read([]))
+        return stored.select(*POSITION).join(suspects, [*POSITION], "left_semi")

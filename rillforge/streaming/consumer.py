@@ -17,14 +17,13 @@ from rillforge.session import cached, spread
 from rillforge.sources import storage
 from rillforge.sources.csv_files import source_fields, write_batches
 from rillforge.sources.topics import MESSAGE_TABLE, POSITION
-from rillforge.streaming.sinks import for_each_increment
+from rillforge.streaming.ordered import MESSAGES_PER_STEP, OrderedFeed
 from rillforge.streaming.tables import IncrementFolder, IncrementTable
 
 _AUDIT = (
     "run_no int, batch_id bigint, header array<string>, seen bigint, saved bigint, "
     "first_offset bigint, last_offset bigint"
 )
-_PROGRESS_FILE = "progress.json"
 
 
 @dataclass(frozen=True)
@@ -47,13 +46,14 @@ class IngestTotals(NamedTuple):
 class BatchConsumer:
     """Lands the records of a topic as ``<prefix>_<run>_<batch>.csv`` below :attr:`batch_folder`.
 
-    A *run* takes all unseen messages in arrival order, writes each batch as it fills, and flushes
+    A *run* takes all unseen messages in offset order, writes each batch as it fills, and flushes
     the short last one. An interrupted run is continued by the next call, and gives the same files
     as an uninterrupted one, provided that ``batch_size`` stays the same. After a finished run, the
     next starts a new series from batch 1.
 
     The keys of a run's first record fix the columns of its files, unless ``header`` does. Messages
-    that are no JSON objects go to :attr:`rejects`.
+    that are no JSON objects go to :attr:`rejects`, and those that arrive after a later offset has
+    been landed to :attr:`late`. Work is committed after every ``step_size`` messages.
     """
 
     def __init__(
@@ -64,9 +64,9 @@ class BatchConsumer:
         prefix: str,
         batch_size: int,
         header: Sequence[str] | None = None,
+        step_size: int = MESSAGES_PER_STEP,
     ) -> None:
-        self._spark = spark
-        self._folder = folder
+        self._feed = OrderedFeed(spark, folder, step_size)
         self._schema = schema
         self._prefix = prefix
         self._size = batch_size
@@ -81,13 +81,14 @@ class BatchConsumer:
         self._progress = IncrementFolder(spark, storage.join(folder, "progress"))
         self._batches = IncrementFolder(spark, storage.join(folder, "batches"))
         self.batch_folder = self._batches.folder
+        self.late = self._feed.late
         self.rejects = IncrementTable(
             spark, storage.join(folder, "rejects"), f"{MESSAGE_TABLE}, reason string"
         )
 
     def run(self, stream: DataFrame) -> None:
         """Drain the stream and finish the run."""
-        for_each_increment(stream, self._folder, self._consume)
+        self._feed.drain(stream, self._consume)
         for last in self._progress.increments()[-1:]:
             progress = self._read_progress(last)
             open_batch = progress.records // self._size + 1
@@ -137,12 +138,7 @@ class BatchConsumer:
         if filled:
             self._write_batches(increment, before, filled)
             after = replace(after, open_since=increment)
-        self._progress.write_once(
-            increment,
-            lambda path: storage.write_json(
-                self._spark, storage.join(path, _PROGRESS_FILE), asdict(after)
-            ),
-        )
+        self._progress.write_note(increment, asdict(after))
 
     def _progress_before(self, increment: int) -> _Progress:
         if increment == 0:
@@ -153,8 +149,7 @@ class BatchConsumer:
         return previous
 
     def _read_progress(self, increment: int) -> _Progress:
-        path = storage.join(self._progress.path(increment), _PROGRESS_FILE)
-        return _Progress(**storage.read_json(self._spark, path))
+        return _Progress(**self._progress.read_note(increment))
 
     def _other_keys(self, header: Sequence[str]) -> list[str]:
         return [key for key in header if key not in self._schema.source_names]

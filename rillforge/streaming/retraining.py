@@ -16,7 +16,7 @@ from rillforge.session import cached
 from rillforge.sources import storage
 from rillforge.sources.scratch import materialize
 from rillforge.sources.topics import POSITION
-from rillforge.streaming.sinks import for_each_increment
+from rillforge.streaming.ordered import MESSAGES_PER_STEP, OrderedFeed
 from rillforge.streaming.tables import IncrementTable, KeyedTable
 
 _VERSIONS = (
@@ -44,11 +44,13 @@ class ExpandingRegression:
         spec: ModelSpec,
         batch_size: int,
         min_rows: int,
+        step_size: int = MESSAGES_PER_STEP,
     ) -> None:
         (self._category,) = spec.features.categorical
         self._fit = LeastSquares(spec.features.numeric, spec.label)
         self._schema = schema.only(self._category, *spec.features.numeric, spec.label)
         self._folder = folder
+        self._feed = OrderedFeed(spark, folder, step_size)
         self._batch_size = batch_size
         self._min_rows = min_rows
 
@@ -61,8 +63,8 @@ class ExpandingRegression:
         )
 
     def drain(self, messages: DataFrame) -> DataFrame:
-        """Consume what the stream holds, and return every version so far with its error."""
-        for_each_increment(messages, self._folder, self._extend)
+        """Consume what the stream holds in offset order, and return every version with its error."""
+        self._feed.drain(messages, self._extend)
         return self._versions.read()
 
     def predict(self, rows: DataFrame, version: int) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,8 @@ from rillforge.sources import storage
 from rillforge.sources.scratch import materialize
 from rillforge.sources.tables import literal_table
 
+_NOTE = "note.json"
+
 
 class IncrementFolder:
     """A folder of write-once subfolders ``increment=<number>``."""
@@ -45,6 +48,15 @@ class IncrementFolder:
         if not self.has(increment):
             storage.write_atomically(self.spark, self.path(increment), write)
 
+    def write_note(self, increment: int, note: Any) -> None:
+        """Store a small JSON value as the increment, unless that has been done."""
+        self.write_once(
+            increment, lambda path: storage.write_json(self.spark, storage.join(path, _NOTE), note)
+        )
+
+    def read_note(self, increment: int) -> Any:
+        return storage.read_json(self.spark, storage.join(self.path(increment), _NOTE))
+
 
 class IncrementTable(IncrementFolder):
     """A table whose increments either add rows (:meth:`read`) or replace them (:meth:`latest`)."""
@@ -66,7 +78,11 @@ class IncrementTable(IncrementFolder):
 
     def read(self, increments: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given increments, by default of all."""
-        paths = [*map(self.path, self.increments() if increments is None else increments)]
+        increments = self.increments() if increments is None else increments
+        return self.read_folders([*map(self.path, increments)])
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some folders below the table's own."""
         if not paths:
             return literal_table(self.spark, [], self._ddl)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -81,7 +97,10 @@ class KeyedTable:
 
     Rewriting the table for each increment would cost its whole size every time. Instead readers
     take each key's newest row, and every ``snapshot_every`` increments the current rows are written
-    out in full, so that a read never spans more than that many increments.
+    out, so that a read never spans more than that many increments.
+
+    ``key_range`` maps the key to one of a fixed number of integers. Each of them gets a folder of
+    its own, and lookups and snapshots then touch only the ranges that their keys fall in.
     """
 
     def __init__(
@@ -91,18 +110,21 @@ class KeyedTable:
         ddl: str,
         key: Sequence[str],
         snapshot_every: int = 16,
+        key_range: Column | None = None,
     ) -> None:
         stored = f"{ddl}, changed_in bigint"
         self._changes = IncrementTable(spark, storage.join(folder, "changes"), stored)
         self._snapshots = IncrementTable(spark, storage.join(folder, "snapshots"), stored)
         self._key = [*key]
         self._snapshot_every = snapshot_every
+        self._key_range = key_range
 
     def upsert(self, increment: int, rows: DataFrame) -> None:
         """Insert or replace rows, of which there is at most one per key."""
-        self._changes.write(increment, rows.withColumn("changed_in", F.lit(increment)))
+        self._write(self._changes, increment, rows.withColumn("changed_in", F.lit(increment)))
         if (increment + 1) % self._snapshot_every == 0:
-            self._snapshots.write(increment, self._current(increment + 1))
+            touched = {name for name, _ in self._since_snapshot(increment + 1)}
+            self._write(self._snapshots, increment, self._current(increment + 1, touched))
 
     def increments(self) -> list[int]:
         """The increments applied so far, in order."""
@@ -110,7 +132,8 @@ class KeyedTable:
 
     def changes(self, increment: int) -> DataFrame:
         """The rows that one increment wrote."""
-        return self._changes.read([increment]).drop("changed_in")
+        folders = [path for _, path in _range_folders(self._changes, [increment])]
+        return self._changes.read_folders(folders).drop("changed_in")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -118,16 +141,48 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows that the given non-null keys had before an increment."""
-        return self._current(before, keys).drop("changed_in")
-
-    def _current(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        snapshot = self._snapshots.increments(before)[-1:]
-        later = [n for n in self._changes.increments(before) if n > max(snapshot, default=-1)]
-        rows = self._snapshots.read(snapshot).unionByName(self._changes.read(later))
-        if keys is not None and (snapshot or later):
-            # Stored keys have a known size, so a few of them find their rows without a shuffle.
-            wanted = materialize(keys.select(*self._key).distinct())
-            rows = rows.join(wanted, self._key, "left_semi")
-        if len(snapshot) + len(later) <= 1:
+        if not self._changes.increments(before):
+            return self._current(before).drop("changed_in")
+        # Stored keys have a known size, so a few of them find their rows without a shuffle.
+        wanted = materialize(keys.select(*self._key).distinct())
+        ranges = self._with_range(wanted).select("key_range").distinct().collect()
+        return self._current(before, {number for (number,) in ranges}, wanted).drop("changed_in")
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key_range", F.lit(0) if self._key_range is None else self._key_range)
+
+    def _write(self, table: IncrementTable, increment: int, rows: DataFrame) -> None:
+        rows = self._with_range(rows.to(table.schema))
+        if self._key_range is not None:
+            rows = rows.hint("rebalance", "key_range")
+        table.write_once(increment, rows.write.partitionBy("key_range").parquet)
+
+    def _since_snapshot(self, before: int | None) -> list[tuple[int, str]]:
+        last = max(self._snapshots.increments(before), default=-1)
+        later = [number for number in self._changes.increments(before) if number > last]
+        return _range_folders(self._changes, later)
+
+    def _current(
+        self,
+        before: int | None = None,
+        ranges: set[int] | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        newest = dict(_range_folders(self._snapshots, self._snapshots.increments(before)))
+        folders = [*newest.items(), *self._since_snapshot(before)]
+        folders = [folder for folder in folders if ranges is None or folder[0] in ranges]
+        rows = self._changes.read_folders([path for _, path in folders])
+        if keys is not None:
+            rows = rows.join(keys, self._key, "left_semi")
+        if len(dict(folders)) == len(folders):
             return rows
         return latest_per_key(rows, self._key, ["changed_in"])
+
+
+def _range_folders(table: IncrementTable, increments: Iterable[int]) -> list[tuple[int, str]]:
+    """The number and path of each key range that the increments hold, in their order."""
+    return [
+        (int(name.removeprefix("key_range=")), storage.join(table.path(increment), name))
+        for increment in increments
+        for name in storage.child_names(table.spark, table.path(increment))
+    ]

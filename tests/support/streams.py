@@ -1,5 +1,7 @@
 """Feeding streams in pieces, and stopping their jobs halfway."""
 
+import os
+import time
 from contextlib import contextmanager
 from unittest import mock
 
@@ -10,9 +12,11 @@ from tests.support.odd_tables import PARTITIONED_TOPIC, START, write_rows
 
 
 class GrowingTopic:
-    """A message folder that tests append to."""
+    """A message folder that tests append to. Each file is dated ``seconds_apart`` from the last."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, seconds_apart=1):
+        self._seconds_apart = seconds_apart
+        self._time = int(time.time())
         self._folder = folder
         self._next_offset = 0
         self.path = str(folder)
@@ -20,6 +24,8 @@ class GrowingTopic:
     def deliver(self, messages):
         """Append (partition_id, msg_offset, sent_at, payload) tuples as one file."""
         write_rows(self._folder, PARTITIONED_TOPIC, messages)
+        self._time += self._seconds_apart
+        os.utime(max(self._folder.glob("part-*")), (self._time, self._time))
 
     def send(self, payloads):
         """Append payloads to partition 0 at the next offsets, as one file."""

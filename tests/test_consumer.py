@@ -11,9 +11,10 @@ from rillforge.operators.publishing import publish_rows
 from rillforge.schema import Field, RecordSchema
 from rillforge.sources.csv_files import read_batches
 from rillforge.sources.tables import literal_table
-from rillforge.sources.topics import subscribe
+from rillforge.sources.topics import POSITION, subscribe
 from rillforge.streaming.consumer import BatchConsumer
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.odd_tables import START
 from tests.support.streams import GrowingTopic, crash_at
 
 SCHEMA = RecordSchema(
@@ -47,20 +48,32 @@ def topic(tmp_path):
 
 @pytest.fixture
 def consumer(spark, tmp_path):
-    return BatchConsumer(spark, str(tmp_path / "out"), SCHEMA, "b", batch_size=4)
+    return BatchConsumer(spark, str(tmp_path / "out"), SCHEMA, "b", batch_size=4, step_size=5)
 
 
 @pytest.mark.parametrize(
-    "crash", ["journal/increment=1", "progress/increment=1", "batches/increment=2-last"]
+    ("crash", "seconds_apart", "files"),
+    [
+        ("journal/increment=1", 0, 1),
+        ("progress/increment=1", -1, 1),
+        ("arrivals/increment=1", -1, 2),
+        ("steps/increment=1", -1, None),
+        ("batches/increment=2-last", 1, 1),
+    ],
 )
-def test_cuts_and_a_crash_leave_the_batches_unchanged(spark, topic, consumer, crash):
+def test_cuts_and_a_crash_leave_the_batches_unchanged(
+    spark, tmp_path, consumer, crash, seconds_apart, files
+):
+    topic = GrowingTopic(tmp_path / "topic", seconds_apart)
     topic.send(["[]", *records(0, 3)])
     topic.send([*records(3, 6), None, *records(6, 9)])
     topic.send(["{", *records(9, 10)])
     with crash_at(crash):
-        consumer.run(subscribe(spark, topic.path, increment_size=1))
-    consumer.run(subscribe(spark, topic.path, increment_size=1))
+        consumer.run(subscribe(spark, topic.path, increment_size=files))
+    consumer.run(subscribe(spark, topic.path, increment_size=files))
 
+    steps = spark.read.parquet(str(tmp_path / "out" / "journal")).groupBy("increment").count()
+    assert_same_rows(steps, [(0, 5), (1, 5), (2, 3)])
     expected = {"b_1_1.csv": [0, 1, 2, 3], "b_1_2.csv": [4, 5, 6, 7], "b_1_3.csv": [8, 9]}
     assert numbers_per_batch(consumer) == expected
     batch_ids = [(n, n // 4 + 1) for n in range(10)]
@@ -87,9 +100,23 @@ def test_each_run_starts_its_own_series_and_leaves_earlier_files_alone(spark, to
     assert consumer.totals() == (9, 3)
 
 
-def test_first_record_fixes_the_columns_however_late_it_comes(spark, topic, consumer):
+def test_a_message_behind_its_partitions_landed_offsets_is_set_aside(spark, topic, consumer, caplog):
+    def deliver(*positions):
+        topic.deliver([(partition, n, START, *records(n, n + 1)) for partition, n in positions])
+        consumer.run(subscribe(spark, topic.path))
+
+    deliver((0, 5), (0, 7))
+    deliver((1, 2), (0, 6))
+    deliver((0, 7), (0, 8), (1, 1))
+    assert numbers_per_batch(consumer) == {"b_1_1.csv": [5, 7], "b_2_1.csv": [2], "b_3_1.csv": [8]}
+    assert_same_rows(consumer.late.read().select(*POSITION), [(0, 6), (0, 7), (1, 1)])
+    assert "2 messages came after later ones" in caplog.text
+
+
+def test_first_record_fixes_the_columns_however_late_it_comes(spark, topic, tmp_path):
+    consumer = BatchConsumer(spark, str(tmp_path / "out"), SCHEMA, "b", 4, step_size=160)
     first = '{"X": 1, "x": "a,b", "N": "2", "": 0, "${a}": "`"}'
-    topic.send(["nothing"])
+    topic.send(["nothing"] * 160)
     topic.send(["5"] * 150 + [first, '{"N": 3.5, "Full Name": "lost", "${a}": 2}', '{"": "e"}'])
     consumer.run(subscribe(spark, topic.path, increment_size=1))
     assert batch_files(consumer)["b_1_1.csv"] == [
@@ -124,7 +151,7 @@ def test_rows_published_beside_earlier_messages_are_consumed_after_them(spark, t
     for start in (2, 4):
         rows = literal_table(spark, [(start + 1, "b", 0.0), (start, "a", 0.0)], SCHEMA.ddl)
         publish_rows(rows, SCHEMA, topic.path, order_key="n")
-        consumer.run(subscribe(spark, topic.path, in_order=True))
+        consumer.run(subscribe(spark, topic.path))
     assert numbers_per_batch(consumer) == {"b_1_1.csv": [0, 1, 2, 3], "b_2_1.csv": [4, 5]}
 
 

@@ -11,7 +11,9 @@ from rillforge.plans.health.lakehouse import Lakehouse
 from rillforge.plans.health.layers import Warehouse
 from rillforge.plans.health.schema import COUNTRIES, HEALTH_MESSAGES, REPORT
 from rillforge.sources.catalog import unused_name
-from rillforge.sources.topics import read_topic, subscribe
+from rillforge.sources.tables import literal_table
+from rillforge.sources.topics import MESSAGE_TABLE, read_topic, subscribe
+from rillforge.streaming.bronze import Bronze
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.support.odd_tables import START, as_payload
 from tests.support.streams import GrowingTopic, crash_at
@@ -79,6 +81,19 @@ def test_bronze_finds_redeliveries_in_any_number_of_partitions(spark, topic, tmp
     assert_same_rows(jobs.land_bronze(spark, topic.path, str(tmp_path / "bronze")), messages)
 
 
+def test_an_old_and_a_recent_redelivery_read_only_their_own_increments(spark, tmp_path):
+    def delivery(*offsets):
+        return literal_table(spark, [(0, offset, START, "") for offset in offsets], MESSAGE_TABLE)
+
+    bronze = Bronze(spark, str(tmp_path))
+    for increment, offsets in enumerate([(0, 1), (2, 3, 0), (4, 5), (6, 7)]):
+        bronze.land(delivery(*offsets), increment)
+    known = bronze.stored_among(delivery(1, 7, 8), [0, 1, 2, 3])
+    read = {path.split("/")[-2] for path in known.inputFiles() if "/messages/" in path}
+    assert read == {"increment=0", "increment=3"}
+    assert_same_rows(known, [(0, 1), (0, 7)])
+
+
 def test_rebuilding_replaces_the_published_tables(spark, topic, tmp_path):
     database = unused_name("health")
     warehouse = Warehouse(spark, str(tmp_path / "it's a folder"), database)

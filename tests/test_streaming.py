@@ -5,13 +5,17 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillforge.errors import ModelNotFound
+from rillforge.ml.scoring import SCORE_REQUESTS
 from rillforge.plans.common import trained_store
 from rillforge.plans.devices import models as device_models
 from rillforge.plans.devices import serving as device_serving
 from rillforge.plans.devices.schema import DEVICE, DEVICES
 from rillforge.plans.devices.training import malfunction_history
+from rillforge.plans.monitoring import equivalent_sql as monitoring_sql
+from rillforge.plans.monitoring.topics import track_daily_counts
 from rillforge.plans.ratings import equivalent_sql as ratings_sql
 from rillforge.plans.ratings.jobs import track_favourites
 from rillforge.plans.ratings.schema import RATING
@@ -23,9 +27,15 @@ from rillforge.sources.topics import subscribe
 from rillforge.streaming.tables import KeyedTable
 from tests.support import brute_force as exact
 from tests.support.compare import assert_matches_sql, assert_same_rows, dictionaries, tuples
-from tests.support.odd_tables import as_payload, device_row, write_rows
+from tests.support.odd_tables import START, as_payload, device_row, write_rows
 from tests.support.streams import GrowingTopic, crash_at
 
+TRAFFIC_MESSAGE_COUNTS = f"FROM ({monitoring_sql.DAILY_MESSAGE_COUNTS}) WHERE topic = 'traffic'"
+
+
+def count_messages(spark, topic, folder):
+    return track_daily_counts(subscribe(spark, topic).selectExpr("'traffic' AS topic", "*"), folder)
+
 
 def arrive_file_by_file(data_dir, table, folder):
     """Copy a table into a folder, pausing after each file."""
@@ -41,8 +51,9 @@ def arrive_file_by_file(data_dir, table, folder):
         (track_favourites, "ratings", "changes", ratings_sql.CURRENT_FAVOURITES),
         (track_conditions, "traffic_messages", "changes", traffic_sql.CITY_HOUR_MEANS),
         (validate_stream, "traffic_messages", "quarantine", traffic_sql.MESSAGE_VERDICTS),
+        (count_messages, "traffic_messages", "changes", TRAFFIC_MESSAGE_COUNTS),
     ],
-    ids=["favourites", "conditions", "validation"],
+    ids=["favourites", "conditions", "validation", "counts"],
 )
 def test_restarts_neither_lose_nor_repeat_rows(spark, odd_dir, tmp_path, job, table, crash, sql):
     source, output = tmp_path / "source", str(tmp_path / "output")
@@ -73,13 +84,32 @@ def test_streamed_answers_equal_those_to_the_whole_table(spark, odd_dir, tmp_pat
     assert_same_rows(streamed, tuples(device_serving.answer(spark, str(requests), store.folder)))
 
 
+def test_each_request_keeps_one_answer_across_a_retrain_and_a_crash(spark, odd_dir, tmp_path):
+    store = trained_store(DEVICES.read(spark, odd_dir), device_models.MODEL_SET)
+    fitted = [*store.load_latest(device_models.MODEL_SET).models.values()]
+
+    def answer(*request_ids):
+        requests = [(number, START, "segment", '{"DeviceType": "x"}') for number in request_ids]
+        write_rows(tmp_path / "requests", SCORE_REQUESTS.ddl, requests)
+        folders = str(tmp_path / "requests"), store.folder, str(tmp_path / "answers")
+        return device_serving.answer_stream(spark, *folders).select("request_id", "model_version")
+
+    store.stage(2, fitted[:1])
+    answer(1)
+    with crash_at("answers/increment=1"):
+        answer(2)
+    store.save(2, fitted)
+    assert_same_rows(answer(3), [(1, 1), (2, 2), (3, 2)])
+    assert store.versions() == [1, 2]
+
+
 def test_retrained_versions_survive_cuts_inside_a_batch_and_a_crash(spark, tmp_path):
-    rng, topic = random.Random(1), GrowingTopic(tmp_path / "topic")
+    rng, topic = random.Random(1), GrowingTopic(tmp_path / "topic", seconds_apart=-1)
     rows = [device_row(rng) for _ in range(100)]
     rows[70] = (1, None, *rows[70][2:])
     for piece in (rows[:55], rows[55:95], rows[95:]):
         topic.send(["[]", *(as_payload(DEVICE, row) for row in piece)])
-    history = malfunction_history(spark, str(tmp_path / "models"), batch_size=30)
+    history = malfunction_history(spark, str(tmp_path / "models"), batch_size=30, step_size=45)
     with crash_at("sums/increment=1"):
         history.drain(subscribe(spark, topic.path, increment_size=1))
     versions = history.drain(subscribe(spark, topic.path, increment_size=1))
@@ -104,3 +134,21 @@ def test_keyed_table_reads_the_same_across_snapshots_and_ignores_a_replay(spark,
         assert_same_rows(table.read(), expected.items())
     keys = literal_table(spark, [(1,), (1,), (2,)], "k int")
     assert tuples(table.lookup(keys, before=1)) == [(1, "a")]
+
+
+def test_a_small_change_reads_and_rewrites_only_its_key_range(spark, tmp_path):
+    def rows(value, *keys):
+        return literal_table(spark, [(key, value) for key in keys], "k int, v int")
+
+    def ranges_in(paths):
+        return {part for path in paths for part in str(path).split("/") if "key_range=" in part}
+
+    table = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], key_range=F.expr("k div 10"))
+    table.upsert(0, rows(0, 1, 11, 12, 21))
+    for increment in range(1, 33):
+        table.upsert(increment, rows(increment, 11))
+
+    assert ranges_in(tmp_path.glob("snapshots/increment=31/*")) == {"key_range=1"}
+    found = table.lookup(rows(0, 21), before=33)
+    assert tuples(found) == [(21, 0)] and ranges_in(found.inputFiles()) == {"key_range=2"}
+    assert_same_rows(table.read(), [(1, 0), (11, 32), (12, 0), (21, 0)])
