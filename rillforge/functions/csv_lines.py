@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rillforge.functions.numbers import without_exponent
-from rillforge.functions.values import finite_or_null, let
+from rillforge.functions.values import let
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
@@ -24,6 +24,12 @@ def split_line(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last field is quoted and goes on after the line break."""
+    closed_field = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+    return line.contains('"') & line.rlike(rf'\A(?:{closed_field},)*+"{_INSIDE_QUOTES}\z')
+
+
 def _unquote(field: Column) -> Column:
     opened = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
     undoubled = F.replace(opened, F.lit('""'), F.lit('"'))
@@ -31,12 +37,12 @@ def _unquote(field: Column) -> Column:
 
 
 def format_field(value: Column, dtype: str) -> Column:
-    """A value as it stands in a CSV line: quoted where needed, and empty if missing or infinite."""
+    """A value as it stands in a CSV line: quoted where needed, and empty if missing."""
     if dtype == "string":
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         text = F.when(value.rlike(r'[",\r\n]|\A\s'), quoted).otherwise(value)
     elif dtype == "double":
-        text = let(finite_or_null(value).cast("string"), without_exponent)
+        text = let(F.nanvl(value, F.lit(None)).cast("string"), without_exponent)
     else:
         text = value.cast("string")
     return F.coalesce(text, F.lit(""))

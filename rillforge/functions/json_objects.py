@@ -39,6 +39,9 @@ _OPTIONS = {
 # only gets there if the payload is exactly one complete value.
 _END = "end_7f3c9a1e"
 
+# Outside strings, Spark's parser also takes +INF, -INF and +Infinity, which no JSON writer emits.
+_FOREIGN_INFINITY = r'\A(?:[^"+I]++|"(?:[^"\\]++|\\.)*+"|\+(?!I)|I(?!NF))*+[+I]'
+
 _MARK = "'"
 # A quote after a colon opens a value, unless what follows shows that it closes a string.
 _AMBIGUOUS_STRING = r'(:\s*+")(?!\s*+[,:}\]])(?=\P{L}|true"|false")'
@@ -113,7 +116,12 @@ def read_request(body: Column, schema: RecordSchema) -> Column:
 
 
 def _listed(payload: Column, before: str = "", after: str = "") -> Column:
-    return F.concat(F.lit(f"{before}["), payload, F.lit(f',{{"{_END}":0}}]{after}'))
+    def in_list(text: Column) -> Column:
+        foreign = (text.contains("INF") | text.contains("+I")) & text.rlike(_FOREIGN_INFINITY)
+        listed = F.concat(F.lit(f"{before}["), text, F.lit(f',{{"{_END}":0}}]{after}'))
+        return F.when(~foreign, listed)
+
+    return let(payload, in_list)
 
 
 def _parse_typed(payload: Column, schema: RecordSchema) -> Column:

@@ -17,6 +17,9 @@ WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 PLAIN_DECIMAL = rf"\A{_DECIMAL}\z"
 SCIENTIFIC = rf"\A{_DECIMAL}(?:[eE][+-]?[0-9]++)?\z"
 
+# Column types from narrowest to widest; a column takes the widest that any of its values needs.
+TYPES_BY_WIDTH = ["int", "bigint", "double", "string"]
+
 
 def matching(text: Column, spelling: str) -> Column:
     """The text if it is spelled as the pattern says, else null."""
@@ -46,6 +49,17 @@ def parse_whole_number(text: Column, dtype: str) -> Column:
     return matching(text, WHOLE_NUMBER).try_cast(dtype)
 
 
+def type_width(text: Column, real_spelling: str) -> Column:
+    """The place in ``TYPES_BY_WIDTH`` of the narrowest type that holds the text; null for null."""
+    whole = parse_whole_number(text, "bigint")
+    return (
+        F.when(whole.between(-(2**31), 2**31 - 1), 0)
+        .when(F.isnotnull(whole), 1)
+        .when(text.rlike(real_spelling), 2)
+        .when(F.isnotnull(text), 3)
+    )
+
+
 def without_exponent(text: Column) -> Column:
     """Spark's text of a double, such as ``1.5E-4``, as a plain decimal with the same digits."""
     sign = F.when(text.startswith("-"), "-").otherwise("")

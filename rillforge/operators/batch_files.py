@@ -2,7 +2,8 @@
 
 Spark's CSV reader binds every file by the positions of one header. Here each header is a row in a
 table of files that is joined to the lines, so any number of files with any headers takes one plan,
-and no list of files or headers is ever collected.
+and no list of files or headers is ever collected. One scan finds the headers and another reads the
+rows; the lines are never copied.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from __future__ import annotations
 import logging
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillforge.errors import SchemaMismatch, SourceNotFound
 from rillforge.functions.csv_lines import split_line
-from rillforge.functions.numbers import PLAIN_DECIMAL, parse_number, parse_whole_number
+from rillforge.functions.numbers import PLAIN_DECIMAL, TYPES_BY_WIDTH, parse_number, type_width
 from rillforge.functions.values import is_blank
 from rillforge.operators.ordering import number_rows, sums_before
 from rillforge.schema import RecordSchema
@@ -25,9 +27,6 @@ from rillforge.sources.text_files import line_position, scan_lines
 
 log = logging.getLogger(__name__)
 
-# Column types from narrowest to widest; a column takes the widest that any of its values needs.
-_TYPES = ["int", "bigint", "double", "string"]
-
 
 @dataclass(frozen=True)
 class BatchFormat:
@@ -52,9 +51,9 @@ class BatchFiles:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, batch_format: BatchFormat) -> BatchFiles:
-        """The files of a folder, each opened once. Stops if none of them is a fitting batch."""
-        batches = cls(materialize(scan_lines(spark, folder).drop("path")), batch_format)
-        fitting = batches.fitting_count()
+        """The files of a folder. Stops if none of them is a fitting batch."""
+        batches = cls(scan_lines(spark, folder), batch_format)
+        fitting = batches.fitting_count
         log.info("%s holds %d fitting batch files", folder, fitting)
         if fitting == 0:
             raise SourceNotFound(
@@ -70,21 +69,31 @@ class BatchFiles:
         header = split_line(header_line)
         compared = F.sort_array(F.filter(header, lambda field: ~field.isin(*self._format.ignored)))
         expected = F.lit(sorted(self._format.schema.source_names))
+        # Lines that could be a fitting header are counted on their own, to find its repeats.
+        text = F.col("line_text")
+        header_like = F.when(text.contains(self._format.schema.source_names[0]), text)
         return (
-            self._lines.groupBy("file_name")
+            self._lines.groupBy("file_name", header_like)
             .agg(
                 F.min(F.struct("position", "line_text")).alias("first"),
-                F.count_if(~is_blank(F.col("line_text"))).alias("filled_lines"),
+                F.count_if(~is_blank(text)).alias("lines"),
+            )
+            .groupBy("file_name")
+            .agg(
+                F.min("first").alias("first"),
+                F.sum("lines").alias("filled_lines"),
+                F.min_by("lines", "first").alias("header_count"),
             )
             .select(
                 "file_name",
                 is_batch.alias("is_batch"),
                 F.regexp_extract("file_name", name, 1).try_cast("bigint").alias("run_epoch"),
                 F.regexp_extract("file_name", name, 2).try_cast("bigint").alias("batch_no"),
-                F.col("first.position").alias("header_position"),
+                header_line.alias("header_line"),
+                "header_count",
                 header.alias("header"),
                 F.array_distinct(compared).alias("name_set"),
-                (is_batch & (compared == expected)).alias("fitting"),
+                (is_batch & compared.eqNullSafe(expected)).alias("fitting"),
                 (F.col("filled_lines") - (~is_blank(header_line)).cast("int")).alias("row_count"),
             )
         )
@@ -94,6 +103,7 @@ class BatchFiles:
         """By number, so that batch 2 precedes batch 10."""
         return [F.asc_nulls_last(name) for name in ("run_epoch", "batch_no", "file_name")]
 
+    @cached_property
     def fitting_count(self) -> int:
         """The number of fitting files."""
         return self._files.where("fitting").count()
@@ -101,13 +111,16 @@ class BatchFiles:
     def inventory(self) -> DataFrame:
         """Every file with its ``place`` among the batches, its rows and its ``status``.
 
-        A batch is ``ok`` if it has the same set of columns as the first batch, and a ``mismatch``
-        otherwise. Any other file is ``stray``.
+        A batch is ``ok`` if it has the same set of columns as the first batch and repeats none, and
+        a ``mismatch`` otherwise. Any other file is ``stray``.
         """
-        batches = self._files.where("is_batch").drop("header", "header_position")
+        distinct = F.size(F.array_distinct("header")) == F.size("header")
+        batches = self._files.where("is_batch").withColumn("distinct", distinct)
+        batches = batches.drop("header", "header_line")
         first_columns = batches.orderBy(*self._batch_order()).limit(1).select("name_set").scalar()
+        matches = F.col("distinct") & (F.col("name_set") == first_columns)
         placed = number_rows(batches, self._batch_order(), "place").withColumn(
-            "status", F.when(F.col("name_set") == first_columns, "ok").otherwise("mismatch")
+            "status", F.when(matches, "ok").otherwise("mismatch")
         )
         strays = self._files.where("NOT is_batch").withColumn("status", F.lit("stray"))
         return placed.unionByName(strays, allowMissingColumns=True).select(
@@ -120,9 +133,10 @@ class BatchFiles:
         is_batch = F.col("is_batch")
         lacking = F.array_join(F.array_except(expected, "name_set"), ",")
         unexpected = F.array_join(F.array_except("name_set", expected), ",")
+        reason = F.when(F.isnull("header"), "empty").when(is_batch, "other_columns")
         return self._files.where("NOT fitting").select(
             "file_name",
-            F.when(is_batch, "other_columns").otherwise("other_name").alias("reason"),
+            reason.otherwise("other_name").alias("reason"),
             F.when(is_batch, lacking).alias("lacking_columns"),
             F.when(is_batch, unexpected).alias("unexpected_columns"),
             "row_count",
@@ -146,9 +160,9 @@ class BatchFiles:
     def rows(self, strict: bool = False, files: DataFrame | None = None) -> DataFrame:
         """The typed rows of all fitting files, each bound by its own file's header.
 
-        Empty, absent and unreadable fields are null. ``file_name`` and ``line_id`` identify a row.
-        With ``strict``, a batch with other columns stops the read instead of being skipped.
-        ``files`` narrows the read to its file names and adds its other columns to their rows.
+        Empty, absent and unreadable fields are null. With ``strict``, a batch with other columns
+        stops the read instead of being skipped. ``files`` narrows the read to its file names and
+        adds its other columns to their rows.
         """
         misfit = self._files.where("is_batch AND NOT fitting").first() if strict else None
         if misfit:
@@ -159,50 +173,45 @@ class BatchFiles:
             text = F.try_element_at("fields", index)
             value = F.nullif(text, F.lit("")) if field.is_text else parse_number(text, field.dtype)
             typed.append(value.alias(field.name))
-        from_header = F.col("position.line_no") - F.col("header_position.line_no")
-        line_id = F.col("position").withField("line_no", from_header)
         headers, file_columns = self._headers("fitting"), ["file_name"]
         if files is not None:
             headers, file_columns = materialize(headers.join(files, "file_name")), files.columns
-        lines = self._split_lines(headers).where("is_row")
-        return lines.select(*file_columns, line_id.alias("line_id"), *typed)
+        return self._split_rows(headers).select(*file_columns, *typed)
 
     def _headers(self, of_files: str) -> DataFrame:
-        return self._files.where(of_files).select("file_name", "header", "header_position")
+        return self._files.where(of_files).select("file_name", "header", "header_line", "header_count")
 
-    def _split_lines(self, headers: DataFrame) -> DataFrame:
-        is_row = (F.col("position") != F.col("header_position")) & ~is_blank(F.col("line_text"))
-        return self._lines.join(headers, "file_name").withColumns(
-            {"is_row": is_row, "fields": split_line(F.col("line_text"))}
-        )
+    def _split_rows(self, headers: DataFrame) -> DataFrame:
+        """The ``fields`` of each row. Line numbers differ between scans, so headers go by text."""
+        text, repeats = F.col("line_text"), (F.col("header_count") - 1).cast("int")
+        others = self._lines.drop("position").join(headers, "file_name")
+        repeated = headers.withColumn("line_text", F.explode(F.array_repeat("header_line", repeats)))
+        lines = others.where(text != F.col("header_line")).unionByName(repeated)
+        return lines.where(~is_blank(text)).withColumn("fields", split_line(text))
 
-    def _cells(self, of_files: str) -> DataFrame:
-        """One row per line and header field; ``value`` is null unless a row holds text there."""
-        cells = self._split_lines(self._headers(of_files)).select(
-            "file_name", "is_row", "fields", F.posexplode("header").alias("index", "column_name")
-        )
-        value = F.when(F.col("is_row"), F.nullif(F.get("fields", "index"), F.lit("")))
-        return cells.withColumn("value", value).drop("fields")
+    @staticmethod
+    def _columns(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode("header").alias("index", "column_name"))
+
+    def _cells(self, headers: DataFrame) -> DataFrame:
+        """One row per row and header field; ``value`` is null unless the row holds text there."""
+        value = F.nullif(F.get("fields", "index"), F.lit(""))
+        return self._columns(self._split_rows(headers)).withColumn("value", value).drop("fields")
 
     def inferred_types(self) -> DataFrame:
         """The narrowest type of each column of the fitting files, per file and over all of them."""
-        value = F.col("value")
-        whole = parse_whole_number(value, "bigint")
-        width = (
-            F.when(whole.between(-(2**31), 2**31 - 1), 0)
-            .when(F.isnotnull(whole), 1)
-            .when(value.rlike(PLAIN_DECIMAL), 2)
-            .when(F.isnotnull(value), 3)
-        )
+        value, headers = F.col("value"), self._headers("fitting")
+        width = type_width(value, PLAIN_DECIMAL)
         per_file = materialize(
-            self._cells("fitting")
+            self._cells(headers)
+            .unionByName(self._columns(headers), allowMissingColumns=True)
             .groupBy("file_name", "column_name")
             .agg(F.count(value).alias("value_count"), F.max(width).alias("width"))
         )
         overall = per_file.groupBy("column_name").agg(F.max("width").alias("overall_width"))
 
         def type_name(width_column: str) -> Column:
-            return F.coalesce(F.get(F.lit(_TYPES), width_column), F.lit("string"))
+            return F.coalesce(F.get(F.lit(TYPES_BY_WIDTH), width_column), F.lit("string"))
 
         return per_file.join(overall, "column_name").select(
             "file_name",
@@ -220,9 +229,11 @@ class BatchFiles:
         value, number = F.col("value"), F.col("number")
         echoes = F.count_if(value == F.col("column_name"))
         numeric = F.count(number) == F.count(value)
+        headers = self._headers("is_batch").drop("header_count")
+        copies = self._lines.join(headers, "file_name").where("line_text = header_line")
+        counts = copies.groupBy("file_name").agg(F.count("*").alias("header_count"))
         return (
-            self._cells("is_batch")
-            .where("is_row")
+            self._cells(materialize(headers.join(counts, "file_name")))
             .withColumn("number", parse_number(value, "double"))
             .groupBy("file_name", (F.col("index") + 1).alias("column_no"), "column_name")
             .agg(

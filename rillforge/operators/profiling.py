@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import LongType, NumericType
 
 from rillforge.functions.values import column, present, record_of, rows_of
 from rillforge.operators.ordering import number_by_key, top_rows
@@ -44,9 +44,15 @@ def _per_value(
     df: DataFrame, names: Sequence[str], aggregate: Column, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One stored row per column and distinct value, where both values are null for missing."""
-    cells = [record_of(column_name=F.lit(name), **_text_and_number(df, name)) for name in names]
-    values = df.select(*keep, rows_of(cells))
-    return materialize(values.groupBy("column_name", "text_value", "num_value").agg(aggregate))
+
+    def cell(name: str) -> Column:
+        # As doubles, neighbouring 64-bit integers could pass for one value.
+        whole = column(name) if isinstance(df.schema[name].dataType, LongType) else F.lit(None)
+        return record_of(column_name=F.lit(name), whole=whole, **_text_and_number(df, name))
+
+    values = df.select(*keep, rows_of(map(cell, names)))
+    grouped = values.groupBy("column_name", "text_value", "num_value", "whole")
+    return materialize(grouped.agg(aggregate).drop("whole"))
 
 
 def preview(df: DataFrame, order_key: str, rows: int = 5) -> DataFrame:
@@ -240,7 +246,7 @@ def audit_files(lines: DataFrame, head_lines: int = 10) -> DataFrame:
     """The ``line_count``, ``size_bytes`` and first lines (``head``) of each file in a line scan."""
     sizes = (
         lines.groupBy("file_name", "path", "size_bytes")
-        .count()
+        .agg(F.count("line_text").alias("count"))
         .groupBy("file_name")
         .agg(F.sum("count").alias("line_count"), F.sum("size_bytes").alias("size_bytes"))
     )

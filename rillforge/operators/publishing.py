@@ -11,16 +11,14 @@ from rillforge.operators.messages import encode_payload
 from rillforge.operators.ordering import number_by_key, number_rows
 from rillforge.schema import RecordSchema
 from rillforge.sources import storage
-from rillforge.sources.csv_files import read_csv
+from rillforge.sources.csv_files import is_csv, read_csv
 from rillforge.sources.topics import append_messages
 
-CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
-
 
 def load_source(
     spark: SparkSession, source: str, schema: RecordSchema, order_key: str | None = None
 ) -> DataFrame:
-    """Typed rows from a catalog table, a CSV file with a header, or a Parquet file or folder.
+    """Typed rows from a catalog table, or from a file or folder of Parquet or CSV with a header.
 
     ``order_key`` names a unique integer column that gives the file order. Tables have to hold it;
     for a CSV file it is made from the positions of the rows.
@@ -30,7 +28,7 @@ def load_source(
         rows = spark.table(source)
     else:
         storage.require_source(spark, source)
-        if source.lower().endswith(CSV_SUFFIXES):
+        if is_csv(spark, source):
             rows = read_csv(spark, source, schema)
             if order_key:
                 rows = number_rows(rows, ["file_path", "file_position"], order_key)
@@ -50,9 +48,13 @@ def _is_table(spark: SparkSession, source: str) -> bool:
 
 
 def publish_rows(
-    rows: DataFrame, schema: RecordSchema, topic: str, order_key: str | None = None
+    rows: DataFrame,
+    schema: RecordSchema,
+    topic: str,
+    order_key: str | None = None,
+    delivery: str | None = None,
 ) -> None:
-    """Append one JSON message per row to a topic.
+    """Append one JSON message per row to a topic, as a ``delivery`` of that name if one is given.
 
     With ``order_key``, the messages form one partition with consecutive offsets in that order.
     Without it nothing is shuffled, and each task writes a partition of its own.
@@ -66,4 +68,4 @@ def publish_rows(
         positioned = rows.withColumns(
             {"partition_id": F.spark_partition_id(), "msg_offset": row_in_task}
         )
-    append_messages(positioned.withColumn("payload", encode_payload(schema)), topic)
+    append_messages(positioned.withColumn("payload", encode_payload(schema)), topic, delivery)

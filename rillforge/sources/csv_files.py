@@ -2,70 +2,147 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from rillforge.errors import SchemaMismatch, SourceNotFound
-from rillforge.functions.csv_lines import format_field, join_fields
-from rillforge.functions.numbers import SCIENTIFIC, parse_number
-from rillforge.functions.values import column, record_of
+from rillforge.errors import SchemaMismatch, SourceNotFound, UnreadableSource
+from rillforge.functions.csv_lines import ends_inside_quotes, format_field, join_fields, split_line
+from rillforge.functions.numbers import SCIENTIFIC, TYPES_BY_WIDTH, parse_number, type_width
+from rillforge.functions.values import column, is_blank, record_of
 from rillforge.schema import RecordSchema
 from rillforge.sources import storage
+from rillforge.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+# The column that sorts the rows of :func:`read_csv_inferred` in file order.
+ROW_ORDER = "_row_order"
 
 _READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
+_CSV_NAME = re.compile(r"\.csv(\.gz|\.bz2)?(/|$)", re.IGNORECASE)
+_ANY_DOUBLE = rf"{SCIENTIFIC}|\A(?:NaN|[+-]?(?i:inf|infinity))\z"
+_UNPARSED = "_unparsed_row"
 
 # Where a batch lies below its folder: as a plain file, as written here, or in a consumer's output.
 _BATCH_LOCATIONS = ("{name}", "file_name={name}", "increment=*/file_name={name}")
 
 
-def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: RecordSchema, multi_line: bool = False
-) -> DataFrame:
-    """Typed rows from CSV files that share one header of source names.
+def is_csv(spark: SparkSession, source: str) -> bool:
+    """Whether a file, or the files of a folder, are CSV by their names."""
+    path = storage.first_file(spark, source) or source
+    return bool(_CSV_NAME.search(path)) and not path.endswith(".parquet")
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether rows span lines. Files are then read whole, where otherwise tasks split them."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    found = not lines.where(ends_inside_quotes(F.col("value"))).isEmpty()
+    if found:
+        log.warning("%s has line breaks within quotes, so each file is read by one task", path)
+    return found
+
+
+def _file_order() -> list[Column]:
+    start, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return [F.col("_metadata.file_path"), record_of(start=start, row=row).alias("file_position")]
+
+
+def _typed(texts: Sequence[Column], schema: RecordSchema) -> list[Column]:
+    return [
+        (text if field.is_text else parse_number(text, field.dtype, SCIENTIFIC)).alias(field.name)
+        for text, field in zip(texts, schema, strict=True)
+    ]
+
+
+def read_csv(spark: SparkSession, path: str, schema: RecordSchema) -> DataFrame:
+    """Typed rows from a CSV file, or a folder of files that share one header of source names.
 
     A field that is not of its type is null. A file with another header fails the read, where Spark
     by default would bind its fields to the wrong columns. The extra columns ``file_path`` and
-    ``file_position`` sort rows in file order. ``multi_line`` allows line breaks within quotes, at
-    the price of one task per file.
+    ``file_position`` sort rows in file order. A first scan finds out whether rows span lines.
     """
-    text = spark.read.csv(paths, multiLine=multi_line, **_READ_OPTIONS)
+    text = spark.read.csv(path, multiLine=_has_quoted_line_breaks(spark, path), **_READ_OPTIONS)
     absent = [name for name in schema.source_names if name not in text.columns]
     if absent:
-        raise SchemaMismatch(f"The header of {paths} lacks the columns {absent}")
-    fields = []
-    for field in schema:
-        value = column(field.source_name)
-        typed = value if field.is_text else parse_number(value, field.dtype, SCIENTIFIC)
-        fields.append(typed.alias(field.name))
-    position = record_of(
-        start=F.col("_metadata.file_block_start"), row=F.monotonically_increasing_id()
-    )
-    return text.select("_metadata.file_path", position.alias("file_position"), *fields)
+        raise SchemaMismatch(f"The header of {path} lacks the columns {absent}")
+    return text.select(*_file_order(), *_typed([*map(column, schema.source_names)], schema))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header, with the types that Spark infers from an extra scan."""
+    """CSV files that share one header, each column in the narrowest type that holds its values.
+
+    Empty fields are null, and a column without values is text. A row with more or fewer fields
+    than the header stops the read.
+    """
     storage.require_source(spark, path)
-    return spark.read.csv(path, inferSchema=True, **_READ_OPTIONS)
+    options = {**_READ_OPTIONS, "multiLine": _has_quoted_line_breaks(spark, path)}
+    layout = spark.read.csv(path, **options).schema if storage.first_file(spark, path) else None
+    if not layout:
+        raise UnreadableSource(f"{path} has no header")
+    names = layout.fieldNames()
+    layout.add(_UNPARSED, "string")
+    rows = spark.read.csv(path, layout, columnNameOfCorruptRecord=_UNPARSED, **options)
+    rows = rows.withColumn(ROW_ORDER, F.struct(*_file_order())).orderBy(ROW_ORDER)
+    text = materialize(rows.withColumn(ROW_ORDER, F.monotonically_increasing_id()))
+
+    widest = (F.max(type_width(column(name), _ANY_DOUBLE)) for name in names)
+    unparsed, *widths = text.agg(F.min(F.left(_UNPARSED, F.lit(200))), *widest).first()
+    if unparsed is not None:
+        raise UnreadableSource(f"A row of {path} does not fit its {len(names)} columns: {unparsed!r}")
+    dtypes = ("string" if width is None else TYPES_BY_WIDTH[width] for width in widths)
+    typed = (column(name).cast(dtype) for name, dtype in zip(names, dtypes, strict=True))
+    return text.select(ROW_ORDER, *typed)
 
 
 def read_batches(spark: SparkSession, folder: str, prefix: str, schema: RecordSchema) -> DataFrame:
-    """The rows and ``file_name`` of all batches ``<prefix>_<run>_<number>.csv``, in one scan.
+    """The rows and ``file_name`` of all batches ``<prefix>_<run>_<number>.csv``, bound by name.
 
-    The batches have to share their header. For a folder that cannot be trusted that far, see
-    :class:`rillforge.operators.batch_files.BatchFiles`.
+    The batches have to have the same columns, in any order. For a folder that cannot be trusted
+    that far, see :class:`rillforge.operators.batch_files.BatchFiles`.
     """
     name = f"{prefix}_[0-9]*_[0-9]*.csv"
     patterns = [storage.join(folder, location.format(name=name)) for location in _BATCH_LOCATIONS]
     found = [pattern for pattern in patterns if storage.matches_any(spark, pattern)]
-    if not found:
+    headers = materialize(_headers(spark, found, schema)) if found else None
+    orders = headers.select("header").distinct().take(2) if found else []
+    if not orders:
         raise SourceNotFound(f"No file in {folder} is named {prefix}_<run>_<number>.csv")
+    header = orders[0].header
+    if absent := [name for name in schema.source_names if name not in header]:
+        raise SchemaMismatch(f"A batch in {folder} lacks the columns {absent}")
+
+    by_position = StructType([StructField(name, StringType()) for name in header])
+    options = {**_READ_OPTIONS, "enforceSchema": True, "multiLine": True}
+    rows = spark.read.csv(found, by_position, **options)
+    rows = rows.select("_metadata.file_path", F.array(*map(column, header)).alias("fields"))
+    if len(orders) == 1:
+        rows = rows.withColumn("header", F.lit(header))
+    elif other := headers.where(F.sort_array("header") != F.lit(sorted(header))).first():
+        raise SchemaMismatch(f"{other.file_path} has the columns {other.header}, not {header}")
+    else:
+        rows = rows.join(headers, "file_path")
+    places = (F.array_position("header", name).cast("int") for name in schema.source_names)
+    fields = _typed([F.get("fields", place - 1) for place in places], schema)
     file_name = F.regexp_extract("file_path", rf".*({re.escape(prefix)}_[^/]*\.csv)", 1)
-    rows = read_csv(spark, found, schema, multi_line=True)
-    return rows.select(file_name.alias("file_name"), *schema.names)
+    return rows.select(file_name.alias("file_name"), *fields)
+
+
+def _headers(spark: SparkSession, paths: list[str], schema: RecordSchema) -> DataFrame:
+    """Each file's first line as a ``header``, or no names if it lacks the schema's first one."""
+    line = F.col("value")
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    lines = lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(line)).select(
+        "_metadata.file_path",
+        F.when(line.contains(schema.source_names[0]), line).otherwise("").alias("line"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    firsts = lines.groupBy("file_path", "line").agg(F.min("place").alias("place"))
+    return firsts.groupBy("file_path").agg(split_line(F.min_by("line", "place")).alias("header"))
 
 
 def source_fields(schema: RecordSchema) -> dict[str, Column]:
@@ -73,6 +150,24 @@ def source_fields(schema: RecordSchema) -> dict[str, Column]:
     return {field.source_name: format_field(F.col(field.name), field.dtype) for field in schema}
 
 
+def _header_line(fields: Mapping[str, Column]) -> Column:
+    return join_fields([format_field(F.lit(name), "string") for name in fields])
+
+
+def write_csv(rows: DataFrame, folder: str, schema: RecordSchema, order_by: str) -> None:
+    """Write typed rows into a new folder as CSV files whose names sort in the order of the rows."""
+    storage.require_free(rows.sparkSession, folder)
+    fields = source_fields(schema)
+    header = _header_line(fields)
+    if rows.isEmpty():
+        rows.sparkSession.range(1).select(header).write.text(folder)
+        return
+    # The low 33 bits of this id count the rows of one task, which writes one file.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    line = F.concat_ws("\n", F.when(opens_file, header), join_fields([*fields.values()]))
+    rows.orderBy(order_by).select(line).write.option("maxRecordsPerFile", 0).text(folder)
+
+
 def write_batches(
     rows: DataFrame, folder: str, prefix: str, run_no: int, fields: Mapping[str, Column]
 ) -> None:
@@ -81,7 +176,7 @@ def write_batches(
     ``fields`` maps each header name to its formatted field. A task writes whole batches, so the
     batch size bounds its share of any one of them.
     """
-    header = join_fields([format_field(F.lit(name), "string") for name in fields])
+    header = _header_line(fields)
     line = F.concat_ws("\n", F.when(F.col("place") == 1, header), join_fields([*fields.values()]))
     file_name = F.concat(F.lit(f"{prefix}_{run_no}_"), F.col("batch_id"), F.lit(".csv"))
     (

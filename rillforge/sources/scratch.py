@@ -30,22 +30,27 @@ def shared_folder(spark: SparkSession) -> str:
     return _single_machine_folder().name
 
 
+def job_folder(spark: SparkSession) -> str:
+    """All scratch space of this Spark application. Nothing needs it once the application ends."""
+    return storage.join(shared_folder(spark), f"rillforge-{spark.sparkContext.applicationId}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return storage.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    """A path in the job's folder that nothing has used yet."""
+    return storage.join(job_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def write_and_read(df: DataFrame, folder: str) -> DataFrame:
+def write_and_read(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Store ``df`` as a new Parquet folder and return the stored rows."""
     storage.require_free(df.sparkSession, folder)
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor.
 
     A written table also has a measured size, so a join broadcasts it only if it is under
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    return write_and_read(df, scratch_folder(df.sparkSession, "table"))
+    return write_and_read(df, scratch_folder(df.sparkSession, "table"), partition_by)

@@ -75,6 +75,40 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield name
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host, percent-encoded as in ``_metadata.file_path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
+def first_file(spark: SparkSession, pattern: str) -> str | None:
+    """Some file that Spark would read at or below a path or glob pattern."""
+    files = _walk(spark, pattern, enter=lambda _: True)
+    return next((status.getPath().toString() for status in files), None)
+
+
+def empty_files(spark: SparkSession, pattern: str, enter: Callable[[str], bool]) -> Iterator[str]:
+    """The files without a byte, which no scan reports, in the subfolders that ``enter`` accepts."""
+    files = _walk(spark, pattern, enter)
+    return (status.getPath().toUri().toString() for status in files if not status.getLen())
+
+
+def _walk(spark: SparkSession, pattern: str, enter: Callable[[str], bool]) -> Iterator[Any]:
+    file_system, location = _locate(spark, pattern)
+
+    def below(status: Any) -> Iterator[Any]:
+        if status.isFile():
+            yield status
+            return
+        for child in file_system.listStatus(status.getPath()):
+            name = child.getPath().getName()
+            if not name.startswith(("_", ".")) and enter(name):
+                yield from below(child)
+
+    for match in file_system.globStatus(location) or []:
+        yield from below(match)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small new JSON file."""
     file_system, location = _locate(spark, path)

@@ -2,59 +2,103 @@
 
 A *line table* has the columns ``file_name``, ``line_no`` and ``line_text``. On disk, a file is
 either a plain file or a folder ``file_name=<name>`` of sections, which is how Spark writes a file
-that may be too large for one task. The readers here take both.
+that may be too large for one task. The readers here take both, side by side. Like all of Spark's
+readers, they pass over plain files that are hidden by a leading dot or underscore.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillforge.functions.numbers import SCIENTIFIC, parse_number, parse_whole_number
 from rillforge.functions.values import is_blank, record_of
 from rillforge.schema import Field, RecordSchema
 from rillforge.sources import storage
+from rillforge.sources.tables import literal_table
 
 LINE_TABLE = "file_name string, line_no bigint, line_text string"
 
 LINES_PER_SECTION = 1_000_000
 
+_WRITTEN = "file_name="
+# What Spark calls the folder of an empty name.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def land_lines(lines: DataFrame, folder: str, lines_per_section: int = LINES_PER_SECTION) -> None:
     """Write a line table into a new folder as text files, a long file by many tasks."""
     storage.require_free(lines.sparkSession, folder)
+    # Spark hides some names that end in an underscore, so that is escaped.
+    name = F.regexp_replace(F.replace("file_name", F.lit("%"), F.lit("%25")), r"_\z", "%5F")
+    section = F.expr(f"line_no div {lines_per_section:d}")
+    # Readers drop a byte-order mark that opens a file. Lines that would lose one this way are
+    # written to a folder that says so, each line as a file of its own.
+    in_order = Window.partitionBy("file_name", "section").orderBy("line_no")
+    at_risk = F.bool_and(F.col("line_text").startswith(_BYTE_ORDER_MARK)).over(in_order)
     (
-        lines.withColumn("section", F.expr(f"line_no div {lines_per_section:d}"))
-        .repartition("file_name", "section")
-        .sortWithinPartitions("file_name", "section", "line_no")
-        .select("file_name", "section", "line_text")
-        .write.partitionBy("file_name", "section")
+        lines.withColumns({"file_name": name, "section": section})
+        .withColumn("marked", F.when(at_risk, F.col("line_no").cast("string")).otherwise("no"))
+        .sortWithinPartitions("file_name", "section", "marked", "line_no")
+        .select("file_name", "section", "marked", "line_text")
+        .write.partitionBy("file_name", "section", "marked")
         .text(folder)
     )
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files in a folder, with the ``path`` and ``size_bytes`` of what holds them.
+    """The lines of all files below a folder, with the ``path`` and ``size_bytes`` of what holds them.
 
-    Tasks read a long file in pieces, and none knows how many lines precede its own. So the lines
-    of a file are ordered by ``piece`` and then ``line_no``, and these numbers only hold within one
-    scan: materialize the result before comparing it with itself.
+    A plain file is named by its path below the folder. An empty one has a single row, with a null
+    ``line_text``. Tasks read a long file in pieces, and none knows how many lines precede its own.
+    So the lines of a file are ordered by ``piece`` and then ``line_no``, and these numbers only
+    hold within one scan.
     """
     storage.require_source(spark, folder)
-    if "=" in next(storage.child_names(spark, folder), ""):
-        lines = spark.read.schema("value string, file_name string").text(folder)
-        file_name = F.coalesce("file_name", F.lit(""))
-    else:
-        lines = spark.read.text(folder)
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    section = F.col("section") if "section" in lines.columns else F.lit(0)
-    return lines.select(
-        file_name.alias("file_name"),
-        record_of(section=section, start=F.col("_metadata.file_block_start")).alias("piece"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line_text"),
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line_no"),
+        "value",
+    )
+    empty = storage.empty_files(spark, folder, lambda name: not name.startswith(_WRITTEN))
+    unread = literal_table(spark, ((path, 0) for path in empty), "path string, size_bytes bigint")
+
+    path = F.col("path")
+    marked = path.contains("/marked=") & ~path.contains("/marked=no/")
+    section = F.when(path.contains("/section="), _folder_value("section=").try_cast("bigint"))
+    start = F.when(marked, _folder_value("marked=").try_cast("bigint")).otherwise(F.col("start"))
+    text = F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), "value")).otherwise(F.col("value"))
+    return lines.unionByName(unread, allowMissingColumns=True).select(
+        _file_name(storage.uri_path(spark, folder)).alias("file_name"),
+        record_of(section=section, later=~marked, start=start).alias("piece"),
+        "line_no",
+        text.alias("line_text"),
+        "path",
+        "size_bytes",
+    )
+
+
+def _folder_value(prefix: str) -> Column:
+    """The rest of the name of the last folder in ``path`` that has this prefix."""
+    return F.substring_index(F.substring_index("path", f"/{prefix}", -1), "/", 1)
+
+
+def _file_name(root: str) -> Column:
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    path, written = F.col("path"), _folder_value(_WRITTEN)
+    below_root = F.when(path.contains(f"{root}/"), F.substring_index(path, f"{root}/", -1))
+    plain = F.coalesce(below_root, F.substring_index(path, "/", -1))
+    # A written name is escaped three times: when it is landed, as a folder name, and in the URI.
+    return (
+        F.when(~path.contains(f"/{_WRITTEN}"), decoded(plain))
+        .when(written.contains("%"), decoded(decoded(decoded(written))))
+        .when(written == _NO_NAME, "")
+        .otherwise(written)
     )
 
 

@@ -9,13 +9,14 @@ import pytest
 from rillforge.errors import NoSharedFolder, OutputExists, SchemaMismatch, SourceNotFound
 from rillforge.operators.batch_files import BatchFiles, BatchFormat
 from rillforge.operators.profiling import audit_files
+from rillforge.operators.publishing import load_source
 from rillforge.plans.ratings.jobs import export_favourites, load_ratings
 from rillforge.plans.traffic import ingest, quality
 from rillforge.plans.traffic.schema import BATCH_PREFIX, OBSERVATION, TRAFFIC
 from rillforge.schema import Field, RecordSchema
 from rillforge.sources import catalog
-from rillforge.sources.csv_files import read_batches
-from rillforge.sources.scratch import materialize, shared_folder
+from rillforge.sources.csv_files import read_batches, source_fields, write_batches, write_csv
+from rillforge.sources.scratch import job_folder, materialize, shared_folder
 from rillforge.sources.tables import literal_table
 from rillforge.sources.text_files import LINE_TABLE, land_lines, scan_lines
 from tests.support.compare import assert_same_rows, tuples
@@ -83,13 +84,64 @@ def test_plain_batch_files_align_by_name_and_misfits_are_reported(spark, tmp_pat
         batches.rows(strict=True)
 
 
-def test_the_single_scan_reader_fails_instead_of_swapping_columns(spark, tmp_path):
+def test_every_kind_of_file_in_one_folder_is_read_or_listed_by_its_name(spark, tmp_path):
+    for number, folder in ((1, tmp_path / "a b"), (2, tmp_path / "a b" / "increment=0")):
+        row = literal_table(spark, [(number, "x", number, 1)], f"{PAIR.ddl}, batch_id int, place int")
+        write_batches(row, str(folder), "b", 1, source_fields(PAIR))
+    (tmp_path / "a b" / "old").mkdir()
+    plain = {"b_1_3.csv": "B,A\ny,3\n", "b_1_4.csv": "", "a=b.txt": "?", "old/b_1_3.csv": "A,B\n9,z"}
+    for name, text in plain.items():
+        (tmp_path / "a b" / name).write_text(text)
+
+    batches = BatchFiles.in_folder(spark, str(tmp_path / "a b"), BatchFormat("b", PAIR))
+    assert_same_rows(batches.rows().drop("b"), [(f"b_1_{n}.csv", n) for n in (1, 2, 3)])
+    assert_same_rows(
+        batches.skipped().select("file_name", "reason"),
+        [("b_1_4.csv", "empty"), ("a=b.txt", "other_name"), ("old/b_1_3.csv", "other_name")],
+    )
+
+
+def test_the_audit_keeps_odd_names_byte_order_marks_and_empty_files(spark, tmp_path):
+    names = ["up._COPYING_", "_x", ".y", "", "50% a/b+é", "%5F", "007"]
+    lines = [(name, number, "\ufeffa") for name in names for number in (1, 2)]
+    land_lines(literal_table(spark, lines, LINE_TABLE), str(tmp_path / "landed"))
+    (tmp_path / "landed" / "empty é.txt").touch()
+    expected = [(name, 2, 10, "\ufeffa\n\ufeffa") for name in names] + [("empty é.txt", 0, 0, "")]
+    assert_same_rows(audit_files(scan_lines(spark, str(tmp_path / "landed"))), expected)
+
+
+def test_trusted_batches_bind_by_name_and_must_have_the_same_columns(spark, tmp_path):
     with pytest.raises(SourceNotFound):
         read_batches(spark, str(tmp_path), "b", PAIR)
     (tmp_path / "b_1_1.csv").write_text("A,B\n1,x\n")
-    (tmp_path / "b_1_2.csv").write_text("B,A\ny,2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|header does not conform"):
-        read_batches(spark, str(tmp_path), "b", PAIR).collect()
+    (tmp_path / "b_1_2.csv").write_text('B,A\n"A\nB",2\n')
+    rows = read_batches(spark, str(tmp_path), "b", PAIR)
+    assert_same_rows(rows, [("b_1_1.csv", 1, "x"), ("b_1_2.csv", 2, "A\nB")])
+    (tmp_path / "b_1_3.csv").write_text("A,B,C\n3,z,0\n")
+    with pytest.raises(SchemaMismatch, match="has the columns"):
+        read_batches(spark, str(tmp_path), "b", PAIR)
+
+
+@pytest.mark.parametrize("text", ['a, "b" ', "Door\nCam", 'say\r\n"'])
+def test_a_csv_folder_reads_back_in_order(spark, tmp_path, text):
+    rows = [(number, text if number == 7 else str(number)) for number in range(1, 20)]
+    write_csv(literal_table(spark, rows[::-1], PAIR.ddl), str(tmp_path / "pairs.csv"), PAIR, "a")
+    loaded = load_source(spark, str(tmp_path / "pairs.csv"), PAIR, "row_no")
+    assert_same_rows(loaded, [(row[0], *row) for row in rows])
+
+
+def test_a_folder_of_plain_csv_files_is_a_source(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('A,B\n1,5" disk\n')
+    (tmp_path / "2.csv").write_text("A,B\n2,y\n")
+    loaded = load_source(spark, str(tmp_path), PAIR, "row_no")
+    assert_same_rows(loaded, [(1, 1, '5" disk'), (2, 2, "y")])
+
+
+def test_a_header_that_repeats_a_name_is_a_mismatch_even_in_first_place(spark):
+    lines = [("b_1_1.csv", 1, "A,B,Id,Id"), ("b_1_2.csv", 1, "B,A"), ("b_1_3.csv", 1, "A,B,A")]
+    batches = BatchFiles(literal_table(spark, lines, LINE_TABLE), BatchFormat("b", PAIR, ("Id",)))
+    statuses = batches.inventory().select("place", "status")
+    assert_same_rows(statuses, [(1, "mismatch"), (2, "ok"), (3, "mismatch")])
 
 
 def test_backfill_writes_exact_batches_that_read_back_unchanged(spark, tmp_path):
@@ -132,7 +184,8 @@ def test_checking_and_profiling_a_source_deliver_their_side_outputs(spark, tmp_p
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     (path, *_) = materialize(spark.range(3)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in path
+    assert job_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert job_folder(spark) in path
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -146,3 +146,12 @@ def test_kafka_addresses_and_rows_translate(spark):
         f"SELECT 2 AS partition, 7L AS offset, TIMESTAMP '{START}Z' AS timestamp, X'7B7D' AS value"
     )
     assert tuples(topics.from_kafka(records)) == [(2, 7, START, "{}")]
+    sent = topics.to_kafka(topics.from_kafka(records))
+    assert tuples(sent) == [("{}", [{"key": "source_position", "value": b"2:7"}])]
+
+
+def test_infinities_that_no_json_writer_emits_are_malformed(spark):
+    cases = [('{"X":+INF}', "malformed"), ("-INF", "malformed"), ("[+Infinity]", "malformed")]
+    cases += [('{"+INF": "\\"-INF", "X": 1e+5, "Y": -Infinity}', None)]
+    flagged = flag_records(literal_table(spark, cases, "payload string, expected string"))
+    assert_same_rows(flagged.select("payload", reject_reason()), cases)
