@@ -10,17 +10,19 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from rillforge.errors import JobError
+from rillforge.plans.devices import catalog as device_catalog
 from rillforge.plans.devices import ingest as device_ingest
 from rillforge.plans.devices import queries as device_queries
 from rillforge.plans.devices import segments as device_segments
 from rillforge.plans.devices import serving as device_serving
 from rillforge.plans.devices import training as device_training
+from rillforge.plans.health import flow as health_flow
 from rillforge.plans.health import jobs as health_jobs
 from rillforge.plans.health import queries as health_queries
 from rillforge.plans.monitoring import files as monitoring_files
@@ -50,6 +52,8 @@ JOBS: dict[str, dict[str, Job]] = {
         "read-batches": device_ingest.read_aligned,
         "train": device_training.train_cumulative,
         "retrain-from-stream": device_training.retrain_from_stream,
+        "train-segments": device_catalog.train_segments,
+        "list-segments": device_catalog.read_catalog,
         "report-segments": device_segments.report_segments,
         "answer": device_serving.answer,
         "answer-stream": device_serving.answer_stream,
@@ -76,8 +80,12 @@ JOBS: dict[str, dict[str, Job]] = {
         "sql": health_jobs.answer_sql,
         "train": health_jobs.train_mortality,
         "answer": health_jobs.answer,
+        "run-flow": health_flow.run_flow,
+    },
+    "monitoring": {
+        "profile-csv": monitoring_files.profile_csv,
+        "explore-csv": monitoring_files.explore_csv,
     },
-    "monitoring": {"profile-csv": monitoring_files.profile_csv},
 }
 
 QUERY_MODULES = {
@@ -114,6 +122,14 @@ def _describe(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.set_defaults(job=job)
 
 
+def add_commands(commands: argparse._SubParsersAction, jobs: Mapping[str, Job]) -> None:
+    """Add a command for each job, described by the job's docstring."""
+    for name, job in jobs.items():
+        doc = inspect.getdoc(job)
+        summary = doc.splitlines()[0].replace("%", "%%")
+        _describe(commands.add_parser(name, help=summary, description=doc), job)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all areas, their jobs and their queries."""
     parser = argparse.ArgumentParser(prog="rillforge")
@@ -123,17 +139,19 @@ def build_parser() -> argparse.ArgumentParser:
         jobs = area_parser.add_subparsers(required=True, metavar="job")
         query_parser = jobs.add_parser("query", help="Run a query on the tables of a data folder.")
         queries = query_parser.add_subparsers(required=True, metavar="name")
-        for commands, named in ((jobs, JOBS[area]), (queries, queries_of(module))):
-            for name, job in named.items():
-                doc = inspect.getdoc(job)
-                summary = doc.splitlines()[0].replace("%", "%%")
-                _describe(commands.add_parser(name, help=summary, description=doc), job)
+        add_commands(jobs, JOBS[area])
+        add_commands(queries, queries_of(module))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and save its result or show the first rows. Returns the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    return run_command(build_parser().parse_args(argv))
+
+
+def run_command(command: argparse.Namespace) -> int:
+    """Like :func:`main`, for a command line that is parsed already."""
+    arguments = vars(command)
     job, destination = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rillforge").setLevel(logging.INFO)

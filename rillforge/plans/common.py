@@ -13,6 +13,8 @@ from rillforge.ml.specs import ModelSpec
 from rillforge.ml.store import ModelStore
 from rillforge.operators.messages import decode_messages
 from rillforge.schema import RecordSchema
+from rillforge.sources import storage
+from rillforge.sources.csv_files import write_csv
 from rillforge.sources.scratch import scratch_folder
 from rillforge.sources.tables import Table
 from rillforge.sources.text_files import land_lines
@@ -32,6 +34,14 @@ def landed_folder(spark: SparkSession, data_dir: str, line_table: Table) -> str:
     return folder
 
 
+def csv_delivery(spark: SparkSession, data_dir: str, table: Table, schema: RecordSchema) -> str:
+    """Write a table as CSV in scratch space, ordered by its first column, and return the folder."""
+    rows = table.read(spark, data_dir)
+    folder = storage.join(scratch_folder(spark, "delivery"), f"{table.name}.csv")
+    write_csv(rows, folder, schema, order_by=rows.columns[0])
+    return folder
+
+
 def published_rows(spark: SparkSession, topic: str, schema: RecordSchema) -> DataFrame:
     """The messages of a topic beside the fields that a consumer reads from them."""
     decoded = decode_messages(read_topic(spark, topic), schema)

@@ -45,8 +45,8 @@ _BATCH_ORDER = "ORDER BY run_epoch, batch_no, file_name"
 
 BATCH_INVENTORY = f"""{_FOLDER}
 SELECT file_name, run_epoch, batch_no, row_number() OVER batches AS place,
-       if(compared @> first(compared) OVER batches AND compared <@ first(compared) OVER batches,
-          'ok', 'mismatch') AS status,
+       if(compared @> first(compared) OVER batches AND compared <@ first(compared) OVER batches
+          AND list_unique(header) = len(header), 'ok', 'mismatch') AS status,
        row_count
 FROM files WHERE is_batch WINDOW batches AS ({_BATCH_ORDER})
 UNION ALL SELECT file_name, NULL, NULL, NULL, 'stray', row_count FROM files WHERE NOT is_batch"""

@@ -30,7 +30,7 @@ def consume(
 ) -> DataFrame:
     """Land the unseen records of the device topic as numbered CSV batches, and return the audit."""
     batches = consumer(spark, output_folder, batch_size)
-    batches.run(subscribe(spark, topic, in_order=True))
+    batches.run(subscribe(spark, topic))
     return batches.audit()
 
 
@@ -44,6 +44,6 @@ def read_aligned(
     """
     storage.require_free(spark, skipped_folder)
     batches = BatchFiles.in_folder(spark, batch_folder, BATCH_FORMAT)
-    rows = batches.rows(strict).drop("line_id")
+    rows = batches.rows(strict)
     batches.skipped().write.parquet(skipped_folder)
     return rows

@@ -11,6 +11,7 @@ from rillforge.ml.evaluation import holdout_predictions
 from rillforge.ml.feature_tables import complete_rows, fit_slots, sparse_vectors
 from rillforge.ml.scoring import SCORE_REQUESTS, typed_requests
 from rillforge.ml.segments import SEGMENT_PROFILE, compare_segment_counts
+from rillforge.ml.store import ModelStore
 from rillforge.operators.batch_files import BatchFiles
 from rillforge.operators.ordering import in_first_half
 from rillforge.operators.quantiles import QUARTILES
@@ -18,7 +19,7 @@ from rillforge.operators.splits import holdout_side
 from rillforge.operators.summaries import group_statistics
 from rillforge.operators.validation import list_violations
 from rillforge.plans import common
-from rillforge.plans.devices import ingest, models, segments, serving, training
+from rillforge.plans.devices import catalog, ingest, models, segments, serving, training
 from rillforge.plans.devices.schema import (
     BATCH_FORMAT,
     DEVICE,
@@ -31,6 +32,7 @@ from rillforge.plans.devices.schema import (
     RULES,
     SEGMENT_NOTES,
 )
+from rillforge.plans.devices.snapshots import Snapshot, snapshots_of
 from rillforge.sources.scratch import materialize, scratch_folder
 from rillforge.sources.tables import literal_table
 
@@ -45,7 +47,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the device topic with the CSV batch of 1,000 that it was landed in."""
     consumer = ingest.consumer(spark, scratch_folder(spark, "device-ingest"))
-    consumer.run(DEVICE_MESSAGES.stream(spark, data_dir, in_order=True))
+    consumer.run(DEVICE_MESSAGES.stream(spark, data_dir))
     return consumer.records().select("msg_offset", "batch_id", *DEVICE.names)
 
 
@@ -135,10 +137,22 @@ def efficiency_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.efficiency_effects(DEVICES.read(spark, data_dir))
 
 
+def _thirds(spark: SparkSession, data_dir: str) -> list[Snapshot]:
+    batch_folder = common.landed_folder(spark, data_dir, DEVICE_BATCH_LINES)
+    return snapshots_of(BatchFiles.in_folder(spark, batch_folder, BATCH_FORMAT), versions=3)
+
+
 def train_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of three model sets, trained on one, two and three thirds of the batch files."""
-    batch_folder = common.landed_folder(spark, data_dir, DEVICE_BATCH_LINES)
-    return training.train_cumulative(spark, batch_folder, scratch_folder(spark, "models"), 3)
+    store = ModelStore(spark, scratch_folder(spark, "models"))
+    return training.train_versions(spark, _thirds(spark, data_dir), store)
+
+
+def segment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments of three growing snapshots, with numbers and descriptions that carry over."""
+    store = ModelStore(spark, scratch_folder(spark, "models"))
+    catalog.save_segment_versions(_thirds(spark, data_dir), SEGMENT_NOTES.read(spark, data_dir), store)
+    return catalog.read_catalog(spark, store.folder)
 
 
 def stream_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,14 +232,15 @@ def score_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a mixed stream of device requests, each from its model in the saved set."""
     store = common.trained_store(DEVICES.read(spark, data_dir), models.MODEL_SET)
-    answers = scratch_folder(spark, "answers")
-    return serving.answer_stream(spark, SCORE_REQUESTS.path(data_dir), store.folder, answers)
+    requests, answers = SCORE_REQUESTS.path(data_dir), scratch_folder(spark, "answers")
+    return serving.answer_stream(spark, requests, store.folder, answers).drop("model_version")
 
 
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the whole flow from topic to batches to models; none with too few records."""
     topic, requests = DEVICE_MESSAGES.path(data_dir), SCORE_REQUESTS.path(data_dir)
     try:
-        return serving.run_flow(spark, topic, requests, scratch_folder(spark, "device-flow"))
+        answers = serving.run_flow(spark, topic, requests, scratch_folder(spark, "device-flow"))
     except NotEnoughRows:
         return literal_table(spark, [], common.FLOW_ANSWERS)
+    return answers.drop("model_version")

@@ -13,6 +13,7 @@ from rillforge.ml.segments import (
     assign_segments,
     profile_segments,
     renumber_to_match,
+    segment_table,
     with_descriptions,
 )
 from rillforge.ml.store import ModelStore
@@ -52,9 +53,14 @@ def describe_segments(rows: DataFrame, store: ModelStore, output_folder: str) ->
 
 
 def label_segments(
-    model: Model, devices: DataFrame, requests: DataFrame, notes: DataFrame
+    model: Model, devices: DataFrame, requests: DataFrame, notes: DataFrame | None = None
 ) -> DataFrame:
-    """The segment and its description for known devices and for segment requests."""
+    """The segment and its description for known devices and for segment requests.
+
+    Without ``notes``, the descriptions are those that were saved with the model.
+    """
+    if notes is None:
+        notes = segment_table(devices.sparkSession, model)
     known = assign_segments(model, devices.where(SEGMENTS.is_usable())).selectExpr(
         "'device' AS origin", "row_no AS source_id", "true AS valid", "segment_no"
     )

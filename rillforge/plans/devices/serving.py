@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillforge.errors import NotEnoughRows
 from rillforge.ml.models import fit_models
-from rillforge.ml.scoring import SCORE_REQUESTS, route_requests
+from rillforge.ml.scoring import ANSWERS, SCORE_REQUESTS, route_requests
+from rillforge.ml.segments import attach_notes, carry_over
 from rillforge.ml.store import ModelStore
 from rillforge.plans.common import with_ingest_totals
 from rillforge.plans.devices import ingest
-from rillforge.plans.devices.models import ENDPOINTS, MIN_ROWS, MODEL_SET
+from rillforge.plans.devices.models import ENDPOINTS, MIN_ROWS, MODEL_SET, SEGMENTS
 from rillforge.plans.devices.schema import BATCH_FORMAT, BATCH_SIZE
 from rillforge.sources import storage
 from rillforge.sources.csv_files import read_batches
 from rillforge.sources.scratch import materialize
 from rillforge.sources.tables import read_parquet, stream_parquet
 from rillforge.sources.topics import subscribe
-from rillforge.streaming.sinks import append_rows
+from rillforge.streaming.sinks import for_each_increment
+from rillforge.streaming.tables import IncrementTable
 
 
 def answer(spark: SparkSession, requests_path: str, model_folder: str) -> DataFrame:
@@ -29,25 +31,47 @@ def answer(spark: SparkSession, requests_path: str, model_folder: str) -> DataFr
 def answer_stream(
     spark: SparkSession, requests_path: str, model_folder: str, output_folder: str
 ) -> DataFrame:
-    """Append one answer per newly arrived device request to a stored table, and return it."""
-    models = ModelStore(spark, model_folder).load_latest(MODEL_SET)
+    """Append one answer per newly arrived device request to a stored table, and return it.
+
+    Each increment is answered by the newest model set that is complete when it starts. Answers keep
+    their ``model_version``, and a retrain never changes them.
+    """
+    store = ModelStore(spark, model_folder)
+    answers = IncrementTable(spark, output_folder, ANSWERS)
+    models = store.load_latest(MODEL_SET)
+
+    def answer_increment(requests: DataFrame, increment: int) -> None:
+        nonlocal models
+        if store.next_version() > models.version + 1:
+            models = store.load_latest(MODEL_SET)
+        answers.write(increment, route_requests(requests, ENDPOINTS, models))
+
     requests = stream_parquet(spark, requests_path, SCORE_REQUESTS.ddl)
-    return append_rows(route_requests(requests, ENDPOINTS, models), output_folder)
+    for_each_increment(requests, output_folder, answer_increment)
+    return answers.read()
 
 
 def run_flow(
     spark: SparkSession, topic: str, requests_path: str, folder: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Land the device topic as batches, train a new model set on them, and answer the requests."""
+    """Land the device topic as batches, train a new model set on them, and answer the requests.
+
+    The segments keep the numbers and descriptions of the set before.
+    """
     # With a fixed header, one odd first record cannot cost the models a column.
     consumer = ingest.consumer(spark, storage.join(folder, "ingest"), batch_size, fixed_header=True)
-    consumer.run(subscribe(spark, topic, in_order=True))
+    consumer.run(subscribe(spark, topic))
     totals = consumer.totals()
     if totals.records < MIN_ROWS:
         raise NotEnoughRows(f"Training needs {MIN_ROWS} records, and {totals.records} have arrived")
 
     batches = read_batches(spark, consumer.batch_folder, BATCH_FORMAT.prefix, BATCH_FORMAT.schema)
-    models = fit_models(materialize(batches.drop("file_name")), MODEL_SET)
+    rows = materialize(batches.drop("file_name"))
+    efficiency, malfunction, segments = fit_models(rows, MODEL_SET)
     store = ModelStore(spark, storage.join(folder, "models"))
-    store.save(store.next_version(), models)
+    if (version := store.next_version()) == 1:
+        segments = attach_notes(segments)
+    else:
+        segments = carry_over(segments, store.load_model(SEGMENTS), rows)
+    store.save(version, [efficiency, malfunction, segments])
     return with_ingest_totals(answer(spark, requests_path, store.folder), totals)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,13 @@ from rillforge.ml.evaluation import fit_and_measure
 from rillforge.ml.explanations import coefficients
 from rillforge.ml.models import fit_model
 from rillforge.ml.store import ModelStore
-from rillforge.operators.batch_files import BatchFiles
 from rillforge.plans.devices.models import EFFICIENCY_ODDS, MALFUNCTION, MIN_ROWS, MODEL_SET
-from rillforge.plans.devices.schema import BATCH_FORMAT, BATCH_SIZE, DEVICE
+from rillforge.plans.devices.schema import BATCH_SIZE, DEVICE
+from rillforge.plans.devices.snapshots import Snapshot, read_snapshots
 from rillforge.session import map_concurrently
-from rillforge.sources.scratch import materialize
 from rillforge.sources.tables import literal_table
 from rillforge.sources.topics import subscribe
+from rillforge.streaming.ordered import MESSAGES_PER_STEP
 from rillforge.streaming.retraining import ExpandingRegression
 
 _METRICS = (
@@ -28,60 +28,45 @@ _METRICS = (
 
 
 def train_cumulative(
-    spark: SparkSession, batch_folder: str, model_folder: str, versions: int | None = None
+    spark: SparkSession, batch_folder: str, model_folder: str, versions: int
 ) -> DataFrame:
     """Retrain, measure and save the model set on growing snapshots of a batch folder.
 
-    The fitting files, in numeric order, are added in ``versions`` equal steps, by default one file
-    at a time. A snapshot with too few rows is skipped and uses up its number. Returns one row per
-    saved version and model.
+    The fitting files, in numeric order, are added in ``versions`` equal steps, up to one per file.
+    Each version is fitted from scratch, so the work grows with their number. A snapshot with too
+    few rows is skipped and uses up its number. Returns one row per saved version and model.
     """
-    batches = BatchFiles.in_folder(spark, batch_folder, BATCH_FORMAT)
-    file_count = batches.fitting_count()
-    versions = versions or file_count
-    # Version v covers the first ceil(v * file_count / versions) files.
-    files = batches.snapshots(MIN_ROWS).selectExpr(
-        "file_name", f"(version - 1) * {versions:d} div {file_count:d} + 1 AS first_version"
-    )
-    rows = materialize(batches.rows(files=files))
-    sizes = _snapshot_sizes(rows, versions)
-    store = ModelStore(spark, model_folder)
+    snapshots = read_snapshots(spark, batch_folder, versions)
+    return train_versions(spark, snapshots, ModelStore(spark, model_folder))
+
+
+def train_versions(
+    spark: SparkSession, snapshots: Sequence[Snapshot], store: ModelStore
+) -> DataFrame:
+    """Like :func:`train_cumulative`. Equal rows of one file fall on the same side of a holdout."""
 
-    def train(version: int) -> list[tuple]:
-        snapshot, size = rows.where(F.col("first_version") <= version), sizes[version]
+    def train(snapshot: Snapshot) -> list[tuple]:
+        version, rows, sizes = snapshot.version, snapshot.rows, snapshot.sizes
         specs = [spec.with_seed(spec.seed + version - 1) for spec in MODEL_SET]
-        fits = map_concurrently(
-            spark, lambda spec: fit_and_measure(snapshot, spec, ["file_name", "line_id"]), specs
-        )
+        fits = map_concurrently(spark, lambda spec: fit_and_measure(rows, spec, rows.columns), specs)
         store.save(version, [model for model, _ in fits])
         return [
-            (version, spec.name, size["rows"], size[spec.name], spec.task.value, metric)
+            (version, spec.name, sizes["rows"], sizes[spec.name], spec.task.value, metric)
             for spec, (_, metric) in zip(specs, fits, strict=True)
         ]
 
-    eligible = [version for version, size in sizes.items() if size["rows"] >= MIN_ROWS]
-    metrics = map_concurrently(spark, train, eligible, at_once=3)
+    metrics = map_concurrently(spark, train, snapshots, at_once=3)
     return literal_table(spark, chain(*metrics), _METRICS)
 
 
-def _snapshot_sizes(rows: DataFrame, versions: int) -> dict[int, Counter]:
-    """Per version: its number of ``rows``, and under each model's name how many that can use."""
-    usable = [F.count_if(spec.is_usable()).alias(spec.name) for spec in MODEL_SET]
-    counts = F.struct(F.count("*").alias("rows"), *usable)
-    added = dict(rows.groupBy("first_version").agg(counts).collect())
-    sizes, so_far = {}, Counter()
-    for version in range(1, versions + 1):
-        if version in added:
-            so_far = so_far + Counter(added[version].asDict())
-        sizes[version] = so_far
-    return sizes
-
-
 def malfunction_history(
-    spark: SparkSession, folder: str, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    folder: str,
+    batch_size: int = BATCH_SIZE,
+    step_size: int = MESSAGES_PER_STEP,
 ) -> ExpandingRegression:
     """The versions of the malfunction model that streaming keeps in a folder."""
-    return ExpandingRegression(spark, folder, DEVICE, MALFUNCTION, batch_size, MIN_ROWS)
+    return ExpandingRegression(spark, folder, DEVICE, MALFUNCTION, batch_size, MIN_ROWS, step_size)
 
 
 def retrain_from_stream(
@@ -89,7 +74,7 @@ def retrain_from_stream(
 ) -> DataFrame:
     """Refit the malfunction model after every batch of the topic, and list the versions."""
     history = malfunction_history(spark, model_folder, batch_size)
-    versions = history.drain(subscribe(spark, topic, in_order=True))
+    versions = history.drain(subscribe(spark, topic))
     return versions.select("version", "snapshot_rows", "used_rows", "train_rmse")
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillforge.functions.values import is_blank, is_finite, record_of, rows_of
+from rillforge.functions.values import all_finite, is_blank, is_finite, record_of, rows_of
 from rillforge.operators.ordering import top_rows
 from rillforge.operators.regression import LeastSquares
 from rillforge.operators.summaries import correlations
 from rillforge.plans.health.layers import burden, enrich
 from rillforge.plans.health.schema import FACTORS, OUTCOMES, RULES
+from rillforge.sources.scratch import materialize
 
 # A disease with fewer complete reports gets no regression of its own.
 MIN_REPORTS_PER_FIT = 50
@@ -138,3 +139,43 @@ def factor_effects(stats: DataFrame, min_reports: int = MIN_REPORTS_PER_FIT) ->
         .where("determined")
         .select("disease", "outcome", rows_of(terms), F.col("n").alias("report_count"), "r_squared")
     )
+
+
+def gap_attribution(stats: DataFrame, countries: DataFrame) -> DataFrame:
+    """Split each country's distance from the high-income ones into a part per factor and the rest.
+
+    A factor's ``contribution`` is its coefficient, in a fit over all known countries' reports, times
+    the difference in its means. There are no rows without high-income reports or a determined fit.
+    """
+    reports = _plausible_reports(stats.where(all_finite(FACTORS)), "country", *FACTORS, *OUTCOMES)
+    outcomes = materialize(reports.join(countries, "country")).unpivot(
+        ["country", "income_group", *FACTORS], [*OUTCOMES], "outcome", "value"
+    )
+    regression = LeastSquares(FACTORS, "value")
+    fits = regression.solve(regression.moments(outcomes, ["outcome"])).where("determined")
+    means = F.struct(*(F.avg(name).alias(name) for name in (*FACTORS, "value")))
+    is_high = F.col("income_group").eqNullSafe("high")
+    baselines = outcomes.where(is_high).groupBy("outcome").agg(means.alias("baseline"))
+
+    def gap(name: str) -> Column:
+        return F.col("own")[name] - F.col("baseline")[name]
+
+    parts = {name: F.get("slopes", index) * gap(name) for index, name in enumerate(FACTORS)}
+    parts["unexplained"] = gap("value") - sum(parts.values())
+    terms = rows_of(record_of(term=F.lit(name), contribution=part) for name, part in parts.items())
+    return (
+        outcomes.where(~is_high)
+        .groupBy("country", "income_group", "outcome")
+        .agg(F.count("*").alias("report_count"), means.alias("own"))
+        .join(materialize(fits.join(baselines, "outcome")), "outcome")
+        .select("*", gap("value").alias("outcome_gap"), terms)
+        .select(
+            "country",
+            "outcome",
+            "term",
+            "income_group",
+            "report_count",
+            "outcome_gap",
+            "contribution",
+        )
+    )

@@ -12,8 +12,8 @@ from rillforge.ml.models import fit_model
 from rillforge.ml.scoring import SCORE_REQUESTS, typed_requests
 from rillforge.ml.store import ModelStore
 from rillforge.operators import profiling
-from rillforge.plans.common import published_rows
-from rillforge.plans.health import analytics, dashboard, jobs, models
+from rillforge.plans.common import csv_delivery, published_rows
+from rillforge.plans.health import analytics, dashboard, flow, jobs, models
 from rillforge.plans.health.lakehouse import Lakehouse
 from rillforge.plans.health.layers import Warehouse
 from rillforge.plans.health.schema import COUNTRIES, HEALTH_MESSAGES, HEALTH_STATS, OUTCOMES, REPORT
@@ -154,3 +154,17 @@ def fit_dalys(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = models.training_reports(HEALTH_STATS.read(spark, data_dir), models.DALYS)
     scored = holdout_predictions(reports, models.DALYS, ["record_id"])
     return scored.selectExpr("record_id", "dalys", "split", "prediction AS predicted_dalys", "rmse")
+
+
+def gap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts of each country's distance from high-income ones that go with each factor."""
+    stats, countries = HEALTH_STATS.read(spark, data_dir), COUNTRIES.read(spark, data_dir)
+    return analytics.gap_attribution(stats, countries)
+
+
+def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality answers and country history from the whole flow, starting at a CSV delivery."""
+    source = csv_delivery(spark, data_dir, HEALTH_STATS, REPORT)
+    countries, requests = COUNTRIES.path(data_dir), SCORE_REQUESTS.path(data_dir)
+    lake_folder, database = scratch_folder(spark, "lake"), unused_name(jobs.DATABASE)
+    return flow.run_flow(spark, source, countries, requests, lake_folder, database)

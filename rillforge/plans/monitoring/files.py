@@ -4,10 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillforge.operators.profiling import describe
-from rillforge.sources.csv_files import read_csv_inferred
+from rillforge.operators import profiling
+from rillforge.session import map_concurrently
+from rillforge.sources import storage
+from rillforge.sources.csv_files import ROW_ORDER, read_csv_inferred
+from rillforge.sources.scratch import write_and_read
 
 
 def profile_csv(spark: SparkSession, path: str) -> DataFrame:
     """Infer the column types of CSV files with a header, and profile every column."""
-    return describe(read_csv_inferred(spark, path))
+    return profiling.describe(read_csv_inferred(spark, path).drop(ROW_ORDER))
+
+
+def explore_csv(spark: SparkSession, path: str, output_folder: str, columns: str = "") -> DataFrame:
+    """Infer the column types of a CSV file or folder, and show each column's domain or first values.
+
+    The new output folder gets the source's ``size``, a ``preview`` of five rows and each column's
+    ``statistics``. If ``columns`` names some, separated by commas, ``first_values`` has their first
+    ten distinct values and says which of them do not exist.
+    """
+    storage.require_free(spark, output_folder)
+    rows = read_csv_inferred(spark, path)
+    reports = {
+        "domains": lambda: profiling.column_domains(rows, ROW_ORDER),
+        "statistics": lambda: profiling.describe(rows.drop(ROW_ORDER)),
+        "size": lambda: profiling.table_info(rows.drop(ROW_ORDER)),
+        "preview": lambda: profiling.preview(rows, ROW_ORDER).drop(ROW_ORDER),
+    }
+    if columns:
+        names = columns.split(",")
+        reports["first_values"] = lambda: profiling.first_distinct(rows, names, ROW_ORDER)
+
+    def write(name: str) -> DataFrame:
+        return write_and_read(reports[name](), storage.join(output_folder, name))
+
+    domains, statistics, *_ = map_concurrently(spark, write, reports)
+    per_column = statistics.drop("distinct_count").withColumnRenamed("data_type", "inferred_type")
+    shown = domains.drop("min_value", "max_value").join(per_column, "column_name")
+    return shown.select(
+        "column_name",
+        "place",
+        "inferred_type",
+        "missing_count",
+        "distinct_count",
+        "listed",
+        "text_value",
+        "num_value",
+        "min_value",
+        "max_value",
+    )

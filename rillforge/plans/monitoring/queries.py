@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from rillforge.ml.scoring import SCORE_REQUESTS
 from rillforge.operators.messages import key_drift
 from rillforge.operators.profiling import missing_counts
+from rillforge.plans.common import csv_delivery
 from rillforge.plans.devices import models as device_models
-from rillforge.plans.devices.schema import DEVICE_MESSAGES, DEVICES
+from rillforge.plans.devices.schema import DEVICE, DEVICE_MESSAGES, DEVICES
 from rillforge.plans.health import models as health_models
-from rillforge.plans.health.schema import HEALTH_STATS
+from rillforge.plans.health.schema import HEALTH_STATS, REPORT
+from rillforge.plans.monitoring.files import explore_csv
 from rillforge.plans.monitoring.requests import daily_quality, unseen_categories
 from rillforge.plans.monitoring.topics import collect_rejects, track_daily_counts
 from rillforge.plans.ratings.schema import RATINGS
 from rillforge.plans.traffic import models as traffic_models
-from rillforge.plans.traffic.schema import TRAFFIC, TRAFFIC_MESSAGES
+from rillforge.plans.traffic.schema import OBSERVATION, TRAFFIC, TRAFFIC_MESSAGES
+from rillforge.session import map_concurrently
 from rillforge.sources.scratch import scratch_folder
+from rillforge.sources.tables import Table
 
 _TOPICS = {"device": DEVICE_MESSAGES, "traffic": TRAFFIC_MESSAGES}
 
@@ -76,3 +80,14 @@ def source_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = (RATINGS, DEVICES, TRAFFIC, HEALTH_STATS)
     counts = {table.name: missing_counts(table.read(spark, data_dir)) for table in sources}
     return _labelled_union("table_name", counts)
+
+
+def csv_source_explore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the three typed sources show of their columns when they arrive as CSV without a schema."""
+    sources = {DEVICES: DEVICE, TRAFFIC: OBSERVATION, HEALTH_STATS: REPORT}
+
+    def explore(table: Table) -> tuple[str, DataFrame]:
+        delivery = csv_delivery(spark, data_dir, table, sources[table])
+        return table.name, explore_csv(spark, delivery, scratch_folder(spark, "exploration"))
+
+    return _labelled_union("table_name", dict(map_concurrently(spark, explore, sources)))

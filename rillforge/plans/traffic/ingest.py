@@ -14,6 +14,7 @@ from rillforge.plans.traffic.schema import (
 )
 from rillforge.sources import storage
 from rillforge.sources.csv_files import source_fields, write_batches
+from rillforge.sources.scratch import materialize
 from rillforge.sources.topics import subscribe
 from rillforge.streaming.consumer import BatchConsumer
 
@@ -36,7 +37,7 @@ def consume(
 ) -> DataFrame:
     """Land the traffic topic's unseen records as numbered CSV batches, and return the audit."""
     batches = consumer(spark, output_folder, batch_size)
-    batches.run(subscribe(spark, topic, in_order=True))
+    batches.run(subscribe(spark, topic))
     return batches.audit()
 
 
@@ -53,7 +54,8 @@ def backfill(
     is computed from them can be traced to the source. Returns each row's batch and place in it.
     """
     storage.require_free(spark, batch_folder)
-    rows = assign_batches(load_source(spark, source, OBSERVATION, "row_no"), ["row_no"], batch_size)
+    rows = load_source(spark, source, OBSERVATION, "row_no")
+    rows = materialize(assign_batches(rows, ["row_no"], batch_size))
     fields = source_fields(NUMBERED_OBSERVATION if keep_row_no else OBSERVATION)
     write_batches(rows, batch_folder, BATCH_PREFIX, 1, fields)
     return rows.select("row_no", "batch_id", "place")

@@ -40,7 +40,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the traffic topic with the CSV batch of 100,000 that it was landed in."""
     consumer = ingest.consumer(spark, scratch_folder(spark, "traffic-ingest"))
-    consumer.run(TRAFFIC_MESSAGES.stream(spark, data_dir, in_order=True))
+    consumer.run(TRAFFIC_MESSAGES.stream(spark, data_dir))
     return consumer.records().select("msg_offset", "batch_id", *OBSERVATION.names)
 
 
@@ -200,6 +200,7 @@ def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the whole flow from topic to batches to forests; none with too few records."""
     topic, requests = TRAFFIC_MESSAGES.path(data_dir), SCORE_REQUESTS.path(data_dir)
     try:
-        return serving.run_flow(spark, topic, requests, scratch_folder(spark, "traffic-flow"))
+        answers = serving.run_flow(spark, topic, requests, scratch_folder(spark, "traffic-flow"))
     except NotEnoughRows:
         return literal_table(spark, [], common.FLOW_ANSWERS)
+    return answers.drop("model_version")

@@ -6,10 +6,11 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillforge.errors import NotEnoughRows
+from rillforge.functions.values import record_of
 from rillforge.ml.evaluation import constant_guess, supervised_metric
 from rillforge.ml.explanations import feature_importances
 from rillforge.ml.models import Model, fit_model
@@ -18,7 +19,7 @@ from rillforge.ml.store import ModelStore
 from rillforge.operators.splits import part_number
 from rillforge.plans.traffic.models import FORESTS, MIN_ROWS, PART_SEED, PART_SHARES, PEAK_HOUR
 from rillforge.plans.traffic.schema import BATCH_PREFIX, NUMBERED_OBSERVATION, OBSERVATION
-from rillforge.session import map_concurrently, spread
+from rillforge.session import map_concurrently
 from rillforge.sources.csv_files import read_batches
 from rillforge.sources.scratch import materialize
 
@@ -39,10 +40,6 @@ def _own_part(dealt: DataFrame, spec: ModelSpec) -> DataFrame:
     return _usable(dealt).where(F.col("part_no") == FORESTS.index(spec) + 1)
 
 
-def _other_parts(dealt: DataFrame, spec: ModelSpec) -> DataFrame:
-    return _usable(dealt).where(F.col("part_no") != FORESTS.index(spec) + 1)
-
-
 def fit_forests(dealt: DataFrame) -> list[Model]:
     """Fit each forest, and its encoding, on its own part."""
     return map_concurrently(
@@ -62,7 +59,7 @@ def train_forests(
     schema = NUMBERED_OBSERVATION if has_row_no else OBSERVATION
     rows = read_batches(spark, batch_folder, BATCH_PREFIX, schema)
     key = ["row_no"] if has_row_no else rows.columns
-    dealt = materialize(deal_parts(spread(rows), key).drop("file_name"))
+    dealt = materialize(deal_parts(rows, key).drop("file_name"))
     part_rows = dict(sorted(dealt.groupBy("part_no").count().collect()))
     log.info("Rows in each part of %s: %s", batch_folder, part_rows)
     if sum(part_rows.values()) < MIN_ROWS:
@@ -83,22 +80,29 @@ def predict_all(rows: DataFrame, forests: Sequence[Model]) -> DataFrame:
 
 
 def evaluate_forests(dealt: DataFrame, forests: Sequence[Model]) -> DataFrame:
-    """Measure each forest on the parts it did not learn from, beside a constant guess."""
-
-    def evaluate(forest: Model) -> DataFrame:
-        spec = forest.spec
-        train_rows, guess = _own_part(dealt, spec).agg(F.count("*"), constant_guess(spec)).first()
-        return forest.predict(_other_parts(dealt, spec)).agg(
-            F.lit(spec.name).alias("model"),
-            F.lit(spec.task.value).alias("metric"),
-            (F.count("*") + train_rows).alias("used_rows"),
-            F.lit(train_rows).cast("bigint").alias("train_rows"),
-            F.count("*").alias("test_rows"),
-            supervised_metric(spec, F.col("prediction")).alias("metric_value"),
-            supervised_metric(spec, F.lit(guess)).alias("baseline_value"),
+    """Measure each forest on the parts it did not learn from, beside a constant guess.
+
+    One scan finds the guesses of all parts, and one more gives every metric.
+    """
+    guesses = [constant_guess(forest.spec).alias(forest.spec.name) for forest in forests]
+    totals = _usable(dealt).groupBy("part_no").agg(F.count("*").alias("rows"), *guesses)
+    parts = {part.part_no: part for part in totals.collect()}
+
+    def metrics(spec: ModelSpec) -> Column:
+        own = parts[FORESTS.index(spec) + 1]
+        unseen = F.col("part_no") != own.part_no
+        return record_of(
+            model=F.lit(spec.name),
+            metric=F.lit(spec.task.value),
+            used_rows=F.count("*"),
+            train_rows=F.lit(own.rows).cast("bigint"),
+            test_rows=F.count_if(unseen),
+            metric_value=supervised_metric(spec, F.when(unseen, F.col(f"predicted_{spec.label}"))),
+            baseline_value=supervised_metric(spec, F.when(unseen, own[spec.name])),
         )
 
-    return reduce(DataFrame.unionByName, map_concurrently(dealt.sparkSession, evaluate, forests))
+    measured = F.array(*(metrics(forest.spec) for forest in forests)).alias("models")
+    return predict_all(_usable(dealt), forests).agg(measured).select(F.inline("models"))
 
 
 def explain_forests(spark: SparkSession, forests: Sequence[Model]) -> DataFrame:

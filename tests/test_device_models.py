@@ -237,6 +237,7 @@ def test_cumulative_training_grows_by_thirds_of_the_files(spark, data_dir):
             row = result.pop((version, model))
             assert row["snapshot_rows"] == len(snapshot)
             assert (row["used_rows"], row["metric"], row["metric_value"]) == values
+            assert row["metric_value"] > 0
     assert not result
 
 

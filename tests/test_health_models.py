@@ -1,6 +1,7 @@
 """The health models against exact fits in NumPy."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -104,3 +105,48 @@ def test_reports_that_determine_no_fit_give_no_coefficients_and_no_answers(spark
     )
     assert tuples(queries.train_mortality(spark, str(tmp_path))) == []
     assert tuples(queries.score_mortality(spark, str(tmp_path))) == [(1, True, None)]
+
+
+def test_gap_contributions_follow_one_fit_over_all_known_countries(spark, data_dir):
+    groups = {row["country"]: row["income_group"] for row in table_rows(data_dir, "countries")}
+    known = [row for row in reports(data_dir, *OUTCOMES) if trimmed_name(row["country"]) in groups]
+    pooled = defaultdict(list)
+    for row in known:
+        country = trimmed_name(row["country"])
+        pooled[None if groups[country] == "high" else country].append(row)
+    baseline, expected = pooled.pop(None), []
+    for outcome in OUTCOMES:
+        names, (_, *slopes) = [*FACTORS, outcome], fit(known, outcome)[0]
+        for country, rows in pooled.items():
+            *gaps, gap = exact.matrix(rows, names).mean(0) - exact.matrix(baseline, names).mean(0)
+            parts = dict(zip(FACTORS, np.multiply(slopes, gaps), strict=True))
+            parts["unexplained"] = gap - sum(parts.values())
+            shared = groups[country], len(rows), gap
+            expected += [(country, outcome, term, *shared, part) for term, part in parts.items()]
+    assert_same_rows(queries.gap_attribution(spark, data_dir), expected, tolerance=1e-6)
+
+
+def test_whole_flow_answers_beside_the_history_of_the_requested_country(spark, data_dir):
+    stats = table_rows(data_dir, "health_stats")
+    silver = [
+        row
+        for row in exact.finite({row["record_id"]: row for row in stats}.values(), OUTCOMES)
+        if trimmed_name(row["country"]) and trimmed_name(row["disease"])
+        if 0 <= row["mortality_rate"] <= 100 and row["dalys"] >= 0
+    ]
+    coefficients, history = fit(exact.finite(silver, FACTORS))[0], defaultdict(list)
+    for row in silver:
+        history[trimmed_name(row["country"])].append([row[name] for name in OUTCOMES])
+
+    def answer(fields):
+        if not fields:
+            return False, None, None, None, None
+        country = fields["country"] and fields["country"].strip(" ")
+        own = np.array(history[country])
+        totals = (own[:, 0].mean(), own[:, 1].sum()) if len(own) else (None, None)
+        return True, coefficients @ [1, *(fields[name] for name in FACTORS)], country, *totals
+
+    endpoint = replace(models.MORTALITY_ENDPOINT, fields=REPORT.only("country", *FACTORS))
+    requests = exact.requests_to(table_rows(data_dir, "score_requests"), endpoint)
+    expected = [(key, len(stats), len(silver), *answer(fields)) for key, fields in requests.items()]
+    assert_same_rows(queries.end_to_end(spark, data_dir), expected, tolerance=1e-7)

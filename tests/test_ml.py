@@ -6,12 +6,23 @@ import random
 import numpy as np
 import pytest
 
-from rillforge.errors import ModelNotFound, NotEnoughRows, SchemaMismatch
+from rillforge.errors import (
+    InvalidArgument,
+    ModelNotFound,
+    NotEnoughRows,
+    SchemaMismatch,
+    TooManyCategories,
+)
 from rillforge.ml import feature_tables, geometry
 from rillforge.ml.evaluation import measure
 from rillforge.ml.models import fit_encoder, fit_model, fit_models
 from rillforge.ml.scoring import route_requests, score_with_latest
-from rillforge.ml.segments import SEGMENT_PROFILE, best_numbering, profile_segments
+from rillforge.ml.segments import (
+    SEGMENT_PROFILE,
+    best_numbering,
+    compare_segment_counts,
+    profile_segments,
+)
 from rillforge.ml.specs import (
     CLASSIFICATION_FOREST,
     K_MEANS,
@@ -83,11 +94,41 @@ def test_fitting_needs_a_usable_row(spark):
         fit_encoder(literal_table(spark, [], ROWS), LINE.features)
 
 
-def test_categories_beyond_the_limit_share_a_fixed_number_of_slots(spark):
-    rows = spark.range(200).selectExpr("string(id % 50) AS kind", "id AS x", "2 * id AS y")
-    model = fit_model(rows, LINE, fit_encoder(rows, LINE.features, max_categories=8))
-    assert len(model.slots()) == model.estimator.numFeatures == 9
-    assert measure(model, rows) == pytest.approx(0, abs=1e-4)
+def test_a_huge_vocabulary_keeps_one_named_slot_per_value(spark):
+    count = 132_000
+    rows = spark.range(2 * count).selectExpr(
+        "string(id div 2) AS kind", "id % 2 AS x", "3 * (id % 2) + id div 2 AS y"
+    )
+    model = fit_model(rows, LINE)
+    assert set(model.slots()) == {("kind", str(n)) for n in range(count)} | {("x", None)}
+    asked = literal_table(spark, [("77", 2), ("unseen", 0), (None, 0)], "kind string, x int")
+    average = (count - 1) / 2
+    expected = [("77", 2, 83.0), ("unseen", 0, average), (None, 0, average)]
+    assert_same_rows(model.predict(asked), expected)
+
+
+def test_a_vocabulary_that_cannot_fit_stops_the_fit(spark):
+    rows = spark.range(9).selectExpr("string(id) AS kind", "id AS x")
+    with pytest.raises(TooManyCategories, match="hold 9 values"):
+        fit_encoder(rows, LINE.features, max_categories=8)
+
+
+def test_least_squares_takes_as_many_jobs_at_any_width(spark):
+    def jobs(width):
+        rows = spark.range(10_000).selectExpr(f"string(id % {width}) AS kind", "id AS x", "id AS y")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"width {width}")
+        fit_model(rows, LINE)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"width {width}"))
+
+    assert 0 < jobs(5) == jobs(5_000)
+
+
+def test_too_few_distinct_rows_still_give_every_segment(spark):
+    rows = literal_table(spark, [("a", 1.0)] * 3 + [("a", 2.0)] * 2, "kind string, x double")
+    centers = compare_segment_counts(rows, ModelSpec("few", K_MEANS, LINE.features), [4])
+    sizes = dict(tuples(centers.select("segment_no", "segment_size")))
+    assert (sorted(sizes), sorted(sizes.values())) == ([0, 1, 2, 3], [0, 0, 2, 3])
 
 
 @pytest.mark.parametrize("algorithm", [LOGISTIC, CLASSIFICATION_FOREST, LEAST_SQUARES])
@@ -158,7 +199,9 @@ def test_three_files_of_thirty_rows_skip_the_first_version_and_can_be_reported(s
         text = "".join(",".join(map(str, row)) + "\n" for row in rows)
         (batches / f"device_batch_5_{number}.csv").write_text(text)
 
-    metrics = train_cumulative(spark, str(batches), str(tmp_path / "models"))
+    with pytest.raises(InvalidArgument, match="1 to 3 versions"):
+        train_cumulative(spark, str(batches), str(tmp_path / "models"), versions=4)
+    metrics = train_cumulative(spark, str(batches), str(tmp_path / "models"), versions=3)
     assert_same_rows(metrics.select("version", "snapshot_rows"), [(2, 60), (3, 90)] * 3)
     report_segments(spark, str(batches), str(tmp_path / "models"), str(tmp_path / "report"))
     assert spark.read.parquet(str(tmp_path / "report" / "assignments")).count() == 90

@@ -5,15 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rillforge.operators.batching import assign_batches
 from rillforge.operators.messages import decode_messages
 from rillforge.operators.ordering import number_by_key, number_rows
+from rillforge.plans.common import landed_folder
 from rillforge.plans.devices import equivalent_sql as devices_sql
 from rillforge.plans.devices import queries as devices
+from rillforge.plans.devices.schema import DEVICE_BATCH_LINES
+from rillforge.plans.devices.snapshots import read_snapshots
 from rillforge.plans.health import queries as health
 from rillforge.plans.ratings import queries as ratings
 from rillforge.plans.traffic import queries as traffic
 from rillforge.plans.traffic.quality import judge_messages
-from rillforge.plans.traffic.schema import OBSERVATION, TRAFFIC_MESSAGES
+from rillforge.plans.traffic.schema import OBSERVATION, TRAFFIC, TRAFFIC_MESSAGES
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.settings import session_settings
 
@@ -48,7 +52,21 @@ def test_country_totals_reuse_the_shuffle_of_the_ranking(spark, odd_dir, explain
 
 
 def test_numbered_rows_are_never_broadcast(spark, odd_dir, explain):
-    assert "Broadcast" not in explain(traffic.write_batches(spark, odd_dir))
+    assert "Broadcast" not in explain(assign_batches(TRAFFIC.read(spark, odd_dir), ["row_no"], 10))
+
+
+def test_a_backfill_numbers_its_rows_once(spark, odd_dir, explain):
+    assert not re.search("Window|Exchange", explain(traffic.write_batches(spark, odd_dir)))
+
+
+def test_a_snapshot_reads_only_its_own_steps(spark, sample_dir, explain):
+    first, _ = read_snapshots(spark, landed_folder(spark, sample_dir, DEVICE_BATCH_LINES), 2)
+    plan = explain(first.rows, "formatted")
+    assert re.search(r"PartitionFilters: .*first_version#\w+ <= 1", plan)
+
+
+def test_all_forests_are_measured_in_one_scan(spark, odd_dir, explain):
+    assert explain(traffic.forest_evaluation(spark, odd_dir)).count("FileScan") == 1
 
 
 def test_plausibility_limits_reach_the_scan(spark, odd_dir, explain):
