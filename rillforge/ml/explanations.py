@@ -43,7 +43,8 @@ def segment_centers(spark: SparkSession, model: Model, original_units: bool = Fa
 
     With fewer distinct rows than segments, the unused segments repeat the first centre.
     """
-    labels, k, centers = slot_labels(model), model.estimator.getK(), model.estimator.clusterCenters()
+    labels, k = slot_labels(model), model.estimator.getK()
+    centers = model.estimator.clusterCenters()
     centers += centers[:1] * (k - len(centers))
     factor, addend = model.scaling() if original_units else (1, 0)
     numbers = [segment.number for segment in model.segments] or range(k)

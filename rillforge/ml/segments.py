@@ -39,7 +39,7 @@ def with_descriptions(assigned: DataFrame, notes: DataFrame, fallback: str) -> D
 
 
 def attach_notes(model: Model, notes: DataFrame | None = None) -> Model:
-    """Give a newly fitted clustering its first segments, described by ``notes`` of their numbers."""
+    """Give a newly fitted clustering its first segments, described by the ``notes`` on them."""
     sizes, described = model.estimator.summary.clusterSizes, {}
     if notes is not None:
         wanted = notes.where(F.col("segment_no").between(0, len(sizes) - 1))

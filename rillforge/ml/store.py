@@ -94,7 +94,8 @@ class ModelStore:
             if not storage.exists(self._spark, path):
                 raise ModelNotFound(f"Version {version} in {self.folder} has no {spec.name} model")
             listed = storage.join(path, _SEGMENTS)
-            saved = storage.read_json(self._spark, listed) if storage.exists(self._spark, listed) else []
+            has_segments = storage.exists(self._spark, listed)
+            saved = storage.read_json(self._spark, listed) if has_segments else []
             segments = tuple(Segment(**segment) for segment in saved)
             return spec.name, Model(spec, PipelineModel.load(path), segments)
 

@@ -179,13 +179,15 @@ class BatchFiles:
         return self._split_rows(headers).select(*file_columns, *typed)
 
     def _headers(self, of_files: str) -> DataFrame:
-        return self._files.where(of_files).select("file_name", "header", "header_line", "header_count")
+        files = self._files.where(of_files)
+        return files.select("file_name", "header", "header_line", "header_count")
 
     def _split_rows(self, headers: DataFrame) -> DataFrame:
         """The ``fields`` of each row. Line numbers differ between scans, so headers go by text."""
         text, repeats = F.col("line_text"), (F.col("header_count") - 1).cast("int")
         others = self._lines.drop("position").join(headers, "file_name")
-        repeated = headers.withColumn("line_text", F.explode(F.array_repeat("header_line", repeats)))
+        copies = F.explode(F.array_repeat("header_line", repeats))
+        repeated = headers.withColumn("line_text", copies)
         lines = others.where(text != F.col("header_line")).unionByName(repeated)
         return lines.where(~is_blank(text)).withColumn("fields", split_line(text))
 

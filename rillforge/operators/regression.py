@@ -106,7 +106,7 @@ class LeastSquares:
         )
 
     def solve_levels(self, moments: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """One fit from the gathered moments of some levels: shared slopes, and an intercept each."""
+        """One fit from the gathered moments of some levels: shared slopes, an intercept each."""
         y, scatter = self._outcome, np.zeros((len(self._variables),) * 2)
         for i, j in self._pairs:
             scatter[i, j] = scatter[j, i] = np.sum(moments[f"scatter_{i}_{j}"].to_numpy())

@@ -33,12 +33,15 @@ def train_segments(
     The notes describe the first version's segments. Each later version takes the numbers that let
     the most rows keep their segment, and is saved with them and with their descriptions.
     """
-    store, notes = ModelStore(spark, model_folder), read_parquet(spark, notes_path, SEGMENT_NOTES.ddl)
+    store = ModelStore(spark, model_folder)
+    notes = read_parquet(spark, notes_path, SEGMENT_NOTES.ddl)
     save_segment_versions(read_snapshots(spark, batch_folder, versions), notes, store)
     return read_catalog(spark, store.folder)
 
 
-def save_segment_versions(snapshots: Sequence[Snapshot], notes: DataFrame, store: ModelStore) -> None:
+def save_segment_versions(
+    snapshots: Sequence[Snapshot], notes: DataFrame, store: ModelStore
+) -> None:
     """Fit the snapshots side by side, then number and save the versions in order."""
 
     def fit(snapshot: Snapshot) -> Model:

@@ -151,7 +151,8 @@ def train_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of three growing snapshots, with numbers and descriptions that carry over."""
     store = ModelStore(spark, scratch_folder(spark, "models"))
-    catalog.save_segment_versions(_thirds(spark, data_dir), SEGMENT_NOTES.read(spark, data_dir), store)
+    notes = SEGMENT_NOTES.read(spark, data_dir)
+    catalog.save_segment_versions(_thirds(spark, data_dir), notes, store)
     return catalog.read_catalog(spark, store.folder)
 
 

@@ -48,7 +48,8 @@ def train_versions(
     def train(snapshot: Snapshot) -> list[tuple]:
         version, rows, sizes = snapshot.version, snapshot.rows, snapshot.sizes
         specs = [spec.with_seed(spec.seed + version - 1) for spec in MODEL_SET]
-        fits = map_concurrently(spark, lambda spec: fit_and_measure(rows, spec, rows.columns), specs)
+        key = rows.columns
+        fits = map_concurrently(spark, lambda spec: fit_and_measure(rows, spec, key), specs)
         store.save(version, [model for model, _ in fits])
         return [
             (version, spec.name, sizes["rows"], sizes[spec.name], spec.task.value, metric)

@@ -144,7 +144,7 @@ def factor_effects(stats: DataFrame, min_reports: int = MIN_REPORTS_PER_FIT) ->
 def gap_attribution(stats: DataFrame, countries: DataFrame) -> DataFrame:
     """Split each country's distance from the high-income ones into a part per factor and the rest.
 
-    A factor's ``contribution`` is its coefficient, in a fit over all known countries' reports, times
+    A factor's ``contribution`` is its coefficient, fitted on all known countries' reports, times
     the difference in its means. There are no rows without high-income reports or a determined fit.
     """
     reports = _plausible_reports(stats.where(all_finite(FACTORS)), "country", *FACTORS, *OUTCOMES)

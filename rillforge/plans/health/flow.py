@@ -45,7 +45,8 @@ def run_flow(
     topic = storage.join(lake_folder, "topic")
     delivery = hashlib.sha256(storage.absolute(spark, source).encode()).hexdigest()
     if not has_delivery(spark, topic, delivery):
-        publish_rows(load_source(spark, source, REPORT, "row_no"), REPORT, topic, "row_no", delivery)
+        reports = load_source(spark, source, REPORT, "row_no")
+        publish_rows(reports, REPORT, topic, "row_no", delivery)
     gold = lake.add_gold(database, "gold_country_history", ["country"])
     lake.drain(subscribe(spark, topic))
 

@@ -17,7 +17,7 @@ def profile_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def explore_csv(spark: SparkSession, path: str, output_folder: str, columns: str = "") -> DataFrame:
-    """Infer the column types of a CSV file or folder, and show each column's domain or first values.
+    """Infer the column types of a CSV file or folder, and show their domains or first values.
 
     The new output folder gets the source's ``size``, a ``preview`` of five rows and each column's
     ``statistics``. If ``columns`` names some, separated by commas, ``first_values`` has their first

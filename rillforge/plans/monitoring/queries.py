@@ -83,7 +83,7 @@ def source_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_source_explore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the three typed sources show of their columns when they arrive as CSV without a schema."""
+    """The columns of the three typed sources, as seen when they arrive as CSV without a schema."""
     sources = {DEVICES: DEVICE, TRAFFIC: OBSERVATION, HEALTH_STATS: REPORT}
 
     def explore(table: Table) -> tuple[str, DataFrame]:

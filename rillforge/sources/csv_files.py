@@ -93,7 +93,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     widest = (F.max(type_width(column(name), _ANY_DOUBLE)) for name in names)
     unparsed, *widths = text.agg(F.min(F.left(_UNPARSED, F.lit(200))), *widest).first()
     if unparsed is not None:
-        raise UnreadableSource(f"A row of {path} does not fit its {len(names)} columns: {unparsed!r}")
+        raise UnreadableSource(f"A row of {path} does not have {len(names)} fields: {unparsed!r}")
     dtypes = ("string" if width is None else TYPES_BY_WIDTH[width] for width in widths)
     typed = (column(name).cast(dtype) for name, dtype in zip(names, dtypes, strict=True))
     return text.select(ROW_ORDER, *typed)

@@ -48,7 +48,7 @@ def land_lines(lines: DataFrame, folder: str, lines_per_section: int = LINES_PER
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below a folder, with the ``path`` and ``size_bytes`` of what holds them.
+    """The lines of all files below a folder, with the ``path`` and ``size_bytes`` of their part.
 
     A plain file is named by its path below the folder. An empty one has a single row, with a null
     ``line_text``. Tasks read a long file in pieces, and none knows how many lines precede its own.

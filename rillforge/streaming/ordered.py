@@ -27,7 +27,7 @@ MESSAGES_PER_STEP = 500_000_000
 
 @dataclass(frozen=True)
 class _Backlog:
-    """The stored increments before ``arrivals_end``, as steps that are numbered from ``first_step``.
+    """The stored increments before ``arrivals_end``, as steps numbered from ``first_step``.
 
     A step lists the increments that it reads, and its first and last position unless it is alone.
     """
@@ -44,7 +44,9 @@ class OrderedFeed:
     take its place. It goes to the table :attr:`late`, with a warning.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, step_size: int = MESSAGES_PER_STEP) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, step_size: int = MESSAGES_PER_STEP
+    ) -> None:
         self._folder = folder
         self._step_size = step_size
         arrivals, highest = f"{MESSAGE_TABLE}, arrival bigint", "partition_id int, highest bigint"

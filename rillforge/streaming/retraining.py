@@ -63,7 +63,7 @@ class ExpandingRegression:
         )
 
     def drain(self, messages: DataFrame) -> DataFrame:
-        """Consume what the stream holds in offset order, and return every version with its error."""
+        """Consume the stream in offset order, and return every version so far with its error."""
         self._feed.drain(messages, self._extend)
         return self._versions.read()
 

@@ -149,7 +149,8 @@ class KeyedTable:
         return self._current(before, {number for (number,) in ranges}, wanted).drop("changed_in")
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("key_range", F.lit(0) if self._key_range is None else self._key_range)
+        key_range = F.lit(0) if self._key_range is None else self._key_range
+        return rows.withColumn("key_range", key_range)
 
     def _write(self, table: IncrementTable, increment: int, rows: DataFrame) -> None:
         rows = self._with_range(rows.to(table.schema))

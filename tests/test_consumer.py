@@ -100,7 +100,7 @@ def test_each_run_starts_its_own_series_and_leaves_earlier_files_alone(spark, to
     assert consumer.totals() == (9, 3)
 
 
-def test_a_message_behind_its_partitions_landed_offsets_is_set_aside(spark, topic, consumer, caplog):
+def test_a_message_behind_the_landed_offsets_is_set_aside(spark, topic, consumer, caplog):
     def deliver(*positions):
         topic.deliver([(partition, n, START, *records(n, n + 1)) for partition, n in positions])
         consumer.run(subscribe(spark, topic.path))

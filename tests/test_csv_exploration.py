@@ -45,7 +45,12 @@ def test_side_reports_cover_size_first_rows_statistics_and_named_columns(spark,
     shown = explore_csv(spark, str(tmp_path / "odd.csv"), str(tmp_path / "out"), "Name,Absent")
     assert_same_rows(
         shown.select("column_name", "inferred_type", "distinct_count").distinct(),
-        [("big.id", "bigint", 7), ("Flag", "double", 2), ("Name", "string", 2), ("None", "string", 1)],
+        [
+            ("big.id", "bigint", 7),
+            ("Flag", "double", 2),
+            ("Name", "string", 2),
+            ("None", "string", 1),
+        ],
     )
 
     def stored(report, *columns):
@@ -54,7 +59,8 @@ def test_side_reports_cover_size_first_rows_statistics_and_named_columns(spark,
     assert set(stored("size", "row_count", "column_count")) == {(7, 4)}
     assert stored("preview", "Flag") == [(0.0,), (1.0,), (0.0,), (1.0,), (0.0,)]
     assert ("Name", "a", 5) in stored("statistics", "column_name", "top_value", "top_count")
-    assert set(stored("first_values", "found", "text_value")) == {(True, "a"), (True, "b"), (False, None)}
+    first_values = stored("first_values", "found", "text_value")
+    assert set(first_values) == {(True, "a"), (True, "b"), (False, None)}
 
 
 @pytest.mark.parametrize(

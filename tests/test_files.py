@@ -86,10 +86,11 @@ def test_plain_batch_files_align_by_name_and_misfits_are_reported(spark, tmp_pat
 
 def test_every_kind_of_file_in_one_folder_is_read_or_listed_by_its_name(spark, tmp_path):
     for number, folder in ((1, tmp_path / "a b"), (2, tmp_path / "a b" / "increment=0")):
-        row = literal_table(spark, [(number, "x", number, 1)], f"{PAIR.ddl}, batch_id int, place int")
+        ddl = f"{PAIR.ddl}, batch_id int, place int"
+        row = literal_table(spark, [(number, "x", number, 1)], ddl)
         write_batches(row, str(folder), "b", 1, source_fields(PAIR))
     (tmp_path / "a b" / "old").mkdir()
-    plain = {"b_1_3.csv": "B,A\ny,3\n", "b_1_4.csv": "", "a=b.txt": "?", "old/b_1_3.csv": "A,B\n9,z"}
+    plain = {"b_1_3.csv": "B,A\ny,3\n", "b_1_4.csv": "", "a=b.txt": "?", "old/b_1_3.csv": "A,B\n9"}
     for name, text in plain.items():
         (tmp_path / "a b" / name).write_text(text)
 

@@ -24,16 +24,17 @@ def test_each_stored_version_scores_as_its_catalogue_says(spark, sample_dir, tmp
     batches = landed_folder(spark, sample_dir, DEVICE_BATCH_LINES)
     catalog = train_segments(spark, batches, SEGMENT_NOTES.path(sample_dir), str(tmp_path), 2)
     catalog = by_key(catalog, "version", "segment_no", "feature")
-    notes = {row["segment_no"]: row["description"] for row in table_rows(sample_dir, "segment_notes")}
+    notes = {r["segment_no"]: r["description"] for r in table_rows(sample_dir, "segment_notes")}
     used = exact.finite(sql_rows(equivalent_sql.ALIGNED_ROWS, sample_dir), MEASURES)
-    numbered = [(n, *(row[name] for name in BATCH_FORMAT.schema.names)) for n, row in enumerate(used)]
+    numbered = [(n, *map(row.get, BATCH_FORMAT.schema.names)) for n, row in enumerate(used)]
     devices = literal_table(spark, numbered, f"row_no bigint, {BATCH_FORMAT.schema.ddl}")
 
     def scored_by(version):
         model = ModelStore(spark, str(tmp_path)).load_version(version, [SEGMENTS])[SEGMENTS]
         labelled = label_segments(model, devices, literal_table(spark, [], SCORE_REQUESTS.ddl))
         rows = dictionaries(labelled.orderBy("source_id"))
-        assert all(r["description"] == (notes.get(r["segment_no"]) or "unknown segment") for r in rows)
+        for row in rows:
+            assert row["description"] == (notes.get(row["segment_no"]) or "unknown segment")
         return np.array([row["segment_no"] for row in rows])
 
     old, new = scored_by(1), scored_by(2)
