@@ -12,7 +12,8 @@ from rillforge.llm import queries
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rillforge.llm", description=queries.__doc__)
-    cli.add_commands(parser.add_subparsers(required=True, metavar="report"), cli.queries_of(queries))
+    reports = parser.add_subparsers(required=True, metavar="report")
+    cli.add_commands(reports, cli.queries_of(queries))
     return cli.run_command(parser.parse_args(argv))
 
 

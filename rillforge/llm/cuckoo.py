@@ -103,7 +103,7 @@ class CuckooTable(CuckooFilter):
             self.entries = np.zeros(len(self.fingerprints), _ENTRY)
 
     def _place(self, entries: np.ndarray) -> np.ndarray:
-        """Seat entries, kicking others to their second bucket. Returns those left without a slot."""
+        """Seat entries, kicking others to their second bucket. Returns those left over."""
         entries, buckets = entries.copy(), self._home(entries["key"])
         victims = np.random.default_rng(0)
         for _ in range(_MAX_KICKS):

@@ -126,7 +126,7 @@ class DigestIndex:
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
-    """One row per input row: ``doc_id``, ``key``, ``digest``, ``keep_id``, ``group_size``, ``kept``.
+    """Each row's ``doc_id``, ``key``, ``digest``, ``keep_id``, ``group_size`` and ``kept``.
 
     Of equal texts, the row with the smallest id is kept, and ``keep_id`` names it. Null counts as
     the empty text. A null id comes after all others, and of repeated rows exactly one is kept.
@@ -149,7 +149,8 @@ def find_known(docs: DataFrame, index: DigestIndex, live: DataFrame) -> DataFram
     hits = store(index.hits(_contents(docs)))
     owners = _contents(live).join(hits, "digest", "left_semi")
     owners = owners.groupBy("digest", "content").agg(id_of(F.min("key")).alias("keep_id"))
-    known = _contents(docs).join(hits, "digest", "left_semi").join(store(owners), owners.columns[:2])
+    arriving = _contents(docs).join(hits, "digest", "left_semi")
+    known = arriving.join(growing(store(owners)), ["digest", "content"])
     return known.select(id_of(F.col("key")).alias("doc_id"), "keep_id")
 
 
@@ -177,7 +178,7 @@ def _copies(docs: DataFrame) -> DataFrame:
 
 
 def _verified(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """Group the hits of each digest by their content. Tasks combine a large group before it moves."""
+    """Group each digest's hits by their content. Tasks combine a large group before it moves."""
     texts = docs.select(document_key().alias("key"), "text").join(growing(hits), "key")
     # The stored row number is what tells repeated rows apart.
     row = F.struct("key", F.monotonically_increasing_id().alias("number")).alias("row")

@@ -184,7 +184,11 @@ class _Level:
         return block
 
     def _common(
-        self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int, known: np.ndarray | int = 0
+        self,
+        left: np.ndarray,
+        right: np.ndarray,
+        limit: np.ndarray | int,
+        known: np.ndarray | int = 0,
     ) -> np.ndarray:
         """Common prefixes up to ``limit``, by comparing the symbols after the ``known`` ones."""
         limits = np.minimum(limit, len(self.text) - np.maximum(left, right))
@@ -192,7 +196,7 @@ class _Level:
         open_, width = np.flatnonzero(common < limits), 4
         while len(open_):
             steps = common[open_] + np.arange(width)[:, None]
-            ours, theirs = (self.text.take(side[open_] + steps, mode="clip") for side in (left, right))
+            ours, theirs = (self.text.take(at[open_] + steps, mode="clip") for at in (left, right))
             equal = ours == theirs
             for row in range(1, width):
                 equal[row] &= equal[row - 1]

@@ -123,7 +123,7 @@ def _seats(buckets: DataFrame, texts: DataFrame, block_words: int) -> DataFrame:
 
 
 def _compare_blocks(keyed: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each linked text of each pair of blocks, with its ``links`` there and a connected ``anchor``."""
+    """Each linked text of each pair of blocks: its ``links`` there, and a connected ``anchor``."""
 
     def compare(blocks: tuple, batches: Batches) -> Iterator[Columns]:
         seated = pa.concat_batches(list(batches))

@@ -15,7 +15,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_logistic(
     design: np.ndarray, targets: np.ndarray, weights: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Minimise weighted cross-entropy plus a ridge penalty, by Newton steps that never go uphill."""
+    """Minimise weighted cross-entropy plus a ridge penalty, by damped Newton steps."""
 
     def loss(coefficients: np.ndarray) -> float:
         margins = design @ coefficients

@@ -95,7 +95,7 @@ class Forest:
         def beside_neighbours(batches: Batches) -> Iterator[Columns]:
             for batch in batches:
                 prefixes = Texts.of(batch["path"]).data.reshape(-1, size)[:, : depth * _LABEL_BYTES]
-                alike = np.concatenate([[True], (prefixes[1:] == prefixes[:-1]).all(axis=1), [True]])
+                alike = np.pad((prefixes[1:] == prefixes[:-1]).all(axis=1), 1, constant_values=True)
                 yield batch.filter(alike[1:] | alike[:-1]).columns
 
         return map_batches(tries, beside_neighbours, tries.schema.toNullable().toDDL())

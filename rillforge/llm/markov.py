@@ -155,7 +155,8 @@ def _smoothed_grams(samples: DataFrame, order: int) -> DataFrame:
 
 
 def _calibrated(model: RatioModel, held_out: DataFrame) -> RatioModel:
-    ratio = F.greatest(F.least(model.ratio(F.col("text")), F.lit(_SCORE_BOUND)), F.lit(-_SCORE_BOUND))
+    bound = F.lit(_SCORE_BOUND)
+    ratio = F.greatest(F.least(model.ratio(F.col("text")), bound), -bound)
     binned = held_out.select("flagged", F.round(ratio * _BINS_PER_UNIT).alias("bin"))
     histogram = binned.groupBy("flagged", "bin").count().toArrow()
     histogram = histogram.sort_by([("flagged", "ascending"), ("bin", "ascending")])

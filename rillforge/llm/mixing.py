@@ -116,7 +116,8 @@ def _sources(units: DataFrame, weights: DataFrame, fan_in: int) -> DataFrame:
         F.ceil(F.count("*") / fan_in).alias("leaves"),
     )
     given = weights.groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
-    return sizes.join(given, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    weight = F.greatest("weight", F.lit(0.0))
+    return sizes.join(given, "origin", "left").withColumn("weight", weight)
 
 
 def _fill_level(sources: DataFrame, budget_share: float, max_copies: int) -> float:
@@ -152,7 +153,8 @@ def _round_within_nodes(undecided: DataFrame, seed: int, height: int) -> DataFra
         def after(gainer: Column, loser: Column) -> Column:
             room = F.col("members")[gainer]["words"]
             filled = state(loser, pooled - room, F.array_append(before["winners"], gainer))
-            return F.when(pooled >= room, filled).otherwise(state(gainer, pooled, before["winners"]))
+            emptied = state(gainer, pooled, before["winners"])
+            return F.when(pooled >= room, filled).otherwise(emptied)
 
         # The holder's mass moves to one of its two extremes, with odds that keep its expectation.
         holder_gains = rival["draw"] * (most - least) < before["mass"] - least
@@ -168,5 +170,10 @@ def _round_within_nodes(undecided: DataFrame, seed: int, height: int) -> DataFra
     won = F.array_contains("end.winners", F.col("place"))
     mass = F.when(~settled, F.col("end.mass")).when(won, F.col("member.words")).otherwise(0.0)
     return places.select(
-        "origin", "node", "member.words", "member.unit", mass.alias("mass"), settled.alias("settled")
+        "origin",
+        "node",
+        "member.words",
+        "member.unit",
+        mass.alias("mass"),
+        settled.alias("settled"),
     )

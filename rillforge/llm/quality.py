@@ -43,7 +43,7 @@ Summary = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The trusted range of each statistic, and weights for a constant and for leaving the ranges."""
+    """The trusted range of each statistic, and weights for a constant and for leaving a range."""
 
     low: np.ndarray
     high: np.ndarray
@@ -82,7 +82,7 @@ def statistics_of(text: Column) -> Column:
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Fit on ``docs`` as :func:`fit_quality_model` does; return each row's ``doc_id`` and ``score``."""
+    """Each row's ``doc_id`` and ``score``, from the model of :func:`fit_quality_model`."""
     measured, model = _fit(docs, trusted, sample_rows)
     return measured.select("doc_id", model.score(F.col("statistics")).alias("score"))
 
@@ -90,7 +90,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE
 def fit_quality_model(
     docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS
 ) -> QualityModel:
-    """Learn from all ``docs`` as unlabelled, and as good from those with a ``doc_id`` in ``trusted``.
+    """Learn from all ``docs`` as unlabelled, and as good from those whose id is in ``trusted``.
 
     Only ``text`` enters a score. At most ``sample_rows`` rows of either kind are gathered for the
     search; the prior and the risk cover all of them. Texts without words, null included, take no

@@ -41,7 +41,8 @@ def labelled_samples(
 
     A document without words contributes programming terms only; an empty table, nothing.
     """
-    sample = bounded_sample(docs.select("doc_id", "text"), uniform("doc_id"), documents, docs.count())
+    texts = docs.select("doc_id", "text")
+    sample = bounded_sample(texts, uniform("doc_id"), documents, texts.count())
     words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,24}"), 0)
     draws = sample.select("doc_id", words.alias("words")).select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(per_document))).alias("draw")

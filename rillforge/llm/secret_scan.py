@@ -139,7 +139,7 @@ class _Scanner:
         starts, ends = np.array(tokens, np.int64).reshape(-1, 2).T
         strings = Texts(texts.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
         random = self.model.log_odds(self.model.ratios(strings)) >= self.min_log_odds
-        return [(starts[token], len(self.patterns), ends[token]) for token in np.flatnonzero(random)]
+        return [(starts[n], len(self.patterns), ends[n]) for n in np.flatnonzero(random)]
 
 
 def _long_tokens(texts: Texts, raw: bytes) -> Iterator[tuple[int, int]]:

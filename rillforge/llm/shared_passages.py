@@ -167,7 +167,8 @@ class _Router:
             minima, ends = self._minima(texts.data), texts.offsets[1:] - self.length + 1
             regions = -(-(ends - texts.offsets[:-1]) // REGION)
             breaks = np.concatenate([[True], minima[1:] != minima[:-1], [True]])
-            breaks[np.repeat(texts.offsets[:-1], regions) + REGION * ranges(0 * ends, regions)] = True
+            origins = np.repeat(texts.offsets[:-1], regions)
+            breaks[origins + REGION * ranges(np.zeros_like(regions), regions)] = True
             breaks[ends] = True
             bounds = np.flatnonzero(breaks)
             rows = texts.rows_at(bounds[:-1])

@@ -35,7 +35,7 @@ _SPANS = "passage bigint, offset bigint, size bigint"
 class Sharding:
     """How the work is cut up. None of this changes the result.
 
-    A task's queues hold ``memory_tuples`` tuples each, whatever the size of its shard. The rest goes
+    A task's queues hold ``memory_tuples`` tuples each, whatever its shard's size. The rest goes
     to nameless files in ``spill_dir``, by default the shared folder. If that is not mounted as a
     file system and no other is named, shards are sorted in memory, so keep them small.
     """
@@ -96,7 +96,8 @@ def _by_suffix_array(
     passages: DataFrame, total_bytes: int | None, length: int, sharding: Sharding
 ) -> DataFrame:
     spark = passages.sparkSession
-    workspace = Workspace(sharding.spill_dir or _mounted_shared_folder(spark), sharding.memory_tuples)
+    folder = sharding.spill_dir or _mounted_shared_folder(spark)
+    workspace = Workspace(folder, sharding.memory_tuples)
     at_least = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
     count = max(at_least, -(-(total_bytes or 0) // sharding.shard_bytes))
     shards = passages.select(
@@ -158,7 +159,7 @@ class _Shard:
             groups, positions = groups[in_company], positions[in_company]
             rows = self.rows[positions]
             whole = positions + length < self.bounds.take(rows + 1)
-            groups, positions, ids = groups[whole], positions[whole], self.first_ids.take(rows[whole])
+            groups, positions, ids = groups[whole], positions[whole], self.first_ids[rows[whole]]
 
             starts = run_starts(groups)
             sizes = np.diff(starts, append=len(groups))
@@ -172,7 +173,10 @@ def _by_grouping(passages: DataFrame, length: int) -> DataFrame:
     """Settle crowded passages string by string, where tasks combine the copies of a hot one."""
     offset = F.explode(F.sequence(F.lit(0), F.length("data") - length))
     strings = passages.withColumn("offset", offset).select(
-        "passage", "first_id", "offset", F.substring("data", F.col("offset") + 1, length).alias("bytes")
+        "passage",
+        "first_id",
+        "offset",
+        F.substring("data", F.col("offset") + 1, length).alias("bytes"),
     )
     extent = F.min("first_id").alias("earliest"), F.max("first_id").alias("latest")
     shared = store(strings.groupBy("bytes").agg(*extent).where("earliest < latest"))
@@ -199,7 +203,7 @@ def _without(data: Column, runs: Column) -> Column:
     def between(data: Column) -> Column:
         starts = F.array_prepend(runs["end"], 0)
         ends = F.array_append(runs["start"], F.length(data))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+        gaps = F.zip_with(starts, ends, lambda at, end: F.substring(data, at + 1, end - at))
         return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
     # Binding the bytes to a variable keeps them from being encoded again for every gap.

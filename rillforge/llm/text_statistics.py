@@ -18,7 +18,9 @@ _BYTE_KINDS = {
     "exclamations": b"!?",
     "symbols": b"#$%&*+/<=>@[\\]^_`{|}~" + bytes(range(9)),
 }
-_MEMBERSHIP = np.array([[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], float)
+_MEMBERSHIP = np.array(
+    [[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], float
+)
 
 STATISTICS = (
     "log_words",

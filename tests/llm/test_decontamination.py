@@ -68,6 +68,7 @@ def test_hits_do_not_depend_on_how_the_benchmark_is_cut(spark, docs, rows, items
 def test_only_clean_rows_stay(spark, docs, no_docs, rows, items):
     benchmark = literal_table(spark, items, BENCHMARK)
     clean = [row for row in rows if not by_every_position(row[1], items)[1]]
-    assert in_order(row[:3] for row in drop_contaminated(docs, benchmark).collect()) == in_order(clean)
+    kept = drop_contaminated(docs, benchmark).collect()
+    assert in_order(row[:3] for row in kept) == in_order(clean)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert drop_contaminated(no_docs, benchmark).collect() == []

@@ -13,7 +13,7 @@ QUERIES_AND_SQL = [
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES_AND_SQL, ids=["copies", "benchmark"])
-def test_a_report_saved_by_the_command_line_matches_its_sql(spark, sample_dir, tmp_path, query, sql):
+def test_a_report_from_the_command_line_matches_its_sql(spark, sample_dir, tmp_path, query, sql):
     output = str(tmp_path / "report")
     assert main([query.__name__.replace("_", "-"), sample_dir, "--save", output]) == 0
     assert_matches_sql(spark.read.parquet(output), sql, sample_dir)

@@ -18,7 +18,7 @@ def by_all_pairs(rows):
     rows, sets = sorted(rows, key=lambda row: rank(row[0])), []
     for _, text, *_ in rows:
         words = (text or "").encode().lower().split()
-        sets.append({b" ".join(words[start : start + 5]) for start in range(max(1, len(words) - 4))})
+        sets.append({b" ".join(words[at : at + 5]) for at in range(max(1, len(words) - 4))})
     links = [
         (a, b)
         for a, b in itertools.combinations(range(len(rows)), 2)
@@ -40,7 +40,8 @@ def test_an_empty_table_has_no_classes(no_docs):
 
 def test_the_report_matches_all_pairs(spark, sample_dir):
     expected = by_all_pairs(DOCUMENTS.read(spark, sample_dir).collect())
-    assert in_order(queries.near_duplicate_classes(spark, sample_dir).collect()) == in_order(expected)
+    report = queries.near_duplicate_classes(spark, sample_dir).collect()
+    assert in_order(report) == in_order(expected)
 
 
 @pytest.mark.parametrize("recall", [0.9, 0.9999])

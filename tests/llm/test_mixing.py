@@ -39,7 +39,8 @@ def test_capped_targets_are_met_through_a_deep_tree_however_rows_are_dealt(spark
     assert any(targets[source] == 3 * sizes[source] for source in sizes)
     assert sum(row.rows for row in planned) == len(rows)
     for row in planned:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.target / row.source_size) < 1 if row.size else row.copies == 0
 
     mixed = apply_mix(docs, plan).collect()

@@ -33,7 +33,7 @@ def by_dictionary(rows, length):
             if first.setdefault(data[start : start + length], doc_id) != doc_id:
                 removed[start : start + length] = b"\1" * length
         runs = [match.span() for match in re.finditer(b"\1+", removed)]
-        yield doc_id, runs, bytes(byte for byte, gone in zip(data, removed, strict=True) if not gone)
+        yield doc_id, runs, bytes(itertools.compress(data, (not gone for gone in removed)))
 
 
 @settings(max_examples=120, deadline=None, database=None)

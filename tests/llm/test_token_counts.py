@@ -17,7 +17,7 @@ from rillforge.llm.tables import DOCUMENTS
 from rillforge.llm.token_counts import UnsupportedTokenizer, count_tokens, load_counter
 from tests.llm.corpus import in_order, keeps_extra_columns
 
-PIECES = [*" \n\t\x1c\x85\xa0\u2003'stmd1²é日!", "re", "ll", "  ", "'S", "<|endoftext|>", "<|end", "😀"]
+PIECES = [*" \n\t\x1c\x85\xa0 'stmd1²é日!😀", "re", "ll", "  ", "'S", "<|endoftext|>", "<|end"]
 
 
 @pytest.fixture(scope="module")

@@ -76,12 +76,12 @@ def test_unseen_urls_get_accurate_and_calibrated_verdicts(spark):
 def test_the_model_is_witten_bell_and_stays_a_distribution_when_pruned(spark):
     rng = random.Random(2)
     strings = ["".join(rng.choices("abé", k=rng.randint(0, 9))) for _ in range(80)]
-    samples = literal_table(spark, [(text, True) for text in strings], "text string, flagged boolean")
+    samples = literal_table(spark, zip(strings), "text string").withColumn("flagged", F.lit(True))
     trained = samples.where(uniform("text") >= CALIBRATION_SHARE).select(F.encode("text", "UTF-8"))
     counts = Counter()
     for (text,) in trained.collect():
         symbols = (None, None, *text, None)
-        counts.update(symbols[end - n : end + 1] for end in range(2, len(symbols)) for n in range(3))
+        counts.update(symbols[at - n : at + 1] for at in range(2, len(symbols)) for n in range(3))
 
     def probability(gram):
         shorter = probability(gram[1:]) if len(gram) > 1 else 1 / 257
