@@ -23,6 +23,7 @@ from rillforge.llm.logistic import fit_logistic
 from rillforge.llm.tasks import BLOCK_BYTES, Batches, Columns, map_batches, map_texts
 
 MAX_GRAMS = 200_000
+MIN_COUNT = 5
 CALIBRATION_SHARE = 0.2
 
 # An n-gram is an integer of 9-bit digits, the last symbol lowest: 1 to 256 for a byte, or this.
@@ -90,18 +91,21 @@ class RatioModel:
         return ratio * self.slope + self.intercept
 
 
-def fit_ratio_model(samples: DataFrame, order: int, max_grams: int = MAX_GRAMS) -> RatioModel:
+def fit_ratio_model(
+    samples: DataFrame, order: int, max_grams: int = MAX_GRAMS, min_count: int = MIN_COUNT
+) -> RatioModel:
     """Fit on strings ``text`` with a boolean ``flagged``; rows with a null in either are ignored.
 
     A fifth of the distinct strings is held out to calibrate the ratio by Platt scaling. Contexts
-    have up to ``order`` bytes, and the two models keep ``max_grams`` n-grams between them. A kind
-    without samples gets the uniform model, and without any samples the log-odds are 0.
+    have up to ``order`` bytes, and the two models keep at most ``max_grams`` n-grams between them,
+    each seen ``min_count`` times or more. A kind without samples gets the uniform model, and
+    without any samples the log-odds are 0.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {_MAX_ORDER}")
     samples = samples.select("text", "flagged").dropna()
     held_out = uniform("text") < CALIBRATION_SHARE
-    kept = _smoothed_grams(samples.where(~held_out), order)
+    kept = _smoothed_grams(samples.where(~held_out), order).where(F.col("count") >= min_count)
     kept = kept.orderBy(F.desc("count"), "gram", "flagged").limit(max_grams).toArrow()
     kinds = (kept.filter(pc.field("flagged") == flagged) for flagged in (True, False))
     model = RatioModel(*(MarkovModel.of(order, grams) for grams in kinds))

@@ -93,7 +93,8 @@ def test_the_model_is_witten_bell_and_stays_a_distribution_when_pruned(spark):
     symbols = (None, None, *"abéxa".encode(), None)
     grams = full_grams(Texts.of(pa.array(["abéxa"])), 2)
     expected = [probability(symbols[start : start + 3]) for start in range(len(grams))]
-    assert fit_ratio_model(samples, 2).flagged.probabilities(grams) == pytest.approx(expected)
+    whole = fit_ratio_model(samples, 2, min_count=1).flagged
+    assert whole.probabilities(grams) == pytest.approx(expected)
 
     pruned = fit_ratio_model(samples, 2, max_grams=12).flagged
     assert len(pruned.grams) == 12
