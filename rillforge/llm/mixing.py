@@ -4,7 +4,8 @@ A source's target fixes how many copies each of its documents should get on aver
 is certain. The fractions are rounded in pairs: one document hands expected words to the other, at
 random, until one of them is all in or all out. That keeps each document's expectation and the
 source's total. What stays undecided moves up a reduction tree, whose nodes are small groups, so a
-source of any size is spread over all tasks. Everything here is DataFrame code.
+source of any size is spread over all tasks. Documents that are a large part of their source go
+first, so that the others can make up for the last of them. Everything here is DataFrame code.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from rillforge.operators.ordering import number_rows
 MAX_COPIES = 3
 FAN_IN = 512
 
+# A document is large if its source has room for fewer than this many of its size.
+_LARGE = 25
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -68,25 +71,25 @@ def plan_mix(
 
     level = _fill_level(sources, budget_share, max_copies)
     target = F.least(F.col("weight") * level, F.col("source_size") * float(max_copies))
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    words = F.col("size") * F.col("rows")
-    unit = F.struct("key", "size", "rows", "source_size", "target", F.floor(rate).alias("whole"))
-    undecided = units.join(sources.withColumn("target", target), "origin").select(
-        "origin",
-        F.pmod(F.xxhash64(F.lit(seed), "key"), F.col("leaves")).alias("node"),
-        words.alias("words"),
-        unit.alias("unit"),
-        (words * (rate - F.floor(rate))).alias("mass"),
-    )
+    units = units.join(sources.withColumn("target", target), "origin")
+    units = units.withColumn("words", F.col("size") * F.col("rows"))
+    is_large = F.col("words") * _LARGE > F.col("source_size")
+    large = store(_round_within_nodes(_fractions(units.where(is_large), F.lit(0)), seed, height=0))
+
+    extra = (2 * F.col("mass") > F.col("words")).cast("bigint")
+    owed = F.sum(F.col("mass") - extra * F.col("words"))
+    per_word = F.try_divide(owed, F.max("unit.source_size") - F.sum("words")).alias("owed")
+    others = units.where(~is_large).join(large.groupBy("origin").agg(per_word), "origin", "left")
+    leaf = F.pmod(F.xxhash64(F.lit(seed), "key"), F.col("leaves"))
+    undecided = _fractions(others, leaf, F.zeroifnull("owed"))
 
-    decided, nodes = [], most["leaves"] or 1
+    decided, nodes = [large], most["leaves"] or 1
     while nodes:
         rounded = store(_round_within_nodes(undecided, seed, height=len(decided)))
         decided.append(rounded.where("settled"))
         undecided = rounded.where("not settled").withColumn("node", F.expr(f"node div {fan_in}"))
         nodes = -(-nodes // fan_in) if nodes > 1 else 0
 
-    extra = (2 * F.col("mass") > F.col("words")).cast("bigint")
     return functools.reduce(DataFrame.unionByName, decided, undecided).select(
         id_of(F.col("unit.key")).alias("doc_id"),
         "origin.source",
@@ -132,6 +135,15 @@ def _fill_level(sources: DataFrame, budget_share: float, max_copies: int) -> flo
         level = raised
 
 
+def _fractions(units: DataFrame, node: Column, owed: Column | float = 0.0) -> DataFrame:
+    """Split each document's expected copies into a ``whole`` number and the ``mass`` left over."""
+    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    fraction = F.greatest(F.least(rate - F.floor(rate) + owed, F.lit(1.0)), F.lit(0.0))
+    unit = F.struct("key", "size", "rows", "source_size", "target", F.floor(rate).alias("whole"))
+    mass = (F.col("words") * fraction).alias("mass")
+    return units.select("origin", node.alias("node"), "words", unit.alias("unit"), mass)
+
+
 def _round_within_nodes(undecided: DataFrame, seed: int, height: int) -> DataFrame:
     """Settle all but one member of each node. ``mass`` is the expected words of an extra copy.
 
