@@ -17,7 +17,11 @@ from rillforge.sources.scratch import materialize
 KEY_TYPE = "struct<id: bigint, tag: int>"
 NO_ID = 2**63 - 1
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Aggregates over shingles have more groups in a task than the fast map holds by default.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+}
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -65,12 +69,14 @@ def store(df: DataFrame) -> DataFrame:
     A job of many steps then needs the disk of its largest step, not of all of them together.
     """
     settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(df)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def store_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
