@@ -30,9 +30,12 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     )
     places = store(lines.select(*FINGERPRINT, F.struct("key", "line_no").alias("place")))
     counts = store(
-        places.groupBy(*FINGERPRINT).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        places.groupBy(*FINGERPRINT).agg(
+            F.min("place").alias("first"), F.count("*").alias("copies")
+        )
     )
-    keepers = store(_keepers(counts, line_components(lines, counts, similarity)))
+    components = line_components(lines, lambda wanted: _with_text(wanted, counts, docs), similarity)
+    keepers = store(_keepers(counts, components))
     surplus = places.join(growing(keepers), FINGERPRINT).where("place != keeper").select("place.*")
     cuts = surplus.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("cuts"))
 
@@ -42,6 +45,20 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     return keyed.join(growing(store(cuts)), "key", "left").select(row.alias("row")).select("row.*")
 
 
+def _with_text(wanted: DataFrame, counts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``copies`` to fingerprints, and the ``line`` as it stands in its first place."""
+    line = F.struct(*wanted.columns, "copies", "first.line_no")
+    by_document = (
+        wanted.join(growing(counts), FINGERPRINT)
+        .groupBy("first.key")
+        .agg(F.collect_list(line).alias("wanted"))
+    )
+    texts = docs.select(document_key().alias("key"), "text").join(growing(by_document), "key")
+    split = texts.dropDuplicates(["key"]).select("wanted", lines_of(F.col("text")).alias("lines"))
+    found = split.select("lines", F.inline("wanted"))
+    return found.withColumn("line", F.get("lines", "line_no")).drop("lines", "line_no")
+
+
 def _keepers(counts: DataFrame, components: DataFrame) -> DataFrame:
     """For each line that may lose a place, the first place of its component."""
     members = store(counts.join(growing(components), FINGERPRINT))

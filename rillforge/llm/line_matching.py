@@ -2,18 +2,21 @@
 
 Signatures are cut into bands, and lines that agree on a band share a bucket. Each line is first
 verified against its bucket's leader, which settles a crowd of near copies in linear time. Whatever
-is then still apart in a bucket is compared as well, so no link within a bucket is lost.
+is then still apart in a bucket is compared as well, so no link within a bucket is lost. A bitmap of
+each line's shingles rules most pairs out exactly, before their texts meet.
 
 A table of lines has the text in ``line`` and its 128-bit fingerprint in ``high`` and ``low``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from rillforge.functions.values import let
 from rillforge.llm.components import find_roots
 from rillforge.llm.frames import growing, store
 
@@ -22,7 +25,8 @@ FINGERPRINT = ["high", "low"]
 # A bucket that two of every so many lines fall in is spread over this many tasks.
 _HOT_SAMPLE = 128
 _HOT_SALTS = 4_096
-_PARITY_WORDS = 32
+# A bitmap is a square of 64-bit words with this side.
+_BITMAP_SIDE = 8
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class LineSimilarity:
 
     def shingle_set(self, units: Column) -> Column:
         # As strings, the shingles go through hash sets; binaries would be compared one by one.
-        shingles = F.transform(self.starts(units), lambda at: self.shingle(units, at).cast("string"))
+        shingles = F.transform(self.starts(units), lambda i: self.shingle(units, i).cast("string"))
         return F.array_distinct(shingles)
 
 
@@ -57,22 +61,21 @@ def fingerprint(line: Column) -> dict[str, Column]:
     return {name: F.xxhash64(F.lit(seed), line) for seed, name in enumerate(FINGERPRINT)}
 
 
-def line_components(lines: DataFrame, counts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def line_components(
+    lines: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: LineSimilarity
+) -> DataFrame:
     """The fingerprint of each line that has a candidate, and the number of its ``component``.
 
-    ``lines`` may repeat a line. ``counts`` has each fingerprint once, with its number of ``copies``.
+    ``lines`` may repeat a line. ``with_text`` adds ``line`` and ``copies`` to some fingerprints.
     """
     signed = store(_bands(lines, similarity).withColumn("node", F.monotonically_increasing_id()))
     members = store(_shared_buckets(signed))
-    wanted = signed.drop("bands").join(growing(members.select("node").distinct()), "node")
-    candidates = store(
-        _distinct(lines)
-        .join(growing(wanted.join(growing(counts), FINGERPRINT)), FINGERPRINT)
-        .select("node", *FINGERPRINT, "copies", "line")
-    )
-    links = _verified(_leader_pairs(members, candidates), candidates, similarity)
-    roots = find_roots(links)
-    apart = _pairs_still_apart(_with_component(members, roots), candidates, similarity)
+    candidates = store(with_text(signed.drop("bands").join(growing(members), "node", "left_semi")))
+    bitmaps = store(_bitmaps(candidates, similarity))
+
+    led = _with_ends(_leader_pairs(members, candidates), bitmaps, "bitmap")
+    roots = find_roots(_verified(led.where(_may_reach(similarity)), candidates, similarity))
+    apart = _pairs_still_apart(_with_component(members, roots), bitmaps, similarity)
     roots = find_roots(roots.union(_verified(apart, candidates, similarity)))
     return _with_component(candidates, roots).select(*FINGERPRINT, "component")
 
@@ -82,8 +85,17 @@ def _units(line: str) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-16LE")
 
 
-def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.select(*FINGERPRINT, "line").dropDuplicates(FINGERPRINT)
+def _shingles_by_row(
+    lines: DataFrame, key: list[str], rows: int, similarity: LineSimilarity
+) -> GroupedData:
+    """The ``hash`` of every shingle of each line, dealt by that hash into one of some rows."""
+    # A generator keeps the optimizer from encoding the line again for each use.
+    encoded = lines.select(*key, F.explode(F.array(_units("line"))).alias("units"))
+    units = F.col("units")
+    hashed = encoded.withColumn("start", F.explode(similarity.starts(units))).select(
+        *key, F.xxhash64(similarity.shingle(units, F.col("start"))).alias("hash")
+    )
+    return hashed.groupBy(*key, F.pmod(F.col("hash"), F.lit(rows)).alias("row"))
 
 
 def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -92,14 +104,9 @@ def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     A shingle is hashed once and takes part in one row of all bands. A band's MinHash in that row is
     the shingle whose hash is nearest, by exclusive or, to a point that is the band's own.
     """
-    encoded = _distinct(lines).select(*FINGERPRINT, F.explode(F.array(_units("line"))).alias("units"))
-    units = F.col("units")
-    hashed = encoded.withColumn("start", F.explode(similarity.starts(units))).select(
-        *FINGERPRINT, F.xxhash64(similarity.shingle(units, F.col("start"))).alias("hash")
-    )
+    distinct = lines.select(*FINGERPRINT, "line").dropDuplicates(FINGERPRINT)
     points = {f"band_{n}": n * 2**64 // similarity.bands - 2**63 for n in range(similarity.bands)}
-    row = F.pmod(F.col("hash"), F.lit(similarity.rows)).alias("row")
-    minima = hashed.groupBy(*FINGERPRINT, row).agg(
+    minima = _shingles_by_row(distinct, FINGERPRINT, similarity.rows, similarity).agg(
         *(F.min(F.col("hash").bitwiseXOR(point)).alias(name) for name, point in points.items())
     )
     keys = (F.bit_xor(F.xxhash64(F.lit(point), name)) for name, point in points.items())
@@ -107,7 +114,7 @@ def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """Each ``bucket`` and ``node`` where the line is not alone. A sample only decides the salting."""
+    """Each ``bucket`` and ``node`` where a line is not alone. A sample only decides the salting."""
     entries = signed.select("node", F.explode("bands").alias("bucket"))
     sample = entries.where(F.xxhash64("node") % _HOT_SAMPLE == 0)
     hot = store(sample.groupBy("bucket").count().where("count > 1"))
@@ -120,8 +127,22 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 def _leader_pairs(members: DataFrame, candidates: DataFrame) -> DataFrame:
     """The leader is the commonest line of a bucket, which the others tend to be variants of."""
     counted = members.join(growing(candidates.select("node", "copies")), "node")
-    leaders = counted.groupBy("bucket").agg(F.max(F.struct("copies", "node"))["node"].alias("other"))
-    return members.join(growing(store(leaders)), "bucket").where("node != other")
+    commonest = F.max(F.struct("copies", "node"))["node"].alias("other")
+    leaders = counted.groupBy("bucket").agg(commonest)
+    led = members.join(growing(store(leaders)), "bucket").where("node != other")
+    return _distinct_pairs(led, "node", "other")
+
+
+def _distinct_pairs(pairs: DataFrame, *ends: str) -> DataFrame:
+    return pairs.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b")).distinct()
+
+
+def _with_ends(pairs: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Add a column of ``nodes`` for both ends of each pair, as ``<name>_a`` and ``<name>_b``."""
+    for end in "ab":
+        values = nodes.select(F.col("node").alias(end), F.col(name).alias(f"{name}_{end}"))
+        pairs = pairs.join(growing(values), end)
+    return pairs
 
 
 def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -130,53 +151,58 @@ def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _pairs_still_apart(
-    members: DataFrame, candidates: DataFrame, similarity: LineSimilarity
+    members: DataFrame, bitmaps: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """Pairs of one bucket and two components, unless their parities prove them too different.
+    """Pairs of one bucket and two components, unless their bitmaps prove them too different.
 
     Only lines outside a bucket's largest component look for partners.
     """
     sizes = members.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    unsettled = store(members.join(growing(store(mixed)), "bucket"))
-    parities = _parities(candidates.join(growing(unsettled), "node", "left_semi"), similarity)
-    unsettled = unsettled.join(growing(store(parities)), "node")
-
-    line = F.struct("node", "component", "size", "parity")
-    outside = F.col("component") != F.col("largest")
-    seeking = unsettled.where(outside).select("bucket", line.alias("a"))
-    sought = unsettled.select("bucket", outside.alias("seeks_too"), line.alias("b"))
-    a, b = F.col("a"), F.col("b")
-    once = ~F.col("seeks_too") | (a["component"] < b["component"])
-    differing = [a["parity"][word].bitwiseXOR(b["parity"][word]) for word in range(_PARITY_WORDS)]
-    slack = (1 - similarity.threshold) / (1 + similarity.threshold)
-    possible = sum(map(F.bit_count, differing)) <= F.ceil((a["size"] + b["size"]) * slack)
-    pairs = seeking.join(growing(sought), "bucket").where(once & possible)
-    return pairs.select(a["node"].alias("node"), b["node"].alias("other"))
-
-
-def _parities(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each shingle flips one bit, so two lines differ in at least as many shingles as bits."""
-    encoded = candidates.select("node", _units("line").alias("units"))
-    shingles = encoded.select("node", F.explode(similarity.shingle_set(F.col("units"))).alias("s"))
-    words = shingles.groupBy("node", F.pmod(F.hash("s"), F.lit(_PARITY_WORDS)).alias("word")).agg(
-        F.bit_xor(F.expr("shiftleft(1L, int(xxhash64(s) & 63))")).alias("bits"),
-        F.count("*").alias("size"),
+    unsettled = members.join(growing(store(mixed)), "bucket").join(growing(bitmaps), "node")
+    unsettled = store(unsettled.withColumn("seeks", F.col("component") != F.col("largest")))
+
+    def side(end: str) -> DataFrame:
+        names = {name: f"{name}_{end}" for name in ("component", "bitmap", "seeks")}
+        return unsettled.drop("largest").withColumnsRenamed({"node": end, **names})
+
+    once = F.expr("seeks_a AND (NOT seeks_b OR component_a < component_b)")
+    pairs = side("a").join(growing(side("b")), "bucket").where(once & _may_reach(similarity))
+    return _distinct_pairs(pairs, "a", "b")
+
+
+def _bitmaps(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's ``bitmap``: ``words`` with a bit set for each shingle, and its ``shingles``."""
+    side = range(_BITMAP_SIDE)
+    bit, column = F.expr("shiftleft(1L, int(hash >>> 58))"), F.expr(f"(hash >>> 16) % {len(side)}")
+    rows = _shingles_by_row(candidates.repartition("node"), ["node"], len(side), similarity).agg(
+        F.count("*").alias("shingles"),
+        *(F.bit_or(F.when(column == n, bit).otherwise(0)).alias(f"word_{n}") for n in side),
+    )
+    words = F.array(*(f"word_{n}" for n in side))
+    lines = rows.groupBy("node").agg(
+        F.sum("shingles").alias("shingles"),
+        F.map_from_entries(F.collect_list(F.struct("row", words))).alias("rows"),
     )
-    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits")
-    parity = F.array(*(F.zeroifnull(F.col("bits")[word]) for word in range(_PARITY_WORDS)))
-    lines = words.groupBy("node").agg(by_word, F.sum("size").alias("size"))
-    return lines.select("node", "size", parity.alias("parity"))
+    filled = F.concat(*(F.coalesce(F.col("rows")[row], F.lit([0] * len(side))) for row in side))
+    return lines.select("node", F.struct("shingles", filled.alias("words")).alias("bitmap"))
+
+
+def _may_reach(similarity: LineSimilarity) -> Column:
+    """Two lines differ in at least as many shingles as their bitmaps differ in bits."""
+    a, b = F.col("bitmap_a"), F.col("bitmap_b")
+    differing = [
+        F.bit_count(a["words"][n].bitwiseXOR(b["words"][n])) for n in range(_BITMAP_SIDE**2)
+    ]
+    slack = (1 - similarity.threshold) / (1 + similarity.threshold)
+    # Through ``let``, the long sum is generated as several methods that the JVM will compile.
+    return sum(differing) <= let((a["shingles"] + b["shingles"]) * slack, lambda n: F.ceil(n))
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other`` whose shingles themselves reach the threshold."""
-    pairs = pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
-    pairs = pairs.distinct()
-    for end in "ab":
-        texts = candidates.select(F.col("node").alias(end), F.col("line").alias(f"line_{end}"))
-        pairs = pairs.join(growing(texts), end)
+    """The pairs whose shingles themselves reach the threshold."""
+    pairs = _with_ends(pairs.select("a", "b"), candidates, "line")
 
     def reaches_threshold(sets: Column) -> Column:
         sizes = F.size(sets[0]) + F.size(sets[1])
