@@ -1,7 +1,7 @@
 """Distributed union-find over a table of links, in DataFrame operations alone.
 
-Each round hooks every node to its smallest neighbour, moves its other links up to the parents, and
-halves the paths to the roots (Liu and Tarjan, 2019). Rounds grow with the logarithm of a component's
+Each step hooks every node to its smallest neighbour, moves its other links up to the parents, and
+halves the paths to the roots (Liu and Tarjan, 2019). Steps grow with the logarithm of a component's
 size, the table never grows, and no component is ever gathered in one place.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rillforge.llm.frames import store_measured
 
+_LINKS_PER_FILE = 500_000
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """For links between two columns of nodes: each ``node`` with the smallest, its ``root``.
@@ -22,8 +24,9 @@ def find_roots(links: DataFrame) -> DataFrame:
     ends = [F.col(name) for name in links.columns]
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = links.where(F.col("node") != F.col("root"))
+    files = 1 + links.count() // _LINKS_PER_FILE
     while True:
-        links, measured = store_measured(_unite(links), moved=F.count_if("moved"))
+        links, measured = store_measured(_unite(links).coalesce(files), moved=F.count_if("moved"))
         links = links.drop("moved")
         if not measured["moved"]:
             return links
