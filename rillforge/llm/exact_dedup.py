@@ -147,9 +147,9 @@ def find_known(docs: DataFrame, index: DigestIndex, live: DataFrame) -> DataFram
     are compared, so a false hit costs a comparison and never a document.
     """
     hits = store(index.hits(_contents(docs)))
-    owners = _contents(live).join(hits, "digest", "left_semi")
+    owners = _contents(live).join(hits, "digest")
     owners = owners.groupBy("digest", "content").agg(id_of(F.min("key")).alias("keep_id"))
-    arriving = _contents(docs).join(hits, "digest", "left_semi")
+    arriving = _contents(docs).join(hits, "digest")
     known = arriving.join(growing(store(owners)), ["digest", "content"])
     return known.select(id_of(F.col("key")).alias("doc_id"), "keep_id")
 

@@ -19,6 +19,8 @@ NO_ID = 2**63 - 1
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a hot join key even where that costs the next operator a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Aggregates over shingles have more groups in a task than the fast map holds by default.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
 }
@@ -54,8 +56,18 @@ def growing(df: DataFrame) -> DataFrame:
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose key is no ``key`` of ``dropped``, and of repeated rows only one."""
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(growing(dropped.select("key")), "key", "left_anti")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    return select_documents(keyed, dropped, listed=False).select("row.*")
+
+
+def select_documents(keyed: DataFrame, keys: DataFrame, listed: bool) -> DataFrame:
+    """One row for each ``key`` that is, or is not, listed in ``keys``.
+
+    This is no semi or anti join, because Spark would move that below the key's projection, and
+    then hash a whole text again for every comparison of its sort.
+    """
+    marks = keys.select("key").distinct().withColumn("listed", F.lit(True))
+    marked = keyed.join(growing(marks), "key", "left")
+    return marked.where(F.isnotnull("listed") == listed).drop("listed").dropDuplicates(["key"])
 
 
 def uniform(*values: Column | str) -> Column:

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from rillforge.llm.arrays import Texts, Words, combined_hash, run_starts
 from rillforge.llm.components import find_roots
-from rillforge.llm.frames import KEY_TYPE, document_key, growing, id_of, store, without_documents
+from rillforge.llm.frames import (
+    KEY_TYPE,
+    document_key,
+    growing,
+    id_of,
+    select_documents,
+    store,
+    without_documents,
+)
 from rillforge.llm.lsh_forest import Forest
 from rillforge.llm.tasks import Batches, Columns, map_groups, map_texts
 
@@ -136,7 +144,7 @@ def _compare_blocks(keyed: DataFrame, seats: DataFrame, similarity: Similarity)
         linked, anchors = np.flatnonzero(links), _anchors(len(seated), ends, partners)
         yield seated["key"].take(linked), seated["key"].take(anchors[linked]), links[linked]
 
-    candidates = keyed.join(growing(seats), "key", "left_semi").dropDuplicates(["key"])
+    candidates = select_documents(keyed, seats, listed=True)
     pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     seated = candidates.join(growing(seats), "key").withColumns(pair)
     return map_groups(seated, [*pair], compare, f"key {KEY_TYPE}, anchor {KEY_TYPE}, links bigint")
