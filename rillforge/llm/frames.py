@@ -7,9 +7,7 @@ that return the caller's rows carry them as one struct, so extra columns may hav
 
 from __future__ import annotations
 
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rillforge.sources.scratch import materialize
@@ -91,11 +89,12 @@ def store(df: DataFrame) -> DataFrame:
             settings.set(name, value)
 
 
-def store_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`store`, also returning aggregates that are taken while the rows are written."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return store(df.observe(observation, *named)), observation.get
+def store_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """Like :func:`store`, also returning some aggregates of the stored rows."""
+    # An Observation would spare this scan, but in Spark 4.1 it leaves the session unserializable,
+    # and then any newly fitted MLlib classifier of the same session fails to score.
+    stored = store(df)
+    return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first()
 
 
 def bounded_sample(df: DataFrame, draw: Column, size: int, rows: int) -> DataFrame:

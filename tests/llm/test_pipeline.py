@@ -3,10 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rillforge.llm.frames import store
+from rillforge.llm.frames import store, store_measured
 from rillforge.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from rillforge.ml.models import fit_model
+from rillforge.ml.specs import LOGISTIC, Features, ModelSpec
 from rillforge.sources.tables import literal_table
 from tests.llm.corpus import documents, edited, keeps_extra_columns, prose
 
@@ -59,3 +62,10 @@ def test_each_stage_removes_its_faults_and_nothing_else(spark, corpus_dir, passa
 
 def test_an_empty_corpus_runs_through(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir).collect() == []
+
+
+def test_models_of_the_same_session_still_score_after_a_corpus_step(spark):
+    store_measured(spark.range(3), rows=F.count("*"))
+    rows = spark.range(20).selectExpr("id AS x", "id % 2 AS y")
+    model = fit_model(rows, ModelSpec("odd", LOGISTIC, Features(numeric=("x",)), "y"))
+    assert len(model.predict(rows).collect()) == 20
