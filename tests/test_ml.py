@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rillforge.errors import (
     InvalidArgument,
@@ -28,6 +29,7 @@ from rillforge.ml.specs import (
     K_MEANS,
     LEAST_SQUARES,
     LOGISTIC,
+    REGRESSION_FOREST,
     Features,
     ModelSpec,
 )
@@ -124,6 +126,15 @@ def test_least_squares_takes_as_many_jobs_at_any_width(spark):
     assert 0 < jobs(5) == jobs(5_000)
 
 
+def test_a_forest_encodes_its_rows_once(spark):
+    visits = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: visits.add(1) or x, "bigint").asNondeterministic()
+    rows = spark.range(50).selectExpr("'a' AS kind", "id AS x", "id AS y")
+    spec = ModelSpec("forest", REGRESSION_FOREST, LINE.features, "y")
+    fit_model(rows.withColumn("x", counted("x")), spec, fit_encoder(rows, spec.features))
+    assert visits.value == 50
+
+
 def test_too_few_distinct_rows_still_give_every_segment(spark):
     rows = literal_table(spark, [("a", 1.0)] * 3 + [("a", 2.0)] * 2, "kind string, x double")
     centers = compare_segment_counts(rows, ModelSpec("few", K_MEANS, LINE.features), [4])
