@@ -35,28 +35,25 @@ from rillforge.llm.tasks import Batches, Columns, map_groups
 
 # A home stands for this many bytes of one document, and no passage has more windows.
 REGION = 4_096
-# The home of anchors in so many documents that their passages would swamp a shard.
-CROWDED = 0
 
 _PIECE = 16 * REGION
 _LOT_BYTES = 2**23
 _LOTS_PER_CORE = 4
 _BLOCK_BYTES = 2**17
-_SIGHTING = np.dtype([("anchor", "<u4"), ("home", "<u4"), ("documents", "<u2")])
+_SIGHTING = np.dtype([("anchor", "<u4"), ("home", "<u4"), ("documents", "u1")])
 _ANSWER = np.dtype([("anchor", "<i8"), ("home", "<u4")])
 
 
-def shared_passages(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+def shared_passages(texts: DataFrame, length: int) -> DataFrame:
     """Passages (``key``, ``start``, ``home``, ``data``) that hold every window which may repeat.
 
-    ``texts`` has a document ``key`` and binary ``data``. An anchor in more than ``crowd`` documents
-    has the home ``CROWDED``, and its passages are kept short so that most of them are identical.
+    ``texts`` has a document ``key`` and binary ``data``.
     """
     size = F.length("data")
     texts = texts.where(size >= length)
     total = texts.agg(F.sum(size)).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    router = _Router(length, crowd, lots=max(_LOTS_PER_CORE * cores, -(-total // _LOT_BYTES)))
+    router = _Router(length, lots=max(_LOTS_PER_CORE * cores, -(-total // _LOT_BYTES)))
 
     start = F.explode(F.sequence(F.lit(0), size - length, F.lit(_PIECE)))
     pieces = texts.withColumn("start", start).select(
@@ -97,16 +94,15 @@ class _Router:
     """The three steps. An anchor has 32 bits below its bucket, and there are as many as lots."""
 
     length: int
-    crowd: int
     lots: int
 
     def report(self, lot: tuple, batches: Batches) -> Iterator[Columns]:
-        """A lot's anchors, each with its number of documents and the lowest hash of its regions."""
+        """A lot's anchors: whether in one document or more, and their lowest region hash."""
         seen = []
         for runs in (runs for batch in batches for runs in self._runs(batch)):
             ids = runs.pieces["key"].field("id").to_numpy()[runs.rows].astype(np.uint64)
             regions = mix(ids * GOLDEN + (runs.document_starts // REGION).astype(np.uint64))
-            seen.append((runs.anchors, ids, np.maximum(regions.astype(np.uint32), CROWDED + 1)))
+            seen.append((runs.anchors, ids, regions.astype(np.uint32)))
         anchors, ids, homes = map(np.concatenate, zip(*seen, strict=True))
         order = np.argsort(anchors, kind="stable")
         anchors, ids, homes = anchors[order], ids[order], homes[order]
@@ -115,7 +111,7 @@ class _Router:
         documents = np.diff(np.searchsorted(visits, firsts), append=len(visits))
         sightings = np.empty(len(firsts), _SIGHTING)
         sightings["anchor"], sightings["home"] = anchors[firsts], np.minimum.reduceat(homes, firsts)
-        sightings["documents"] = np.minimum(documents, 2**16 - 1)
+        sightings["documents"] = np.minimum(documents, 2)
         buckets, packed = _pack(anchors[firsts] >> 32, sightings)
         yield buckets, np.full(len(buckets), *lot), packed
 
@@ -128,7 +124,6 @@ class _Router:
         documents = np.bincount(numbers, sightings["documents"])
         homes = np.full(len(distinct), 2**32 - 1, np.uint32)
         np.minimum.at(homes, numbers, np.ascontiguousarray(sightings["home"]))
-        homes[documents > self.crowd] = CROWDED
 
         shared = np.flatnonzero((documents > 1)[numbers])
         answers = np.empty(len(shared), _ANSWER)
@@ -151,8 +146,7 @@ class _Router:
     def _passages(self, runs: _Runs, anchors: np.ndarray, homes: np.ndarray) -> Columns:
         places = np.minimum(np.searchsorted(anchors, runs.anchors), len(anchors) - 1)
         homes = np.where(anchors[places] == runs.anchors, homes[places].astype(np.int64), -1)
-        apart = np.cumsum(homes == CROWDED)
-        firsts = run_starts(runs.rows, runs.document_starts // REGION, homes, apart)
+        firsts = run_starts(runs.rows, runs.document_starts // REGION, homes)
         lasts = np.append(firsts[1:], len(homes)) - 1
         firsts, lasts = firsts[homes[firsts] >= 0], lasts[homes[firsts] >= 0]
         sizes = runs.stops[lasts] - runs.starts[firsts] + self.length - 1

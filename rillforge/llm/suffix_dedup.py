@@ -2,8 +2,9 @@
 
 The passages that may repeat are dealt into shards so that equal strings meet, and identical ones
 are sorted only once. In a shard's suffix array, the occurrences of a string are neighbours with a
-long enough common prefix, and all but those of the earliest document are marked. Passages around
-an anchor too common for any one shard are settled exactly by grouping their strings instead.
+long enough common prefix, and all but those of the earliest document are marked. Passages that
+would overfill one shard are spread over several, and the strings that each of those leaves unmarked
+are then reconciled by grouping them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from rillforge.llm.arrays import Texts, run_starts
 from rillforge.llm.frames import document_key, growing, store, store_measured, text_or_empty
 from rillforge.llm.induced_sort import MAX_PREFIX, sorted_suffixes
-from rillforge.llm.shared_passages import CROWDED, shared_passages
+from rillforge.llm.shared_passages import shared_passages
 from rillforge.llm.spill import GrowingArray, Workspace
 from rillforge.llm.tasks import Batches, Columns, map_groups
 from rillforge.sources import storage
@@ -28,7 +29,9 @@ from rillforge.sources.scratch import shared_folder
 # Ends each passage in a shard, so that no run of one symbol is longer than a passage.
 _SEPARATOR = b"\xff"
 _SHARDS_PER_CORE = 4
-_SPANS = "passage bigint, offset bigint, size bigint"
+# The passages of one home stay together unless they would fill more shards than this.
+_MAX_OVERFILL = 2
+_SPANS = "passage bigint, offset bigint, size bigint, repeated boolean"
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,6 @@ class Sharding:
     """
 
     shard_bytes: int = 2**22
-    crowd: int = 1_000
     memory_tuples: int = 2**20
     spill_dir: str | None = None
 
@@ -71,16 +73,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, sharding: Sharding = Shard
 def _repeated_spans(texts: DataFrame, length: int, sharding: Sharding) -> DataFrame:
     """Spans (``key``, ``start``, ``end``) that cover the repeated bytes, and may overlap."""
     digest = F.unhex(F.sha2("data", 256)).alias("digest")
-    occurrences = store(shared_passages(texts, length, sharding.crowd))
+    occurrences = store(shared_passages(texts, length))
     passages, measured = store_measured(
         occurrences.groupBy("home", "data")
         .agg(F.min("key.id").alias("first_id"))
         .select("*", digest, F.monotonically_increasing_id().alias("passage")),
-        bytes=F.sum(F.when(F.col("home") != CROWDED, F.length("data"))),
+        bytes=F.zeroifnull(F.sum(F.length("data"))),
     )
-    crowded = F.col("home") == CROWDED
-    repeats = store(_by_suffix_array(passages.where(~crowded), measured["bytes"], length, sharding))
-    repeats = repeats.unionByName(store(_by_grouping(passages.where(crowded), length)))
+    repeats = _repeats_within(passages, measured["bytes"], length, sharding)
 
     placed = occurrences.select("key", "start", F.length("data").alias("whole"), digest).join(
         growing(passages.select("digest", "passage", "first_id")), "digest"
@@ -92,27 +92,36 @@ def _repeated_spans(texts: DataFrame, length: int, sharding: Sharding) -> DataFr
     return entirely.unionByName(partly).withColumn("end", F.col("start") + F.col("size"))
 
 
-def _by_suffix_array(
-    passages: DataFrame, total_bytes: int | None, length: int, sharding: Sharding
+def _repeats_within(
+    passages: DataFrame, total_bytes: int, length: int, sharding: Sharding
 ) -> DataFrame:
+    """Spans of each distinct passage whose strings are also in that of an earlier document."""
     spark = passages.sparkSession
     folder = sharding.spill_dir or _mounted_shared_folder(spark)
     workspace = Workspace(folder, sharding.memory_tuples)
     at_least = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
-    count = max(at_least, -(-(total_bytes or 0) // sharding.shard_bytes))
-    shards = passages.select(
-        F.pmod(F.hash("home"), F.lit(count)).alias("shard"),
+    count = max(at_least, -(-total_bytes // sharding.shard_bytes))
+
+    filled = F.ceil(F.sum(F.length("data")) / max(total_bytes / count, 1)).alias("shards")
+    hot = store(passages.groupBy("home").agg(filled).where(F.col("shards") > _MAX_OVERFILL))
+    salt = F.zeroifnull(F.pmod(F.xxhash64("passage"), F.col("shards")))
+    shards = passages.join(hot, "home", "left").select(
+        F.pmod(F.hash("home") + salt, F.lit(count)).cast("int").alias("shard"),
+        F.isnotnull("shards").alias("spread"),
         "passage",
         "first_id",
         F.concat("data", F.lit(_SEPARATOR)).alias("data"),
     )
-    return map_groups(
-        shards,
-        ["shard"],
-        lambda _, batches: _Shard(batches, workspace).repeats(length),
-        _SPANS,
-        partitions=count,
-    )
+
+    def sort(_: tuple, batches: Batches) -> Iterator[Columns]:
+        return _Shard(batches, workspace).spans(length)
+
+    spans = store(map_groups(shards, ["shard"], sort, _SPANS, partitions=count))
+    repeats = spans.where("repeated").drop("repeated")
+    if hot.isEmpty():
+        return repeats
+    unmarked = passages.join(hot, "home").join(growing(spans.where("NOT repeated")), "passage")
+    return repeats.unionByName(store(_reconciled(store(unmarked), length)))
 
 
 def _mounted_shared_folder(spark: SparkSession) -> str | None:
@@ -127,6 +136,7 @@ class _Shard:
         self.workspace = workspace
         text, rows = GrowingArray(workspace, np.uint8), GrowingArray(workspace, np.int32)
         bounds, passages, first_ids = (GrowingArray(workspace, np.int64) for _ in range(3))
+        spread = GrowingArray(workspace, bool)
         bounds.extend(np.array([0]))
         for batch in batches:
             texts = Texts.of(batch["data"])
@@ -136,16 +146,26 @@ class _Shard:
             text.extend(texts.data)
             passages.extend(batch["passage"].to_numpy())
             first_ids.extend(batch["first_id"].to_numpy())
+            spread.extend(np.asarray(batch["spread"]))
         self.text, self.rows, self.bounds = text.finish(), rows.finish(), bounds.finish()
         self.passages, self.first_ids = passages.finish(), first_ids.finish()
+        self.spread = spread.finish()
 
-    def repeats(self, length: int) -> Iterator[Columns]:
-        """Spans of each passage whose strings are also in a passage of an earlier document."""
+    def spans(self, length: int) -> Iterator[Columns]:
+        """Spans whose strings all repeat earlier ones here; of spread passages, the rest too."""
         repeated = self._mark_repeated(length)
         for part in self.workspace.slices(len(repeated)):
-            edges = np.flatnonzero(np.diff(repeated[part], prepend=False, append=False))
-            starts, sizes = part.start + edges[::2], edges[1::2] - edges[::2] + length - 1
-            yield self.passages[self.rows[starts]], starts - self.bounds[self.rows[starts]], sizes
+            unmarked = self.spread[self.rows[part]] & ~repeated[part]
+            unmarked[unmarked] = self._is_whole(part.start + np.flatnonzero(unmarked), length)
+            for verdict, chosen in ((True, repeated[part]), (False, unmarked)):
+                edges = np.flatnonzero(np.diff(chosen, prepend=False, append=False))
+                starts, sizes = part.start + edges[::2], edges[1::2] - edges[::2] + length - 1
+                rows, verdicts = self.rows[starts], np.full(len(starts), verdict)
+                yield self.passages[rows], starts - self.bounds[rows], sizes, verdicts
+
+    def _is_whole(self, positions: np.ndarray, length: int) -> np.ndarray:
+        """Whether the string at each position ends within its own passage."""
+        return positions + length < self.bounds.take(self.rows[positions] + 1)
 
     def _mark_repeated(self, length: int) -> np.ndarray:
         repeated = self.workspace.array(len(self.text), bool)
@@ -157,9 +177,9 @@ class _Shard:
             last_group = groups[-1]
             in_company = np.flatnonzero(~opens | np.append(~opens[1:], True))
             groups, positions = groups[in_company], positions[in_company]
-            rows = self.rows[positions]
-            whole = positions + length < self.bounds.take(rows + 1)
-            groups, positions, ids = groups[whole], positions[whole], self.first_ids[rows[whole]]
+            whole = self._is_whole(positions, length)
+            groups, positions = groups[whole], positions[whole]
+            ids = self.first_ids[self.rows[positions]]
 
             starts = run_starts(groups)
             sizes = np.diff(starts, append=len(groups))
@@ -169,10 +189,10 @@ class _Shard:
         return repeated
 
 
-def _by_grouping(passages: DataFrame, length: int) -> DataFrame:
-    """Settle crowded passages string by string, where tasks combine the copies of a hot one."""
-    offset = F.explode(F.sequence(F.lit(0), F.length("data") - length))
-    strings = passages.withColumn("offset", offset).select(
+def _reconciled(unmarked: DataFrame, length: int) -> DataFrame:
+    """The strings that came first in their shard, but not in all. Each shard has a string once."""
+    offset = F.explode(F.sequence("offset", F.col("offset") + F.col("size") - length))
+    strings = unmarked.withColumn("offset", offset).select(
         "passage",
         "first_id",
         "offset",

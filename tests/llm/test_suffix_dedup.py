@@ -62,7 +62,8 @@ def test_sorting_takes_far_less_memory_than_the_suffix_array(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("length", "sharding"), [(50, Sharding(memory_tuples=900)), (13, Sharding(crowd=5))]
+    ("length", "sharding"),
+    [(50, Sharding(memory_tuples=900)), (13, Sharding(shard_bytes=3_000))],
 )
 def test_awkward_rows_lose_what_earlier_ones_have(docs, rows, length, sharding):
     result = remove_repeats(docs, length, sharding).collect()
