@@ -116,7 +116,7 @@ def _repeats_within(
     def sort(_: tuple, batches: Batches) -> Iterator[Columns]:
         return _Shard(batches, workspace).spans(length)
 
-    spans = store(map_groups(shards, ["shard"], sort, _SPANS, partitions=count))
+    spans = store(map_groups(shards, ["shard"], sort, _SPANS, groups=count))
     repeats = spans.where("repeated").drop("repeated")
     if hot.isEmpty():
         return repeats

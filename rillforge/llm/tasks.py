@@ -72,11 +72,11 @@ def map_groups(
     compute: Callable[[tuple, Batches], Iterable[Columns]],
     ddl: str,
     order_by: Sequence[Column | str] = (),
-    partitions: int | None = None,
+    groups: int | None = None,
 ) -> DataFrame:
     """Like :func:`map_batches` for each group of integer ``keys``, whose rows stream by in order.
 
-    With ``partitions``, there is one key, counting from 0, and each group gets a task of its own.
+    If the key numbers so many ``groups`` from 0, they are dealt to the tasks in turn.
     """
 
     def pieces(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -89,5 +89,6 @@ def map_groups(
         for key, group in itertools.groupby(pieces(batches), itemgetter(0)):
             yield from compute(key, map(itemgetter(1), group))
 
-    dealt = df.repartitionById(partitions, *keys) if partitions else df.repartition(*keys)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionById(min(groups, tasks), *keys) if groups else df.repartition(*keys)
     return map_batches(dealt.sortWithinPartitions(*keys, *order_by), by_group, ddl)
