@@ -5,7 +5,8 @@ collapsed first. An LSH forest proposes candidates among the rest, and their n-g
 exactly. Pairs are never listed: candidates are packed into bounded blocks, a task compares two
 blocks, and it reports each text's number of links and one link that keeps its class connected.
 A text travels only to the blocks that hold one of its candidates, so sparse neighbourhoods stay
-cheap and a huge one is spread over many tasks.
+cheap and a huge one is spread over many tasks. A crowd that merely shares a template is dissolved
+beforehand, by counting the n-grams that each of its texts has to itself.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillforge.llm.arrays import Texts, Words, combined_hash, run_starts
+from rillforge.llm.arrays import Texts, Words, combined_hash, offsets_of, run_starts
 from rillforge.llm.components import find_roots
 from rillforge.llm.frames import (
     KEY_TYPE,
@@ -80,8 +81,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     signed = sketches.select("key", "signature").join(growing(texts), "key", "left_semi")
     buckets = similarity.forest.buckets(signed, similarity.threshold, similarity.recall)
-    seats = _seats(buckets, texts, similarity.block_words)
-    links = store(_compare_blocks(keyed, seats, similarity))
+    heads = buckets.groupBy("bucket").agg(F.min("key").alias("head"), F.count("*").alias("size"))
+    members = store(buckets.join(growing(store(heads.where("size > 1"))), "bucket"))
+    candidates = store(select_documents(keyed, members, listed=True))
+    seats = _seats(_without_loners(members, candidates, similarity), texts, similarity.block_words)
+    links = store(_compare_blocks(candidates, seats, similarity))
 
     roots = find_roots(links.select("key", "anchor")).withColumnRenamed("node", "key")
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
@@ -108,13 +112,37 @@ def _sketch(texts: Texts, similarity: Similarity) -> pa.Array:
     return pa.StructArray.from_arrays(list(map(pa.array, fields)), ["digest", "words", "signature"])
 
 
-def _seats(buckets: DataFrame, texts: DataFrame, block_words: int) -> DataFrame:
+def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of crowded buckets the texts that provably have no link in any of them.
+
+    A link needs the threshold's share of a text's n-grams to be in another text of the crowds.
+    """
+    crowded = F.col("size") * _MIN_WORDS > similarity.block_words
+    if members.where(crowded).isEmpty():
+        return members
+
+    def hashed(texts: Texts) -> pa.Array:
+        words = Words.of(texts)
+        columns, counts = words.shingles(words.hashes(), similarity.shingle_words)
+        return pa.ListArray.from_arrays(offsets_of(counts), combined_hash(columns).view(np.int64))
+
+    crowd = select_documents(candidates, members.where(crowded), listed=True)
+    crowd = crowd.select("key", map_texts(F.col("text"), hashed, "array<bigint>").alias("grams"))
+    holder = F.struct("key", F.size("grams").alias("grams")).alias("holder")
+    grams = crowd.select(holder, F.explode(F.array_distinct("grams")).alias("gram"))
+    holders = grams.groupBy("gram").agg(F.min("holder").alias("holder"), F.count("*").alias("n"))
+    private = holders.where("n = 1").groupBy("holder.key", "holder.grams").count()
+    shared = (F.col("grams") - F.col("count")) / F.col("grams")
+    loners = store(private.where(shared < similarity.threshold).select("key"))
+    staying = members.where(crowded).join(loners, "key", "left_anti")
+    return staying.unionByName(members.where(~crowded))
+
+
+def _seats(members: DataFrame, texts: DataFrame, block_words: int) -> DataFrame:
     """Each candidate with its own ``block``, once for every ``other`` block it has a candidate in.
 
     Texts share a block if the smallest key in their buckets is the same, until it is full.
     """
-    heads = buckets.groupBy("bucket").agg(F.min("key").alias("head"), F.count("*").alias("size"))
-    members = buckets.join(growing(store(heads.where("size > 1"))), "bucket")
     followers = store(
         members.groupBy("key")
         .agg(F.min("head").alias("leader"), F.collect_list("bucket").alias("buckets"))
@@ -130,7 +158,7 @@ def _seats(buckets: DataFrame, texts: DataFrame, block_words: int) -> DataFrame:
     return store(placed.join(growing(present), "bucket").drop("bucket").distinct())
 
 
-def _compare_blocks(keyed: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare_blocks(candidates: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked text of each pair of blocks: its ``links`` there, and a connected ``anchor``."""
 
     def compare(blocks: tuple, batches: Batches) -> Iterator[Columns]:
@@ -144,7 +172,6 @@ def _compare_blocks(keyed: DataFrame, seats: DataFrame, similarity: Similarity)
         linked, anchors = np.flatnonzero(links), _anchors(len(seated), ends, partners)
         yield seated["key"].take(linked), seated["key"].take(anchors[linked]), links[linked]
 
-    candidates = select_documents(keyed, seats, listed=True)
     pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     seated = candidates.join(growing(seats), "key").withColumns(pair)
     return map_groups(seated, [*pair], compare, f"key {KEY_TYPE}, anchor {KEY_TYPE}, links bigint")

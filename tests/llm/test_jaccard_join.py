@@ -2,16 +2,18 @@
 
 import itertools
 import math
+import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from rillforge.llm import queries
+from rillforge.llm import jaccard_join, queries
 from rillforge.llm.jaccard_join import Similarity, link_documents
 from rillforge.llm.lsh_forest import Forest
 from rillforge.llm.tables import DOCUMENTS
-from tests.llm.corpus import components, in_order, rank
+from tests.llm.corpus import components, documents, edited, in_order, numbered, prose, rank
 
 
 def by_all_pairs(rows):
@@ -34,6 +36,18 @@ def test_classes_and_links_are_exact_when_a_group_spans_many_blocks(docs, rows):
     assert in_order(linked.collect()) == in_order(by_all_pairs(rows))
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared(spark, monkeypatch):
+    rng = random.Random(12)
+    template = prose(rng, 78)
+    texts = [f"{template} {prose(rng, 26)}" for _ in range(300)]
+    rows = numbered([*texts, edited(rng, texts[0], 1)])
+    compare = mock.Mock(wraps=jaccard_join._compare_blocks)
+    monkeypatch.setattr(jaccard_join, "_compare_blocks", compare)
+    linked = link_documents(documents(spark, rows), Similarity(block_words=600))
+    assert in_order(linked.collect()) == in_order(by_all_pairs(rows))
+    assert compare.call_args.args[1].count() < 30
+
+
 def test_an_empty_table_has_no_classes(no_docs):
     assert link_documents(no_docs).collect() == []
 
