@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillforge.errors import NotEnoughRows, TooManyCategories
-from rillforge.functions.values import all_finite
+from rillforge.functions.values import all_finite, column
 from rillforge.ml.least_squares import fit_least_squares
 from rillforge.ml.specs import LEAST_SQUARES, Features, ModelSpec, Task
 from rillforge.session import cached, map_concurrently
@@ -162,21 +162,33 @@ def fit_model(rows: DataFrame, spec: ModelSpec, encoder: PipelineModel | None =
         declare_classes = spec.algorithm.is_forest and spec.task is Task.CLASSIFICATION
         metadata = _TWO_CLASSES if declare_classes else None
         columns.append(F.col(spec.label).cast("double").alias("label", metadata=metadata))
-    training = rows.where(spec.is_usable()).select(*columns)
+    usable = rows.where(spec.is_usable())
+    training = usable.select(*columns)
     encoder = encoder or fit_encoder(training, spec.features)
     if spec.algorithm == LEAST_SQUARES and len(spec.features.categorical) <= 1:
         encoding = Model(spec, encoder)
         levels = [level for name, level in encoding.slots() if name in spec.features.categorical]
         estimator = fit_least_squares(training, spec.features, levels, encoding.scaling()[0])
     elif spec.algorithm.is_forest:
+        dealt = _dealt_by_content(usable).select(*columns)
         # A forest reads its input three times before it keeps a copy of its own.
-        with cached(encoder.transform(training).select("features", "label")) as encoded:
+        with cached(encoder.transform(dealt).select("features", "label")) as encoded:
             estimator = spec.new_estimator().fit(encoded)
     else:
         estimator = spec.new_estimator().fit(encoder.transform(training))
     return Model(spec, PipelineModel([*encoder.stages, estimator]))
 
 
+def _dealt_by_content(rows: DataFrame) -> DataFrame:
+    """Partition and order rows by a hash of all their columns, keys included.
+
+    Bootstrap samples follow the positions of rows, which now owe nothing to files or cores.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = rows.withColumn("_hash", F.xxhash64(*map(column, rows.columns)))
+    return hashed.repartition(tasks, "_hash").sortWithinPartitions("_hash")
+
+
 def fit_models(rows: DataFrame, specs: Sequence[ModelSpec]) -> list[Model]:
     """Fit several models on the same rows, side by side."""
     return map_concurrently(rows.sparkSession, lambda spec: fit_model(rows, spec), specs)

@@ -59,7 +59,7 @@ def train_forests(
     schema = NUMBERED_OBSERVATION if has_row_no else OBSERVATION
     rows = read_batches(spark, batch_folder, BATCH_PREFIX, schema)
     key = ["row_no"] if has_row_no else rows.columns
-    dealt = materialize(deal_parts(rows, key).drop("file_name"))
+    dealt = materialize(deal_parts(rows, key))
     part_rows = dict(sorted(dealt.groupBy("part_no").count().collect()))
     log.info("Rows in each part of %s: %s", batch_folder, part_rows)
     if sum(part_rows.values()) < MIN_ROWS:
@@ -68,7 +68,7 @@ def train_forests(
     forests = fit_forests(dealt)
     store = ModelStore(spark, model_folder)
     store.save(store.next_version(), forests)
-    return predict_all(_usable(dealt), forests)
+    return predict_all(_usable(dealt).drop("file_name"), forests)
 
 
 def predict_all(rows: DataFrame, forests: Sequence[Model]) -> DataFrame:

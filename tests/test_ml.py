@@ -135,6 +135,13 @@ def test_a_forest_encodes_its_rows_once(spark):
     assert visits.value == 50
 
 
+def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark):
+    spec = ModelSpec("forest", REGRESSION_FOREST, Features(numeric=("x",), scaled=False), "y")
+    rows = spark.range(200).selectExpr("id AS x", "hash(id) % 100 AS y")
+    one, many = (fit_model(rows.repartition(files), spec).predict(rows) for files in (1, 7))
+    assert_same_rows(one, tuples(many))
+
+
 def test_too_few_distinct_rows_still_give_every_segment(spark):
     rows = literal_table(spark, [("a", 1.0)] * 3 + [("a", 2.0)] * 2, "kind string, x double")
     centers = compare_segment_counts(rows, ModelSpec("few", K_MEANS, LINE.features), [4])
