@@ -99,4 +99,8 @@ def store_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
 
 def bounded_sample(df: DataFrame, draw: Column, size: int, rows: int) -> DataFrame:
     """At most ``size`` of a table's ``rows`` rows: those with the lowest uniform ``draw``."""
-    return df.where(draw < 2 * size / max(rows, 1)).orderBy(draw).limit(size)
+    likely = df.where(draw < 2 * size / max(rows, 1))
+    # Repeated rows share a draw, so a table of little else may have no low one.
+    if rows > 2 * size and not likely.isEmpty():
+        df = likely
+    return df.orderBy(draw).limit(size)

@@ -48,6 +48,11 @@ def test_awkward_rows_all_get_a_score(docs, rows):
     assert {row.score for row in scores if row.doc_id in blank} == {0}
 
 
+def test_a_corpus_of_one_repeated_row_is_good(spark):
+    docs = documents(spark, [(1, "The same words.", "web")] * 400)
+    assert score_quality(docs, docs, sample_rows=1).where("score >= 0.7").count() == 400
+
+
 def test_without_trusted_texts_only_blank_ones_are_rejected(spark, no_docs):
     docs = documents(spark, numbered(["some words", None, " "]))
     assert in_order(score_quality(docs, no_docs).collect()) == [(0, 1.0), (1, 0.0), (2, 0.0)]
