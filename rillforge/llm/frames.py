@@ -38,7 +38,8 @@ def lower_ascii(text: Column) -> Column:
 def document_key() -> Column:
     """Identifies and orders documents: by id, a null id last, then by a hash of the text."""
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
-    return F.struct(doc_id.alias("id"), F.hash(text_or_empty()).alias("tag"))
+    # With exactly the type of a stored key, a join needs no cast and its partitioning is reused.
+    return F.struct(doc_id, F.hash(text_or_empty())).cast(KEY_TYPE)
 
 
 def id_of(key: Column) -> Column:

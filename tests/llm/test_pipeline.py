@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rillforge.llm.frames import store, store_measured
+from rillforge.llm.frames import document_key, store, store_measured, without_documents
 from rillforge.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from rillforge.ml.models import fit_model
 from rillforge.ml.specs import LOGISTIC, Features, ModelSpec
@@ -69,3 +69,9 @@ def test_models_of_the_same_session_still_score_after_a_corpus_step(spark):
     rows = spark.range(20).selectExpr("id AS x", "id % 2 AS y")
     model = fit_model(rows, ModelSpec("odd", LOGISTIC, Features(numeric=("x",)), "y"))
     assert len(model.predict(rows).collect()) == 20
+
+
+def test_dropping_documents_shuffles_their_texts_once(docs, capsys):
+    without_documents(docs, store(docs.select(document_key().alias("key")))).explain()
+    # The other exchange is that of the keys.
+    assert capsys.readouterr().out.count("Exchange") == 2
