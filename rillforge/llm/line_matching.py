@@ -70,8 +70,9 @@ def line_components(
     """
     signed = store(_bands(lines, similarity).withColumn("node", F.monotonically_increasing_id()))
     members = store(_shared_buckets(signed))
-    candidates = store(with_text(signed.drop("bands").join(growing(members), "node", "left_semi")))
-    bitmaps = store(_bitmaps(candidates, similarity))
+    candidates = store(with_text(signed.join(growing(members), "node", "left_semi")))
+    bands = growing(candidates.select("node", "bands"))
+    bitmaps = store(_bitmaps(candidates, similarity).join(bands, "node"))
 
     led = _with_ends(_leader_pairs(members, candidates), bitmaps, "bitmap")
     roots = find_roots(_verified(led.where(_may_reach(similarity)), candidates, similarity))
@@ -155,7 +156,8 @@ def _pairs_still_apart(
 ) -> DataFrame:
     """Pairs of one bucket and two components, unless their bitmaps prove them too different.
 
-    Only lines outside a bucket's largest component look for partners.
+    Only lines outside a bucket's largest component look for partners, and a pair is only looked at
+    in the first bucket that it shares.
     """
     sizes = members.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
@@ -164,10 +166,15 @@ def _pairs_still_apart(
     unsettled = store(unsettled.withColumn("seeks", F.col("component") != F.col("largest")))
 
     def side(end: str) -> DataFrame:
-        names = {name: f"{name}_{end}" for name in ("component", "bitmap", "seeks")}
+        names = {name: f"{name}_{end}" for name in ("component", "bands", "bitmap", "seeks")}
         return unsettled.drop("largest").withColumnsRenamed({"node": end, **names})
 
-    once = F.expr("seeks_a AND (NOT seeks_b OR component_a < component_b)")
+    bands = range(similarity.bands)
+    shared = (f"if(bands_a[{n}] = bands_b[{n}], bands_a[{n}], NULL)" for n in bands)
+    once = F.expr(
+        "seeks_a AND (NOT seeks_b OR component_a < component_b) "
+        f"AND bucket = coalesce({', '.join(shared)})"
+    )
     pairs = side("a").join(growing(side("b")), "bucket").where(once & _may_reach(similarity))
     return _distinct_pairs(pairs, "a", "b")
 
