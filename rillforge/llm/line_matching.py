@@ -51,10 +51,9 @@ class LineSimilarity:
     def shingle(self, units: Column, start: Column) -> Column:
         return F.substring(units, start, 2 * self.shingle_chars)
 
-    def shingle_set(self, units: Column) -> Column:
+    def shingles(self, units: Column) -> Column:
         # As strings, the shingles go through hash sets; binaries would be compared one by one.
-        shingles = F.transform(self.starts(units), lambda i: self.shingle(units, i).cast("string"))
-        return F.array_distinct(shingles)
+        return F.transform(self.starts(units), lambda at: self.shingle(units, at).cast("string"))
 
 
 def fingerprint(line: Column) -> dict[str, Column]:
@@ -211,11 +210,16 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarit
     """The pairs whose shingles themselves reach the threshold."""
     pairs = _with_ends(pairs.select("a", "b"), candidates, "line")
 
-    def reaches_threshold(sets: Column) -> Column:
-        sizes = F.size(sets[0]) + F.size(sets[1])
-        common = F.array(F.size(F.array_intersect(sets[0], sets[1])))
-        return F.exists(common, lambda size: size / (sizes - size) >= similarity.threshold)
+    def reaches_threshold(shingles: Column) -> Column:
+        def with_common(common: Column) -> Column:
+            def reached(a: Column, b: Column) -> Column:
+                return common / (F.size(a) + F.size(b) - common) >= similarity.threshold
 
-    # Each one-element array binds a costly value to a variable, so that it is computed once.
-    sets = F.transform(F.array(_units("line_a"), _units("line_b")), similarity.shingle_set)
-    return store(pairs.where(F.exists(F.array(sets), reaches_threshold)).select("a", "b"))
+            # Repeated shingles only lower the ratio, so they are taken out only if it falls short.
+            a, b = shingles[0], shingles[1]
+            return reached(a, b) | reached(F.array_distinct(a), F.array_distinct(b))
+
+        return let(F.size(F.array_intersect(shingles[0], shingles[1])), with_common)
+
+    both = F.transform(F.array(_units("line_a"), _units("line_b")), similarity.shingles)
+    return store(pairs.where(let(both, reaches_threshold)).select("a", "b"))
