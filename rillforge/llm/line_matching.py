@@ -26,7 +26,7 @@ FINGERPRINT = ["high", "low"]
 _HOT_SAMPLE = 128
 _HOT_SALTS = 4_096
 # A bitmap is a square of 64-bit words with this side.
-_BITMAP_SIDE = 8
+_BITMAP_SIDE = 10
 
 
 @dataclass(frozen=True)
