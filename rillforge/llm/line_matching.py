@@ -198,12 +198,11 @@ def _bitmaps(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _may_reach(similarity: LineSimilarity) -> Column:
     """Two lines differ in at least as many shingles as their bitmaps differ in bits."""
     a, b = F.col("bitmap_a"), F.col("bitmap_b")
-    differing = [
-        F.bit_count(a["words"][n].bitwiseXOR(b["words"][n])) for n in range(_BITMAP_SIDE**2)
-    ]
+    # Written out as one long sum, this would take each task longer to compile than to compute.
+    bits = F.zip_with(a["words"], b["words"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
     slack = (1 - similarity.threshold) / (1 + similarity.threshold)
-    # Through ``let``, the long sum is generated as several methods that the JVM will compile.
-    return sum(differing) <= let((a["shingles"] + b["shingles"]) * slack, lambda n: F.ceil(n))
+    return differing <= F.ceil((a["shingles"] + b["shingles"]) * slack)
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
