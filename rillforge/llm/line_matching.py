@@ -95,7 +95,8 @@ def _shingles_by_row(
     hashed = encoded.withColumn("start", F.explode(similarity.starts(units))).select(
         *key, F.xxhash64(similarity.shingle(units, F.col("start"))).alias("hash")
     )
-    return hashed.groupBy(*key, F.pmod(F.col("hash"), F.lit(rows)).alias("row"))
+    # Clearing the sign spares the branch of ``pmod``, which no processor can predict on a hash.
+    return hashed.groupBy(*key, (F.col("hash").bitwiseAND(2**63 - 1) % rows).alias("row"))
 
 
 def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
