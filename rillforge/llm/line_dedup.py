@@ -25,7 +25,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     lines = (
         docs.select(document_key().alias("key"), "text")
         .select("key", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where(_not_blank(F.col("line")))
         .withColumns(fingerprint(F.col("line")))
     )
     places = store(lines.select(*FINGERPRINT, F.struct("key", "line_no").alias("place")))
@@ -45,6 +45,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     return keyed.join(growing(store(cuts)), "key", "left").select(row.alias("row")).select("row.*")
 
 
+def _not_blank(line: Column) -> Column:
+    """The first character settles most lines, so that few are decoded for the pattern."""
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
+
+
 def _with_text(wanted: DataFrame, counts: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``copies`` to fingerprints, and the ``line`` as it stands in its first place."""
     line = F.struct(*wanted.columns, "copies", "first.line_no")
