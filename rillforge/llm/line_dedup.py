@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rillforge.llm.frames import document_key, growing, store
-from rillforge.llm.line_matching import FINGERPRINT, LineSimilarity, fingerprint, line_components
+from rillforge.llm.frames import KEY_TYPE, document_key, growing, store
+from rillforge.llm.line_matching import (
+    FINGERPRINT,
+    LineSimilarity,
+    fingerprint,
+    line_components,
+    sign_lines,
+)
+
+# Where a line stands: the two parts of its document's key, and its number in that document.
+_PLACE = ["id", "tag", "line_no"]
 
 
 def lines_of(text: Column) -> Column:
@@ -24,20 +33,16 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     lines = (
         docs.select(document_key().alias("key"), "text")
-        .select("key", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
+        .select("key.*", "text")
+        .select("id", "tag", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
         .where(_not_blank(F.col("line")))
         .withColumns(fingerprint(F.col("line")))
     )
-    places = store(lines.select(*FINGERPRINT, F.struct("key", "line_no").alias("place")))
-    counts = store(
-        places.groupBy(*FINGERPRINT).agg(
-            F.min("place").alias("first"), F.count("*").alias("copies")
-        )
-    )
-    components = line_components(lines, lambda wanted: _with_text(wanted, counts, docs), similarity)
-    keepers = store(_keepers(counts, components))
-    surplus = places.join(growing(keepers), FINGERPRINT).where("place != keeper").select("place.*")
-    cuts = surplus.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("cuts"))
+    signed = sign_lines(_distinct(lines), similarity)
+    components = line_components(signed, lambda wanted: _with_text(wanted, docs), similarity)
+    keepers = growing(store(_keepers(signed, components)))
+    surplus = lines.join(keepers, FINGERPRINT).where(F.struct(*_PLACE) != F.col("keeper"))
+    cuts = _by_document(surplus).agg(F.sort_array(F.collect_set("line_no")).alias("cuts"))
 
     text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(_without_cuts())
     removed = F.coalesce("cuts", F.array().cast("array<int>"))
@@ -50,26 +55,36 @@ def _not_blank(line: Column) -> Column:
     return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
 
 
-def _with_text(wanted: DataFrame, counts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``copies`` to fingerprints, and the ``line`` as it stands in its first place."""
-    line = F.struct(*wanted.columns, "copies", "first.line_no")
-    by_document = (
-        wanted.join(growing(counts), FINGERPRINT)
-        .groupBy("first.key")
-        .agg(F.collect_list(line).alias("wanted"))
+def _distinct(lines: DataFrame) -> DataFrame:
+    """Each line once, with its first place and its number of ``copies``."""
+    grouped = lines.groupBy(*FINGERPRINT).agg(
+        F.min(F.struct(*_PLACE)).alias("first"),
+        F.count("*").alias("copies"),
+        F.first("line").alias("line"),
     )
+    return grouped.select(*FINGERPRINT, "first.*", "copies", "line")
+
+
+def _by_document(lines: DataFrame) -> GroupedData:
+    return lines.groupBy(F.struct("id", "tag").cast(KEY_TYPE).alias("key"))
+
+
+def _with_text(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``line`` that stands in each row's place."""
+    by_document = _by_document(wanted).agg(F.collect_list(F.struct("*")).alias("wanted"))
     texts = docs.select(document_key().alias("key"), "text").join(growing(by_document), "key")
     split = texts.dropDuplicates(["key"]).select("wanted", lines_of(F.col("text")).alias("lines"))
     found = split.select("lines", F.inline("wanted"))
-    return found.withColumn("line", F.get("lines", "line_no")).drop("lines", "line_no")
+    return found.withColumn("line", F.get("lines", "line_no")).drop("lines")
 
 
-def _keepers(counts: DataFrame, components: DataFrame) -> DataFrame:
+def _keepers(signed: DataFrame, components: DataFrame) -> DataFrame:
     """For each line that may lose a place, the first place of its component."""
-    members = store(counts.join(growing(components), FINGERPRINT))
-    firsts = store(members.groupBy("component").agg(F.min("first").alias("keeper")))
+    first = F.struct(*_PLACE)
+    members = store(components.select(*FINGERPRINT, *_PLACE, "component"))
+    firsts = store(members.groupBy("component").agg(F.min(first).alias("keeper")))
     similar = members.join(growing(firsts), "component").select(*FINGERPRINT, "keeper")
-    copied = counts.where("copies > 1").select(*FINGERPRINT, F.col("first").alias("keeper"))
+    copied = signed.where("copies > 1").select(*FINGERPRINT, first.alias("keeper"))
     return similar.union(copied).groupBy(*FINGERPRINT).agg(F.min("keeper").alias("keeper"))
 
 

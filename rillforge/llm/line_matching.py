@@ -60,14 +60,32 @@ def fingerprint(line: Column) -> dict[str, Column]:
     return {name: F.xxhash64(F.lit(seed), line) for seed, name in enumerate(FINGERPRINT)}
 
 
+def sign_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Store distinct lines with the keys of their ``bands`` and a ``node`` number for the text.
+
+    The other columns stay, and should be plain numbers, which group fastest. Both aggregations
+    reuse the shuffle that made the lines distinct.
+
+    A shingle is hashed once and takes part in one row of all bands. A band's MinHash in that row is
+    the shingle whose hash is nearest, by exclusive or, to a point that is the band's own.
+    """
+    others = lines.drop("line").columns
+    points = {f"band_{n}": n * 2**64 // similarity.bands - 2**63 for n in range(similarity.bands)}
+    minima = _shingles_by_row(lines, others, similarity.rows, similarity).agg(
+        *(F.min(F.col("hash").bitwiseXOR(point)).alias(name) for name, point in points.items())
+    )
+    keys = (F.bit_xor(F.xxhash64(F.lit(point), name)) for name, point in points.items())
+    signed = minima.groupBy(*others).agg(F.array(*keys).alias("bands"))
+    return store(signed.withColumn("node", F.monotonically_increasing_id()))
+
+
 def line_components(
-    lines: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: LineSimilarity
+    signed: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: LineSimilarity
 ) -> DataFrame:
-    """The fingerprint of each line that has a candidate, and the number of its ``component``.
+    """The signed lines that have a candidate, each with the number of its ``component``.
 
-    ``lines`` may repeat a line. ``with_text`` adds ``line`` and ``copies`` to some fingerprints.
+    ``signed`` also counts each line's ``copies``. ``with_text`` adds ``line`` to some of its rows.
     """
-    signed = store(_bands(lines, similarity).withColumn("node", F.monotonically_increasing_id()))
     members = store(_shared_buckets(signed))
     candidates = store(with_text(signed.join(growing(members), "node", "left_semi")))
     bands = growing(candidates.select("node", "bands"))
@@ -77,7 +95,7 @@ def line_components(
     roots = find_roots(_verified(led.where(_may_reach(similarity)), candidates, similarity))
     apart = _pairs_still_apart(_with_component(members, roots), bitmaps, similarity)
     roots = find_roots(roots.union(_verified(apart, candidates, similarity)))
-    return _with_component(candidates, roots).select(*FINGERPRINT, "component")
+    return _with_component(candidates, roots)
 
 
 def _units(line: str) -> Column:
@@ -99,21 +117,6 @@ def _shingles_by_row(
     return hashed.groupBy(*key, (F.col("hash").bitwiseAND(2**63 - 1) % rows).alias("row"))
 
 
-def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's band keys. Both aggregations reuse the shuffle that removes copies.
-
-    A shingle is hashed once and takes part in one row of all bands. A band's MinHash in that row is
-    the shingle whose hash is nearest, by exclusive or, to a point that is the band's own.
-    """
-    distinct = lines.select(*FINGERPRINT, "line").dropDuplicates(FINGERPRINT)
-    points = {f"band_{n}": n * 2**64 // similarity.bands - 2**63 for n in range(similarity.bands)}
-    minima = _shingles_by_row(distinct, FINGERPRINT, similarity.rows, similarity).agg(
-        *(F.min(F.col("hash").bitwiseXOR(point)).alias(name) for name, point in points.items())
-    )
-    keys = (F.bit_xor(F.xxhash64(F.lit(point), name)) for name, point in points.items())
-    return minima.groupBy(*FINGERPRINT).agg(F.array(*keys).alias("bands"))
-
-
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """Each ``bucket`` and ``node`` where a line is not alone. A sample only decides the salting."""
     entries = signed.select("node", F.explode("bands").alias("bucket"))
