@@ -63,19 +63,18 @@ def fingerprint(line: Column) -> dict[str, Column]:
 def sign_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Store distinct lines with the keys of their ``bands`` and a ``node`` number for the text.
 
-    The other columns stay, and should be plain numbers, which group fastest. Both aggregations
-    reuse the shuffle that made the lines distinct.
+    The other columns stay, and should be plain numbers, which group fastest. The aggregation
+    reuses the shuffle that made the lines distinct.
 
-    A shingle is hashed once and takes part in one row of all bands. A band's MinHash in that row is
-    the shingle whose hash is nearest, by exclusive or, to a point that is the band's own.
+    Every MinHash is taken over all shingles, so the bands are independent however few a line has.
+    Each band hashes the shingles anew, and each of its rows ranks them by other leading bits.
     """
     others = lines.drop("line").columns
-    points = {f"band_{n}": n * 2**64 // similarity.bands - 2**63 for n in range(similarity.bands)}
-    minima = _shingles_by_row(lines, others, similarity.rows, similarity).agg(
-        *(F.min(F.col("hash").bitwiseXOR(point)).alias(name) for name, point in points.items())
-    )
-    keys = (F.bit_xor(F.xxhash64(F.lit(point), name)) for name, point in points.items())
-    signed = minima.groupBy(*others).agg(F.array(*keys).alias("bands"))
+    hashes = {f"band_{n}": F.xxhash64(F.lit(n), "hash") for n in range(similarity.bands)}
+    turns = [row * 64 // similarity.rows for row in range(similarity.rows)]
+    keys = (F.xxhash64(*(F.min(_rotated(name, bits)) for bits in turns)) for name in hashes)
+    hashed = _hashed_shingles(lines, others, similarity).withColumns(hashes)
+    signed = hashed.groupBy(*others).agg(F.array(*keys).alias("bands"))
     return store(signed.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -103,16 +102,25 @@ def _units(line: str) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-16LE")
 
 
-def _shingles_by_row(
-    lines: DataFrame, key: list[str], rows: int, similarity: LineSimilarity
-) -> GroupedData:
-    """The ``hash`` of every shingle of each line, dealt by that hash into one of some rows."""
+def _rotated(name: str, bits: int) -> Column:
+    return F.shiftleft(name, bits).bitwiseOR(F.shiftrightunsigned(name, -bits % 64))
+
+
+def _hashed_shingles(lines: DataFrame, key: list[str], similarity: LineSimilarity) -> DataFrame:
+    """The ``hash`` of every shingle of each line."""
     # A generator keeps the optimizer from encoding the line again for each use.
     encoded = lines.select(*key, F.explode(F.array(_units("line"))).alias("units"))
     units = F.col("units")
-    hashed = encoded.withColumn("start", F.explode(similarity.starts(units))).select(
+    return encoded.withColumn("start", F.explode(similarity.starts(units))).select(
         *key, F.xxhash64(similarity.shingle(units, F.col("start"))).alias("hash")
     )
+
+
+def _shingles_by_row(
+    lines: DataFrame, key: list[str], rows: int, similarity: LineSimilarity
+) -> GroupedData:
+    """The ``hash`` of every shingle of each line, dealt by that hash into one of some rows."""
+    hashed = _hashed_shingles(lines, key, similarity)
     # Clearing the sign spares the branch of ``pmod``, which no processor can predict on a hash.
     return hashed.groupBy(*key, (F.col("hash").bitwiseAND(2**63 - 1) % rows).alias("row"))
 

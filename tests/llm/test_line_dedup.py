@@ -2,11 +2,12 @@
 
 import itertools
 import random
+import string
 
 from rillforge.llm.components import find_roots
 from rillforge.llm.line_dedup import dedup_lines
 from rillforge.sources.tables import literal_table
-from tests.llm.corpus import components, documents, in_order, keeps_extra_columns, rank
+from tests.llm.corpus import components, documents, in_order, keeps_extra_columns, numbered, rank
 
 
 def shingles(line):
@@ -46,6 +47,22 @@ def test_the_first_line_of_each_component_stays(spark, rows):
     assert keeps_extra_columns(cleaned)
 
 
+def test_short_lines_are_linked_as_surely_as_the_bands_promise(spark):
+    rng = random.Random(8)
+    sizes = [(12, 13), (16, 18), (17, 18), (20, 23), (24, 28), (33, 39), (35, 38)]
+    pairs = []
+    for shorter, longer in sizes * 300:
+        line = "".join(rng.choices(string.ascii_letters, k=longer))
+        pairs.append((line[:shorter], line))
+        a, b = map(shingles, pairs[-1])
+        assert 0.8 <= len(a & b) / len(a | b) <= 0.9
+    cleaned = dedup_lines(documents(spark, numbered(map("\n".join, pairs)))).collect()
+    missed = [sizes[row.doc_id % len(sizes)] for row in cleaned if row.removed_lines != [1]]
+    assert len(cleaned) == len(pairs)
+    assert len(missed) <= 0.01 * len(pairs)
+    assert max(map(missed.count, sizes)) <= 6
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert dedup_lines(no_docs).collect() == []
 
