@@ -1,28 +1,33 @@
 """Telling two kinds of strings apart by the likelihood ratio of two character models.
 
 Each kind gets a variable-order Markov model over UTF-8 bytes, smoothed by Witten-Bell
-interpolation. Spark counts the n-grams of all labelled strings. The model keeps the commonest of
-them, so contexts are long where the data is rich and short elsewhere, and its size is bounded
-whatever the input. The weight of a pruned n-gram passes to the next shorter context.
+interpolation. Spark counts the n-grams of all labelled strings. The model keeps those seen often
+enough, so contexts are long where the data is rich and short elsewhere. The weight of a rarer
+n-gram passes to the next shorter context. A model that grows with its input stays in a table, and
+is applied part by part.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillforge.llm.arrays import Texts, bounded_slices, offsets_of, ranges, run_starts
-from rillforge.llm.frames import uniform
+from rillforge.llm.frames import store, uniform
 from rillforge.llm.logistic import fit_logistic
 from rillforge.llm.tasks import BLOCK_BYTES, Batches, Columns, map_batches, map_texts
 
 MAX_GRAMS = 200_000
+PART_GRAMS = 1_000_000
 MIN_COUNT = 5
 CALIBRATION_SHARE = 0.2
 
@@ -30,6 +35,8 @@ CALIBRATION_SHARE = 0.2
 _BOUNDARY = 257
 _DIGIT_BITS = 9
 _MAX_ORDER = 6
+# The last two symbols of a context are its ending, a number below this.
+_ENDINGS = 2 ** (2 * _DIGIT_BITS)
 # Calibration sees scores as a histogram with this many bins per unit, within these bounds.
 _BINS_PER_UNIT = 200
 _SCORE_BOUND = 25.0
@@ -65,32 +72,82 @@ class MarkovModel:
 
 @dataclass(frozen=True)
 class RatioModel:
-    """Models of flagged and of ordinary strings, and the calibration of their difference."""
+    """Models of flagged and of ordinary strings, and the calibration of their difference.
+
+    A part of a larger model only scores the symbols whose context has one of its ``endings``.
+    """
 
     flagged: MarkovModel
     ordinary: MarkovModel
     slope: float = 1.0
     intercept: float = 0.0
+    endings: range = range(_ENDINGS)
+
+    @classmethod
+    def of(cls, order: int, table: pa.Table) -> RatioModel:
+        kinds = (table.filter(pc.field("flagged") == flagged) for flagged in (True, False))
+        return cls(*(MarkovModel.of(order, grams) for grams in kinds))
 
     def ratios(self, texts: Texts) -> np.ndarray:
         """Each string's log-likelihood as flagged minus that as ordinary, per symbol."""
         grams = pa.array(full_grams(texts, self.flagged.order)).dictionary_encode()
         distinct = grams.dictionary.to_numpy()
-        odds = self.flagged.probabilities(distinct) / self.ordinary.probabilities(distinct)
+        endings = (distinct >> _DIGIT_BITS) % _ENDINGS
+        is_own = (endings >= self.endings.start) & (endings < self.endings.stop)
+        own, odds = distinct[is_own], np.ones(len(distinct))
+        odds[is_own] = self.flagged.probabilities(own) / self.ordinary.probabilities(own)
         symbols = texts.lengths + 1
         by_symbol = np.log(odds)[grams.indices.to_numpy()]
         return np.add.reduceat(by_symbol, offsets_of(symbols)[:-1]) / symbols
 
-    def ratio(self, text: Column) -> Column:
-        """:meth:`ratios` as a column."""
-        model = SparkSession.active().sparkContext.broadcast(self)
-        return map_texts(text, lambda texts: pa.array(model.value.ratios(texts)), "double")
+    def with_ratio(self, rows: DataFrame, name: str, text: Column) -> DataFrame:
+        """Add :meth:`ratios` as a column."""
+        return rows.withColumn(name, _ratio(rows.sparkSession.sparkContext.broadcast(self), text))
 
     def log_odds(self, ratio: Column | np.ndarray) -> Column | np.ndarray:
         """The calibrated log-odds that a string with this ratio is of the flagged kind."""
         return ratio * self.slope + self.intercept
 
 
+@dataclass(frozen=True)
+class StoredRatioModel:
+    """A :class:`RatioModel` whose ``grams`` are a table, of which one part is in memory at a time.
+
+    A context keeps its ending as it is shortened. So the n-grams of some endings, with those too
+    short to have one, give their symbols exactly the probability that the whole model would.
+    """
+
+    order: int
+    grams: DataFrame
+    parts: tuple[range, ...]
+    slope: float = 1.0
+    intercept: float = 0.0
+
+    def with_ratio(self, rows: DataFrame, name: str, text: Column) -> DataFrame:
+        """Add :meth:`RatioModel.ratios` as a column, in one pass over the rows for each part."""
+        context = rows.sparkSession.sparkContext
+        sums = rows.select(F.struct("*").alias("row"), text.alias("text"), F.lit(0.0).alias("sum"))
+        for endings in self.parts:
+            part = context.broadcast(self._part(endings))
+            sums = sums.withColumn("sum", F.col("sum") + _ratio(part, F.col("text")))
+            if endings != self.parts[-1]:
+                sums = store(sums)
+                part.destroy()
+        return sums.select(F.col("row").withField(name, F.col("sum")).alias("row")).select("row.*")
+
+    def log_odds(self, ratio: Column) -> Column:
+        """The calibrated log-odds that a string with this ratio is of the flagged kind."""
+        return ratio * self.slope + self.intercept
+
+    def _part(self, endings: range) -> RatioModel:
+        needed = (F.col("gram") < _ENDINGS) | _ending().between(endings[0], endings[-1])
+        model = RatioModel.of(self.order, self.grams.where(needed).toArrow())
+        return replace(model, endings=endings)
+
+
+Model = TypeVar("Model", RatioModel, StoredRatioModel)
+
+
 def fit_ratio_model(
     samples: DataFrame, order: int, max_grams: int = MAX_GRAMS, min_count: int = MIN_COUNT
 ) -> RatioModel:
@@ -101,15 +158,26 @@ def fit_ratio_model(
     each seen ``min_count`` times or more. A kind without samples gets the uniform model, and
     without any samples the log-odds are 0.
     """
-    if not 0 <= order <= _MAX_ORDER:
-        raise ValueError(f"The order must be between 0 and {_MAX_ORDER}")
-    samples = samples.select("text", "flagged").dropna()
-    held_out = uniform("text") < CALIBRATION_SHARE
-    kept = _smoothed_grams(samples.where(~held_out), order).where(F.col("count") >= min_count)
-    kept = kept.orderBy(F.desc("count"), "gram", "flagged").limit(max_grams).toArrow()
-    kinds = (kept.filter(pc.field("flagged") == flagged) for flagged in (True, False))
-    model = RatioModel(*(MarkovModel.of(order, grams) for grams in kinds))
-    return _calibrated(model, samples.where(held_out))
+    grams, held_out = _learn(samples, order, min_count)
+    kept = grams.orderBy(F.desc("count"), "gram", "flagged").limit(max_grams).toArrow()
+    return _calibrated(RatioModel.of(order, kept), held_out)
+
+
+def fit_stored_ratio_model(
+    samples: DataFrame, order: int, part_grams: int = PART_GRAMS, min_count: int = MIN_COUNT
+) -> StoredRatioModel:
+    """Like :func:`fit_ratio_model`, but keep every n-gram seen ``min_count`` times or more.
+
+    A part has the endings of at most ``part_grams`` n-grams, or a single ending. Its size trades
+    memory against passes, and does not change a ratio.
+    """
+    grams, held_out = _learn(samples, order, min_count)
+    grams = store(grams.drop("count"))
+    counts = grams.groupBy(_ending().alias("ending")).count().toArrow()
+    sizes = np.zeros(_ENDINGS, np.int64)
+    sizes[counts["ending"].to_numpy()] = counts["count"].to_numpy()
+    parts = tuple(range(_ENDINGS)[part] for part in bounded_slices(offsets_of(sizes), part_grams))
+    return _calibrated(StoredRatioModel(order, grams, parts), held_out)
 
 
 def full_grams(texts: Texts, order: int) -> np.ndarray:
@@ -135,6 +203,24 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: f
     return np.where(keys[places] == wanted, values[places], absent)
 
 
+def _ending() -> Column:
+    return F.shiftright("gram", _DIGIT_BITS) % _ENDINGS
+
+
+def _ratio(model: Broadcast[RatioModel], text: Column) -> Column:
+    return map_texts(text, lambda texts: pa.array(model.value.ratios(texts)), "double")
+
+
+def _learn(samples: DataFrame, order: int, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """The n-grams seen often enough, and the samples that are held out from counting them."""
+    if not 0 <= order <= _MAX_ORDER:
+        raise ValueError(f"The order must be between 0 and {_MAX_ORDER}")
+    samples = samples.select("text", "flagged").dropna()
+    held_out = uniform("text") < CALIBRATION_SHARE
+    grams = _smoothed_grams(samples.where(~held_out), order)
+    return grams.where(F.col("count") >= min_count), samples.where(held_out)
+
+
 def _smoothed_grams(samples: DataFrame, order: int) -> DataFrame:
     """Every n-gram up to the order, with its count and its Witten-Bell share of its context."""
 
@@ -158,10 +244,11 @@ def _smoothed_grams(samples: DataFrame, order: int) -> DataFrame:
     return counts.withColumn("share", F.col("count") / F.sum(F.col("count") + 1).over(context))
 
 
-def _calibrated(model: RatioModel, held_out: DataFrame) -> RatioModel:
+def _calibrated(model: Model, held_out: DataFrame) -> Model:
     bound = F.lit(_SCORE_BOUND)
-    ratio = F.greatest(F.least(model.ratio(F.col("text")), bound), -bound)
-    binned = held_out.select("flagged", F.round(ratio * _BINS_PER_UNIT).alias("bin"))
+    scored = model.with_ratio(held_out, "ratio", F.col("text"))
+    ratio = F.greatest(F.least("ratio", bound), -bound)
+    binned = scored.select("flagged", F.round(ratio * _BINS_PER_UNIT).alias("bin"))
     histogram = binned.groupBy("flagged", "bin").count().toArrow()
     histogram = histogram.sort_by([("flagged", "ascending"), ("bin", "ascending")])
     flagged, bins, counts = (column.to_numpy() for column in histogram.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillforge.llm.frames import lower_ascii
-from rillforge.llm.markov import RatioModel, fit_ratio_model
+from rillforge.llm.markov import RatioModel, StoredRatioModel, fit_stored_ratio_model
 
 ALLOW, BLOCK = "allow", "block"
 MODEL_ORDER = 5
@@ -37,16 +37,16 @@ class UrlRule:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
 
-def fit_url_model(labelled: DataFrame, order: int = MODEL_ORDER) -> RatioModel:
+def fit_url_model(labelled: DataFrame, order: int = MODEL_ORDER) -> StoredRatioModel:
     """Learn from all rows with a ``url`` and a ``verdict``; the ratio is high for blocked URLs."""
     blocked = (F.col("verdict") == BLOCK).alias("flagged")
-    return fit_ratio_model(labelled.select(_spelling().alias("text"), blocked), order)
+    return fit_stored_ratio_model(labelled.select(_spelling().alias("text"), blocked), order)
 
 
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
-    model: RatioModel | None = None,
+    model: RatioModel | StoredRatioModel | None = None,
     max_block_probability: float = 0.5,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability``.
@@ -62,7 +62,7 @@ def judge_urls(
     probability = 1 / (1 + F.exp(-model.log_odds(F.col("log_ratio"))))
     by_model = F.when(F.col("block_probability") > max_block_probability, BLOCK).otherwise(ALLOW)
     return (
-        ruled.withColumn("log_ratio", model.ratio(_spelling()))
+        model.with_ratio(ruled, "log_ratio", _spelling())
         .withColumn("block_probability", probability)
         .withColumn("verdict", F.coalesce("verdict", by_model))
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rillforge.llm import markov
 from rillforge.llm.arrays import Texts
 from rillforge.llm.frames import uniform
 from rillforge.llm.markov import CALIBRATION_SHARE, fit_ratio_model, full_grams
@@ -73,6 +75,34 @@ def test_unseen_urls_get_accurate_and_calibrated_verdicts(spark):
     assert np.mean(blocked) == pytest.approx(0.9, abs=0.08)
 
 
+def test_a_rare_host_is_learnt_beside_very_many_commoner_ones(spark):
+    rng = random.Random(3)
+    # Made-up addresses. The allowed ones have some 300,000 n-grams, all commoner than the blocked.
+    hosts = ["".join(rng.choices(string.ascii_lowercase, k=60)) for _ in range(2_520)]
+    rows = [(host, "block", 5) for host in hosts[:20]] + [(host, "allow", 6) for host in hosts[20:]]
+    pages = literal_table(spark, rows, "url string, verdict string, seen int")
+    labelled = pages.withColumn("visit", F.explode(F.sequence(F.lit(1), "seen")))
+    learnt = pages.where("verdict = 'block'").where(uniform("url") >= CALIBRATION_SHARE)
+    judged = judge_urls(learnt, [], fit_url_model(labelled)).collect()
+    assert min(row.log_ratio for row in judged) > 2
+
+
+def test_a_model_in_parts_scores_like_the_whole(spark):
+    rng = random.Random(4)
+    strings = ["".join(rng.choices("abcé", k=rng.randint(0, 12))) for _ in range(400)]
+    rows = [(text, "ab" in text) for text in strings]
+    samples = literal_table(spark, rows, "text string, flagged boolean")
+    whole = fit_ratio_model(samples, 5)
+    size = len(whole.flagged.grams) + len(whole.ordinary.grams)
+    parted = markov.fit_stored_ratio_model(samples, 5, part_grams=size // 3)
+    assert len(parted.parts) >= 3 and parted.grams.count() == size
+    assert (parted.slope, parted.intercept) == pytest.approx((whole.slope, whole.intercept))
+
+    texts = literal_table(spark, zip([*strings, "unseen ÿ", None]), "text string")
+    scored = parted.with_ratio(texts, "sum", F.col("text")).toArrow()
+    assert scored["sum"].to_numpy() == pytest.approx(whole.ratios(Texts.of(scored["text"])))
+
+
 def test_the_model_is_witten_bell_and_stays_a_distribution_when_pruned(spark):
     rng = random.Random(2)
     strings = ["".join(rng.choices("abé", k=rng.randint(0, 9))) for _ in range(80)]
