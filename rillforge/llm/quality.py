@@ -5,12 +5,13 @@ of trusted texts is what the bad texts score. The model minimises that amount, n
 zero, plus the score that good texts miss: the non-negative risk of Kiryo and others (2017). The
 prior is the smallest ratio of corpus share to trusted share above a score (Garg and others, 2021).
 
-Features say how far each statistic of a text lies outside the range of trusted texts. Weights are
-searched on a bounded sample, and corrected by the risk and gradient of all documents.
+Features say how far each statistic of a text lies outside the range of trusted texts. Only that range
+comes from a sample, of trusted texts. Every step of either fit sums over all documents.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rillforge.llm.arrays import Texts
 from rillforge.llm.frames import bounded_sample, store_measured, uniform
-from rillforge.llm.logistic import fit_logistic, sigmoid
+from rillforge.llm.logistic import sigmoid
 from rillforge.llm.tasks import Batches, Columns, map_batches, map_texts
 from rillforge.llm.text_statistics import STATISTICS, text_statistics
 
@@ -31,14 +32,18 @@ _TRUSTED_RANGE = (0.02, 0.98)
 _MIN_SPREAD = 0.02
 # The ridge penalty is this over the trusted sample's size, so that few texts are not overfitted.
 _PENALTY = 0.2
-_LEARNING_RATE = 0.1
-_FIRST_STEPS = 300
-_CORRECTIONS = 2
-_STEPS_PER_CORRECTION = 60
+_RANKER_PENALTY = 0.01
+# One pass over the corpus tries a step with each of these multiples of the last damping.
+_DAMPINGS = 4.0 ** np.arange(-3, 3)
+_MIN_DAMPING = 1e-9
+_TOLERANCE = 1e-9
+_MAX_PASSES = 200
 _PRIOR_BINS = 1_000
 _PRIOR_CONFIDENCE = 0.9
 
 Summary = Callable[[np.ndarray], np.ndarray]
+# From margins to a function's values, and its first and second derivatives.
+Curve = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -92,8 +97,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from all ``docs`` as unlabelled, and as good from those whose id is in ``trusted``.
 
-    Only ``text`` enters a score. At most ``sample_rows`` rows of either kind are gathered for the
-    search; the prior and the risk cover all of them. Texts without words, null included, take no
+    Only ``text`` enters a score. At most ``sample_rows`` trusted rows are gathered, for the ranges;
+    the prior and the weights come from all rows. Texts without words, null included, take no
     part. A row without an id is unlabelled, and repeated rows count repeatedly. Without a single
     trusted text nothing can be learnt, and every text with words scores 1.
     """
@@ -121,22 +126,20 @@ def _fit(docs: DataFrame, trusted: DataFrame, sample_rows: int) -> tuple[DataFra
     if not counts["good"]:
         return measured, model
 
-    def sample(rows: DataFrame, count: int) -> np.ndarray:
-        drawn = bounded_sample(rows, uniform("doc_id", "statistics"), sample_rows, count)
-        return _matrix(drawn.toArrow()["statistics"].combine_chunks())
-
     corpus = measured.where(has_words)
-    samples = sample(corpus.where("trusted"), counts["good"]), sample(corpus, counts["corpus"])
-    low, high = np.quantile(samples[0], _TRUSTED_RANGE, axis=0)
+    draw = uniform("doc_id", "statistics")
+    drawn = bounded_sample(corpus.where("trusted"), draw, sample_rows, counts["good"])
+    sample = _matrix(drawn.toArrow()["statistics"].combine_chunks())
+    low, high = np.quantile(sample, _TRUSTED_RANGE, axis=0)
     model = replace(model, low=low, high=high)
-    good, unlabelled = map(model.features, samples)
 
     def over_corpus(summary: Summary) -> np.ndarray:
         totals = _sum_over(corpus, lambda statistics: summary(model.features(statistics)))
         return totals / [[counts["good"]], [counts["corpus"]]]
 
-    prior = _estimate_prior(good, unlabelled, over_corpus, counts["good"])
-    weights = _minimise_risk(good, unlabelled, over_corpus, prior)
+    likeness = _fit_ranker(over_corpus, len(model.weights))
+    prior = _estimate_prior(likeness, over_corpus, counts["good"])
+    weights = _minimise_risk(likeness, over_corpus, prior, _PENALTY / len(sample))
     return measured, replace(model, weights=weights, prior=prior)
 
 
@@ -148,26 +151,35 @@ def _sum_over(corpus: DataFrame, summary: Summary) -> np.ndarray:
     """An additive summary of a fixed length, as two rows: of the trusted texts, and of all."""
 
     def partial_sums(batches: Batches) -> Iterator[Columns]:
+        good, every = 0, 0
         for batch in batches:
             statistics = _matrix(batch["statistics"])
-            good = summary(statistics[np.asarray(batch["trusted"])])
-            yield np.arange(len(good)), good, summary(statistics)
+            good += summary(statistics[np.asarray(batch["trusted"])])
+            every += summary(statistics)
+        if np.ndim(every):
+            yield np.arange(len(every)), good, every
 
     sums = map_batches(corpus, partial_sums, "place bigint, good double, corpus double")
     totals = sums.groupBy("place").sum("good", "corpus").collect()
     return np.array(sorted(totals))[:, 1:].T
 
 
+def _fit_ranker(over_corpus: Callable[[Summary], np.ndarray], size: int) -> np.ndarray:
+    """Logistic regression of the trusted texts against the corpus, both with the same weight."""
+
+    def loss(weights: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # The cross-entropy of a trusted text is that of an unlabelled one, less its margin.
+        margin = _expansion(centre @ weights, centre, np.zeros((size, size)))
+        return means.sum(axis=0) - margin + _ridge(weights, _RANKER_PENALTY), np.zeros_like(margin)
+
+    centre = over_corpus(lambda features: features.sum(axis=0))[0]
+    return _minimise(loss, _softplus, over_corpus, np.zeros(size))
+
+
 def _estimate_prior(
-    good: np.ndarray,
-    unlabelled: np.ndarray,
-    over_corpus: Callable[[Summary], np.ndarray],
-    good_count: int,
+    likeness: np.ndarray, over_corpus: Callable[[Summary], np.ndarray], good_count: int
 ) -> float:
     """Rank texts by likeness to the trusted ones, and compare the two shares above each cut."""
-    kinds = np.repeat([1.0, 0.0], [len(good), len(unlabelled)])
-    balance = np.where(kinds, 1 / len(good), 1 / len(unlabelled))
-    likeness = fit_logistic(np.vstack([good, unlabelled]), kinds, balance, penalty=0.01)
 
     def histogram(features: np.ndarray) -> np.ndarray:
         return np.histogram(sigmoid(-features @ likeness), _PRIOR_BINS, (0, 1))[0]
@@ -180,49 +192,107 @@ def _estimate_prior(
 
 
 def _minimise_risk(
-    good: np.ndarray,
-    unlabelled: np.ndarray,
-    over_corpus: Callable[[Summary], np.ndarray],
-    prior: float,
+    start: np.ndarray, over_corpus: Callable[[Summary], np.ndarray], prior: float, penalty: float
 ) -> np.ndarray:
-    def over_samples(weights: np.ndarray) -> np.ndarray:
-        return np.array([_score_sums(weights)(rows) / len(rows) for rows in (good, unlabelled)])
+    def risk(weights: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _ridge(weights, penalty) - prior * means[0], means[1] - prior * means[0]
 
-    def descend(start: np.ndarray, correction: np.ndarray, steps: int) -> np.ndarray:
-        """``correction`` is what the samples' mean scores and gradients lack at ``start``."""
+    return _minimise(risk, _score, over_corpus, start)
 
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            means = over_samples(weights) + correction
-            means[:, 0] += correction[:, 1:] @ (weights - start)
-            of_bad = means[1] - prior * means[0]
-            return (of_bad[0] > 0) * of_bad[1:] - prior * means[0, 1:] + penalty * weights
 
-        return _adam(gradient, start, steps)
+def _softplus(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.logaddexp(0, margins), *_score(margins)[:2]
+
+
+def _score(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    scores = sigmoid(margins)
+    slopes = scores * (1 - scores)
+    return scores, slopes, slopes * (1 - 2 * scores)
+
+
+def _expansion(value: float, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """A function of the weights near one point, as a single vector that can be summed."""
+    return np.concatenate([[value], gradient, curvature.ravel()])
 
-    weights, penalty = np.zeros(good.shape[1]), _PENALTY / len(good)
-    weights = descend(weights, np.zeros((2, len(weights) + 1)), _FIRST_STEPS)
-    for _ in range(_CORRECTIONS):
-        correction = over_corpus(_score_sums(weights)) - over_samples(weights)
-        # Rounding keeps the order in which tasks are summed from showing in the model.
-        weights = descend(weights, correction.round(9), _STEPS_PER_CORRECTION)
-    return weights
 
+def _ridge(weights: np.ndarray, penalty: float) -> np.ndarray:
+    return penalty * _expansion(weights @ weights / 2, weights, np.eye(len(weights)))
 
-def _score_sums(weights: np.ndarray) -> Summary:
-    """The sum of the rows' scores, followed by its gradient."""
+
+def _curve_sums(curve: Curve, trials: list[np.ndarray]) -> Summary:
+    """For each trial's weights, the expansion of the curve's sum over the rows."""
 
     def sums(features: np.ndarray) -> np.ndarray:
-        scores = sigmoid(features @ weights)
-        return np.concatenate([[scores.sum()], (scores * (1 - scores)) @ features])
+        curves = (curve(features @ weights) for weights in trials)
+        return np.concatenate(
+            [
+                _expansion(values.sum(), slopes @ features, (features.T * bends) @ features)
+                for values, slopes, bends in curves
+            ]
+        )
 
     return sums
 
 
-def _adam(gradient: Summary, weights: np.ndarray, steps: int) -> np.ndarray:
-    mean, square = 0.0, 0.0
-    for step in range(1, steps + 1):
-        slope = gradient(weights)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights = weights - _LEARNING_RATE * (1 - step / (steps + 1)) * direction
+def _minimise(
+    terms: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    curve: Curve,
+    over_corpus: Callable[[Summary], np.ndarray],
+    weights: np.ndarray,
+) -> np.ndarray:
+    """Take damped Newton steps on all rows, until no step promises a gain.
+
+    ``terms`` turns weights and the curve's two means into two expansions. The objective is their
+    sum, with the second never counted below zero.
+    """
+
+    def best_of(trials: list[np.ndarray]) -> tuple[int, float, tuple[np.ndarray, np.ndarray]]:
+        # Rounding keeps the order in which tasks are summed from showing in the model.
+        means = over_corpus(_curve_sums(curve, trials)).round(11)
+        found = list(map(terms, trials, np.hsplit(means, len(trials))))
+        values = [plain[0] + max(clipped[0], 0) for plain, clipped in found]
+        best = int(np.argmin(values))
+        return best, values[best], found[best]
+
+    _, value, here = best_of([weights])
+    damping = 0.01
+    for _ in range(_MAX_PASSES):
+        dampings = np.maximum(damping * _DAMPINGS, _MIN_DAMPING)
+        steps, gains = zip(*(_newton_step(*here, len(weights), d) for d in dampings), strict=True)
+        if max(gains) < _TOLERANCE:
+            return weights
+        best, reached, there = best_of([weights + step for step in steps])
+        if reached < value:
+            weights, value, here, damping = weights + steps[best], reached, there, dampings[best]
+        else:
+            damping = dampings[-1] / _DAMPINGS[0]
+    warnings.warn(f"The quality weights still moved after {_MAX_PASSES} passes", stacklevel=2)
     return weights
+
+
+def _newton_step(
+    plain: np.ndarray, clipped: np.ndarray, size: int, damping: float
+) -> tuple[np.ndarray, float]:
+    """A step down ``plain + max(clipped, 0)``, and the gain that the gradients promise for it.
+
+    The minimum often lies where the clipped term is just zero. So that term enters with the
+    ``share``, from 0 to 1, that makes the step end there.
+    """
+    (_, slope, bend), ((excess,), normal, excess_bend) = (
+        np.split(term, [1, size + 1]) for term in (plain, clipped)
+    )
+    bend, excess_bend = bend.reshape(size, size), excess_bend.reshape(size, size)
+
+    def towards_zero(excess: float) -> tuple[float, np.ndarray]:
+        reach = max(normal @ inverse @ normal, np.finfo(float).tiny)
+        share = np.clip(excess - normal @ inverse @ slope, 0, reach) / reach
+        return share, -inverse @ (slope + share * normal)
+
+    # The share and the curvature depend on each other, and settle within a few turns.
+    share = 1.0
+    for _ in range(3):
+        sizes, axes = np.linalg.eigh(bend + share * excess_bend)
+        inverse = axes / (np.abs(sizes) + damping) @ axes.T
+        share, step = towards_zero(excess)
+    gain = max(excess, 0) - max(excess + normal @ step, 0) - slope @ step
+    return towards_zero(excess + step @ excess_bend @ step / 2)[1], gain

@@ -40,6 +40,28 @@ def test_junk_and_its_share_are_found_without_bad_examples(spark):
     assert keeps_extra_columns(kept)
 
 
+def test_every_unlabelled_text_shapes_the_model(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, rng.randint(30, 200)) for _ in range(900)]
+    # Deliberately spoiled text, made up for the test: a common kind and a rare one.
+    texts += [prose(rng, 80).upper() for _ in range(500)]
+    texts += [prose(rng, 80).replace(".", "!") for _ in range(4)]
+    docs, trusted = documents(spark, numbered(texts)), spark.range(60).toDF("doc_id")
+    model, whole = (fit_quality_model(docs, trusted, size) for size in (60, len(texts)))
+    assert model.prior == pytest.approx(whole.prior)
+    assert model.weights == pytest.approx(whole.weights, abs=1e-4)
+
+    features = model.features(text_statistics(Texts.of(pa.array(texts))))
+
+    def risk(weights):
+        scores = 1 / (1 + np.exp(-features @ weights))
+        of_good = model.prior * scores[:60].mean()
+        return max(scores.mean() - of_good, 0) - of_good + 0.2 / 60 * weights @ weights / 2
+
+    nudges = np.random.default_rng(4).normal(0, 0.01, (500, len(model.weights)))
+    assert risk(model.weights) <= min(map(risk, model.weights + nudges))
+
+
 def test_awkward_rows_all_get_a_score(docs, rows):
     scores = score_quality(docs, docs.where("length(text) > 300").select("doc_id")).collect()
     assert in_order([row.doc_id] for row in scores) == in_order([row[0]] for row in rows)
