@@ -1,8 +1,8 @@
 """Finding secrets in texts: by known patterns, and by how random a long token looks.
 
-Patterns find secrets of a known shape. Every other long token is scored by the log-likelihood
-ratio of two character Markov models, one of random strings and one of ordinary identifiers.
-Scanning is one pass without a shuffle.
+Patterns find secrets of a known shape. Every long token that they do not cover whole is scored by
+the log-likelihood ratio of two character Markov models, one of random strings and one of ordinary
+identifiers. Scanning is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from rillforge.llm.tasks import map_texts
 RANDOM = "random"
 MODEL_ORDER = 2
 MODEL_GRAMS = 50_000
-MIN_TOKEN_LENGTH = 16
+MIN_TOKEN_LENGTH = 8
 
 _TOKEN_BYTES = (string.ascii_letters + string.digits + "+/_-").encode()
 _IN_TOKEN = bytes(byte in _TOKEN_BYTES for byte in range(256))
@@ -67,16 +67,22 @@ def find_secrets(
     model: RatioModel,
     patterns: Sequence[SecretPattern] = KNOWN_PATTERNS,
     min_probability: float = 0.99,
+    min_token_length: int = MIN_TOKEN_LENGTH,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     Positions count code points from 0, the end exclusive. Spans come by start, then in the order
-    of the patterns, and those of different patterns may overlap. A token that no pattern touches
-    is added as ``random`` if the model gives it at least ``min_probability``. Null and empty texts
-    have no secrets. Every row is scanned on its own, and a column ``secrets`` is replaced.
+    of the patterns, and those of different kinds may overlap. A token of ``min_token_length``
+    characters or more that the patterns do not cover whole is added as ``random`` if the model
+    gives it at least ``min_probability``. The shorter a token, the more easily an ordinary one
+    looks random. Null and empty texts have no secrets. Every row is scanned on its own, and a
+    column ``secrets`` is replaced.
     """
+    if min_token_length < 1:
+        raise ValueError("The minimum token length must be at least 1")
     min_log_odds = math.log(min_probability / (1 - min_probability))
-    scanner = docs.sparkSession.sparkContext.broadcast(_Scanner(patterns, model, min_log_odds))
+    context = docs.sparkSession.sparkContext
+    scanner = context.broadcast(_Scanner(patterns, model, min_log_odds, min_token_length))
     spans = map_texts(F.col("text"), lambda texts: scanner.value.scan(texts), _SPANS, _BLOCK_BYTES)
     return docs.withColumn("secrets", spans)
 
@@ -103,6 +109,7 @@ class _Scanner:
     patterns: Sequence[SecretPattern]
     model: RatioModel
     min_log_odds: float
+    min_token_length: int
 
     def scan(self, texts: Texts) -> pa.Array:
         raw = texts.data.tobytes()
@@ -135,15 +142,16 @@ class _Scanner:
         claimed = bytearray(len(raw))
         for start, _, end in known:
             claimed[start:end] = b"\1" * (end - start)
-        tokens = [span for span in _long_tokens(texts, raw) if claimed.find(1, *span) < 0]
+        long_tokens = _long_tokens(texts, raw, self.min_token_length)
+        tokens = [span for span in long_tokens if claimed.find(0, *span) >= 0]
         starts, ends = np.array(tokens, np.int64).reshape(-1, 2).T
         strings = Texts(texts.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
         random = self.model.log_odds(self.model.ratios(strings)) >= self.min_log_odds
         return [(starts[n], len(self.patterns), ends[n]) for n in np.flatnonzero(random)]
 
 
-def _long_tokens(texts: Texts, raw: bytes) -> Iterator[tuple[int, int]]:
-    in_token, long_run = raw.translate(_IN_TOKEN), b"\1" * MIN_TOKEN_LENGTH
+def _long_tokens(texts: Texts, raw: bytes, min_length: int) -> Iterator[tuple[int, int]]:
+    in_token, long_run = raw.translate(_IN_TOKEN), b"\1" * min_length
     for end, limit in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist(), strict=True):
         while (start := in_token.find(long_run, end, limit)) >= 0:
             end = in_token.find(0, start, limit)
