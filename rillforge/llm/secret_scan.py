@@ -37,12 +37,16 @@ _BLOCK_BYTES = 2**22
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """Leftmost matches of ``regex`` that do not overlap; the secret is a long enough ``group``."""
+    """Leftmost matches of ``regex`` that do not overlap; the secret is a long enough ``group``.
+
+    Its span is that group, or else the ``whole_match``, such as an assignment with its keyword.
+    """
 
     kind: str
     regex: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 KNOWN_PATTERNS = (
@@ -132,8 +136,8 @@ class _Scanner:
             # Arrow's automaton gives no positions, but rules out most texts many times faster.
             for row in np.flatnonzero(pc.match_substring_regex(texts.to_arrow(), pattern.regex)):
                 for match in regex.finditer(raw, *texts.offsets[row : row + 2]):
-                    start, end = match.span(pattern.group)
-                    if end - start >= pattern.min_length:
+                    if match.end(pattern.group) - match.start(pattern.group) >= pattern.min_length:
+                        start, end = match.span(0 if pattern.whole_match else pattern.group)
                         yield start, kind, end
 
     def _random_tokens(
