@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rillforge.errors import NotEnoughRows, TooManyCategories
 from rillforge.functions.values import all_finite, column
+from rillforge.ml.forests import count_votes, vote_sums
 from rillforge.ml.least_squares import fit_least_squares
 from rillforge.ml.specs import LEAST_SQUARES, Features, ModelSpec, Task
 from rillforge.session import cached, map_concurrently
@@ -102,12 +105,33 @@ class Model:
         dtype = "double" if self.spec.task is Task.REGRESSION else "int"
         outputs = {"prediction": F.col("prediction").cast(dtype)}
         if self.spec.task is Task.CLASSIFICATION:
-            outputs["probability"] = F.get(vector_to_array(F.col("probability")), 1)
+            outputs["probability"] = F.col("probability")
         if self.segments:
             numbers = F.lit([segment.number for segment in self.segments])
             outputs["prediction"] = F.get(numbers, "prediction")
         answers = [F.when(complete, value).alias(name) for name, value in outputs.items()]
-        return self.pipeline.transform(inputs).select("_row.*", *answers)
+        return self._score(inputs).select("_row.*", *answers)
+
+    def _score(self, rows: DataFrame) -> DataFrame:
+        """Add the estimator's ``prediction``, and a classifier's ``probability`` of class 1."""
+        if self.spec.algorithm.is_forest and not self.spec.features.scaled:
+            for stage in self.pipeline.stages:
+                if isinstance(stage, (SQLTransformer, StringIndexerModel)):
+                    rows = stage.transform(rows)
+            return count_votes(rows, self._vote_sums, self.estimator.getNumTrees)
+        scored = self.pipeline.transform(rows)
+        if self.spec.task is not Task.CLASSIFICATION:
+            return scored
+        return scored.withColumn("probability", F.get(vector_to_array(F.col("probability")), 1))
+
+    @cached_property
+    def _vote_sums(self) -> list[str]:
+        """A forest's trees, over the indexes of the categories and the measures themselves."""
+        features = self.spec.features
+        widths = Counter(name for name, _ in self.slots()) - Counter(features.numeric)
+        flags = [f"`{_INDEX}{name}` = {n}D" for name in widths for n in range(widths[name])]
+        measures = [f"CAST(`{name}` AS double)" for name in features.numeric]
+        return vote_sums(self.estimator, flags + measures)
 
 
 def fit_encoder(

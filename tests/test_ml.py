@@ -2,9 +2,11 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from rillforge.errors import (
@@ -142,6 +144,25 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark):
     assert_same_rows(one, tuples(many))
 
 
+@pytest.mark.parametrize("unknown_slot", [True, False])
+@pytest.mark.parametrize("algorithm", [REGRESSION_FOREST, CLASSIFICATION_FOREST])
+def test_a_forest_predicts_exactly_as_its_pipeline_without_vectors(spark, algorithm, unknown_slot):
+    kind = F.get(F.lit(["a", "it's", "", "é", None]), (F.col("id") % 5).cast("int"))
+    rows = spark.range(600).select("id", kind.alias("kind"), (F.col("id") % 7 - 3.0).alias("x"))
+    label = F.expr("int(x + 3 * int(kind IS NULL OR kind = 'a') + hash(id) % 3 > 1)")
+    features = Features(("kind",), ("x", "id"), unknown_slot, scaled=False)
+    model = fit_model(rows.withColumn("y", label), ModelSpec("forest", algorithm, features, "y"))
+
+    # The thresholds lie halfway between the training values.
+    on_thresholds = rows.withColumn("x", F.col("x") + 0.5)
+    asked = rows.union(on_thresholds).union(rows.withColumn("kind", F.lit("unseen")))
+    found, expected = model.predict(asked), model.pipeline.transform(asked)
+    if algorithm is CLASSIFICATION_FOREST:
+        expected = expected.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    assert Counter(found.collect()) == Counter(expected.select(found.columns).collect())
+    assert "features#" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_too_few_distinct_rows_still_give_every_segment(spark):
     rows = literal_table(spark, [("a", 1.0)] * 3 + [("a", 2.0)] * 2, "kind string, x double")
     centers = compare_segment_counts(rows, ModelSpec("few", K_MEANS, LINE.features), [4])
