@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ _HOT_SAMPLE = 128
 _HOT_SALTS = 4_096
 # A bitmap is a square of 64-bit words with this side.
 _BITMAP_SIDE = 10
+# A MinHash is first sought among about this many of a line's hashes. This only decides the speed.
+_LOW_HASHES = 8
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,11 @@ class LineSimilarity:
     bands: int = 10
     rows: int = 4
 
+    @property
+    def turns(self) -> list[int]:
+        """By how many bits each row of a band rotates the band's hashes."""
+        return [row * 64 // self.rows for row in range(self.rows)]
+
     def starts(self, units: Column) -> Column:
         """Where each shingle starts in a line's :func:`_units`."""
         last = F.greatest(F.length(units) - 2 * self.shingle_chars + 1, F.lit(1))
@@ -63,18 +72,14 @@ def fingerprint(line: Column) -> dict[str, Column]:
 def sign_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Store distinct lines with the keys of their ``bands`` and a ``node`` number for the text.
 
-    The other columns stay, and should be plain numbers, which group fastest. The aggregation
-    reuses the shuffle that made the lines distinct.
+    The other columns stay, and should be plain numbers, which group fastest. The aggregation and
+    the join reuse the shuffle that made the lines distinct.
 
     Every MinHash is taken over all shingles, so the bands are independent however few a line has.
     Each band hashes the shingles anew, and each of its rows ranks them by other leading bits.
     """
-    others = lines.drop("line").columns
-    hashes = {f"band_{n}": F.xxhash64(F.lit(n), "hash") for n in range(similarity.bands)}
-    turns = [row * 64 // similarity.rows for row in range(similarity.rows)]
-    keys = (F.xxhash64(*(F.min(_rotated(name, bits)) for bits in turns)) for name in hashes)
-    hashed = _hashed_shingles(lines, others, similarity).withColumns(hashes)
-    signed = hashed.groupBy(*others).agg(F.array(*keys).alias("bands"))
+    keyed = lines.join(growing(_keys_from_low_hashes(lines, similarity)), FINGERPRINT)
+    signed = keyed.withColumn("bands", _completed(F.col("bands"), similarity)).drop("line")
     return store(signed.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -91,9 +96,11 @@ def line_components(
     bitmaps = store(_bitmaps(candidates, similarity).join(bands, "node"))
 
     led = _with_ends(_leader_pairs(members, candidates), bitmaps, "bitmap")
-    roots = find_roots(_verified(led.where(_may_reach(similarity)), candidates, similarity))
+    led = led.where(_may_reach(similarity)).select("a", "b", F.col("bitmap_a.bits").alias("bits_a"))
+    similar = _reaches_threshold(similarity)
+    roots = find_roots(_verified(led, candidates, _surely_reaches(similarity) | similar))
     apart = _pairs_still_apart(_with_component(members, roots), bitmaps, similarity)
-    roots = find_roots(roots.union(_verified(apart, candidates, similarity)))
+    roots = find_roots(roots.union(_verified(apart, candidates, similar)))
     return _with_component(candidates, roots)
 
 
@@ -102,25 +109,81 @@ def _units(line: str) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-16LE")
 
 
-def _rotated(name: str, bits: int) -> Column:
-    return F.shiftleft(name, bits).bitwiseOR(F.shiftrightunsigned(name, -bits % 64))
+def _rotated(value: Column, bits: int) -> Column:
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
+
+
+def _once(value: Column) -> Column:
+    """A generator keeps Spark from computing a line's value again for each use or shingle."""
+    return F.explode(F.array(value))
+
 
+def _encoded(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("units", _once(_units("line")))
 
-def _hashed_shingles(lines: DataFrame, key: list[str], similarity: LineSimilarity) -> DataFrame:
+
+def _hashed_shingles(encoded: DataFrame, key: list[str], similarity: LineSimilarity) -> DataFrame:
     """The ``hash`` of every shingle of each line."""
-    # A generator keeps the optimizer from encoding the line again for each use.
-    encoded = lines.select(*key, F.explode(F.array(_units("line"))).alias("units"))
     units = F.col("units")
     return encoded.withColumn("start", F.explode(similarity.starts(units))).select(
         *key, F.xxhash64(similarity.shingle(units, F.col("start"))).alias("hash")
     )
 
 
+def _keys_from_low_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The keys of each line's ``bands``, or null where a row of the band has no low hash.
+
+    Updating a minimum costs far more than a comparison, so only hashes up to a bound are ranked.
+    If there is any, the least of them is the least of all.
+    """
+    shingles = F.greatest(F.length("units") / 2 - similarity.shingle_chars + 1, F.lit(1))
+    share = F.least(F.floor(_LOW_HASHES * 2**32 / shingles), F.lit(2**32 - 1))
+    bounded = _encoded(lines).withColumn("bound", _once(F.shiftleft(share - 2**31, 32)))
+
+    def minimum(name: str, bits: int) -> Column:
+        leading, rest = f"shiftleft({name}, {bits})", f"shiftrightunsigned({name}, {-bits % 64})"
+        return F.expr(f"min({leading} | {rest}) FILTER (WHERE {leading} <= bound)")
+
+    def key(name: str) -> Column:
+        minima = [minimum(name, bits) for bits in similarity.turns]
+        return F.when(reduce(and_, map(F.isnotnull, minima)), F.xxhash64(*minima))
+
+    # With fewer columns than the join's other side, this one would get a shuffle of its own.
+    others = lines.drop("line").columns
+    hashes = {f"band_{n}": F.xxhash64(F.lit(n), "hash") for n in range(similarity.bands)}
+    hashed = _hashed_shingles(bounded, [*others, "bound"], similarity).withColumns(hashes)
+    keyed = hashed.groupBy(*others).agg(F.array(*map(key, hashes)).alias("bands"))
+    return keyed.select(*FINGERPRINT, "bands")
+
+
+def _completed(keys: Column, similarity: LineSimilarity) -> Column:
+    """A line's band keys, with the missing ones taken over all of its hashes."""
+
+    def shingle_hashes(units: Column) -> Column:
+        starts = similarity.starts(units)
+        return F.transform(starts, lambda at: F.xxhash64(similarity.shingle(units, at)))
+
+    def minimum(values: Column, bits: int) -> Column:
+        return F.array_min(F.transform(values, lambda value: _rotated(value, bits)))
+
+    def key(hashes: Column, band: Column) -> Column:
+        return let(
+            F.transform(hashes, lambda value: F.xxhash64(band, value)),
+            lambda values: F.xxhash64(*(minimum(values, bits) for bits in similarity.turns)),
+        )
+
+    def filled(hashes: Column) -> Column:
+        return F.transform(keys, lambda known, band: F.coalesce(known, key(hashes, band)))
+
+    distinct = F.array_distinct(let(_units("line"), shingle_hashes))
+    return F.when(F.exists(keys, F.isnull), let(distinct, filled)).otherwise(keys)
+
+
 def _shingles_by_row(
     lines: DataFrame, key: list[str], rows: int, similarity: LineSimilarity
 ) -> GroupedData:
     """The ``hash`` of every shingle of each line, dealt by that hash into one of some rows."""
-    hashed = _hashed_shingles(lines, key, similarity)
+    hashed = _hashed_shingles(_encoded(lines), key, similarity)
     # Clearing the sign spares the branch of ``pmod``, which no processor can predict on a hash.
     return hashed.groupBy(*key, (F.col("hash").bitwiseAND(2**63 - 1) % rows).alias("row"))
 
@@ -132,8 +195,11 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     hot = store(sample.groupBy("bucket").count().where("count > 1"))
     salt = F.when(F.col("count").isNotNull(), F.hash("node") % _HOT_SALTS)
     salted = entries.join(hot, "bucket", "left").select("bucket", "node", salt.alias("salt"))
-    sized = salted.withColumn("size", F.count("*").over(Window.partitionBy("bucket", "salt")))
-    return sized.where("size > 1 or salt is not null").select("bucket", "node")
+    # One number sorts faster than two, so the salt is mixed into the bucket, and later out again.
+    flipped = F.col("bucket").bitwiseXOR(F.coalesce("salt", F.lit(0))).alias("bucket")
+    size = F.count("*").over(Window.partitionBy("bucket"))
+    sized = salted.select(flipped, "node", "salt").withColumn("size", size)
+    return sized.where("size > 1 or salt is not null").select(flipped, "node")
 
 
 def _leader_pairs(members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -191,35 +257,97 @@ def _pairs_still_apart(
 
 
 def _bitmaps(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's ``bitmap``: ``words`` with a bit set for each shingle, and its ``shingles``."""
+    """Each line's ``bitmap``: ``words`` with a bit set for each shingle, and its ``shingles``.
+
+    ``bits`` counts the set bits, and ``folded`` is the exclusive or of the square's rows.
+    """
     side = range(_BITMAP_SIDE)
-    bit, column = F.expr("shiftleft(1L, int(hash >>> 58))"), F.expr(f"(hash >>> 16) % {len(side)}")
+    bit, column = "shiftleft(1L, int(hash >>> 58))", f"(hash >>> 16) % {len(side)}"
     rows = _shingles_by_row(candidates.repartition("node"), ["node"], len(side), similarity).agg(
         F.count("*").alias("shingles"),
-        *(F.bit_or(F.when(column == n, bit).otherwise(0)).alias(f"word_{n}") for n in side),
+        *(F.expr(f"ifnull(bit_or({bit}) FILTER (WHERE {column} = {n}), 0) word_{n}") for n in side),
     )
-    words = F.array(*(f"word_{n}" for n in side))
+    words = [f"word_{n}" for n in side]
     lines = rows.groupBy("node").agg(
         F.sum("shingles").alias("shingles"),
-        F.map_from_entries(F.collect_list(F.struct("row", words))).alias("rows"),
+        F.sum(reduce(add, map(F.bit_count, words))).alias("bits"),
+        F.array(*map(F.bit_xor, words)).alias("folded"),
+        F.map_from_entries(F.collect_list(F.struct("row", F.array(*words)))).alias("rows"),
     )
     filled = F.concat(*(F.coalesce(F.col("rows")[row], F.lit([0] * len(side))) for row in side))
-    return lines.select("node", F.struct("shingles", filled.alias("words")).alias("bitmap"))
+    bitmap = F.struct("shingles", "bits", "folded", filled.alias("words"))
+    return lines.select("node", bitmap.alias("bitmap"))
 
 
 def _may_reach(similarity: LineSimilarity) -> Column:
-    """Two lines differ in at least as many shingles as their bitmaps differ in bits."""
+    """Two lines differ in at least as many shingles as their bitmaps, even folded, do in bits."""
     a, b = F.col("bitmap_a"), F.col("bitmap_b")
+
+    def distance(x: Column, y: Column) -> Column:
+        return F.bit_count(x.bitwiseXOR(y))
+
+    folded = reduce(add, (distance(a["folded"][n], b["folded"][n]) for n in range(_BITMAP_SIDE)))
     # Written out as one long sum, this would take each task longer to compile than to compute.
-    bits = F.zip_with(a["words"], b["words"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    bits = F.zip_with(a["words"], b["words"], distance)
     differing = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
     slack = (1 - similarity.threshold) / (1 + similarity.threshold)
-    return differing <= F.ceil((a["shingles"] + b["shingles"]) * slack)
+    allowed = F.ceil((a["shingles"] + b["shingles"]) * slack)
+    return (folded <= allowed) & (differing <= allowed)
+
+
+def _verified(pairs: DataFrame, candidates: DataFrame, similar: Column) -> DataFrame:
+    """The pairs whose texts, ``line_a`` and ``line_b``, are ``similar``."""
+    return store(_with_ends(pairs, candidates, "line").where(similar).select("a", "b"))
+
+
+def _equal_bytes(both: Column, limit: Column, piece: Callable[[Column, Column], Column]) -> Column:
+    """Bisect for the largest even size up to ``limit`` at which two lines have the same piece."""
+
+    def grown(found: Column, bit: Column) -> Column:
+        size = found + F.call_function("shiftleft", F.lit(1), bit)
+        equal = (size <= limit) & (piece(both[0], size) == piece(both[1], size))
+        return F.when(equal, size).otherwise(found)
+
+    highest = F.log2(F.greatest(limit, F.lit(2))).cast("int")
+    return F.aggregate(F.sequence(highest, F.lit(1), F.lit(-1)), F.lit(0), grown)
+
+
+def _middles(both: Column, similarity: LineSimilarity) -> Column:
+    """Two lines' units without the shingles that lie wholly in their common start or end."""
+    limit = F.least(F.length(both[0]), F.length(both[1]))
+    overlap = 2 * similarity.shingle_chars - 2
+
+    def with_head(head: Column) -> Column:
+        def with_tail(tail: Column) -> Column:
+            left, right = (F.greatest(size - overlap, F.lit(0)) for size in (head, tail))
+            return F.transform(both, lambda x: F.substring(x, left + 1, F.length(x) - left - right))
+
+        return let(_equal_bytes(both, limit - head, lambda x, n: F.substring(x, -n, n)), with_tail)
+
+    return let(_equal_bytes(both, limit, lambda x, n: F.substring(x, 1, n)), with_head)
+
+
+def _surely_reaches(similarity: LineSimilarity) -> Column:
+    """Whether a lower bound of the similarity, which is cheap for near copies, is high enough.
+
+    Only the lines' middles can hold shingles that the other line lacks, and line ``a`` has at least
+    as many different shingles as its bitmap has bits.
+    """
+
+    def with_middles(shingles: Column) -> Column:
+        def with_common(common: Column) -> Column:
+            only_a, only_b = (F.size(shingles[end]) - common for end in range(2))
+            return (F.col("bits_a") - only_a) / (F.col("bits_a") + only_b) >= similarity.threshold
+
+        return let(F.size(F.array_intersect(shingles[0], shingles[1])), with_common)
+
+    both = F.array(_units("line_a"), _units("line_b"))
+    middles = let(both, lambda units: _middles(units, similarity))
+    return let(F.transform(middles, similarity.shingles), with_middles)
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose shingles themselves reach the threshold."""
-    pairs = _with_ends(pairs.select("a", "b"), candidates, "line")
+def _reaches_threshold(similarity: LineSimilarity) -> Column:
+    """Whether the shingles of the whole lines reach the threshold."""
 
     def reaches_threshold(shingles: Column) -> Column:
         def with_common(common: Column) -> Column:
@@ -233,4 +361,4 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarit
         return let(F.size(F.array_intersect(shingles[0], shingles[1])), with_common)
 
     both = F.transform(F.array(_units("line_a"), _units("line_b")), similarity.shingles)
-    return store(pairs.where(let(both, reaches_threshold)).select("a", "b"))
+    return let(both, reaches_threshold)

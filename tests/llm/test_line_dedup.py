@@ -3,9 +3,16 @@
 import itertools
 import random
 import string
+from os.path import commonprefix
 
+import pytest
+from pyspark.sql import functions as F
+
+from rillforge.llm import line_matching
 from rillforge.llm.components import find_roots
+from rillforge.llm.frames import store
 from rillforge.llm.line_dedup import dedup_lines
+from rillforge.llm.line_matching import LineSimilarity, fingerprint, sign_lines
 from rillforge.sources.tables import literal_table
 from tests.llm.corpus import components, documents, in_order, keeps_extra_columns, numbered, rank
 
@@ -63,6 +70,75 @@ def test_short_lines_are_linked_as_surely_as_the_bands_promise(spark):
     assert max(map(missed.count, sizes)) <= 6
 
 
+@pytest.mark.parametrize("bands, turns", [(10, [0, 16, 32, 48]), (2, [0, 21, 42]), (3, [0])])
+def test_band_keys_come_from_the_least_hashes_of_all_shingles(spark, bands, turns):
+    # Made up for the test: random letters, and long lines with hardly any different shingles.
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdeé語😀 ", k=size)) for size in [*range(1, 200), 20_000]]
+    texts += [text * 300 for text in texts[:20]]
+    lines = literal_table(spark, list(enumerate(texts)), "id bigint, line string")
+    similarity = LineSimilarity(bands=bands, rows=len(turns))
+    signed = sign_lines(lines.withColumns(fingerprint(F.col("line"))), similarity)
+
+    def key(band):
+        value = f"xxhash64({band}, xxhash64(unhex(shingle)))"
+        minima = (f"min(({value} << {bits}) | ({value} >>> {-bits % 64}))" for bits in turns)
+        return F.xxhash64(*map(F.expr, minima))
+
+    listed = [(n, " ".join(map(bytes.hex, shingles(text)))) for n, text in enumerate(texts)]
+    expected = (
+        literal_table(spark, listed, "id bigint, shingles string")
+        .select("id", F.explode(F.split("shingles", " ")).alias("shingle"))
+        .groupBy("id")
+        .agg(F.array(*map(key, range(bands))))
+    )
+    assert sorted(signed.select("id", "bands").collect()) == sorted(expected.collect())
+
+
+def test_signing_ranks_low_hashes_only_and_shuffles_the_lines_once(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(line_matching, "store", lambda df: steps.append(df) or store(df))
+    dedup_lines(documents(spark, numbered(["a first line\na second line", "a first line"])))
+    signing = steps[0]
+    assert len(signing.collect()) == 2
+    plan = spark._jvm.PythonSQLUtils.explainString(signing._jdf.queryExecution(), "simple")
+    plan = plan.split("== Initial Plan ==")[0]
+    assert plan.count("FILTER (WHERE") == plan.count("partial_min((shiftleft") > 0
+    assert plan.count("- Exchange hashpartitioning") == 1
+
+
+def bound_from_middles(*lines):
+    a, b = (memoryview(line.encode("utf-16-le")).cast("H").tolist() for line in lines)
+    head = len(commonprefix([a, b]))
+    tail = len(commonprefix([a[head:][::-1], b[head:][::-1]]))
+    middles = (tuple(units[max(head - 8, 0) : len(units) - max(tail - 8, 0)]) for units in (a, b))
+    a, b = ([units[at : at + 9] for at in range(max(len(units) - 8, 1))] for units in middles)
+    common, distinct = len(set(a) & set(b)), len(shingles(lines[0]))
+    return (distinct - len(a) + common) / (distinct + len(b) - common)
+
+
+def test_the_middles_of_two_lines_prove_only_true_links(spark):
+    # Made up for the test: random lines, some of them repetitive, with one or two pieces replaced.
+    rng = random.Random(10)
+    pairs, links = [], set()
+    for number in range(2_000):
+        letters = rng.choice(["ab", "aaaaaaab", "aáš語😀😁", string.ascii_letters])
+        line = edited = "".join(rng.choices(letters, k=rng.randint(1, rng.choice([30, 300]))))
+        for _ in range(rng.randint(1, 2)):
+            at, piece = rng.randint(0, len(edited)), rng.choices(letters, k=rng.randint(0, 5))
+            edited = edited[:at] + "".join(piece) + edited[at + rng.randint(0, 5) :]
+        a, b = shingles(line), shingles(edited)
+        pairs.append((number, line, edited, len(a)))
+        if 5 * len(a & b) >= 4 * len(a | b):
+            links.add(number)
+    table = literal_table(spark, pairs, "id bigint, line_a string, line_b string, bits_a bigint")
+    sure = table.where(line_matching._surely_reaches(LineSimilarity()))
+    proven = {row.id for row in sure.collect()}
+    assert proven <= links
+    assert proven == {number for number, a, b, _ in pairs if bound_from_middles(a, b) >= 0.8}
+    assert len(proven) > len(links - proven)
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert dedup_lines(no_docs).collect() == []
 
