@@ -7,7 +7,10 @@ that return the caller's rows carry them as one struct, so extra columns may hav
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rillforge.sources.scratch import materialize
@@ -74,20 +77,29 @@ def uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for a while, then put back what was set or unset before."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Compute ``df`` into the shared folder, and have Spark release the shuffle files behind it.
 
     A job of many steps then needs the disk of its largest step, not of all of them together.
     """
-    settings = df.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_STORING}
-    try:
-        for name, value in _WHILE_STORING.items():
-            settings.set(name, value)
+    with configured(df.sparkSession, _WHILE_STORING):
         return materialize(df)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
 
 
 def store_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:

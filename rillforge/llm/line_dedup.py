@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rillforge.llm.frames import KEY_TYPE, document_key, growing, store
+from rillforge.llm.frames import KEY_TYPE, configured, document_key, growing, store
 from rillforge.llm.line_matching import (
     FINGERPRINT,
     LineSimilarity,
@@ -16,6 +16,12 @@ from rillforge.llm.line_matching import (
 
 # Where a line stands: the two parts of its document's key, and its number in that document.
 _PLACE = ["id", "tag", "line_no"]
+# The stored steps are mostly hashes and are read whole, so dictionaries and statistics only cost.
+_PLAIN_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def lines_of(text: Column) -> Column:
@@ -38,9 +44,10 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         .where(_not_blank(F.col("line")))
         .withColumns(fingerprint(F.col("line")))
     )
-    signed = sign_lines(_distinct(lines), similarity)
-    components = line_components(signed, lambda wanted: _with_text(wanted, docs), similarity)
-    keepers = growing(store(_keepers(signed, components)))
+    with configured(docs.sparkSession, _PLAIN_PARQUET):
+        signed = sign_lines(_distinct(lines), similarity)
+        components = line_components(signed, lambda wanted: _with_text(wanted, docs), similarity)
+        keepers = growing(store(_keepers(signed, components)))
     surplus = lines.join(keepers, FINGERPRINT).where(F.struct(*_PLACE) != F.col("keeper"))
     cuts = _by_document(surplus).agg(F.sort_array(F.collect_set("line_no")).alias("cuts"))
 

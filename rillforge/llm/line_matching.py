@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillforge.functions.values import let
@@ -29,8 +29,9 @@ _HOT_SAMPLE = 128
 _HOT_SALTS = 4_096
 # A bitmap is a square of 64-bit words with this side.
 _BITMAP_SIDE = 10
-# A MinHash is first sought among about this many of a line's hashes. This only decides the speed.
-_LOW_HASHES = 8
+# So many shingles are hashed, or skipped as repeated, in one go. Both only decide the speed.
+_BLOCK_SHINGLES = 4
+_PIECE_SHINGLES = 16
 
 
 @dataclass(frozen=True)
@@ -52,17 +53,34 @@ class LineSimilarity:
         """By how many bits each row of a band rotates the band's hashes."""
         return [row * 64 // self.rows for row in range(self.rows)]
 
-    def starts(self, units: Column) -> Column:
-        """Where each shingle starts in a line's :func:`_units`."""
-        last = F.greatest(F.length(units) - 2 * self.shingle_chars + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(2))
+    def last_start(self, units: Column) -> Column:
+        return F.greatest(F.length(units) - (2 * self.shingle_chars - 1), F.lit(1))
+
+    def starts(self, units: Column, every: int = 1) -> Column:
+        """Where each shingle, or one of ``every`` so many, starts in a line's :func:`_units`."""
+        return F.sequence(F.lit(1), self.last_start(units), F.lit(2 * every))
+
+    def count(self, units: Column) -> Column:
+        """The number of a line's shingles, repeated ones included."""
+        return F.shiftright(self.last_start(units) + 1, 1)
 
     def shingle(self, units: Column, start: Column) -> Column:
         return F.substring(units, start, 2 * self.shingle_chars)
 
     def shingles(self, units: Column) -> Column:
-        # As strings, the shingles go through hash sets; binaries would be compared one by one.
-        return F.transform(self.starts(units), lambda at: self.shingle(units, at).cast("string"))
+        return F.transform(self.starts(units), lambda at: _hashable(self.shingle(units, at)))
+
+    def map_shingles(self, units: Column, value: Callable[[Column], Column]) -> Column:
+        """The ``value`` of every shingle, at least once. A piece that comes again is skipped."""
+        size = 2 * (_PIECE_SHINGLES + self.shingle_chars - 1)
+        starts = self.starts(units, _PIECE_SHINGLES)
+        pieces = F.transform(starts, lambda at: _hashable(F.substring(units, at, size)))
+
+        def values(piece: Column) -> Column:
+            return F.transform(self.starts(piece), lambda at: value(self.shingle(piece, at)))
+
+        different = F.array_distinct(pieces).cast("array<binary>")
+        return F.flatten(F.transform(different, values))
 
 
 def fingerprint(line: Column) -> dict[str, Column]:
@@ -72,14 +90,14 @@ def fingerprint(line: Column) -> dict[str, Column]:
 def sign_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Store distinct lines with the keys of their ``bands`` and a ``node`` number for the text.
 
-    The other columns stay, and should be plain numbers, which group fastest. The aggregation and
-    the join reuse the shuffle that made the lines distinct.
+    The other columns stay. The aggregation and the join reuse the shuffle that made the lines
+    distinct.
 
     Every MinHash is taken over all shingles, so the bands are independent however few a line has.
     Each band hashes the shingles anew, and each of its rows ranks them by other leading bits.
     """
-    keyed = lines.join(growing(_keys_from_low_hashes(lines, similarity)), FINGERPRINT)
-    signed = keyed.withColumn("bands", _completed(F.col("bands"), similarity)).drop("line")
+    keyed = lines.join(growing(_low_minima(lines, similarity)), FINGERPRINT)
+    signed = keyed.withColumn("bands", _band_keys(similarity)).drop("line", "minima")
     return store(signed.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -92,14 +110,16 @@ def line_components(
     """
     members = store(_shared_buckets(signed))
     candidates = store(with_text(signed.join(growing(members), "node", "left_semi")))
-    bands = growing(candidates.select("node", "bands"))
-    bitmaps = store(_bitmaps(candidates, similarity).join(bands, "node"))
+    bitmaps = store(_bitmaps(candidates, similarity))
 
-    led = _with_ends(_leader_pairs(members, candidates), bitmaps, "bitmap")
+    followers = store(_followers(members, candidates))
+    led = _with_ends(_distinct_pairs(followers, "node", "leader"), bitmaps, "bitmap")
     led = led.where(_may_reach(similarity)).select("a", "b", F.col("bitmap_a.bits").alias("bits_a"))
     similar = _reaches_threshold(similarity)
     roots = find_roots(_verified(led, candidates, _surely_reaches(similarity) | similar))
-    apart = _pairs_still_apart(_with_component(members, roots), bitmaps, similarity)
+    # A leader has now met its whole bucket, so only pairs of two followers are left.
+    several = followers.where("followers > 1").select("bucket", "node")
+    apart = _pairs_still_apart(_with_component(several, roots), bitmaps, similarity)
     roots = find_roots(roots.union(_verified(apart, candidates, similar)))
     return _with_component(candidates, roots)
 
@@ -109,83 +129,99 @@ def _units(line: str) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-16LE")
 
 
+def _hashable(units: Column) -> Column:
+    """As strings, units go through hash sets; binaries would be compared one by one."""
+    return units.cast("string")
+
+
+def _shingle_strings(line: str, similarity: LineSimilarity) -> Column:
+    """Every shingle of a line, at least once."""
+    return let(_units(line), lambda units: similarity.map_shingles(units, _hashable))
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
 
 
+def _xor(a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(b)
+
+
 def _once(value: Column) -> Column:
     """A generator keeps Spark from computing a line's value again for each use or shingle."""
     return F.explode(F.array(value))
 
 
-def _encoded(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("units", _once(_units("line")))
+def _encoded(lines: DataFrame, key: list[str]) -> DataFrame:
+    """The ``key`` and ``units`` of lines whose aggregates will be joined back to them."""
+    # Unless it reads every column, as the join's other side does, this gets a shuffle of its own.
+    whole = F.struct(_units("line").alias("units"), F.struct(*lines.drop("line").columns))
+    return lines.select(*key, F.inline(F.array(whole))).select(*key, "units")
 
 
 def _hashed_shingles(encoded: DataFrame, key: list[str], similarity: LineSimilarity) -> DataFrame:
-    """The ``hash`` of every shingle of each line."""
+    """The ``hash`` of every shingle of each line. The last one may come several times.
+
+    A processor overlaps the hashes of a block, where it would wait for each single one.
+    """
     units = F.col("units")
-    return encoded.withColumn("start", F.explode(similarity.starts(units))).select(
-        *key, F.xxhash64(similarity.shingle(units, F.col("start"))).alias("hash")
-    )
+    blocks = encoded.withColumn("start", F.explode(similarity.starts(units, _BLOCK_SHINGLES)))
+    last = similarity.last_start(units)
+    starts = (F.least(F.col("start") + 2 * n, last) for n in range(_BLOCK_SHINGLES))
+    hashes = F.array(*(F.xxhash64(similarity.shingle(units, start)) for start in starts))
+    return blocks.select(*key, F.explode(hashes).alias("hash"))
 
 
-def _keys_from_low_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The keys of each line's ``bands``, or null where a row of the band has no low hash.
+def _low_minima(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's ``minima``, band after band, with null for a row that has no low hash.
 
     Updating a minimum costs far more than a comparison, so only hashes up to a bound are ranked.
-    If there is any, the least of them is the least of all.
+    If there is any, the least of them is the least of all. Finding none costs more in a long line,
+    so the number of low hashes to expect grows with the logarithm of the length.
     """
-    shingles = F.greatest(F.length("units") / 2 - similarity.shingle_chars + 1, F.lit(1))
-    share = F.least(F.floor(_LOW_HASHES * 2**32 / shingles), F.lit(2**32 - 1))
-    bounded = _encoded(lines).withColumn("bound", _once(F.shiftleft(share - 2**31, 32)))
+    shingles = similarity.count(F.col("units"))
+    share = F.least(F.floor(F.log2(shingles + 32) * 2**32 / shingles), F.lit(2**32 - 1))
+    bound = _once(F.shiftleft(share - 2**31, 32))
+    bounded = _encoded(lines, FINGERPRINT).withColumn("bound", bound)
 
     def minimum(name: str, bits: int) -> Column:
         leading, rest = f"shiftleft({name}, {bits})", f"shiftrightunsigned({name}, {-bits % 64})"
         return F.expr(f"min({leading} | {rest}) FILTER (WHERE {leading} <= bound)")
 
-    def key(name: str) -> Column:
-        minima = [minimum(name, bits) for bits in similarity.turns]
-        return F.when(reduce(and_, map(F.isnotnull, minima)), F.xxhash64(*minima))
-
-    # With fewer columns than the join's other side, this one would get a shuffle of its own.
-    others = lines.drop("line").columns
     hashes = {f"band_{n}": F.xxhash64(F.lit(n), "hash") for n in range(similarity.bands)}
-    hashed = _hashed_shingles(bounded, [*others, "bound"], similarity).withColumns(hashes)
-    keyed = hashed.groupBy(*others).agg(F.array(*map(key, hashes)).alias("bands"))
-    return keyed.select(*FINGERPRINT, "bands")
+    hashed = _hashed_shingles(bounded, [*FINGERPRINT, "bound"], similarity).withColumns(hashes)
+    minima = F.array(*(minimum(name, bits) for name in hashes for bits in similarity.turns))
+    return hashed.groupBy(*FINGERPRINT).agg(minima.alias("minima"))
 
 
-def _completed(keys: Column, similarity: LineSimilarity) -> Column:
-    """A line's band keys, with the missing ones taken over all of its hashes."""
+def _band_keys(similarity: LineSimilarity) -> Column:
+    """A line's band keys from its ``minima``. Missing ones are taken over all of its hashes."""
+    bands = list(range(similarity.bands))
 
-    def shingle_hashes(units: Column) -> Column:
-        starts = similarity.starts(units)
-        return F.transform(starts, lambda at: F.xxhash64(similarity.shingle(units, at)))
+    def known(band: Column | int) -> list[Column]:
+        return [F.col("minima")[band * similarity.rows + row] for row in range(similarity.rows)]
+
+    def whole(band: Column | int) -> Column:
+        return reduce(and_, map(F.isnotnull, known(band)))
 
     def minimum(values: Column, bits: int) -> Column:
-        return F.array_min(F.transform(values, lambda value: _rotated(value, bits)))
+        return F.array_min(F.transform(values, lambda x: _rotated(x, bits)) if bits else values)
 
     def key(hashes: Column, band: Column) -> Column:
-        return let(
-            F.transform(hashes, lambda value: F.xxhash64(band, value)),
-            lambda values: F.xxhash64(*(minimum(values, bits) for bits in similarity.turns)),
-        )
+        def completed(values: Column) -> Column:
+            least = (minimum(values, bits) for bits in similarity.turns)
+            return F.xxhash64(*map(F.coalesce, known(band), least))
 
-    def filled(hashes: Column) -> Column:
-        return F.transform(keys, lambda known, band: F.coalesce(known, key(hashes, band)))
+        values = F.transform(hashes, lambda value: F.xxhash64(band, value))
+        return F.when(whole(band), F.xxhash64(*known(band))).otherwise(let(values, completed))
 
-    distinct = F.array_distinct(let(_units("line"), shingle_hashes))
-    return F.when(F.exists(keys, F.isnull), let(distinct, filled)).otherwise(keys)
+    def keys(hashes: Column) -> Column:
+        return F.transform(F.lit(bands), lambda band: key(hashes, band))
 
-
-def _shingles_by_row(
-    lines: DataFrame, key: list[str], rows: int, similarity: LineSimilarity
-) -> GroupedData:
-    """The ``hash`` of every shingle of each line, dealt by that hash into one of some rows."""
-    hashed = _hashed_shingles(_encoded(lines), key, similarity)
-    # Clearing the sign spares the branch of ``pmod``, which no processor can predict on a hash.
-    return hashed.groupBy(*key, (F.col("hash").bitwiseAND(2**63 - 1) % rows).alias("row"))
+    hashes = let(_units("line"), lambda units: similarity.map_shingles(units, F.xxhash64))
+    ready = F.array(*(F.xxhash64(*known(band)) for band in bands))
+    slow = let(F.array_distinct(hashes), keys)
+    return F.when(reduce(and_, map(whole, bands)), ready).otherwise(slow)
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -202,13 +238,15 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return sized.where("size > 1 or salt is not null").select(flipped, "node")
 
 
-def _leader_pairs(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The leader is the commonest line of a bucket, which the others tend to be variants of."""
+def _followers(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """All members of a bucket but its ``leader``, and the number of these ``followers``.
+
+    The leader is the commonest line of a bucket, which the others tend to be variants of.
+    """
     counted = members.join(growing(candidates.select("node", "copies")), "node")
-    commonest = F.max(F.struct("copies", "node"))["node"].alias("other")
-    leaders = counted.groupBy("bucket").agg(commonest)
-    led = members.join(growing(store(leaders)), "bucket").where("node != other")
-    return _distinct_pairs(led, "node", "other")
+    commonest = F.max(F.struct("copies", "node"))["node"].alias("leader")
+    leaders = counted.groupBy("bucket").agg(commonest, (F.count("*") - 1).alias("followers"))
+    return members.join(growing(store(leaders)), "bucket").where("node != leader")
 
 
 def _distinct_pairs(pairs: DataFrame, *ends: str) -> DataFrame:
@@ -239,12 +277,13 @@ def _pairs_still_apart(
     sizes = members.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    unsettled = members.join(growing(store(mixed)), "bucket").join(growing(bitmaps), "node")
-    unsettled = store(unsettled.withColumn("seeks", F.col("component") != F.col("largest")))
+    seeks = (F.col("component") != F.col("largest")).alias("seeks")
+    marked = members.join(growing(store(mixed)), "bucket").select(*members.columns, seeks)
+    unsettled = store(marked).join(growing(bitmaps), "node")
 
     def side(end: str) -> DataFrame:
         names = {name: f"{name}_{end}" for name in ("component", "bands", "bitmap", "seeks")}
-        return unsettled.drop("largest").withColumnsRenamed({"node": end, **names})
+        return unsettled.withColumnsRenamed({"node": end, **names})
 
     bands = range(similarity.bands)
     shared = (f"if(bands_a[{n}] = bands_b[{n}], bands_a[{n}], NULL)" for n in bands)
@@ -257,26 +296,41 @@ def _pairs_still_apart(
 
 
 def _bitmaps(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's ``bitmap``: ``words`` with a bit set for each shingle, and its ``shingles``.
+    """Each line's ``bands`` and ``bitmap``, in which ``shingles`` bounds its different shingles.
+
+    That bound is the line's length, unless few bits show the line to be repetitive. Its length
+    would then rule out no pair at all, so its different shingles are counted, once.
+    """
+    lines = candidates.select("node", "bands", "line").repartition("node")
+    different = F.size(F.array_distinct(_shingle_strings("line", similarity)))
+    shingles = F.when(F.col("bits") < F.col("length") / 2, different).otherwise(F.col("length"))
+    bitmap = F.struct(shingles.cast("bigint").alias("shingles"), "bits", "folded", "words")
+    described = lines.join(growing(_squares(lines, similarity)), "node")
+    return described.select("node", "bands", bitmap.alias("bitmap"))
+
+
+def _squares(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's ``length`` in shingles, and a square of ``words`` with a bit set for each.
 
     ``bits`` counts the set bits, and ``folded`` is the exclusive or of the square's rows.
     """
     side = range(_BITMAP_SIDE)
+    measured = _encoded(lines, ["node"]).withColumn("length", similarity.count(F.col("units")))
+    hashed = _hashed_shingles(measured, ["node", "length"], similarity)
+    # Clearing the sign spares the branch of ``pmod``, which no processor can predict on a hash.
+    dealt = hashed.withColumn("row", F.col("hash").bitwiseAND(2**63 - 1) % len(side))
     bit, column = "shiftleft(1L, int(hash >>> 58))", f"(hash >>> 16) % {len(side)}"
-    rows = _shingles_by_row(candidates.repartition("node"), ["node"], len(side), similarity).agg(
-        F.count("*").alias("shingles"),
-        *(F.expr(f"ifnull(bit_or({bit}) FILTER (WHERE {column} = {n}), 0) word_{n}") for n in side),
-    )
-    words = [f"word_{n}" for n in side]
-    lines = rows.groupBy("node").agg(
-        F.sum("shingles").alias("shingles"),
-        F.sum(reduce(add, map(F.bit_count, words))).alias("bits"),
-        F.array(*map(F.bit_xor, words)).alias("folded"),
-        F.map_from_entries(F.collect_list(F.struct("row", F.array(*words)))).alias("rows"),
+    words = (F.expr(f"bit_or({bit}) FILTER (WHERE {column} = {n}) word_{n}") for n in side)
+    pivoted = dealt.groupBy("node", "length").pivot("row", list(side)).agg(*words)
+
+    square = [[F.coalesce(f"{row}_word_{n}", F.lit(0)) for n in side] for row in side]
+    return pivoted.select(
+        "node",
+        "length",
+        reduce(add, (reduce(add, map(F.bit_count, row)) for row in square)).alias("bits"),
+        F.array(*(reduce(_xor, (row[n] for row in square)) for n in side)).alias("folded"),
+        F.array(*(word for row in square for word in row)).alias("words"),
     )
-    filled = F.concat(*(F.coalesce(F.col("rows")[row], F.lit([0] * len(side))) for row in side))
-    bitmap = F.struct("shingles", "bits", "folded", filled.alias("words"))
-    return lines.select("node", bitmap.alias("bitmap"))
 
 
 def _may_reach(similarity: LineSimilarity) -> Column:
@@ -292,7 +346,7 @@ def _may_reach(similarity: LineSimilarity) -> Column:
     differing = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
     slack = (1 - similarity.threshold) / (1 + similarity.threshold)
     allowed = F.ceil((a["shingles"] + b["shingles"]) * slack)
-    return (folded <= allowed) & (differing <= allowed)
+    return (F.abs(a["bits"] - b["bits"]) <= allowed) & (folded <= allowed) & (differing <= allowed)
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similar: Column) -> DataFrame:
@@ -360,5 +414,5 @@ def _reaches_threshold(similarity: LineSimilarity) -> Column:
 
         return let(F.size(F.array_intersect(shingles[0], shingles[1])), with_common)
 
-    both = F.transform(F.array(_units("line_a"), _units("line_b")), similarity.shingles)
+    both = F.array(_shingle_strings("line_a", similarity), _shingle_strings("line_b", similarity))
     return let(both, reaches_threshold)

@@ -15,6 +15,7 @@ from rillforge.llm.line_dedup import dedup_lines
 from rillforge.llm.line_matching import LineSimilarity, fingerprint, sign_lines
 from rillforge.sources.tables import literal_table
 from tests.llm.corpus import components, documents, in_order, keeps_extra_columns, numbered, rank
+from tests.support.settings import session_settings
 
 
 def shingles(line):
@@ -139,6 +140,58 @@ def test_the_middles_of_two_lines_prove_only_true_links(spark):
     assert len(proven) > len(links - proven)
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The pairs of lines whose texts are compared, once for each comparison."""
+    pairs, verified = [], line_matching._verified
+
+    def recorded(asked, candidates, similar):
+        line = dict(candidates.select("node", "line").collect())
+        pairs.extend(frozenset([line[row.a], line[row.b]]) for row in asked.collect())
+        return verified(asked, candidates, similar)
+
+    monkeypatch.setattr(line_matching, "_verified", recorded)
+    return pairs
+
+
+def test_a_pair_that_just_falls_short_is_compared_only_once(spark, compared):
+    # Made up for the test: random letters, and their first 110, with 102 of 128 shingles.
+    rng = random.Random(11)
+    lines = ["".join(rng.choices(string.ascii_letters, k=136)) for _ in range(20)]
+    cleaned = dedup_lines(documents(spark, numbered(f"{line}\n{line[:110]}" for line in lines)))
+    assert [row.removed_lines for row in cleaned.collect()] == [[]] * len(lines)
+    assert len(compared) == len(set(compared)) > len(lines) / 2
+
+
+def test_long_repetitive_lines_are_ruled_out_by_their_different_shingles(spark, compared):
+    # Made up for the test: 30 random letters over and over, alone and with two endings.
+    rng = random.Random(12)
+    lines = ["".join(rng.choices(string.ascii_letters, k=30)) * 40 for _ in range(20)]
+    texts = [f"{line}\n{line}0123456789+-\n{line}.!?" for line in lines]
+    cleaned = dedup_lines(documents(spark, numbered(texts)))
+    assert [row.removed_lines for row in cleaned.collect()] == [[2]] * len(lines)
+    assert set(compared) == {frozenset([line, f"{line}.!?"]) for line in lines}
+
+
+def test_skipping_repeated_pieces_loses_no_shingle(spark):
+    # Made up for the test: random letters around a repeated word.
+    rng = random.Random(13)
+    parts = ["".join(rng.choices("abé語😀 ", k=size)) for size in range(1, 60)]
+    texts = parts + [f"{part}{part[:7] * 500}{part[::-1]}" for part in parts]
+    lines = literal_table(spark, [(text,) for text in texts], "line string")
+    listed = line_matching._shingle_strings("line", LineSimilarity()).cast("array<binary>")
+    found = dict(lines.select("line", listed).collect())
+    assert [set(map(bytes, found[text])) for text in texts] == list(map(shingles, texts))
+    assert max(map(len, found.values())) < 500
+
+
+def test_the_settings_of_the_session_are_put_back(spark, no_docs):
+    with session_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        before = spark.conf.getAll
+        dedup_lines(no_docs)
+        assert spark.conf.getAll == before
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert dedup_lines(no_docs).collect() == []
 
