exact_copies: keep unneeded texts out of the shuffles

Symptom: finding exact copies shuffled 1.49 times its input, 758 MB written and read for 0.51 GB of documents.
Evidence: one stage shuffled all 256,410 texts (566 MB) to fetch 32,468 hits, and the last join moved the hits' contents again (96 MB).
Fix: Spark's runtime Bloom filter of the hits' keys (8 MiB at most, left out above 67 million hits) stops other texts at the scan, and verified rows join their group by digest unless two contents share one.
Effect: at 0.6 GB of input CPU 216 -> 217 s, shuffle 0.96 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.35 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 766 -> 628 s, shuffle 9.58 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 14.68 -> 13.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 206 -> 147 MB; with hot keys, at 0.6 GB of input CPU 176 -> 177 s, shuffle 0.29 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.42 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from rillforge.llm.arrays import Texts
 from rillforge.llm.cuckoo import CuckooFilter, CuckooTable, as_keys
 from rillforge.llm.frames import (
+    bloom_filter_settings,
+    configured,
     document_key,
     growing,
     id_of,
@@ -179,14 +181,14 @@ def _copies(docs: DataFrame) -> DataFrame:
 
 def _verified(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """Group each digest's hits by their content. Tasks combine a large group before it moves."""
-    texts = docs.select(document_key().alias("key"), "text").join(growing(hits), "key")
-    # The stored row number is what tells repeated rows apart.
-    row = F.struct("key", F.monotonically_increasing_id().alias("number")).alias("row")
-    contents = store(texts.select("digest", normalised_text().alias("content"), row))
+    contents = _contents_of_hits(docs, hits)
     groups = contents.groupBy("digest", "content").agg(
         F.min("row").alias("keeper"), F.count("*").alias("group_size")
     )
-    return contents.join(growing(store(groups)), ["digest", "content"]).select(
+    groups, measured = store_measured(groups, collided=F.count("*") > F.count_distinct("digest"))
+    # Once every digest has proved to stand for one content, rows find their group without texts.
+    group_key = ["digest", "content"] if measured["collided"] else ["digest"]
+    return contents.join(growing(groups), group_key).select(
         "row.key",
         "digest",
         F.col("keeper.key").alias("keep_key"),
@@ -195,6 +197,18 @@ def _verified(docs: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def _contents_of_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Store the hits' contents. A Bloom filter of their keys stops other texts at the scan."""
+    settings = bloom_filter_settings(docs.sparkSession, hits.count())
+    # Every hit passes, but Spark builds the filter only from a join side that has a condition.
+    wanted = growing(hits.where(F.length("digest") > 0))
+    texts = docs.select(document_key().alias("key"), "text").join(wanted, "key")
+    # The stored row number is what tells repeated rows apart.
+    row = F.struct("key", F.monotonically_increasing_id().alias("number")).alias("row")
+    with configured(docs.sparkSession, settings):
+        return store(texts.select("digest", normalised_text().alias("content"), row))
+
+
 def _combine(batches: Batches) -> Iterator[Columns]:
     """Count equal digests within a task, so that a huge group of copies floods no shard."""
     while chunk := list(itertools.islice(batches, _BATCHES_COMBINED)):

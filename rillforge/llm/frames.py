@@ -7,6 +7,7 @@ that return the caller's rows carry them as one struct, so extra columns may hav
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,6 +26,8 @@ _WHILE_STORING = {
     # Aggregates over shingles have more groups in a task than the fast map holds by default.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
 }
+_BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+_FILTER_BITS_PER_KEY = 16
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -110,6 +113,25 @@ def store_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first()
 
 
+def bloom_filter_settings(spark: SparkSession, keys: int) -> dict[str, str]:
+    """Settings with which a merge join against so many keys drops most other rows unshuffled.
+
+    Spark's runtime filter never outgrows its ``maxNumBits``, 8 MiB by default. With less than a
+    bit per key it would stop too few rows to be worth building.
+    """
+    if not 0 < keys <= int(spark.conf.get(f"{_BLOOM_FILTER}.maxNumBits")):
+        return {}
+    return {
+        f"{_BLOOM_FILTER}.expectedNumItems": str(keys),
+        f"{_BLOOM_FILTER}.maxNumItems": str(keys),
+        f"{_BLOOM_FILTER}.numBits": str(keys * _FILTER_BITS_PER_KEY),
+        # The number of keys has decided, so Spark's guesses from file sizes are switched off.
+        f"{_BLOOM_FILTER}.creationSideThreshold": str(sys.maxsize),
+        f"{_BLOOM_FILTER}.applicationSideScanSizeThreshold": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+
+
 def bounded_sample(df: DataFrame, draw: Column, size: int, rows: int) -> DataFrame:
     """At most ``size`` of a table's ``rows`` rows: those with the lowest uniform ``draw``."""
     likely = df.where(draw < 2 * size / max(rows, 1))

@@ -1,6 +1,7 @@
 """The cuckoo index, and exact deduplication through it."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from rillforge.llm import exact_dedup
 from rillforge.llm.cuckoo import CuckooTable
 from rillforge.llm.exact_dedup import DigestIndex, digests_of, drop_copies, find_copies, find_known
+from rillforge.llm.frames import store
 from tests.llm.corpus import documents, in_order, keeps_extra_columns, numbered, rank
+from tests.support.counters import counting
+from tests.support.settings import session_settings
 
 
 def groups_of(rows):
@@ -57,6 +61,30 @@ def test_copies_are_found_by_content_even_if_digests_collide(docs, rows, collidi
     assert in_order(found.collect()) == in_order(expected)
 
 
+def test_only_the_texts_of_copies_are_shuffled_and_only_twice(spark):
+    # Made-up texts of random digits, which a shuffle cannot compress.
+    texts = [random.Random(seed).randbytes(10_000).hex() for seed in range(180)]
+    docs = store(documents(spark, numbered(texts + texts[:20])))
+    with counting(spark) as work:
+        found = find_copies(docs).collect()
+    assert Counter(row.group_size for row in found) == {1: 160, 2: 40}
+    assert 0 < work.bytes_shuffled < 2.5 * 40 * len(texts[0])
+
+
+@pytest.mark.parametrize("filter_bits", ["1", "64", "65536"])
+def test_nulls_and_repeats_are_grouped_however_full_the_filter_is(spark, rows, filter_bits):
+    expected = [
+        (doc_id, ids[0], len(ids), place == 0)
+        for ids in groups_of(rows).values()
+        for place, doc_id in enumerate(ids)
+    ]
+    limit = {"spark.sql.optimizer.runtime.bloomFilter.maxNumBits": filter_bits}
+    with session_settings(spark, limit):
+        found = find_copies(store(documents(spark, rows)))
+    found = found.select("doc_id", "keep_id", "group_size", "kept")
+    assert in_order(found.collect()) == in_order(expected)
+
+
 def test_one_row_of_each_text_stays(docs, no_docs, rows):
     kept = drop_copies(docs).collect()
     assert Counter(row.doc_id for row in kept) == Counter(g[0] for g in groups_of(rows).values())
