csv_source_explore: parse each CSV once and share the scans

Symptom: exploring 2.2 million CSV rows read 31.7 million rows, in nine whole passes over each source.
Evidence: a global sort parsed the CSV twice and shuffled 188 MB; the reports then scanned and cast the rows five times, twice to group the same values.
Fix: number rows from per-split counts and store them typed; all reports use one table of distinct values and one of column totals, and are written in turn to keep planning memory down.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1272 -> 1133 s, shuffle 3.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 5.00 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 319 -> 201 MB; at 6 GB of input CPU 5009 -> 3438 s, shuffle 20.61 -> 8.48 GB, spill 0.00 -> 0.00 GB, read 41.03 -> 29.89 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1081 -> 889 s, shuffle 3.44 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 4.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 201 MB.

@@ -1,4 +1,8 @@
-"""Profiles of a table's columns, as tables."""
+"""Profiles of a table's columns, as tables.
+
+Each profile scans its table. To make several from the same scans, pass them the table's
+:func:`distinct_values` as ``values`` and its :func:`column_totals` as ``totals``.
+"""
 
 from __future__ import annotations
 
@@ -41,18 +45,56 @@ def _text_and_number(df: DataFrame, name: str) -> dict[str, Column]:
 
 
 def _per_value(
-    df: DataFrame, names: Sequence[str], aggregate: Column, keep: Sequence[str] = ()
+    df: DataFrame, names: Sequence[str], *aggregates: Column, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One stored row per column and distinct value, where both values are null for missing."""
 
     def cell(name: str) -> Column:
         # As doubles, neighbouring 64-bit integers could pass for one value.
         whole = column(name) if isinstance(df.schema[name].dataType, LongType) else F.lit(None)
-        return record_of(column_name=F.lit(name), whole=whole, **_text_and_number(df, name))
+        # A column's index makes a smaller grouping key than its name.
+        index = F.lit(names.index(name))
+        return record_of(_column=index, whole=whole, **_text_and_number(df, name))
 
     values = df.select(*keep, rows_of(map(cell, names)))
-    grouped = values.groupBy("column_name", "text_value", "num_value", "whole")
-    return materialize(grouped.agg(aggregate).drop("whole"))
+    grouped = values.groupBy("_column", "text_value", "num_value", "whole").agg(*aggregates)
+    column_name = F.get(F.lit([*names]), "_column").alias("column_name")
+    return materialize(grouped.select(column_name, "*").drop("_column", "whole"))
+
+
+def distinct_values(df: DataFrame, order_key: str) -> DataFrame:
+    """Store each column's distinct values, with their ``row_count`` and key when ``first_seen``."""
+    names = [name for name in df.columns if name != order_key]
+    aggregates = F.count("*").alias("row_count"), F.min(order_key).alias("first_seen")
+    return _per_value(df, names, *aggregates, keep=[order_key])
+
+
+def _column_info(df: DataFrame, name: str) -> dict[str, Column]:
+    return {
+        "column_no": F.lit(df.columns.index(name) + 1),
+        "data_type": F.lit(df.schema[name].dataType.simpleString()),
+        "present_count": F.count(present(df, name)),
+        "row_count": F.count("*"),
+        "column_count": F.lit(len(df.columns)),
+    }
+
+
+def column_totals(df: DataFrame) -> DataFrame:
+    """Compute one row per column: position, type and counts, and for numbers moments and range."""
+
+    def totals(name: str) -> dict[str, Column]:
+        number = _text_and_number(df, name)["num_value"]
+        return {
+            **_column_info(df, name),
+            "is_text": F.lit(not _is_numeric(df, name)),
+            "mean_value": F.avg(number),
+            "std_value": F.stddev_samp(number),
+            "min_value": F.min(number),
+            "max_value": F.max(number),
+        }
+
+    summary = _per_column(df, df.columns, totals)
+    return literal_table(df.sparkSession, summary.collect(), summary.schema.toDDL()).coalesce(1)
 
 
 def preview(df: DataFrame, order_key: str, rows: int = 5) -> DataFrame:
@@ -60,18 +102,12 @@ def preview(df: DataFrame, order_key: str, rows: int = 5) -> DataFrame:
     return df.orderBy(order_key).limit(rows)
 
 
-def table_info(df: DataFrame) -> DataFrame:
+def table_info(df: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Each column's position, type and present values, beside the size of the table."""
-    return _per_column(
-        df,
-        df.columns,
-        lambda name: {
-            "column_no": F.lit(df.columns.index(name) + 1),
-            "data_type": F.lit(df.schema[name].dataType.simpleString()),
-            "present_count": F.count(present(df, name)),
-            "row_count": F.count("*"),
-            "column_count": F.lit(len(df.columns)),
-        },
+    if totals is None:
+        totals = _per_column(df, df.columns, lambda name: _column_info(df, name))
+    return totals.select(
+        "column_name", "column_no", "data_type", "present_count", "row_count", "column_count"
     )
 
 
@@ -90,31 +126,24 @@ def missing_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame) -> DataFrame:
+def describe(
+    df: DataFrame, values: DataFrame | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """An exact profile with one row per column, over the values that are present.
 
     Numeric columns get mean, sample deviation, range and interpolated quartiles. The others get
     their distinct count and their commonest value, the smallest by code point on a tie.
     """
-
-    def moments(name: str) -> dict[str, Column]:
-        number = _text_and_number(df, name)["num_value"]
-        return {
-            "data_type": F.lit(df.schema[name].dataType.simpleString()),
-            "is_text": F.lit(not _is_numeric(df, name)),
-            "present_count": F.count(present(df, name)),
-            "missing_count": F.count_if(F.isnull(present(df, name))),
-            "mean_value": F.avg(number),
-            "std_value": F.stddev_samp(number),
-            "min_value": F.min(number),
-            "max_value": F.max(number),
-        }
-
-    counts = _per_value(df, df.columns, F.count("*").alias("row_count"))
-    numbers = counts.where(F.isnotnull("num_value")).drop("text_value")
+    if values is None:
+        values = _per_value(df, df.columns, F.count("*").alias("row_count"))
+    if totals is None:
+        totals = column_totals(df)
+    numbers = values.where(F.isnotnull("num_value")).select("column_name", "num_value", "row_count")
+    sizes = totals.select("column_name", F.col("present_count").alias("size"))
+    quartiles = exact_quartiles(numbers, ["column_name"], "num_value", sizes=sizes)
     commonest_first = F.struct(-F.col("row_count"), "text_value")
     texts = (
-        counts.where(F.isnotnull("text_value"))
+        values.where(F.isnotnull("text_value"))
         .groupBy("column_name")
         .agg(
             F.count("*").alias("distinct_count"),
@@ -123,14 +152,13 @@ def describe(df: DataFrame) -> DataFrame:
         )
     )
     return (
-        _per_column(df, df.columns, moments)
-        .join(exact_quartiles(numbers, ["column_name"], "num_value"), "column_name", "left")
+        totals.join(quartiles, "column_name", "left")
         .join(texts, "column_name", "left")
         .select(
             "column_name",
             "data_type",
             "present_count",
-            "missing_count",
+            (F.col("row_count") - F.col("present_count")).alias("missing_count"),
             "mean_value",
             "std_value",
             "min_value",
@@ -177,7 +205,11 @@ def _first_appearances(df: DataFrame, names: Sequence[str], order_key: str) -> D
 
 
 def column_domains(
-    df: DataFrame, order_key: str, max_listed: int = 20, examples: int = 5
+    df: DataFrame,
+    order_key: str,
+    max_listed: int = 20,
+    examples: int = 5,
+    values: DataFrame | None = None,
 ) -> DataFrame:
     """The values of each column in order of first appearance, with missing as one value.
 
@@ -185,7 +217,8 @@ def column_domains(
     others show their first ``examples`` values and their range. ``order_key`` is a unique integer.
     """
     names = [name for name in df.columns if name != order_key]
-    values = _first_appearances(df, names, order_key)
+    if values is None:
+        values = _first_appearances(df, names, order_key)
     totals = values.groupBy("column_name").agg(
         F.count("*").alias("distinct_count"),
         F.min("num_value").alias("min_value"),

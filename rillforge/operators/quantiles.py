@@ -23,16 +23,21 @@ def estimated_quartiles(value: Column) -> dict[str, Column]:
 
 
 def exact_quartiles(
-    counts: DataFrame, by: Sequence[str], value: str, interpolate: bool = True
+    counts: DataFrame,
+    by: Sequence[str],
+    value: str,
+    interpolate: bool = True,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Exact quartiles per group, from one row per distinct ``value`` with its ``row_count``.
 
     Spark's ``percentile`` holds all of a group's distinct values in one task. Here each value
     learns the ranks it occupies from a distributed running sum, and the values at the wanted ranks
     are picked. Without ``interpolate``, a quartile is the first value that reaches its share.
-    The ``by`` columns are never null.
+    The ``by`` columns are never null. ``sizes`` has each group's ``size``, if that is known.
     """
-    sizes = counts.groupBy(*by).agg(F.sum("row_count").alias("size"))
+    if sizes is None:
+        sizes = counts.groupBy(*by).agg(F.sum("row_count").alias("size"))
     ranked = sums_before(counts, [value], {"below": F.col("row_count")}, by).join(sizes, [*by])
     size, below = F.col("size"), F.col("below")
 

@@ -10,6 +10,8 @@ from rillforge.sources import storage
 from rillforge.sources.csv_files import ROW_ORDER, read_csv_inferred
 from rillforge.sources.scratch import write_and_read
 
+_PREVIEW_ROWS = 5
+
 
 def profile_csv(spark: SparkSession, path: str) -> DataFrame:
     """Infer the column types of CSV files with a header, and profile every column."""
@@ -25,11 +27,14 @@ def explore_csv(spark: SparkSession, path: str, output_folder: str, columns: str
     """
     storage.require_free(spark, output_folder)
     rows = read_csv_inferred(spark, path)
+    table, first_rows = rows.drop(ROW_ORDER), rows.where(rows[ROW_ORDER] < _PREVIEW_ROWS)
+    values = profiling.distinct_values(rows, ROW_ORDER)
+    totals = profiling.column_totals(table)
     reports = {
-        "domains": lambda: profiling.column_domains(rows, ROW_ORDER),
-        "statistics": lambda: profiling.describe(rows.drop(ROW_ORDER)),
-        "size": lambda: profiling.table_info(rows.drop(ROW_ORDER)),
-        "preview": lambda: profiling.preview(rows, ROW_ORDER).drop(ROW_ORDER),
+        "domains": lambda: profiling.column_domains(rows, ROW_ORDER, values=values),
+        "statistics": lambda: profiling.describe(table, values, totals),
+        "size": lambda: profiling.table_info(table, totals),
+        "preview": lambda: profiling.preview(first_rows, ROW_ORDER, _PREVIEW_ROWS).drop(ROW_ORDER),
     }
     if columns:
         names = columns.split(",")
@@ -38,7 +43,8 @@ def explore_csv(spark: SparkSession, path: str, output_folder: str, columns: str
     def write(name: str) -> DataFrame:
         return write_and_read(reports[name](), storage.join(output_folder, name))
 
-    domains, statistics, *_ = map_concurrently(spark, write, reports)
+    # With the scans done, these are many short stages. Planned all at once they only cost memory.
+    domains, statistics, *_ = map_concurrently(spark, write, reports, at_once=1)
     per_column = statistics.drop("distinct_count").withColumnRenamed("data_type", "inferred_type")
     shown = domains.drop("min_value", "max_value").join(per_column, "column_name")
     return shown.select(

@@ -6,7 +6,7 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,13 +20,15 @@ from rillforge.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The column that sorts the rows of :func:`read_csv_inferred` in file order.
+# The column that numbers the rows of :func:`read_csv_inferred` in file order, from 0 without gaps.
 ROW_ORDER = "_row_order"
 
 _READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
 _CSV_NAME = re.compile(r"\.csv(\.gz|\.bz2)?(/|$)", re.IGNORECASE)
 _ANY_DOUBLE = rf"{SCIENTIFIC}|\A(?:NaN|[+-]?(?i:inf|infinity))\z"
 _UNPARSED = "_unparsed_row"
+# So many low bits of a monotonically increasing id count the rows of one task.
+_TASK_ROW_BITS = 33
 
 # Where a batch lies below its folder: as a plain file, as written here, or in a consumer's output.
 _BATCH_LOCATIONS = ("{name}", "file_name={name}", "increment=*/file_name={name}")
@@ -87,16 +89,45 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     names = layout.fieldNames()
     layout.add(_UNPARSED, "string")
     rows = spark.read.csv(path, layout, columnNameOfCorruptRecord=_UNPARSED, **options)
-    rows = rows.withColumn(ROW_ORDER, F.struct(*_file_order())).orderBy(ROW_ORDER)
-    text = materialize(rows.withColumn(ROW_ORDER, F.monotonically_increasing_id()))
+    text = materialize(rows.withColumn(ROW_ORDER, F.struct(*_file_order())))
+    splits = materialize(_summarise_splits(text, names))
 
-    widest = (F.max(type_width(column(name), _ANY_DOUBLE)) for name in names)
-    unparsed, *widths = text.agg(F.min(F.left(_UNPARSED, F.lit(200))), *widest).first()
-    if unparsed is not None:
+    widest = (F.max(f"width_{number}") for number in range(len(names)))
+    broken, *widths = splits.coalesce(1).agg(F.sum("unparsed_count"), *widest).first()
+    if broken:
+        unparsed = text.agg(F.min(F.left(_UNPARSED, F.lit(200)))).first()[0]
         raise UnreadableSource(f"A row of {path} does not have {len(names)} fields: {unparsed!r}")
     dtypes = ("string" if width is None else TYPES_BY_WIDTH[width] for width in widths)
     typed = (column(name).cast(dtype) for name, dtype in zip(names, dtypes, strict=True))
-    return text.select(ROW_ORDER, *typed)
+    return materialize(_numbered(text, splits).select(ROW_ORDER, *typed))
+
+
+def _summarise_splits(text: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per piece of a file that a task has read: its rows and the types that they need."""
+    position = F.col(ROW_ORDER)["file_position"]
+    widths = (F.max(type_width(column(name), _ANY_DOUBLE)) for name in names)
+    split = F.col(ROW_ORDER)["file_path"].alias("file_path"), position["start"].alias("start")
+    splits = text.groupBy(*split).agg(
+        F.min(position["row"]).alias("first_id"),
+        F.count("*").alias("row_count"),
+        F.count(_UNPARSED).alias("unparsed_count"),
+        *(width.alias(f"width_{number}") for number, width in enumerate(widths)),
+    )
+    earlier = Window.orderBy("file_path", "start").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.zeroifnull(F.sum("row_count").over(earlier))
+    return splits.withColumn("rows_before", rows_before).drop("file_path", "start")
+
+
+def _numbered(text: DataFrame, splits: DataFrame) -> DataFrame:
+    """Turn file positions into row numbers. Ids in a split have no gaps, so no row is sorted."""
+    row_id, first_id = text[ROW_ORDER]["file_position"]["row"], splits["first_id"]
+    same_task = F.shiftright(row_id, _TASK_ROW_BITS) == F.shiftright(first_id, _TASK_ROW_BITS)
+    index = row_id - first_id
+    return (
+        text.join(splits, same_task & (index >= 0) & (index < splits["row_count"]))
+        .withColumn(ROW_ORDER, splits["rows_before"] + index)
+        .drop(*(splits[name] for name in splits.columns))
+    )
 
 
 def read_batches(spark: SparkSession, folder: str, prefix: str, schema: RecordSchema) -> DataFrame:

@@ -10,7 +10,10 @@ from rillforge.plans.health.schema import REPORT
 from rillforge.plans.monitoring import queries
 from rillforge.plans.monitoring.files import explore_csv
 from rillforge.plans.traffic.schema import OBSERVATION
+from rillforge.sources.csv_files import read_csv_inferred
 from tests.support.compare import assert_same_rows, table_rows, tuples
+from tests.support.counters import counting
+from tests.support.settings import session_settings
 
 
 def shown_values(values):
@@ -63,6 +66,67 @@ def test_side_reports_cover_size_first_rows_statistics_and_named_columns(spark,
     assert set(first_values) == {(True, "a"), (True, "b"), (False, None)}
 
 
+def test_the_reports_share_their_scans_and_no_row_is_shuffled(spark, tmp_path):
+    rows = [f"{number % 7},{'abc'[number % 3]}" for number in range(100_000)]
+    (tmp_path / "source.csv").write_text("\n".join(["n,name", *rows]))
+    with counting(spark) as work:
+        explore_csv(spark, str(tmp_path / "source.csv"), str(tmp_path / "out")).collect()
+    # Line breaks, parsing, types, conversion, distinct values, totals, and a page for the preview.
+    assert len(rows) < work.rows_read < 6.5 * len(rows)
+    assert work.rows_shuffled < 0.1 * len(rows)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_rows_are_numbered_in_file_order_however_files_are_split(spark, tmp_path, broadcast_limit):
+    expected = []
+    for file_no, size in enumerate([2, 0, 300, 1, 40, 3]):
+        numbers = range(len(expected), len(expected) + size)
+        lines = ["first_id,row_count,file_path", *(f"{n},{file_no}," for n in numbers)]
+        (tmp_path / f"{file_no}.csv").write_text("\n\n".join(lines))
+        expected += [(n, n, file_no, None) for n in numbers]
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with session_settings(spark, settings):
+        assert_same_rows(read_csv_inferred(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(
+    ("lines", "preview", "size", "statistics", "shown"),
+    [
+        (
+            [],
+            [],
+            [("x", 0, 0), ("name", 0, 0)],
+            [("x", 0, None, None, None), ("name", 0, None, None, None)],
+            [],
+        ),
+        (
+            [",", "1,a", "1,a", "NaN,", "7,b", ","],
+            [None, "a", "a", None, "b"],
+            [("x", 3, 6), ("name", 3, 6)],
+            [("x", 3, 3.0, 1.0, None), ("name", 3, None, None, 2)],
+            [(1, None, None), (2, None, 1.0), (3, None, 7.0)]
+            + [(1, None, None), (2, "a", None), (3, "b", None)],
+        ),
+    ],
+)
+def test_empty_and_repeated_rows_count(spark, tmp_path, lines, preview, size, statistics, shown):
+    (tmp_path / "source.csv").write_text("\n".join(["x,name", *lines]))
+    result = explore_csv(spark, str(tmp_path / "source.csv"), str(tmp_path / "out"))
+
+    def stored(report, *columns):
+        return spark.read.parquet(str(tmp_path / "out" / report)).select(*columns)
+
+    assert_same_rows(result.select("place", "text_value", "num_value"), shown)
+    assert [name for (name,) in tuples(stored("preview", "name"))] == preview
+    assert_same_rows(stored("size", "column_name", "present_count", "row_count"), size)
+    measures = "missing_count", "mean_value", "median", "top_count"
+    assert_same_rows(stored("statistics", "column_name", *measures), statistics)
+
+
 @pytest.mark.parametrize(
     ("content", "error"),
     [(None, SourceNotFound), ("", UnreadableSource), ("a,b\n1,2,3\n", UnreadableSource)],
