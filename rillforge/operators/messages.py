@@ -60,9 +60,19 @@ def reject_reason() -> Column:
     return F.when(~F.col("is_record"), why_no_object(F.col("payload")))
 
 
-def first_record_keys(messages: DataFrame) -> list[str] | None:
-    """The keys of the earliest record in their order, or None if no message is a record."""
-    for candidates in (messages.orderBy(*POSITION).limit(_OPENING_MESSAGES), messages):
+def first_record_keys(
+    messages: DataFrame, start: tuple[int, int] | None = None
+) -> list[str] | None:
+    """The keys of the earliest record in their order, or None if no message is a record.
+
+    Given a ``start`` position that no message comes before, a scan can skip all but the first few.
+    """
+    searches = [messages.orderBy(*POSITION).limit(_OPENING_MESSAGES), messages]
+    if start:
+        partition, offset = map(F.col, POSITION)
+        end = F.try_add(F.lit(start[1]).cast("bigint"), F.lit(_OPENING_MESSAGES))
+        searches.insert(0, messages.where((partition == start[0]) & (offset < end)))
+    for candidates in searches:
         records = candidates.where(is_object(F.col("payload")))
         first = records.orderBy(*POSITION).select(object_keys(F.col("payload"))).first()
         if first:

@@ -121,7 +121,8 @@ class BatchConsumer:
     def _consume(self, messages: DataFrame, increment: int) -> None:
         before = self._progress_before(increment)
         if before.header is None:
-            before = replace(before, header=first_record_keys(messages))
+            header = first_record_keys(messages, self._feed.start_of(increment))
+            before = replace(before, header=header)
 
         with cached(self._decode(spread(messages), before.header or [])) as decoded:
             self.rejects.write(increment, decoded.where("NOT is_record"))

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillforge.operators.batching import assign_batches
@@ -24,6 +24,22 @@ log = logging.getLogger(__name__)
 
 MESSAGES_PER_STEP = 500_000_000
 
+_SUMMARY = "_summary.json"
+
+
+@dataclass(frozen=True)
+class _Summary:
+    """How many messages a stored increment has, and the position of its first one."""
+
+    messages: int
+    partition_id: int | None
+    msg_offset: int | None
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        first = F.min(F.struct(*POSITION))
+        return [F.count("*").alias("messages"), *(first[name].alias(name) for name in POSITION)]
+
 
 @dataclass(frozen=True)
 class _Backlog:
@@ -47,6 +63,7 @@ class OrderedFeed:
     def __init__(
         self, spark: SparkSession, folder: str, step_size: int = MESSAGES_PER_STEP
     ) -> None:
+        self._spark = spark
         self._folder = folder
         self._step_size = step_size
         arrivals, highest = f"{MESSAGE_TABLE}, arrival bigint", "partition_id int, highest bigint"
@@ -65,8 +82,35 @@ class OrderedFeed:
         if arrivals := [n for n in self._arrivals.increments() if n >= backlog.arrivals_end]:
             self._work_off(number + 1, self._plan(number + 1, backlog, arrivals), apply)
 
+    def start_of(self, step: int) -> tuple[int, int] | None:
+        """A position that no message of the step being applied comes before, if there is one."""
+        backlog = _Backlog(**self._backlogs.read_note(self._backlogs.increments()[-1]))
+        arrivals, *bounds = backlog.steps[step - backlog.first_step]
+        if bounds:
+            return tuple(bounds[0])
+        summaries = map(self._summary, arrivals)
+        firsts = [(each.partition_id, each.msg_offset) for each in summaries if each.messages]
+        return None if any(None in first for first in firsts) else min(firsts, default=None)
+
     def _store(self, messages: DataFrame, arrival: int) -> None:
-        self._arrivals.write(arrival, messages.withColumn("arrival", F.lit(arrival)))
+        """Publish an increment together with its summary, which is taken during the write."""
+
+        def write(path: str) -> None:
+            # An Observation leaves its session unserializable, which breaks MLlib. These rows
+            # belong to the stream's own copy of the session, so the caller's is not affected.
+            summary = Observation()
+            rows = messages.withColumn("arrival", F.lit(arrival)).to(self._arrivals.schema)
+            rows.observe(summary, *_Summary.aggregates()).write.parquet(path)
+            storage.write_json(self._spark, storage.join(path, _SUMMARY), summary.get)
+
+        self._arrivals.write_once(arrival, write)
+
+    def _summary(self, arrival: int) -> _Summary:
+        """An increment's summary. One that was stored without it is scanned instead."""
+        path = storage.join(self._arrivals.path(arrival), _SUMMARY)
+        if storage.exists(self._spark, path):
+            return _Summary(**storage.read_json(self._spark, path))
+        return _Summary(*self._arrivals.read([arrival]).agg(*_Summary.aggregates()).first())
 
     def _work_off(
         self, number: int, backlog: _Backlog, apply: Callable[[DataFrame, int], None]
@@ -78,11 +122,12 @@ class OrderedFeed:
                 self._done.write_note(step, bounds)
 
     def _plan(self, number: int, previous: _Backlog, arrivals: list[int]) -> _Backlog:
+        count = sum(self._summary(arrival).messages for arrival in arrivals)
         if number:
-            self._set_late_aside(number, previous, arrivals)
+            count -= self._set_late_aside(number, previous, arrivals)
         positions = self._in_time(number, arrivals).select(*POSITION, "arrival")
         steps = [(arrivals,)]
-        if positions.count() > self._step_size:
+        if count > self._step_size:
             position = F.struct(*POSITION)
             ranges = assign_batches(positions, POSITION, self._step_size).groupBy("batch_id")
             ranges = ranges.agg(F.collect_set("arrival"), F.min(position), F.max(position))
@@ -91,7 +136,8 @@ class OrderedFeed:
         self._backlogs.write_note(number, vars(backlog))
         return backlog
 
-    def _set_late_aside(self, number: int, previous: _Backlog, arrivals: list[int]) -> None:
+    def _set_late_aside(self, number: int, previous: _Backlog, arrivals: list[int]) -> int:
+        """Store the messages that came too late, and return how many there are."""
         placed = self._arrivals.read({arrival for read, *_ in previous.steps for arrival in read})
         offsets = self._placed_before.latest(before=number).union(placed.select(*POSITION))
         highest = offsets.groupBy("partition_id").agg(F.max("highest").alias("highest"))
@@ -99,6 +145,7 @@ class OrderedFeed:
         self.late.write(number, self._with_highest(number, arrivals).where("msg_offset <= highest"))
         if count := self.late.read([number]).count():
             log.warning("%d messages came after later ones; see %s", count, self.late.path(number))
+        return count
 
     def _with_highest(self, number: int, arrivals: list[int]) -> DataFrame:
         highest = self._placed_before.read([number])

@@ -12,8 +12,10 @@ from rillforge.schema import Field, RecordSchema
 from rillforge.sources.csv_files import read_batches
 from rillforge.sources.tables import literal_table
 from rillforge.sources.topics import POSITION, subscribe
+from rillforge.streaming import ordered
 from rillforge.streaming.consumer import BatchConsumer
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.counters import counting
 from tests.support.odd_tables import START
 from tests.support.streams import GrowingTopic, crash_at
 
@@ -155,6 +157,39 @@ def test_rows_published_beside_earlier_messages_are_consumed_after_them(spark, t
     assert numbers_per_batch(consumer) == {"b_1_1.csv": [0, 1, 2, 3], "b_2_1.csv": [4, 5]}
 
 
+def test_the_backlog_is_not_scanned_for_its_size_or_its_header(spark, topic, tmp_path):
+    topic.send(records(0, 200))
+    topic.send(records(200, 4_000))
+    consumer = BatchConsumer(spark, str(tmp_path / "out"), SCHEMA, "b", batch_size=5_000)
+    with counting(spark) as work:
+        consumer.run(subscribe(spark, topic.path))
+    assert consumer.totals() == (4_000, 1)
+    # Storing, decoding, the audit and the batch file, and the opening messages for the header.
+    assert 4_000 < work.rows_read < 4.1 * 4_000
+
+
+@pytest.mark.parametrize("first", [(0, None), (0, -7), (0, 500), (0, 2**63 - 1), (1, 0)])
+def test_the_earliest_record_fixes_the_header_at_any_position(spark, topic, consumer, first):
+    topic.deliver([(1, 1, START, '{"X": 1}'), (1, 1, START, '{"X": 1}')])
+    topic.deliver([])
+    topic.deliver([(0, 3, START, None), (*first, START, '{"N": 1}')])
+    consumer.run(subscribe(spark, topic.path, increment_size=1))
+    assert batch_files(consumer) == {"b_1_1.csv": [["N"], ["1"], [""], [""]]}
+
+
+def test_a_backlog_stored_without_summaries_is_still_cut_into_steps(
+    spark, topic, consumer, tmp_path, monkeypatch
+):
+    topic.send(records(0, 6))
+    with monkeypatch.context() as patch, crash_at("backlogs/increment=0"):
+        patch.setattr(ordered, "_SUMMARY", "_unknown")
+        consumer.run(subscribe(spark, topic.path))
+    consumer.run(subscribe(spark, topic.path))
+    steps = spark.read.parquet(str(tmp_path / "out" / "journal")).groupBy("increment").count()
+    assert_same_rows(steps, [(0, 5), (1, 1)])
+    assert numbers_per_batch(consumer) == {"b_1_1.csv": [0, 1, 2, 3], "b_1_2.csv": [4, 5]}
+
+
 def test_empty_topic_gives_nothing(spark, topic, consumer):
     topic.send([])
     consumer.run(subscribe(spark, topic.path))
